@@ -1,0 +1,15 @@
+"""Joins for a large table whose keys may be heavily skewed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join many rows per key to a summary that has one or a few rows per key.
+
+    Adaptive execution measures the summary and broadcasts it if it is under the session's threshold. Beyond
+    that it splits hot keys over several tasks, but only when both inputs come straight from a shuffle, which a
+    summary just aggregated on the join key does not. Rebalancing the summary restores that shape.
+    """
+    return rows.join(facts.hint("rebalance"), on if isinstance(on, (str, Column)) else list(on), how)
