@@ -81,8 +81,10 @@ def heavy_payees(payments: DataFrame, salt: Salt, share: float = 0.005, toleranc
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(counterparty_iban, {tracked}) AS summary"))
     )
+    # Grouping on a constant gives no row for empty input, where Spark would fail to combine no summaries.
     return (
-        lanes.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"))
+        lanes.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(summary, {most_possible}))")
         .where(F.col("count") >= F.col("total_rows") * (share - tolerance / 2))
         .select(

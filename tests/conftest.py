@@ -3,6 +3,8 @@ import os
 import pytest
 
 from riskweir.session import build_session
+from tests.awkward import awkward_feeds
+from tests.builders import write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_feeds(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("empty"))

@@ -14,3 +14,19 @@ def test_on_sample_data(spark, sample_dir, name):
     expected = run_sql(sample_dir, sql.statement(name))
     assert expected.num_rows
     assert_same_rows(PLANS[name](spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_data(spark, awkward_dir, name):
+    expected = run_sql(awkward_dir, sql.statement(name))
+    assert expected.num_rows
+    assert_same_rows(PLANS[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_feeds(spark, empty_dir, name):
+    result = PLANS[name](spark, empty_dir)
+    if name in STATED:
+        assert_same_rows(result, run_sql(empty_dir, sql.statement(name)))
+    else:
+        assert result.count() == (6 if name == "learn_factor_weights" else 0)
