@@ -1,3 +1,7 @@
 """Payment fraud scoring, monitoring and investigation on Apache Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweir.functions.salt import Salt
 from riskweir.sources import broker, files
 from riskweir.sources.lake import Lake
 
@@ -40,6 +41,17 @@ class Settings:
             raise ValueError(f"{path}: source.kind must be one of {sorted(_SOURCES)}")
         return cls(**values)
 
+    @property
+    def trigger_interval(self) -> str:
+        return f"{self.trigger_interval_seconds} seconds"
+
+    @property
+    def target_file_bytes(self) -> int:
+        return self.target_file_megabytes * 2**20
+
+    def salt(self) -> Salt:
+        return Salt.from_environment(self.salt_variable)
+
     def lake(self, spark: SparkSession) -> Lake:
         return Lake(spark, bronze=self.bronze, silver=self.silver, gold=self.gold)
 

@@ -4,7 +4,6 @@ import hashlib
 import os
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ class Salt:
     def hasher(self, spark: SparkSession) -> Callable[[Column | str], Column]:
         """A function that hashes a text column. Null stays null; empty text is hashed like any other."""
         # A literal would be printed with every plan. The rows of a local relation never are.
-        secret = spark.createDataFrame(pa.table({"salt": [self._secret]})).scalar()
+        secret = spark.sql("VALUES (string(?))", [self._secret.encode()]).scalar()
         return lambda text: F.sha2(F.concat(text, secret), 256)
 
     def digest(self, text: str) -> str:

@@ -4,60 +4,46 @@
 the first value, and it mends bytes that are not UTF-8.
 """
 
+import secrets
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_GUARD = "_guard"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A key that no sender can guess.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
 def with_json_object(rows: DataFrame, source: str, shape: T.StructType | T.MapType, name: str) -> DataFrame:
     """Add column ``name``: ``source`` decoded as ``shape``, or null unless it is exactly one UTF-8 JSON object.
 
-    The text is parsed as the middle element of an array, between two guards that carry its own hash. Both
-    guards come out intact only if the text is a single complete value, and the text cannot forge them.
+    The text is parsed inside the frame ``{"<seal>": [<text>, {"<seal>": ""}]}``. The sealed object comes out
+    as the second and last element only if the text is a single complete value.
     """
     if isinstance(shape, T.StructType):
-        shape = T.StructType([*shape, T.StructField(_GUARD, T.StringType())])
-    framed_shape = T.StructType().add("parts", T.ArrayType(shape)).add("fault", T.StringType())
-    text = F.try_validate_utf8(F.col(source).cast("string"))
-    seal = F.xxhash64(source).cast("string")
-    framed = F.concat(
-        F.lit(f'{{"parts":[{{"{_GUARD}":"'), seal, F.lit('"},'), text, F.lit(f',{{"{_GUARD}":"'), seal, F.lit('"}]}')
-    )
-    first, middle, last = (F.get("_framed.parts", index) for index in range(3))
-    intact = (
-        F.expr("_framed.fault IS NULL AND size(_framed.parts) = 3")
-        & (first[_GUARD].try_cast("string") == seal)
-        & (last[_GUARD].try_cast("string") == seal)
-    )
-    return (
-        rows.withColumn("_framed", once(F.from_json(framed, framed_shape, _STRICT)))
-        .withColumn(name, F.when(intact, middle))
-        .drop("_framed")
+        shape = T.StructType([*shape, T.StructField(_SEAL, T.StringType())])
+    frame_shape = T.StructType().add(_SEAL, T.ArrayType(shape)).add("fault", T.StringType())
+    framed = F.expr(f"""concat('{{"{_SEAL}":[', try_validate_utf8(string({source})), ',{{"{_SEAL}":""}}]}}')""")
+    parts = f"_frame.{_SEAL}"
+    is_intact = f"_frame.fault IS NULL AND size({parts}) = 2 AND get({parts}, 1).{_SEAL} IS NOT NULL"
+    return rows.withColumn("_frame", F.from_json(framed, frame_shape, _STRICT)).selectExpr(
+        "* EXCEPT (_frame)", f"IF({is_intact}, get({parts}, 0), NULL) AS {name}"
     )
 
 
-def once(costly: Column) -> Column:
-    """The same value, computed once per row.
+def computed_once(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The same rows, with the named costly columns moved to the end and computed only once per row.
 
     Catalyst copies a projected expression into every filter that mentions it, but not past a generator.
     """
-    return F.explode(F.array(costly))
+    names = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def json_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array' for a variant; null for an absent value."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number")))
-
-
-def is_given(value: Column) -> Column:
-    """Whether a variant is present and not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    kinds = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(F.expr(kinds), spark_type), F.lit("number")))

@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 _TOKEN_CHARACTERS = "A-Za-z0-9-"
 
 
-def non_blank(text: Column | str) -> Column:
-    """The text, with null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
-
-
 def distinct_tokens(text: Column | str, min_length: int = 1) -> Column:
     """The different tokens of a text that have at least ``min_length`` characters."""
     pattern = f"[{_TOKEN_CHARACTERS}]{{{min_length},}}"

@@ -1,10 +1,11 @@
-"""The whole chain, from the broker to the dashboards, driven by one settings file."""
+"""The jobs of a deployment as its settings file configures them, and the whole chain from broker to dashboards."""
 
 import json
 import logging
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,24 +14,33 @@ from riskweir.functions.salt import Salt
 from riskweir.jobs.gold import run_gold
 from riskweir.jobs.layout import compact
 from riskweir.operators import dashboards
+from riskweir.operators.parsing import as_payments
 from riskweir.operators.rules import load_rules
 from riskweir.sources.lake import Lake
+from riskweir.sources.table import side_by_side
+from riskweir.streaming import alerts
 from riskweir.streaming.ingest import start_ingest
+from riskweir.streaming.queries import start_append
 
 log = logging.getLogger(__name__)
 
+# The column by which each table is looked up most, and so the one that its files are ordered by.
+_GOLD_TIMES = {"fraud_kpis": "hour_bucket", "sar_queue": "event_timestamp"}
+_LANDING_TIMES = {
+    "bronze": "enqueued_time",
+    "silver": "event_timestamp",
+    "dead_letters": "enqueued_time",
+    "commits": "committed_at",
+}
+
 
 def run_chain(spark: SparkSession, settings_file: str, salt: Salt | None = None) -> dict[str, int]:
     """Ingest all waiting messages, update and tidy gold, define the dashboard views and log the run."""
     settings = Settings.load(spark, settings_file)
     lake = settings.lake(spark)
-    start_configured_ingest(lake, settings, salt, until_drained=True).awaitTermination()
-    counts = {
-        "bronze_rows": lake.bronze.read().count(),
-        "silver_rows": lake.silver.read().count(),
-        "dead_letter_rows": lake.dead_letters.read().count(),
-        **run_gold(lake),
-    }
+    start_configured_ingest(lake, settings, salt or settings.salt(), until_drained=True).awaitTermination()
+    sizes = {f"{name}_rows": getattr(lake, name).read().count for name in ("bronze", "silver", "dead_letters")}
+    counts = side_by_side(spark, sizes) | run_gold(lake)
     tidy_gold(lake, settings)
     define_dashboards(lake)
     record_run(lake, "chain", counts)
@@ -38,34 +48,59 @@ def run_chain(spark: SparkSession, settings_file: str, salt: Salt | None = None)
 
 
 def start_configured_ingest(
-    lake: Lake, settings: Settings, salt: Salt | None = None, *, until_drained: bool = False
+    lake: Lake, settings: Settings, salt: Salt, *, until_drained: bool = False
 ) -> StreamingQuery:
+    """Start the main stream, from the broker to bronze, silver, the dead letters and the consumer's log."""
     return start_ingest(
         settings.messages(lake.spark),
         lake,
         settings.checkpoint("ingest"),
-        salt or Salt.from_environment(settings.salt_variable),
-        None if until_drained else f"{settings.trigger_interval_seconds} seconds",
+        salt,
+        None if until_drained else settings.trigger_interval,
         rules=load_rules(lake.spark, settings.rules_file),
         lenient=settings.lenient_parsing,
+        log_commits=True,
     )
 
 
+def start_configured_alerts(
+    spark: SparkSession, settings: Settings, salt: Salt, *, until_drained: bool = False
+) -> list[StreamingQuery]:
+    """Start the live KPIs and alerts that need only the broker. Each writes to its own folder in ``gold/live``."""
+    messages, rules = settings.messages(spark), load_rules(spark, settings.rules_file)
+    payments, lateness = as_payments(messages, lenient=settings.lenient_parsing), settings.watermark_minutes
+    streams = {
+        "hourly_kpis": alerts.live_hourly_kpis(payments, rules, lateness),
+        "high_value_spikes": alerts.high_value_spikes(payments, lateness_minutes=lateness),
+        "dead_letter_spikes": alerts.dead_letter_spikes(messages, lateness_minutes=lateness),
+        "busy_accounts": alerts.busy_accounts(payments, salt, lateness_minutes=lateness),
+        "card_testing": alerts.card_testing_pairs(payments, salt, lateness_minutes=lateness),
+    }
+    interval = None if until_drained else settings.trigger_interval
+    return [
+        start_append(rows, f"{settings.gold}/live/{name}", settings.checkpoint(name), interval)
+        for name, rows in streams.items()
+    ]
+
+
 def tidy_gold(lake: Lake, settings: Settings) -> list[str]:
     """Compact both gold tables, each by its own time column, and vacuum them; return the paths left to remove."""
-    left_to_remove = []
-    for table, time_column in ((lake.fraud_kpis, "hour_bucket"), (lake.sar_queue, "event_timestamp")):
-        compact(table, [time_column], settings.target_file_megabytes * 2**20)
-        left_to_remove += table.vacuum(timedelta(hours=settings.version_retention_hours)).left_to_remove
-    return left_to_remove
+    return _tidy(lake, settings, _GOLD_TIMES, only_small_files=False)
 
 
-def define_dashboards(lake: Lake) -> None:
+def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
+    """Merge the small files that the stream leaves in its tables, and vacuum them; the stream may keep running."""
+    return _tidy(lake, settings, _LANDING_TIMES, only_small_files=True)
+
+
+def define_dashboards(lake: Lake) -> dict[str, DataFrame]:
     """Define the four views in the session, over the current versions of the stored tables."""
-    dashboards.fraud_kpi_view(lake.fraud_kpis.read())
-    dashboards.executive_summary_view(lake.spark)
-    dashboards.sar_queue_view(lake.sar_queue.read())
-    dashboards.dead_letter_view(lake.dead_letters.read())
+    return {
+        "vw_fraud_kpis": dashboards.fraud_kpi_view(lake.fraud_kpis.read()),
+        "vw_executive_summary": dashboards.executive_summary_view(lake.spark),
+        "vw_sar_queue": dashboards.sar_queue_view(lake.sar_queue.read()),
+        "vw_dead_letter": dashboards.dead_letter_view(lake.dead_letters.read()),
+    }
 
 
 def record_run(lake: Lake, job: str, counts: dict[str, int]) -> None:
@@ -73,3 +108,12 @@ def record_run(lake: Lake, job: str, counts: dict[str, int]) -> None:
     log.info("%s finished with %s", job, counts)
     entry = {"job": F.lit(job), "finished_at": F.current_timestamp(), "row_counts": F.lit(json.dumps(counts))}
     lake.run_log.append(lake.spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"))
+
+
+def _tidy(lake: Lake, settings: Settings, times: dict[str, str], only_small_files: bool) -> list[str]:
+    tables = {name: getattr(lake, name) for name in times}
+    rewrite = partial(compact, target_file_bytes=settings.target_file_bytes, only_small_files=only_small_files)
+    rewritten = side_by_side(lake.spark, {name: partial(rewrite, tables[name], [times[name]]) for name in times})
+    log.info("compaction rewrote %s rows", rewritten)
+    retention = timedelta(hours=settings.version_retention_hours)
+    return [path for table in tables.values() for path in table.vacuum(retention).left_to_remove]

@@ -1,9 +1,9 @@
 """From silver to gold: the hourly KPIs and the queue of suspicious activity reports."""
 
 import logging
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import utc_date, utc_hour
@@ -11,47 +11,63 @@ from riskweir.functions.salt import Salt
 from riskweir.operators.cases import case_decisions, case_files, open_cases
 from riskweir.operators.kpis import KPI_KEYS, hourly_kpis
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
+from riskweir.operators.scoring import is_sar
 from riskweir.operators.tiers import build_silver, current_transactions
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import insert_new, upsert
+from riskweir.sources.merge import insert_new, replace_matching, upsert
 from riskweir.sources.scratch import Stage
-from riskweir.sources.table import Table
+from riskweir.sources.table import PART, Table, side_by_side
 
 log = logging.getLogger(__name__)
 
+_BULKY_CASE_FIELDS = ("iban_hash", "counterparty_iban_hash", "merchant_category")
 
-def run_gold(lake: Lake, *, replace_queued_cases: bool = False) -> dict[str, int]:
-    """Merge the KPIs and the cases of all stored silver into gold.
 
-    Queued cases are left alone unless ``replace_queued_cases``, which also resets their status.
+def run_gold(lake: Lake, *, since: datetime | None = None, replace_queued_cases: bool = False) -> dict[str, int]:
+    """Merge the KPIs and the cases of stored silver into gold.
+
+    With ``since``, only the event hours from that one on are read and merged, which suits an hourly run; a run
+    without it also picks up very late rows and corrections of older hours. Queued cases are left alone unless
+    ``replace_queued_cases``, which also resets their status.
     """
-    transactions = current_transactions(lake.silver.read())
-    kpis = Stage(hourly_kpis(transactions), sar_eligible=F.sum("sar_count"))
-    emptied = None
-    if lake.fraud_kpis.exists():
-        # A correction can take the last payment out of a group.
-        emptied = lake.fraud_kpis.read().select(*KPI_KEYS).join(kpis.rows, list(KPI_KEYS), "left_anti")
+
+    def in_scope(time: str) -> Column:
+        if since is None:
+            return F.lit(True)
+        return F.col(time) >= since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+
+    silver = lake.silver.read().where(in_scope("event_timestamp"))
+    # Only cases need these columns, so all other rows go through the shuffle without them.
+    slimmed = silver.withColumns({name: F.when(is_sar(), F.col(name)) for name in _BULKY_CASE_FIELDS})
+    transactions, seen = current_transactions(slimmed), Observation()
+    kpis = hourly_kpis(transactions).observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
     merge_cases = upsert if replace_queued_cases else insert_new
-    counts = {
-        "kpi_rows": upsert(lake.fraud_kpis, kpis.rows, KPI_KEYS, delete=emptied),
-        "sar_eligible": kpis.metrics["sar_eligible"] or 0,
-        "cases_queued": merge_cases(lake.sar_queue, open_cases(transactions), ["transaction_id"]),
+    merges = {
+        # A correction can take the last payment out of a group, which then has to go.
+        "kpi_rows": lambda: upsert(lake.fraud_kpis, kpis, KPI_KEYS, delete_where=in_scope("hour_bucket")),
+        "cases_queued": lambda: merge_cases(lake.sar_queue, open_cases(transactions), ["transaction_id"]),
     }
-    kpis.discard()
-    log.info("gold run: %(kpi_rows)d KPI rows, %(sar_eligible)d SAR-eligible transactions, %(cases_queued)d queued", counts)
+    counts = side_by_side(lake.spark, merges) | seen.get
+    log.info("gold: %(kpi_rows)d KPI rows, %(sar_eligible)d SAR-eligible transactions, %(cases_queued)d queued", counts)
     return counts
 
 
-def refresh_hours(kpis: Table, transactions: DataFrame, hours: DataFrame, **labels: int) -> int:
-    """Recompute the KPIs of the given ``hour_bucket`` values only. ``labels`` become constant columns."""
-    fresh = hourly_kpis(transactions, hours).withColumns({name: F.lit(value) for name, value in labels.items()})
-    return upsert(kpis, fresh, KPI_KEYS, delete=hours)
-
+def refresh_hours(kpis: Table, transactions: DataFrame, changed_times: DataFrame, **labels: int) -> int:
+    """Recompute the KPIs of just the hours in which the times of a one-column table fall.
 
-def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
-    """Give queued cases the status that analysts last set; return the number that changed."""
-    decided = queue.read().join(case_decisions(sar_reviews), "transaction_id").where("decision != sar_status")
-    return upsert(queue, decided.withColumn("sar_status", F.col("decision")).drop("decision"), ["transaction_id"])
+    Groups that have become empty are deleted. ``labels`` become constant columns of the fresh rows.
+    """
+    hours = Stage(
+        changed_times.toDF("time").select(utc_hour("time").alias("hour_bucket")).distinct(),
+        first=F.expr("ifnull(unix_micros(min(hour_bucket)), 0)"),
+    )
+    # Unlike the join on hours, this bound reaches the scan and skips the files of all earlier history.
+    recent = transactions.where(f"event_timestamp >= timestamp_micros({hours.metrics['first']})")
+    fresh = hourly_kpis(recent, hours.rows).withColumns({name: F.lit(value) for name, value in labels.items()})
+    load = kpis.write(fresh)
+    replace_matching(kpis, hours.rows, load)
+    hours.discard()
+    return load.row_count
 
 
 def absorb_payments(
@@ -59,31 +75,33 @@ def absorb_payments(
 ) -> int:
     """Merge a batch of new, late and corrected payments into silver and refresh the hours that it touches.
 
-    ``silver`` should be partitioned by ``event_date``, so that other dates are neither summed nor rewritten.
-    Returns the number of transactions that changed, which is 0 when a batch is absorbed a second time.
+    ``silver`` should be gathered by ``event_date``, so that the files of other dates are not rewritten. A row
+    that replaced another keeps that one's event time as ``replaced_time``. Returns the number of transactions
+    that changed, which is 0 when a batch is absorbed a second time.
     """
     incoming = build_silver(payments, salt, rules).withColumn("event_date", utc_date("event_timestamp"))
-    silver.declare(incoming.schema)
+    silver.declare(incoming.withColumn("replaced_time", F.col("event_timestamp")).schema)
     stored = silver.read()
-    held = stored.selectExpr("transaction_id", "event_timestamp AS held_time", "receipt_id AS held_receipt")
-    times = F.array_compact(F.array("event_timestamp", "held_time"))
-    changes = Stage(
-        incoming.join(held, "transaction_id", "left").where(
-            "held_time IS NULL OR event_timestamp > held_time OR (event_timestamp = held_time AND receipt_id > held_receipt)"
-        ),
-        new_dates=F.collect_set("event_date"),
-        old_dates=F.collect_set(utc_date("held_time")),
+    held = stored.selectExpr("transaction_id", "event_timestamp AS replaced_time", "receipt_id AS held_receipt")
+    is_later = "event_timestamp > replaced_time OR (event_timestamp = replaced_time AND receipt_id > held_receipt)"
+    load = silver.write(
+        incoming.join(held, "transaction_id", "left").where(f"held_receipt IS NULL OR {is_later}").drop("held_receipt")
     )
-    if changes.count or not kpis.exists():
-        winners = changes.rows.select(*incoming.columns)
-        hours = changes.rows.select(F.explode(F.transform(times, utc_hour)).alias("hour_bucket")).distinct()
-        dates = {*changes.metrics["new_dates"], *changes.metrics["old_dates"]}
-        unchanged = stored.where(F.col("event_date").isin(dates)).join(winners, "transaction_id", "left_anti")
+    if load.row_count or not kpis.exists():
+        winners = silver.scan(load.schema, load.parts).drop(PART)
+        replaced = winners.where("replaced_time IS NOT NULL").select("transaction_id")
+        afterwards = stored.join(replaced, "transaction_id", "left_anti").unionByName(winners)
+        times = winners.selectExpr("explode(array(event_timestamp, replaced_time))").dropna()
         # Gold goes first: after a failure in between, the same changes are found again and both steps repeat.
-        refresh_hours(kpis, unchanged.unionByName(winners), hours, last_batch=batch_number)
-        upsert(silver, winners, ["transaction_id"])
-    changes.discard()
-    return changes.count
+        refresh_hours(kpis, afterwards, times, last_batch=batch_number)
+        replace_matching(silver, replaced, load)
+    return load.row_count
+
+
+def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
+    """Give queued cases the status that analysts last set; return the number that changed."""
+    decided = queue.read().join(case_decisions(sar_reviews), "transaction_id").where("decision != sar_status")
+    return upsert(queue, decided.withColumn("sar_status", F.col("decision")).drop("decision"), ["transaction_id"])
 
 
 def export_case_files(silver: DataFrame, sar_reviews: DataFrame, table: Table) -> int:

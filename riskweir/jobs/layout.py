@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskweir.functions.calendar import DAY
 from riskweir.operators.running import running, total
 from riskweir.sources import files
-from riskweir.sources.table import Table
+from riskweir.sources.table import PART, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -17,30 +17,36 @@ _MAX_RANK_BITS = 12
 _SAMPLES_PER_RANK = 32
 
 
-def compact(table: Table, cluster_by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a table into files of about the target size, clustered on the given columns.
+def compact(
+    table: Table, cluster_by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES, only_small_files: bool = False
+) -> int:
+    """Rewrite a table into clustered files of about the target size; return the number of rows rewritten.
 
-    Readers see the old files or the new ones, never a mix, and rows appended meanwhile are kept.
+    Readers see the old files or the new ones, never a mix, and rows appended meanwhile are kept. With
+    ``only_small_files``, parts whose files average half the target stay as they are, so the work follows what
+    was added since the last run and not the size of the table.
     """
-    sizes = [files.usage(table.spark, table.folder_path(name)) for name in table.version().folders]
-    file_count = sum(size.files for size in sizes)
-    if file_count > 1:
-        cluster(table, cluster_by, min(file_count, math.ceil(sum(size.bytes for size in sizes) / target_file_bytes)))
+    sizes = {name: files.usage(table.spark, table.part_path(name)) for name in table.version().parts}
+    if only_small_files:
+        sizes = {name: size for name, size in sizes.items() if 2 * size.bytes < size.files * target_file_bytes}
+    file_count, byte_count = sum(size.files for size in sizes.values()), sum(size.bytes for size in sizes.values())
+    if file_count < 2:
+        return 0
+    return _rewrite(table, list(sizes), cluster_by, min(file_count, math.ceil(byte_count / target_file_bytes)))
 
 
-def cluster(table: Table, columns: Sequence[str], file_count: int) -> None:
+def cluster(table: Table, columns: Sequence[str], file_count: int) -> int:
     """Rewrite a table into about ``file_count`` equal files: by range on one column, in Z-order on several."""
-    version = table.version()
-    table.publish([table.write(clustered(table.read(version.number), columns, file_count))], dropping=version.folders)
+    return _rewrite(table, table.version().parts, columns, file_count)
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
-    """The rows in equal partitions that each cover a narrow range of every one of ``columns``."""
+def clustered(rows: DataFrame, columns: Sequence[str], partitions: int, within: Sequence[str] = ()) -> DataFrame:
+    """The rows in equal partitions that each cover a narrow range of ``within``, then of all of ``columns``."""
     position = F.col(columns[0]) if len(columns) == 1 else _z_value(rows, columns, partitions)
     # The tie-breaker lets a very common value spill over into further files.
-    placed = rows.withColumns({"_position": position, "_tie": F.xxhash64(*rows.columns)})
-    arranged = placed.repartitionByRange(partitions, "_position", "_tie").sortWithinPartitions("_position")
-    return arranged.drop("_position", "_tie")
+    placed = rows.withColumns({"_position": position, "_tie": F.expr("xxhash64(*)")})
+    ranged = placed.repartitionByRange(partitions, *within, "_position", "_tie")
+    return ranged.sortWithinPartitions(*within, "_position").drop("_position", "_tie")
 
 
 def with_file_name(table: Table) -> DataFrame:
@@ -57,13 +63,20 @@ def overlapping_file_pairs(table: Table, time_column: str) -> DataFrame:
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
     # Sweep through time. At any instant files close first, then single-instant files count, then files open.
-    edges = spans.selectExpr(
-        "inline(IF(first = last, array((first AS at, 0 AS step)), array((first AS at, 1 AS step), (last AS at, -1 AS step))))"
-    )
+    instant, period = "array((first AS at, 0 AS step))", "array((first AS at, 1 AS step), (last AS at, -1 AS step))"
+    edges = spans.selectExpr(f"inline(IF(first = last, {instant}, {period}))")
     swept = running(edges, [], ["at", "step"], {"open": total("step")}, inclusive=False, block=DAY)
     return swept.agg(F.expr("ifnull(sum(open) FILTER (WHERE step >= 0), 0) AS overlapping_pairs"))
 
 
+def _rewrite(table: Table, parts: Sequence[str], columns: Sequence[str], file_count: int) -> int:
+    within = [table.partition_by] if table.partition_by else []
+    stored = table.scan(table.version().schema, parts).drop(PART)
+    load = table.write(stored, arrange=lambda rows: clustered(rows, columns, file_count, within))
+    table.publish([load], dropping=parts)
+    return load.row_count
+
+
 def _z_value(rows: DataFrame, columns: Sequence[str], partitions: int) -> Column:
     """The interleaved bits of each column's rank. Ranks rather than values keep skewed columns in balance."""
     width = len(columns)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
-from riskweir.operators.dedup import first_per_key
 from riskweir.operators.privacy import pseudonymise
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.scoring import route_by_label, score_events
@@ -16,7 +15,7 @@ from riskweir.schemas import PAYMENTS, check_schema
 from riskweir.sources import exports
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new
-from riskweir.sources.table import Table
+from riskweir.sources.table import Table, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +24,11 @@ def load_silver(payments: DataFrame, lake: Lake, salt: Salt, rules: RiskRules =
     """Rebuild silver and the quarantine from the whole payments feed."""
     check_schema(payments.schema, PAYMENTS)
     payments = payments.select(*PAYMENTS.names)
-    counts = {
-        "quarantined": lake.quarantine.replace(quarantined_payments(payments, salt)),
-        "silver": lake.silver.replace(build_silver(payments, salt, rules)),
+    writes = {
+        "quarantined": lambda: lake.quarantine.replace(quarantined_payments(payments, salt)),
+        "silver": lambda: lake.silver.replace(build_silver(payments, salt, rules)),
     }
+    counts = side_by_side(lake.spark, writes)
     log.info("silver load wrote %s", counts)
     return counts
 
@@ -39,11 +39,12 @@ def route_payments(
     """Put each payment, hashed, in exactly one table: suspicious, standard, or set aside as incomplete."""
     valid, incomplete = split_valid(payments)
     suspicious, others = route_by_label(score_events(pseudonymise(valid, salt), rules).select(*PAYMENT_SILVER_FIELDS))
-    counts = {
-        "sar": sar.replace(suspicious),
-        "standard": standard.replace(others),
-        "set_aside": set_aside.replace(pseudonymise(incomplete, salt)),
+    writes = {
+        "sar": lambda: sar.replace(suspicious),
+        "standard": lambda: standard.replace(others),
+        "set_aside": lambda: set_aside.replace(pseudonymise(incomplete, salt)),
     }
+    counts = side_by_side(payments.sparkSession, writes)
     log.info("routing wrote %s", counts)
     return counts
 
@@ -51,16 +52,16 @@ def route_payments(
 def load_exports(folder: str, events: Table, quarantine: Table) -> dict[str, int]:
     """Load a folder of CSV exports into a typed table. Like bronze, both outputs hold raw identifiers."""
     parsed = exports.read_exports(events.spark, folder)
-    counts = {
-        "accepted": events.replace(exports.accepted(parsed)),
-        "rejected": quarantine.replace(exports.rejected(parsed)),
+    writes = {
+        "accepted": lambda: events.replace(exports.accepted(parsed)),
+        "rejected": lambda: quarantine.replace(exports.rejected(parsed)),
     }
+    counts = side_by_side(events.spark, writes)
     log.info("export load wrote %s", counts)
     return counts
 
 
 def load_first_versions(export_lines: DataFrame, table: Table, batch_number: int) -> int:
     """Insert the earliest line of each transaction that the table lacks; return how many there were."""
-    events = exports.accepted(exports.parse_export_lines(export_lines))
-    firsts = first_per_key(events, ["transaction_id"], ["file_name", "line_number"])
-    return insert_new(table, firsts.withColumn("load_batch", F.lit(batch_number)), ["transaction_id"])
+    events = exports.accepted(exports.parse_export_lines(export_lines)).withColumn("load_batch", F.lit(batch_number))
+    return insert_new(table, events, ["transaction_id"], order=["file_name", "line_number"])

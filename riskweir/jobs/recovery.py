@@ -1,42 +1,56 @@
 """Getting back the transactions that the live stream did not deliver to silver."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import utc_hour
 from riskweir.functions.salt import Salt
 from riskweir.jobs.gold import refresh_hours
 from riskweir.operators.cases import dead_letter_decisions, open_cases
 from riskweir.operators.consumer_log import with_reads
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.tiers import MESSAGE_SILVER_FIELDS, assess_messages, current_transactions, silver_rows
 from riskweir.schemas import ENVELOPE_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new
 from riskweir.sources.scratch import Stage, materialize
+from riskweir.sources.table import side_by_side
 
 log = logging.getLogger(__name__)
 
 
 def reconcile(
-    lake: Lake, commits: DataFrame, salt: Salt, rules: RiskRules = STANDARD_RULES, *, lenient: bool = False
+    lake: Lake,
+    commits: DataFrame,
+    salt: Salt,
+    rules: RiskRules = STANDARD_RULES,
+    *,
+    since: date | None = None,
+    lenient: bool = False,
 ) -> DataFrame:
     """Recover from bronze each valid transaction that silver lacks, and bring gold up to date with it.
 
-    Returns the recovered rows with a ``cause``: UNREAD if no commit covers the message, otherwise LATE.
+    With ``since``, only the ingest dates from that one on are searched. Returns the recovered rows with a
+    ``cause``: UNREAD if no commit covers the message, otherwise LATE.
     """
-    silver = lake.silver.read()
-    valid = silver_rows(assess_messages(lake.bronze.read(), salt, rules, lenient=lenient))
-    missing = Stage(current_transactions(valid).join(silver.select("transaction_id"), "transaction_id", "left_anti"))
+    silver, bronze = lake.silver.read(), lake.bronze.read()
+    if since:
+        bronze = bronze.where(F.col("ingest_date") >= since)
+    valid = silver_rows(assess_messages(bronze, salt, rules, lenient=lenient))
+    missing = Stage(current_transactions(lookup(valid, _transaction_ids(silver), "transaction_id", "left_anti")))
     recovered = missing.rows.select(*MESSAGE_SILVER_FIELDS)
     if missing.count:
-        hours = recovered.select(utc_hour("event_timestamp").alias("hour_bucket")).distinct()
+        afterwards, times = current_transactions(silver).unionByName(recovered), recovered.select("event_timestamp")
+        repairs = {
+            "kpi_rows": partial(refresh_hours, lake.fraud_kpis, afterwards, times),
+            "cases_queued": partial(insert_new, lake.sar_queue, open_cases(recovered), ["transaction_id"]),
+        }
+        side_by_side(lake.spark, repairs)
         # Silver goes last: until it has the rows, another run finds them again and repeats the other steps.
-        refresh_hours(lake.fraud_kpis, current_transactions(silver).unionByName(recovered), hours)
-        insert_new(lake.sar_queue, open_cases(recovered), ["transaction_id"])
         lake.silver.append(recovered)
     log.info("reconciliation recovered %d transactions", missing.count)
     return recovered.join(with_reads(recovered.select(*MESSAGE_KEY), commits), list(MESSAGE_KEY)).selectExpr(
@@ -61,7 +75,7 @@ def replay_dead_letters(lake: Lake, reviews: DataFrame, salt: Salt, rules: RiskR
         corrected.where("failure_category IS NULL")
         .groupBy("transaction_id")
         .agg(F.min("review_id").alias("chosen_review"))
-        .join(lake.silver.read().select("transaction_id").distinct(), "transaction_id", "left_anti")
+        .join(_transaction_ids(lake.silver.read()), "transaction_id", "left_anti")
     )
     outcome = (
         F.when(F.col("failure_category").isNotNull(), "STILL_INVALID")
@@ -78,3 +92,7 @@ def replay_dead_letters(lake: Lake, reviews: DataFrame, salt: Salt, rules: RiskR
         "amount_gbp",
         *(f"IF(outcome = 'REPLAYED', {name}, NULL) AS {name}" for name in VERDICT_FIELDS),
     )
+
+
+def _transaction_ids(silver: DataFrame) -> DataFrame:
+    return silver.select("transaction_id").distinct()

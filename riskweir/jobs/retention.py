@@ -24,7 +24,7 @@ BRONZE_RETENTION_DAYS = 90
 def expire_bronze(bronze: Table, as_of: date, retention_days: int = BRONZE_RETENTION_DAYS) -> Cleanup:
     """Drop the ingest dates more than ``retention_days`` before ``as_of``. No data file is read or rewritten."""
     oldest_kept = as_of - timedelta(days=retention_days)
-    expired = [name for name in bronze.version().folders if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]
+    expired = [name for name in bronze.version().parts if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]
     if expired:
         bronze.publish([], dropping=expired)
     return _purge(bronze)

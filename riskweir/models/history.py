@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, HOUR
 from riskweir.functions.salt import Salt
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.operators.running import running, total
 from riskweir.operators.scoring import FACTORS, with_factors
 from riskweir.schemas import VERDICT_FIELDS

@@ -32,10 +32,10 @@ CASE_FIELDS = (
 def open_cases(scored: DataFrame, triggered_at: Column | None = None) -> DataFrame:
     """A pending case for each suspicious payment, stamped now unless told otherwise.
 
-    A payment that came through the broker keeps the key of its message.
+    A payment that came through the broker keeps the key and the arrival time of its message.
     """
     stamp = F.current_timestamp() if triggered_at is None else triggered_at
-    origin = [name for name in MESSAGE_KEY if name in scored.columns]
+    origin = [*MESSAGE_KEY, "enqueued_time"] if set(MESSAGE_KEY) <= set(scored.columns) else []
     cases = scored.where(is_sar()).withColumn("sar_status", F.lit(PENDING))
     return cases.select(*CASE_FIELDS, *origin, stamp.alias("sar_triggered_at"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import seconds_between, utc_date
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.operators.running import greatest, running, total
 from riskweir.operators.scoring import is_sar
 from riskweir.schemas import MESSAGE_KEY
@@ -25,6 +25,19 @@ _TOP_BITS = 60
 _SEQUENCE_BLOCK = 16_384
 
 
+def commit_rows(batch: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
+    """The log entries for one micro-batch of messages: the range read from each partition, stamped now."""
+    ranges = batch.groupBy("partition_id").agg(
+        F.min("sequence_number").alias("first_sequence"), F.max("sequence_number").alias("last_sequence")
+    )
+    return ranges.select(
+        F.xxhash64(F.lit(f"{stream_id}/{batch_id}"), "partition_id").alias("commit_id"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        "*",
+    )
+
+
 def with_reads(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Add ``reads``, the number of commits that cover each message, and the time of the first, ``first_read_at``.
 

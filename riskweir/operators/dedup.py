@@ -13,7 +13,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     Spark applies the rank filter on the map side as well, so a hot key sends one row per task into the shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Ids tend to start alike, and Spark's sort compares only eight bytes cheaply. A hash in front differs at once.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

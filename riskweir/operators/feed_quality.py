@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweir.functions.calendar import MINUTE, micros_between, utc_date, utc_minute
-from riskweir.functions.strict_json import json_kind, once, with_json_object
-from riskweir.operators.joins import lookup
+from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
+from riskweir.operators.skew import lookup
 from riskweir.operators.parsing import parse_events
 from riskweir.operators.scoring import is_high_value
 from riskweir.operators.validation import failure_category, is_complete
@@ -87,10 +87,11 @@ def field_census(messages: DataFrame) -> DataFrame:
         *MESSAGE_KEY,
         utc_date("enqueued_time").alias("ingest_date"),
         F.coalesce("publisher", F.lit("(none)")).alias("publisher"),
-        once(_shape(F.col("object"))).alias("shape"),
+        _shape(F.col("object")).alias("shape"),
     )
     # Messages come in few shapes, so shapes are counted first and only then taken apart into fields.
-    shapes = materialize(objects.where("shape IS NOT NULL").distinct().groupBy(*day, "shape").count())
+    taken = computed_once(objects, ["shape"]).where("shape IS NOT NULL").distinct()
+    shapes = materialize(taken.groupBy(*day, "shape").count())
     days = shapes.groupBy(*day).agg(F.sum("count").alias("day_count"))
     days = days.withColumn("first_day", F.min("ingest_date").over(Window.partitionBy("publisher")))
     fields = (

@@ -1,8 +1,9 @@
 """Graph algorithms as iterated joins over edges (``src``, ``dst``).
 
 Every iteration is staged on shared storage, which cuts the lineage and survives the loss of executors. Hubs
-meet only in aggregates with a map-side phase and in joins that Spark can split. Node ids are expected to be
-hashes: their order says nothing about the graph, which keeps the number of iterations logarithmic.
+meet only in aggregates with a map-side phase and in joins that Spark can split. Node names are expected to be
+hashes: their order says nothing about the graph, which keeps the number of iterations low. Algorithms that pass
+over the same edges many times first swap the names for numbers, which shuffle and aggregate far more cheaply.
 """
 
 import math
@@ -11,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.operators.joins import lookup
-from riskweir.sources.scratch import Stage
+from riskweir.operators.skew import lookup
+from riskweir.sources.scratch import Stage, materialize
 
 _EDGES_PER_LANE = 100_000
 _STEPS_PER_STAGE = 7
-_POOL = ""
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,16 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node that it both reaches and is reached by.
+    """``node`` and ``component``, a number that it shares with the nodes that it both reaches and is reached by.
 
     Covers every node on a cycle; a node on none is either left out or a component of its own. A node whose
     least ancestor is also its least descendant has found its component. Nodes that disagree on either cannot
     share one, so the edges between them are cut and the search goes on in what remains.
     """
-    found = [edges.select("src", "dst").toDF("node", "component").limit(0)]
-    graph = _trim(edges.select("src", "dst").distinct())
+    core = _trim(edges.select("src", "dst")).rows
+    numbers = _number_nodes(core)
+    found = [numbers.selectExpr("node", "node AS component").limit(0)]
+    graph = Stage(_relabel(core, numbers))
     while graph.count:
-        ends = Stage(_least_reachable(graph.rows)).rows
+        ends = materialize(_least_reachable(graph.rows))
         found.append(ends.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
         unsettled = ends.where("ancestor != descendant")
         graph = _trim(
@@ -60,7 +63,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
             .join(unsettled.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"])
             .select("src", "dst")
         )
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found).join(numbers, "node").selectExpr("name AS node", "component")
 
 
 def personalised_pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -69,34 +72,33 @@ def personalised_pagerank(edges: DataFrame, steps: int, damping: float) -> DataF
     The seeds, the targets of edges marked ``to_seed``, start with equal parts of 1. In each step a node passes
     ``damping`` of its mass along its edges; the rest, or all of it if it has no edge, returns to the seeds.
     """
-    edges = Stage(edges).rows
-    ends = "inline(array((src AS node, weight AS sent, false AS seed), (dst AS node, NULL AS sent, to_seed AS seed)))"
+    edges = materialize(edges)
     nodes = Stage(
-        edges.selectExpr(ends)
-        .groupBy("node")
+        edges.selectExpr("stack(2, src, weight, false, dst, NULL, to_seed) AS (name, sent, seed)")
+        .groupBy("name")
         .agg(
             F.bool_or("seed").alias("is_seed"),
             F.sum("sent").alias("sent"),
             F.ceil(F.count("sent") / _EDGES_PER_LANE).alias("lanes"),
-        ),
+        )
+        .withColumn("node", F.monotonically_increasing_id()),
         seeds=F.count_if("is_seed"),
     )
     seed_count = nodes.metrics["seeds"]
     if not seed_count:
-        return nodes.rows.select("node", "is_seed", F.lit(0.0).alias("mass"))
+        return nodes.rows.selectExpr("name AS node", "is_seed", "0D AS mass")
     pool_lanes = math.ceil(seed_count / _EDGES_PER_LANE)
-    flows = Stage(_flows(edges, nodes.rows, damping, seed_count, pool_lanes)).rows
-    mass = edges.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(_POOL).alias("dst"), F.lit(pool_lanes).cast("bigint").alias("lanes"), F.lit(1.0).alias("mass")
-    )
+    flows = materialize(_flows(edges, nodes.rows, damping, seed_count, pool_lanes))
+    one_row = edges.sparkSession.range(0, 1, numPartitions=1)
+    mass = one_row.selectExpr(f"{_POOL}L AS dst", f"{pool_lanes}L AS lanes", "1D AS mass")
     # One extra step first moves the mass from the pool to the seeds.
     for step in range(1, steps + 2):
         offered = mass.where("lanes > 0").selectExpr("dst AS src", "explode(sequence(0, lanes - 1)) AS lane", "mass")
         mass = flows.join(offered, ["src", "lane"]).groupBy("dst", "lanes").agg(F.expr("sum(mass * share) AS mass"))
         if step % _STEPS_PER_STAGE == 0:
-            mass = Stage(mass).rows
+            mass = materialize(mass)
     reached = mass.selectExpr("dst AS node", "mass")
-    return nodes.rows.join(reached, "node", "left").selectExpr("node", "is_seed", "ifnull(mass, 0) AS mass")
+    return nodes.rows.join(reached, "node", "left").selectExpr("name AS node", "is_seed", "ifnull(mass, 0) AS mass")
 
 
 def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame:
@@ -105,14 +107,22 @@ def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame
     Nodes move to the neighbouring community that raises modularity most, which keeps a hub from pulling all
     its neighbours together. Each further level treats the communities of the one before as nodes.
     """
-    arcs = Stage(_sum_arcs(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")), sum=F.sum("weight"))
+    numbers = _number_nodes(edges)
+    both_ways = _relabel(edges, numbers).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    arcs = Stage(_sum_arcs(both_ways), sum=F.sum("weight"))
     total_weight = arcs.metrics["sum"] or 1
     membership = level = _move_nodes(arcs.rows, total_weight, sweeps)
     for _ in range(levels - 1):
         arcs = Stage(_sum_arcs(_relabel(arcs.rows, level)))
         level = _move_nodes(arcs.rows, total_weight, sweeps)
         membership = membership.toDF("node", "part").join(level.toDF("part", "community"), "part").drop("part")
-    return membership
+    return membership.join(numbers, "node").selectExpr("name AS node", "community")
+
+
+def _number_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``name`` with a ``node`` number, in the same order, so results do not depend on the partitioning."""
+    names = edges.selectExpr("explode(array(src, dst)) AS name").distinct().orderBy("name")
+    return materialize(names.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -181,17 +191,17 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float, seed_count: int,
     the next step. That makes a step one join and one sum, with no global total in between. The edges of a hub
     are dealt over several lanes; ``lanes`` tells how many the receiving node has.
     """
-    from_nodes = edges.join(nodes.selectExpr("node AS src", "sent", "lanes"), "src").selectExpr(
-        "src", "pmod(xxhash64(dst), lanes) AS lane", "dst", f"{damping}D * (weight / sent) AS share"
+    from_nodes = edges.join(nodes.selectExpr("name AS src", "node", "sent", "lanes"), "src").selectExpr(
+        "node AS src", "pmod(xxhash64(dst), lanes) AS lane", "dst AS name", f"{damping}D * (weight / sent) AS share"
     )
     from_pool = nodes.where("is_seed").selectExpr(
-        f"'{_POOL}' AS src", f"pmod(xxhash64(node), {pool_lanes}) AS lane", "node AS dst", f"1D / {seed_count} AS share"
+        f"{_POOL}L AS src", f"pmod(xxhash64(name), {pool_lanes}) AS lane", "name", f"1D / {seed_count} AS share"
     )
-    direct = from_nodes.union(from_pool).join(nodes.selectExpr("node AS dst", "lanes"), "dst")
+    direct = from_nodes.union(from_pool).join(nodes.selectExpr("name", "node AS dst", "lanes"), "name").drop("name")
     to_pool = (
         direct.groupBy("src", "lane")
         .agg(F.expr(f"sum(share * IF(lanes > 0, 1 - {damping}D, 1)) AS share"))
-        .selectExpr("*", f"'{_POOL}' AS dst", f"{pool_lanes}L AS lanes")
+        .selectExpr("*", f"{_POOL}L AS dst", f"{pool_lanes}L AS lanes")
     )
     return direct.unionByName(to_pool)
 

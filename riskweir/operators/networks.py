@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskweir.functions.calendar import DAY, floor_to
 from riskweir.functions.salt import Salt
 from riskweir.operators import graphs
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.operators.outcomes import confirmed, with_fraud_flag
 from riskweir.operators.patterns import transfers
 from riskweir.operators.running import least, nearby, running, total
@@ -40,19 +40,20 @@ def circular_groups(silver: DataFrame, salt: Salt) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count("*").alias("payments"), F.sum("amount_gbp").alias("amount"))
     )
-    members = graphs.strong_components(links)
+    members = materialize(graphs.strong_components(links))
     totals = (
         links.join(members.toDF("src", "component"), "src")
         .join(members.toDF("dst", "component"), ["dst", "component"])
         .groupBy("component")
         .agg(
+            F.min("src").alias("group_id"),
             F.count_distinct("src").alias("group_size"),
             F.sum("payments").alias("internal_count"),
             F.sum("amount").alias("internal_amount_gbp"),
         )
     )
     return lookup(members, totals, "component").selectExpr(
-        "node AS iban_hash", "component AS group_id", "group_size", "internal_count", "internal_amount_gbp"
+        "node AS iban_hash", "group_id", "group_size", "internal_count", "internal_amount_gbp"
     )
 
 

@@ -1,24 +1,35 @@
 """Message bodies to typed events. Works on tables and streams, and never fails on a bad body."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.strict_json import is_given, json_kind, once, with_json_object
+from riskweir.functions import literals
+from riskweir.functions.strict_json import computed_once, with_json_object
 from riskweir.operators.validation import is_complete
-from riskweir.schemas import EVENT, EVENT_FIELDS, MESSAGE_KEY
+from riskweir.schemas import EVENT_FIELDS, MESSAGE_KEY, PAYMENTS
 
-# Fields that are not text are decoded as variants first, which keeps 12.5 apart from "12.5".
-_TYPED_FIELDS = tuple(field.name for field in EVENT if field.dataType != T.StringType())
+# The fields that are not text, each with a working column for its JSON text, which keeps 12.5 apart from "12.5".
+_JSON_TEXT = {"amount_gbp": "_amount", "event_timestamp": "_time", "is_international": "_flag"}
 _WIRE_SHAPE = T.StructType(
-    [T.StructField(name, T.VariantType() if name in _TYPED_FIELDS else T.StringType()) for name in EVENT_FIELDS]
+    [T.StructField(name, T.VariantType() if name in _JSON_TEXT else T.StringType()) for name in EVENT_FIELDS]
 )
 
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
-_AMOUNT_TEXT = r"\A *-?(\d+|\d{1,3}(,\d{3})++)(\.\d+)? *\z"
-# Epoch seconds of the years 1 to 9999.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+def _string_in(json_text: str) -> str:
+    return f"""IF(startswith({json_text}, '"'), substr({json_text}, 2, length({json_text}) - 2), NULL)"""
+
+
+_STRICT = {
+    "amount_gbp": "IF(contains('-0123456789', left(_amount, 1)), try_cast(_amount AS double), NULL)",
+    "event_timestamp": f"coalesce({literals.iso_time('_time_string')}, {literals.epoch_time('_time')})",
+    "is_international": "CASE _flag WHEN 'true' THEN true WHEN 'false' THEN false END",
+}
+_LENIENT = {
+    "amount_gbp": f"coalesce({_STRICT['amount_gbp']}, {literals.grouped_number(_string_in('_amount'))})",
+    "is_international": f"coalesce({_STRICT['is_international']}, {literals.boolean(_string_in('_flag'))})",
+    "amount_was_text": f"{_string_in('_amount')} IS NOT NULL",
+}
 
 
 def parse_events(messages: DataFrame, body: str = "body", *, lenient: bool = False) -> DataFrame:
@@ -26,27 +37,28 @@ def parse_events(messages: DataFrame, body: str = "body", *, lenient: bool = Fal
 
     A body that is not one JSON object gives only nulls. A value of the wrong type gives null for that field
     alone. Both set the flag; a missing or null value does not. With ``lenient``, amounts such as "3,200.50"
-    and flags such as "TRUE" are accepted as well, and ``amount_was_text`` tells where an amount was rescued.
+    and flags such as "TRUE" are accepted as well, and ``amount_was_text`` tells where the amount was a string.
     """
-    amount, time, flag = (F.col(f"_wire.{name}") for name in ("amount_gbp", "event_timestamp", "is_international"))
-    typed = {"amount_gbp": _number(amount), "event_timestamp": _timestamp(time), "is_international": _boolean(flag)}
-    if lenient:
-        typed["amount_was_text"] = _number_from_text(amount).isNotNull()
-        typed["amount_gbp"] = F.coalesce(typed["amount_gbp"], _number_from_text(amount))
-        typed["is_international"] = F.coalesce(typed["is_international"], boolean_from_text(_string(flag)))
-    malformed = F.col("_wire").isNull()
-    for name in _TYPED_FIELDS:
-        malformed |= F.col(f"_typed.{name}").isNull() & is_given(F.col(f"_wire.{name}"))
-    return (
+    fields = {name: f"_wire.{name}" for name in EVENT_FIELDS} | _STRICT | (_LENIENT if lenient else {})
+    refused = (f"({name} IS NULL AND {text} != 'null') IS TRUE" for name, text in _JSON_TEXT.items())
+    fields["malformed"] = f"_wire IS NULL OR {' OR '.join(refused)}"
+    working = ", ".join(["_wire", "_time_string", *_JSON_TEXT.values()])
+    events = (
         with_json_object(messages, body, _WIRE_SHAPE, "_wire")
-        .withColumn("_typed", once(F.struct(*(value.alias(name) for name, value in typed.items()))))
-        .select(
-            *messages.columns,
-            *(f"_typed.{name}" if name in typed else f"_wire.{name}" for name in EVENT_FIELDS),
-            malformed.alias("malformed"),
-            *(["_typed.amount_was_text"] if lenient else []),
+        .selectExpr(
+            "*",
+            *(f"to_json(_wire.{name}) AS {text}" for name, text in _JSON_TEXT.items()),
+            f"{_string_in('_time')} AS _time_string",
         )
+        .selectExpr(f"* EXCEPT ({working})", *(f"{formula} AS {name}" for name, formula in fields.items()))
     )
+    return computed_once(events, fields)
+
+
+def as_payments(messages: DataFrame, *, lenient: bool = False) -> DataFrame:
+    """Broker messages in the shape of the payments feed. Partition and sequence number make up the receipt."""
+    receipt = F.expr("shiftleft(partition_id, 48) + sequence_number")
+    return parse_events(messages, lenient=lenient).withColumn("receipt_id", receipt).select(*PAYMENTS.names)
 
 
 def rescue_outcomes(messages: DataFrame) -> DataFrame:
@@ -55,35 +67,3 @@ def rescue_outcomes(messages: DataFrame) -> DataFrame:
     return parse_events(messages, lenient=True).select(
         *MESSAGE_KEY, "transaction_id", "amount_gbp", "is_international", outcome.alias("outcome")
     )
-
-
-def boolean_from_text(text: Column) -> Column:
-    """The words true and false in any case; Spark's cast would also take 1, y and the like."""
-    return F.when(text.rlike(r"(?i)\A(true|false)\z"), text.try_cast("boolean"))
-
-
-def _string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _number(value: Column) -> Column:
-    return F.when(json_kind(value) == "number", value.try_cast("double"))
-
-
-def _number_from_text(value: Column) -> Column:
-    text = _string(value)
-    return F.when(text.rlike(_AMOUNT_TEXT), F.replace(text, F.lit(",")).try_cast("double"))
-
-
-def _boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
-def _timestamp(value: Column) -> Column:
-    text, seconds = value.try_cast("string"), value.try_cast("bigint")
-    is_epoch = (F.schema_of_variant(value) == "BIGINT") & seconds.between(*_EPOCH_RANGE)
-    return (
-        F.when(text.rlike(rf"{_TIME_TEXT}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(text.rlike(rf"{_TIME_TEXT}{_ZONE}\z"), text.try_cast("timestamp"))
-        .otherwise(F.timestamp_seconds(F.when(is_epoch, seconds)))
-    )

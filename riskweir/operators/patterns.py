@@ -9,7 +9,7 @@ from riskweir.functions.salt import Salt
 from riskweir.operators.dedup import first_per_key
 from riskweir.operators.rules import HIGH_VALUE_GBP, STANDARD_RULES, RiskRules
 from riskweir.operators.running import greatest, least, nearby, running, total, trailing
-from riskweir.operators.scoring import FACTORS, is_high_value, label_for, weighted_score, with_factors
+from riskweir.operators.scoring import FACTORS, is_high_value, with_factors, with_verdict
 from riskweir.schemas import VERDICT_FIELDS
 from riskweir.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def transfers(silver: DataFrame, salt: Salt) -> DataFrame:
 def with_velocity(silver: DataFrame, block: int = HOUR) -> DataFrame:
     """Add ``count_1h`` and ``amount_1h_gbp``: the account's payments in the hour up to each one, ties included.
 
-    One shuffle, with a busy account split by the hour. A smaller ``block`` splits it further at the cost of two more.
+    One shuffle, with every account split by the hour. A smaller ``block`` splits the busiest ones further.
     """
     timed = silver.withColumns({"at": F.unix_micros("event_timestamp"), "one": F.lit(1)})
     folds = {"count_1h": total("one"), "amount_1h_gbp": total("amount_gbp")}
@@ -40,20 +40,21 @@ def with_velocity(silver: DataFrame, block: int = HOUR) -> DataFrame:
 
 def score_with_velocity(silver: DataFrame, min_payments: int = 3, rules: RiskRules = STANDARD_RULES) -> DataFrame:
     """The stored verdict beside one in which hourly velocity replaces the round-amount factor."""
-    factors = [*FACTORS[:-1], "risk_velocity"]
-    return (
-        with_velocity(with_factors(silver, rules))
-        .withColumn("risk_velocity", (F.col("count_1h") >= min_payments).cast("double"))
-        .select("transaction_id", *VERDICT_FIELDS, "risk_velocity", weighted_score(rules, factors).alias("velocity_score"))
-        .withColumn("velocity_label", label_for("velocity_score", rules))
+    factors, verdict = [*FACTORS[:-1], "risk_velocity"], ("velocity_score", "velocity_label")
+    is_fast = (F.col("count_1h") >= min_payments).cast("double")
+    factored = with_velocity(with_factors(silver, rules)).withColumn("risk_velocity", is_fast)
+    return with_verdict(factored, rules, factors, verdict).select(
+        "transaction_id", *VERDICT_FIELDS, "risk_velocity", *verdict
     )
 
 
 def country_hops(silver: DataFrame, within: int = HOUR) -> DataFrame:
     """Payments made in another country than the account's previous one, sooner than anyone could travel."""
-    located = silver.withColumns({"to_country": F.upper(F.trim("country_code")), "at": F.unix_micros("event_timestamp")})
-    stops = located.where("to_country != ''").withColumn(
-        "stop", F.struct("at", "receipt_id", "transaction_id", "to_country")
+    located = silver.selectExpr(
+        "transaction_id", "account_id_hash", "receipt_id", "event_timestamp", "upper(trim(country_code)) AS to_country"
+    )
+    stops = materialize(located.where("to_country != ''")).selectExpr(
+        "*", "unix_micros(event_timestamp) AS at", "struct(at, receipt_id, transaction_id, to_country) AS stop"
     )
     return (
         running(stops, ["account_id_hash"], ["at", "receipt_id"], {"previous": greatest("stop")}, inclusive=False)

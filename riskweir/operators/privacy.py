@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
 from riskweir.functions.text import bytes_as_text, distinct_tokens, is_token, replace_tokens
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.schemas import MESSAGE_KEY, PII_FIELDS
 from riskweir.sources.scratch import Stage
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, floor_to
-from riskweir.operators.joins import lookup
+from riskweir.operators.skew import lookup
 from riskweir.operators.rules import STANDARD_RULES, RiskRules, validate_rule_sets
 from riskweir.operators.scoring import FACTORS, score_events, with_factors, with_verdict
 from riskweir.schemas import VERDICT_FIELDS
@@ -78,10 +78,13 @@ def score_by_dated_lists(silver: DataFrame, risk_lists: DataFrame, rules: RiskRu
     categories = risk_lists.where("list_name = 'CATEGORY'").withColumn("list_code", F.upper("list_code"))
     screened = _with_listing(silver, countries, F.col("country_code"), "country_listed")
     screened = _with_listing(screened, categories, F.upper("merchant_category"), "category_listed")
-    factored = with_factors(
-        screened, rules, country_listed=F.col("country_listed"), category_listed=F.col("category_listed")
+    scored = score_events(
+        screened,
+        rules,
+        risk_international="is_international OR country_listed",
+        risk_merchant_category="category_listed",
     )
-    return with_verdict(factored, rules).select("transaction_id", "country_listed", "category_listed", *VERDICT_FIELDS)
+    return scored.select("transaction_id", "country_listed", "category_listed", *VERDICT_FIELDS)
 
 
 def _with_listing(payments: DataFrame, entries: DataFrame, code: Column, flag: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Scoring rules: their standard values, and the validation of rule documents."""
 
+import json
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.strict_json import is_given, json_kind, once, with_json_object
+from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
 from riskweir.sources import files
 
 _THRESHOLDS = ("high_value_threshold_gbp", "sar_score_threshold", "edd_score_threshold")
@@ -50,11 +51,9 @@ class RiskRules:
 
     def as_column(self) -> Column:
         """The rules as a constant struct, which Catalyst folds into the scoring expressions."""
-        values = {
-            name: F.lit(list(value)).cast("array<string>") if name in _LISTS else F.lit(float(value))
-            for name, value in asdict(self).items()
-        }
-        return F.struct(*(value.alias(name) for name, value in values.items()))
+        values = asdict(self)
+        shape = ", ".join(f"{name} {'array<string>' if name in _LISTS else 'double'}" for name in values)
+        return F.from_json(F.lit(json.dumps(values)), shape)
 
 
 STANDARD_RULES = RiskRules()
@@ -81,18 +80,19 @@ def validate_rule_sets(documents: DataFrame) -> DataFrame:
     )
     status = (
         F.when(document.isNull(), "NOT_JSON")
-        .when(~F.forall(F.array(*numbers.values(), *lists.values()), is_given), "MISSING_KEY")
+        .when(~F.forall(F.array(*numbers.values(), *lists.values()), _is_given), "MISSING_KEY")
         .when(F.size(weights) > len(WEIGHTS), "UNKNOWN_KEY")
         .when(is_sound, "OK")
         .otherwise("BAD_VALUE")
     )
     rules = F.when(F.col("status") == "OK", F.struct(*(value.alias(name) for name, value in values.items())))
-    return (
+    checked = (
         with_json_object(documents, "rules_json", shape, "_document")
-        .withColumn("_weights", once(document["weights"].try_cast("map<string,variant>")))
-        .withColumn("status", once(status))
+        .withColumn("_weights", document["weights"].try_cast("map<string,variant>"))
+        .withColumn("status", status)
         .select(*documents.columns, "status", rules.alias("rules"))
     )
+    return computed_once(checked, ["status", "rules"])
 
 
 def rule_set_report(rule_sets: DataFrame) -> DataFrame:
@@ -113,6 +113,10 @@ def load_rules(spark: SparkSession, path: str | None = None) -> RiskRules:
     return RiskRules.from_row(checked.rules)
 
 
+def _is_given(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def _is_non_negative_number(value: Column) -> Column:
     return (json_kind(value) == "number") & (value.try_cast("double") >= 0)
 

@@ -1,11 +1,12 @@
-"""Running and sliding aggregates that never put all the rows of one key into one task.
+"""Running and sliding aggregates that never put all the rows of a busy key into one task.
 
 A plain window sorts each key in a single task, which stalls as soon as one account makes a large share of all
-payments. Here a key's rows are cut into blocks by position. Each block is summarised, the summaries are
-accumulated per key, and every block receives one extra row that stands for the rest of its key. Windows then
-run per block. Results are exact, and no row is ever paired with another.
+payments. Here the rows of the busiest keys are cut into blocks by position. Each block is summarised, the
+summaries are accumulated per key, and every block receives one extra row that stands for the rest of its key.
+One window then serves blocks and ordinary keys alike. Results are exact, and no row is paired with another.
 
-Positions are non-null integers, usually microseconds. The input is read twice, so pass a stored or staged one.
+Positions are non-null integers, usually microseconds. The input is read up to three times, so pass stored or
+staged rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import MINUTE, floor_to
+from riskweir.operators.skew import busy_keys
 
 TIME_BLOCK = 5 * MINUTE
 
@@ -55,14 +57,20 @@ def running(
     otherwise only the rows sorted strictly before or after it do.
     """
     to_come = to_come or {}
-    blocked = rows.withColumn("_block", floor_to(F.col(order[0]), block))
-    blocked = blocked.withColumns({name: F.col(fold.column) for name, fold in {**so_far, **to_come}.items()})
-    summaries = blocked.groupBy(*keys, "_block").agg(
-        *(fold.aggregate(name).alias(name) for name, fold in {**so_far, **to_come}.items())
+    folds = {**so_far, **to_come}
+    measured = rows.withColumns({name: F.col(fold.column) for name, fold in folds.items()})
+    is_busy = busy_keys(rows, keys) if keys else F.lit(True)
+    if is_busy is None:
+        return _accumulate(measured, keys, order, so_far, to_come, inclusive)
+    blocked = measured.withColumn("_block", F.when(is_busy, floor_to(F.col(order[0]), block)))
+    summaries = (
+        blocked.where(is_busy)
+        .groupBy(*keys, "_block")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     )
     # A carried row has a null position, which sorts first in both directions.
     carried = _accumulate(summaries, keys, ["_block"], so_far, to_come, inclusive=False)
-    carried = carried.dropna(how="all", subset=[*so_far, *to_come])
+    carried = carried.dropna(how="all", subset=list(folds))
     seeded = blocked.unionByName(carried, allowMissingColumns=True)
     folded = _accumulate(seeded, [*keys, "_block"], order, so_far, to_come, inclusive)
     return folded.where(F.col(order[0]).isNotNull()).drop("_block")

@@ -1,82 +1,61 @@
-"""The rule-based risk score. Plain column expressions, so it runs unchanged on tables and streams.
+"""The rule-based risk score. Plain SQL expressions, so it runs unchanged on tables and streams.
 
-Rules are either one ``RiskRules`` object for all rows, or a struct column that holds each row's own.
+Rules are either one ``RiskRules`` object for all rows, which Catalyst folds into the expressions as constants,
+or a struct column that holds each row's own.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.operators.rules import HIGH_VALUE_GBP, STANDARD_RULES, WEIGHTS, RiskRules
-
-# The factor columns, in the order of their weights.
-FACTORS = ("risk_high_value", "risk_international", "risk_merchant_category", "risk_geo_mismatch", "risk_round_amount")
+from riskweir.schemas import VERDICT_FIELDS
 
 SAR_ELIGIBLE = "SAR_ELIGIBLE"
-ELEVATED_SCORE = 0.2
-ROUND_AMOUNT_GBP = 1000
+
+# The test behind each factor, in the order of the weights.
+_FACTOR_TESTS = {
+    "risk_high_value": "amount_gbp >= _rules.high_value_threshold_gbp",
+    "risk_international": "is_international OR array_contains(_rules.high_risk_countries, country_code)",
+    "risk_merchant_category": "array_contains(_rules.high_risk_merchant_categories, upper(merchant_category))",
+    "risk_geo_mismatch": "ip_country != country_code",
+    "risk_round_amount": "amount_gbp >= 1000 AND amount_gbp % 1000 = 0",
+}
+FACTORS = tuple(_FACTOR_TESTS)
+
+# The labels above LOW in rising severity, each with the least score that earns it.
+_LABEL_THRESHOLDS = {
+    "ELEVATED": "0.2D",
+    "ENHANCED_DUE_DILIGENCE": "_rules.edd_score_threshold",
+    SAR_ELIGIBLE: "_rules.sar_score_threshold",
+}
 
 Rules = RiskRules | Column
 
 
-def with_factors(
-    events: DataFrame,
-    rules: Rules = STANDARD_RULES,
-    *,
-    country_listed: Column | None = None,
-    category_listed: Column | None = None,
-) -> DataFrame:
-    """Add the five factors, each 1.0 or 0.0; a test on a null gives 0.0.
+def score_events(events: DataFrame, rules: Rules = STANDARD_RULES, **tests: str) -> DataFrame:
+    """Add or replace the five factors, ``risk_score`` and ``risk_label``. None of them is ever null.
 
-    ``country_listed`` and ``category_listed`` stand in for the two lists of the rules.
+    ``tests`` are SQL conditions that stand in for the usual test of the factor that they are named after.
     """
-    rules = _as_column(rules)
-    if country_listed is None:
-        country_listed = F.array_contains(rules["high_risk_countries"], F.col("country_code"))
-    if category_listed is None:
-        category_listed = F.array_contains(rules["high_risk_merchant_categories"], F.upper("merchant_category"))
-    tests = (
-        F.col("amount_gbp") >= rules["high_value_threshold_gbp"],
-        F.col("is_international") | country_listed,
-        category_listed,
-        F.expr("ip_country != country_code"),
-        F.expr(f"amount_gbp > 0 AND amount_gbp % {ROUND_AMOUNT_GBP} = 0"),
-    )
-    return events.withColumns({name: test.eqNullSafe(True).cast("double") for name, test in zip(FACTORS, tests)})
-
-
-def weighted_score(rules: Rules = STANDARD_RULES, factors: Sequence[str] = FACTORS) -> Column:
-    """The weighted sum of five factor columns, to four decimals."""
-    rules = _as_column(rules)
-    terms = [F.col(factor) * rules[weight] for factor, weight in zip(factors, WEIGHTS, strict=True)]
-    return F.round(reduce(add, terms), 4)
-
-
-def label_for(score: str, rules: Rules = STANDARD_RULES) -> Column:
-    """The most severe label whose threshold the score column reaches."""
-    rules = _as_column(rules)
-    thresholds = {
-        SAR_ELIGIBLE: rules["sar_score_threshold"],
-        "ENHANCED_DUE_DILIGENCE": rules["edd_score_threshold"],
-        "ELEVATED": ELEVATED_SCORE,
-    }
-    return F.coalesce(*(F.when(F.col(score) >= bound, label) for label, bound in thresholds.items()), F.lit("LOW"))
-
-
-def with_verdict(factored: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Add or replace ``risk_score`` and ``risk_label`` on rows that have the factors."""
-    rules = _as_column(rules)
-    scored = factored.withColumn("risk_score", weighted_score(rules))
-    return scored.withColumn("risk_label", label_for("risk_score", rules))
-
-
-def score_events(events: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Add the factors, the score and the label. None of them is ever null."""
-    rules = _as_column(rules)
-    return with_verdict(with_factors(events, rules), rules)
+    formulas = _factor_formulas(_FACTOR_TESTS | tests) | _verdict_formulas(FACTORS, VERDICT_FIELDS)
+    return _evaluate(events, rules, formulas)
+
+
+def with_factors(events: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add the five factors, each 1.0 or 0.0; a test on a null gives 0.0."""
+    return _evaluate(events, rules, _factor_formulas(_FACTOR_TESTS))
+
+
+def with_verdict(
+    factored: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    factors: Sequence[str] = FACTORS,
+    names: tuple[str, str] = VERDICT_FIELDS,
+) -> DataFrame:
+    """Add the weighted sum of five factor columns, to four decimals, and the most severe label that it reaches."""
+    return _evaluate(factored, rules, _verdict_formulas(factors, names))
 
 
 def is_sar() -> Column:
@@ -84,16 +63,33 @@ def is_sar() -> Column:
     return F.expr(f"risk_label = '{SAR_ELIGIBLE}'")
 
 
+def is_high_value(threshold_gbp: float = HIGH_VALUE_GBP) -> Column:
+    """The amount alone calls for enhanced due diligence."""
+    return F.col("amount_gbp") >= threshold_gbp
+
+
 def route_by_label(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The suspicious payments, stamped with the time of routing, and all the others."""
     suspicious, standard = scored.where(is_sar()), scored.where(~is_sar())
     return suspicious.withColumn("sar_triggered_at", F.current_timestamp()), standard
 
 
-def is_high_value(threshold_gbp: float = HIGH_VALUE_GBP) -> Column:
-    """The amount alone calls for enhanced due diligence."""
-    return F.col("amount_gbp") >= threshold_gbp
+def _factor_formulas(tests: Mapping[str, str]) -> dict[str, str]:
+    return {factor: f"IF({test}, 1D, 0D)" for factor, test in tests.items()}
+
+
+def _verdict_formulas(factors: Sequence[str], names: tuple[str, str]) -> dict[str, str]:
+    score, label = names
+    weighted = " + ".join(f"{factor} * _rules.{weight}" for factor, weight in zip(factors, WEIGHTS, strict=True))
+    # Unlike a CASE, nested IFs let Catalyst reduce a filter on one label to a single comparison.
+    labelled = "'LOW'"
+    for name, least_score in _LABEL_THRESHOLDS.items():
+        labelled = f"IF({score} >= {least_score}, '{name}', {labelled})"
+    # Spark's round() builds a decimal for every row. The small nudge makes rint() round halves up as well.
+    return {score: f"rint(({weighted}) * 1e4 + 1e-7) / 1e4", label: labelled}
 
 
-def _as_column(rules: Rules) -> Column:
-    return rules.as_column() if isinstance(rules, RiskRules) else rules
+def _evaluate(events: DataFrame, rules: Rules, formulas: Mapping[str, str]) -> DataFrame:
+    """Set each named column to its formula, which may use ``_rules`` and the columns before it."""
+    ruled = events.drop(*formulas).withColumn("_rules", rules.as_column() if isinstance(rules, RiskRules) else rules)
+    return ruled.selectExpr("* EXCEPT (_rules)", *(f"{formula} AS {name}" for name, formula in formulas.items()))

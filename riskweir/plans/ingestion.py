@@ -79,6 +79,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -
 
     play([replay], resume)
     await_all(resume())
+    replay.discard()
     sightings = [getattr(lake, name).read().select(*MESSAGE_KEY, F.lit(name).alias("output")) for name in OUTPUTS]
     return (
         reduce(DataFrame.union, sightings)

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own. Unless they share a class loader, each compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -29,10 +32,13 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block, then put the caller's values back.
+
+    A setting that already has the wanted value is left alone, so threads inside such a block may nest it.
+    """
+    previous = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
+    for key in previous:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

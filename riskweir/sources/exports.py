@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.strict_json import once
-from riskweir.functions.text import non_blank
-from riskweir.operators.parsing import boolean_from_text
+from riskweir.functions import literals
+from riskweir.functions.strict_json import computed_once
 from riskweir.operators.validation import failure_category
 from riskweir.schemas import EVENT_FIELDS
 
@@ -21,8 +20,11 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 # The parser counts a line's fields only if it reads all of them, whichever the query needs.
 _READING = {**_DIALECT, "columnNameOfCorruptRecord": "misfit", "columnPruning": "false"}
 _TEXT_FIELDS = T.StructType([T.StructField(name, T.StringType()) for name in (*EVENT_FIELDS, "misfit")])
-_AMOUNT = r"\A-?\d+(\.\d+)?\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CONVERSIONS = {
+    "amount_gbp": literals.plain_number,
+    "event_timestamp": literals.plain_time,
+    "is_international": literals.boolean,
+}
 _LINES_PER_PART = 250_000
 
 
@@ -44,7 +46,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_export_lines(export_lines: DataFrame) -> DataFrame:
     """Numbered lines held in a table, parsed. A file's first line and empty lines are skipped."""
-    fields = once(F.from_csv("line_text", _TEXT_FIELDS.simpleString(), _READING))
+    fields = F.from_csv("line_text", _TEXT_FIELDS.simpleString(), _READING)
     return _typed(_data_lines(export_lines).withColumn("_fields", fields))
 
 
@@ -82,12 +84,8 @@ def _data_lines(export_lines: DataFrame) -> DataFrame:
 
 
 def _typed(split: DataFrame) -> DataFrame:
-    text = {name: non_blank(f"_fields.{name}") for name in EVENT_FIELDS}
-    amount, time = text["amount_gbp"], text["event_timestamp"]
-    typed = text | {
-        "amount_gbp": F.when(amount.rlike(_AMOUNT), amount.try_cast("double")),
-        "event_timestamp": F.when(time.rlike(_TIME), F.concat(time, F.lit("Z")).try_cast("timestamp")),
-        "is_international": boolean_from_text(text["is_international"]),
-    }
-    reason = F.when(F.col("_fields.misfit").isNotNull(), "WRONG_FIELD_COUNT").otherwise(failure_category())
-    return split.withColumns(typed).withColumn("reject_reason", once(reason)).drop("_fields")
+    formulas = {name: f"nullif(_fields.{name}, '')" for name in EVENT_FIELDS}
+    formulas |= {name: convert(f"_fields.{name}") for name, convert in _CONVERSIONS.items()}
+    reason = F.when(F.expr("_fields.misfit IS NOT NULL"), "WRONG_FIELD_COUNT").otherwise(failure_category())
+    events = split.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+    return computed_once(events.withColumn("reject_reason", reason).drop("_fields"), [*EVENT_FIELDS, "reject_reason"])

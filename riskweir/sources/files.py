@@ -11,8 +11,12 @@ class Usage(NamedTuple):
     bytes: int
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,7 +35,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _open(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined on the Java side: fetching the entries one by one takes several calls each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
@@ -46,14 +53,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename without ever replacing ``target``."""
-    system, old = _open(spark, source)
-    _, new = _open(spark, target)
-    if system.exists(new) or not system.rename(old, new):
-        raise FileExistsError(target) if system.exists(new) else OSError(f"cannot move {source} to {target}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _open(spark, path)
     if not system.exists(location):
@@ -66,10 +65,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class OwnFiles:
-    """Creates files and folders, and is the only way the library deletes any.
+    """Creates files and folders, and is the only way the library moves or deletes any.
 
-    An instance deletes nothing but what it created itself, so a wrong argument, setting or data value
-    can never remove data that was there before the run.
+    An instance touches nothing but what it created itself, so a wrong argument, setting or data value can
+    never remove data that was there before the run.
     """
 
     def __init__(self, spark: SparkSession):
@@ -85,10 +84,10 @@ class OwnFiles:
         self._made.add(folder)
         return folder
 
-    def subfolders(self, folder: str, prefix: str) -> list[str]:
-        """The names that a job has written into one of this instance's folders; each can be removed alone."""
+    def written_to(self, folder: str) -> list[str]:
+        """The names that a job has put into one of this instance's folders; each can then be handled alone."""
         self._require(folder)
-        names = [name for name in names_in(self._spark, folder) if name.startswith(prefix)]
+        names = [name for name in names_in(self._spark, folder) if not name.startswith(("_", "."))]
         self._made.update(f"{folder}/{name}" for name in names)
         return names
 
@@ -103,17 +102,27 @@ class OwnFiles:
         finally:
             stream.close()
         try:
-            move(self._spark, draft, path)
-        finally:
+            self.move(draft, path)
+        except OSError:
             self.remove(draft)
-        self._made.add(path)
+            raise
+
+    def move(self, source: str, target: str) -> None:
+        """Rename without replacing ``target``."""
+        self._require(source)
+        system, old = _open(self._spark, source)
+        _, new = _open(self._spark, target)
+        if system.exists(new) or not system.rename(old, new):
+            raise FileExistsError(target) if system.exists(new) else OSError(f"cannot move {source} to {target}")
+        self._made.remove(source)
+        self._made.add(target)
 
     def remove(self, path: str) -> None:
         self._require(path)
         system, location = _open(self._spark, path)
         if not system.delete(location, True) and system.exists(location):
             raise OSError(f"cannot remove {path}")
-        self._made.discard(path)
+        self._made.remove(path)
 
     def _require(self, path: str) -> None:
         if path not in self._made:

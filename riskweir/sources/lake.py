@@ -10,13 +10,16 @@ class Lake:
 
     def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str):
         self.spark = spark
-        self.bronze = Table(spark, bronze, partition_by="ingest_date")
+        self.bronze = Table(spark, bronze, partition_by="ingest_date", gather_by="ingest_date")
         self.silver = Table(spark, silver, partition_by="transaction_type")
         self.dead_letters = Table(spark, f"{gold}/dead_letters", partition_by="failure_category")
+        self.commits = Table(spark, f"{gold}/stream_commits")
         self.quarantine = Table(spark, f"{gold}/quarantine")
         self.fraud_kpis = Table(spark, f"{gold}/fraud_kpis")
         self.sar_queue = Table(spark, f"{gold}/sar_queue")
-        self.case_files = Table(spark, f"{gold}/case_files", partition_by="event_date", file_format="json")
+        self.case_files = Table(
+            spark, f"{gold}/case_files", partition_by="event_date", gather_by="event_date", file_format="json"
+        )
         self.erasure_log = Table(spark, f"{gold}/erasure_log")
         self.run_log = Table(spark, f"{gold}/run_log")
 

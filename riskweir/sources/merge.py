@@ -1,53 +1,61 @@
 """Keyed changes to a stored table. Keys match when they are equal or both null.
 
-Matches are found on the key columns alone, and only the folders that hold one are rewritten.
+Matches are found on the key columns alone, and only the parts that hold one are rewritten. Every change creates
+the table if it is absent, and a change that fails leaves the table as it was.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.sources.scratch import Stage
-from riskweir.sources.table import FOLDER, Load, Table, Version
+from riskweir.operators.dedup import first_per_key
+from riskweir.sources.table import PART, Load, Table, Version
 
 
 class DuplicateKeys(ValueError):
     """The rows to merge hold a key more than once, so the outcome would be arbitrary."""
 
 
-def upsert(table: Table, source: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> int:
+def upsert(table: Table, source: DataFrame, keys: Sequence[str], *, delete_where: Column | None = None) -> int:
     """Replace matching rows whole and insert the others; return the number of source rows.
 
-    Stored rows that match a row of ``delete``, on whichever columns it has, go in the same step unless the
-    source supplies them anew. The table is created if it is absent.
+    Stored rows that the source does not match are kept, unless they meet ``delete_where``.
     """
     current = table.version()
     incoming = _write_unique(table, source, keys)
-    outgoing = [table.scan(incoming.schema, incoming.folders).select(*keys)] if current.folders else []
-    touched, survivors = _rewrite_without(table, current, outgoing + ([] if delete is None else [delete]))
+    incoming_keys = table.scan(incoming.schema, incoming.parts).select(*keys)
+    touched, survivors = _rewrite_without(table, current, incoming_keys, delete_where)
     table.publish([*survivors, incoming], dropping=touched, only_after=current)
     return incoming.row_count
 
 
-def insert_new(table: Table, source: DataFrame, keys: Sequence[str]) -> int:
-    """Add the rows whose key the table lacks and return their number. No stored file is rewritten."""
+def insert_new(table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> int:
+    """Add the rows whose key the table lacks and return their number. No stored file is rewritten.
+
+    Of several rows with one new key, the first by ``order`` is taken; without an order they are refused.
+    """
     current = table.version()
-    if current.folders:
-        source = _match(source, table.scan(current.schema, current.folders).select(*keys), "left_anti")
-    incoming = _write_unique(table, source, keys)
+    if current.parts:
+        source = _match(source, table.scan(current.schema, current.parts).select(*keys), "left_anti")
+    incoming = table.write(first_per_key(source, keys, order)) if order else _write_unique(table, source, keys)
     if incoming.row_count or not current.number:
         table.publish([incoming], only_after=current)
     return incoming.row_count
 
 
+def replace_matching(table: Table, scope: DataFrame, replacement: Load) -> None:
+    """Swap the stored rows that match a row of ``scope``, on all its columns, for rows already written."""
+    current = table.version()
+    touched, survivors = _rewrite_without(table, current, scope)
+    table.publish([*survivors, replacement], dropping=touched, only_after=current)
+
+
 def delete_matching(table: Table, unwanted: DataFrame) -> None:
-    """Delete the stored rows that match a row of ``unwanted`` on all of its columns."""
-    staged = Stage(unwanted)
-    touched, survivors = _rewrite_without(table, table.version(), [staged.rows])
+    """Delete the stored rows that match a row of ``unwanted``, on all its columns. Appends may go on meanwhile."""
+    touched, survivors = _rewrite_without(table, table.version(), unwanted)
     if touched:
         table.publish(survivors, dropping=touched)
-    staged.discard()
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -58,26 +66,25 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def _write_unique(table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
     load = table.write(rows)
     if load.row_count > 1:
-        repeated = table.scan(load.schema, load.folders).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        if not repeated.where("_rows > 1").isEmpty():
+        per_key = table.scan(load.schema, load.parts).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        if per_key.where("_rows > 1").count():
             table.discard(load)
             raise DuplicateKeys(f"several source rows have the same {', '.join(keys)}")
     return load
 
 
-def _rewrite_without(table: Table, version: Version, outgoing: list[DataFrame]) -> tuple[list[str], list[Load]]:
-    """The folders that hold an outgoing row, and their other rows written anew."""
-    if not version.folders:
+def _rewrite_without(
+    table: Table, version: Version, keys: DataFrame, condition: Column | None = None
+) -> tuple[list[str], list[Load]]:
+    """The parts with a row that matches ``keys`` or meets ``condition``, and their other rows written anew."""
+    if not version.parts:
         return [], []
-    stored = table.scan(version.schema, version.folders)
-    hits = _match(stored, outgoing[0], "left_semi").select(FOLDER)
-    for keys in outgoing[1:]:
-        hits = hits.union(_match(stored, keys, "left_semi").select(FOLDER))
-    # At most one row per folder that the version file lists.
-    touched = [row[FOLDER] for row in hits.distinct().collect()]
+    is_condemned = F.lit(False) if condition is None else condition.eqNullSafe(True)
+    stored = table.scan(version.schema, version.parts)
+    outgoing = stored.where(is_condemned).union(_match(stored.where(~is_condemned), keys, "left_semi"))
+    # At most one row for each part that the version file lists.
+    touched = [row[PART] for row in outgoing.select(PART).distinct().collect()]
     if not touched:
         return [], []
-    survivors = table.scan(version.schema, touched).drop(FOLDER)
-    for keys in outgoing:
-        survivors = _match(survivors, keys, "left_anti")
-    return touched, [table.write(survivors)]
+    affected = table.scan(version.schema, touched).drop(PART)
+    return touched, [table.write(_match(affected.where(~is_condemned), keys, "left_anti"))]

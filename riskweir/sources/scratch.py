@@ -13,13 +13,16 @@ from riskweir.sources.files import OwnFiles
 # A folder is handed to readers only after its job has finished, so no success marker is needed.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Per Spark application, the one scratch folder that it has made and the owner that may remove it.
+_run_folders: dict[str, tuple[str, OwnFiles]] = {}
+
 
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="riskweir-")
 
 
-def scratch_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -30,8 +33,15 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the scratch root."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder name in this run's scratch space."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Free all scratch space of this run. No result that was built on it may be read afterwards."""
+    if run := _run_folders.pop(_run_key(spark), None):
+        folder, owner = run
+        owner.remove(folder)
 
 
 class Stage:
@@ -44,9 +54,9 @@ class Stage:
     def __init__(self, rows: DataFrame, **metrics: Column):
         spark = rows.sparkSession
         self._files = OwnFiles(spark)
-        self.path = self._files.new_folder(f"{scratch_root(spark)}/stage-")
+        self.path = self._files.new_folder(f"{_run_folder(spark)}/stage-")
         observation = Observation()
-        measures = [measure.alias(name) for name, measure in {"count": F.count("*"), **metrics}.items()]
+        measures = [F.expr("count(*) AS count"), *(measure.alias(name) for name, measure in metrics.items())]
         rows.observe(observation, *measures).write.options(**WRITE_OPTIONS).parquet(self.path)
         self.metrics: dict[str, Any] = observation.get
         self.count: int = self.metrics["count"]
@@ -66,3 +76,15 @@ def read_stages(stages: list[Stage]) -> DataFrame:
     """The rows of several stages of one schema, as a single scan."""
     first = stages[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(stage.path for stage in stages))
+
+
+def _run_key(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}"
+
+
+def _run_folder(spark: SparkSession) -> str:
+    key = _run_key(spark)
+    if key not in _run_folders:
+        owner = OwnFiles(spark)
+        _run_folders.setdefault(key, (owner.new_folder(f"{key}-"), owner))
+    return _run_folders[key][0]

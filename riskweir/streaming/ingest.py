@@ -1,7 +1,9 @@
 """Streams that feed the stored tables."""
 
 import logging
+import time
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskweir.functions.salt import Salt
 from riskweir.operators.cases import open_cases
-from riskweir.operators.dedup import first_per_key
+from riskweir.operators.consumer_log import LAG_LIMIT_SECONDS, commit_rows
 from riskweir.operators.privacy import pseudonymise
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.scoring import is_sar
@@ -18,7 +20,7 @@ from riskweir.operators.validation import is_complete
 from riskweir.schemas import MESSAGE_KEY
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new
-from riskweir.sources.table import Table
+from riskweir.sources.table import Table, side_by_side
 from riskweir.streaming.queries import TRIGGER_INTERVAL, batch_key, start
 
 log = logging.getLogger(__name__)
@@ -36,11 +38,14 @@ def start_ingest(
     rules: RiskRules = STANDARD_RULES,
     lenient: bool = False,
     outputs: Collection[str] = OUTPUTS,
+    log_commits: bool = False,
 ) -> StreamingQuery:
     """Land every message in bronze, and in either silver or the dead letters, exactly once.
 
     One query feeds all outputs, so the broker is read and each body parsed only once. Every table records the
     last batch it took; after a crash between two outputs, the batch runs again and only the others accept it.
+    A batch that ends over two minutes after one of its messages arrived logs a warning, and with
+    ``log_commits`` the ranges read are kept in ``lake.commits`` for the audits.
     """
     routes = {
         "bronze": (lake.bronze, lambda batch: bronze_rows(batch.select(*messages.columns))),
@@ -56,13 +61,19 @@ def start_ingest(
 
     def land(batch: DataFrame, number: int) -> None:
         key = batch_key(batch, number)
-        if len(routes) > 1:
-            batch.persist()
+        batch.persist()
         try:
-            added = {name: table.append(select(batch), key) for name, (table, select) in routes.items()}
+            # This also fills the cache, before the writes all ask for it at once.
+            oldest_arrival = batch.selectExpr("double(min(enqueued_time))").first()[0]
+            writes = {name: partial(table.append, select(batch), key) for name, (table, select) in routes.items()}
+            added = side_by_side(batch.sparkSession, writes)
+            if log_commits:
+                lake.commits.append(commit_rows(batch, *key), key)
         finally:
             batch.unpersist()
-        log.info("ingest batch %d added %s", number, added)
+        lag = 0 if oldest_arrival is None else time.time() - oldest_arrival
+        level = logging.WARNING if lag > LAG_LIMIT_SECONDS else logging.INFO
+        log.log(level, "ingest batch %d added %s with a lag of %.0f seconds", number, added, lag)
 
     return start(rows, rows.writeStream.foreachBatch(land), checkpoint, interval)
 
@@ -84,8 +95,9 @@ def start_case_queue(
     queue.declare(open_cases(suspicious).schema)
 
     def enqueue(batch: DataFrame, number: int) -> None:
-        firsts = first_per_key(batch, ["transaction_id"], ["enqueued_time", *MESSAGE_KEY])
-        log.info("case batch %d opened %d cases", number, insert_new(queue, open_cases(firsts), ["transaction_id"]))
+        first_by = ["enqueued_time", *MESSAGE_KEY]
+        opened = insert_new(queue, open_cases(batch), ["transaction_id"], order=first_by)
+        log.info("case batch %d opened %d cases", number, opened)
 
     return start(suspicious, suspicious.writeStream.foreachBatch(enqueue), checkpoint, interval)
 

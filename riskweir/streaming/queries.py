@@ -9,7 +9,7 @@ from riskweir.session import session_settings
 
 TRIGGER_INTERVAL = "10 seconds"
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     # Keep state off the heap, and checkpoint only what each batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,13 +17,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy account's payments are merged into sessions before the shuffle, not all in one task after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A join of two streams keeps its state in one store per partition, not in four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # A cached micro-batch is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
 def start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start the writer of ``rows`` from its saved progress. Without an interval it stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
+    with session_settings(rows.sparkSession, _STREAM_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The inputs are tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
