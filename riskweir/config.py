@@ -59,5 +59,12 @@ class Settings:
         arguments = dict(self.source)
         return _SOURCES[arguments.pop("kind")](spark, **arguments)
 
+    def send(self, bodies: DataFrame) -> int:
+        """Publish message bodies to the source, and return their number."""
+        source = self.source
+        if source["kind"] == "kafka":
+            return broker.publish_to_kafka(bodies, source["servers"], source["topic"], source.get("options"))
+        return broker.publish(bodies, source["path"])
+
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoints}/{job}"

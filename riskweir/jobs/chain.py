@@ -34,11 +34,10 @@ _LANDING_TIMES = {
 }
 
 
-def run_chain(spark: SparkSession, settings_file: str, salt: Salt | None = None) -> dict[str, int]:
+def run_chain(spark: SparkSession, settings: Settings, salt: Salt) -> dict[str, int]:
     """Ingest all waiting messages, update and tidy gold, define the dashboard views and log the run."""
-    settings = Settings.load(spark, settings_file)
     lake = settings.lake(spark)
-    start_configured_ingest(lake, settings, salt or settings.salt(), until_drained=True).awaitTermination()
+    start_configured_ingest(lake, settings, salt, until_drained=True).awaitTermination()
     sizes = {f"{name}_rows": getattr(lake, name).read().count for name in ("bronze", "silver", "dead_letters")}
     counts = side_by_side(spark, sizes) | run_gold(lake)
     tidy_gold(lake, settings)

@@ -16,9 +16,9 @@ from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.tiers import MESSAGE_SILVER_FIELDS, assess_messages, current_transactions, silver_rows
 from riskweir.schemas import ENVELOPE_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import insert_new
+from riskweir.sources.merge import insert_new, replace_matching
 from riskweir.sources.scratch import Stage, materialize
-from riskweir.sources.table import side_by_side
+from riskweir.sources.table import Table, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -94,5 +94,14 @@ def replay_dead_letters(lake: Lake, reviews: DataFrame, salt: Salt, rules: RiskR
     )
 
 
+def record_reviews(dead_letters: Table, reviews: DataFrame) -> int:
+    """Give stored dead letters the status that operators last set; return the number of rows that changed."""
+    decisions = dead_letter_decisions(reviews).select(*MESSAGE_KEY, "decision")
+    decided = lookup(dead_letters.read(), decisions, MESSAGE_KEY).where("decision != review_status")
+    load = dead_letters.write(decided.withColumn("review_status", F.col("decision")).drop("decision"))
+    replace_matching(dead_letters, dead_letters.scan(load.schema, load.parts).select(*MESSAGE_KEY).distinct(), load)
+    return load.row_count
+
+
 def _transaction_ids(silver: DataFrame) -> DataFrame:
     return silver.select("transaction_id").distinct()

@@ -1,14 +1,14 @@
 """A fraud classifier that is trained on the past and judged on the future."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
@@ -18,22 +18,24 @@ from riskweir.sources.scratch import Stage, materialize
 
 log = logging.getLogger(__name__)
 
-_SIZE = "floor(log_amount)"
-# Each payment is a bag of short texts, hashed into a fixed space, so null and unseen values need no special
-# care. Most are paired with the amount's order of magnitude, since fraud sits at both ends of that scale.
-_SIGNALS = {
-    "size": [_SIZE],
-    "fine_size": ["floor(3 * log_amount)"],
-    "type": ["transaction_type"],
-    "type_by_size": ["transaction_type", _SIZE],
-    "category": ["upper(merchant_category)"],
-    "category_by_type": ["upper(merchant_category)", "transaction_type"],
-    "against_usual": ["rint(log_amount - try_divide(past_log_amount, history_count))"],
-    "activity_by_size": ["least(3, floor(log(8, 1 + history_count)))", _SIZE],
-    "novelty_by_type": ["new_device", "new_payee", "transaction_type"],
-    **{name: [name] for name in TRAITS},
-    **{f"{name}_by_size": [name, _SIZE] for name in TRAITS},
+# A payment's profile: a few coarse properties of itself and of its place in the account's history.
+_PROFILE = {
+    "size": "floor(log_amount)",
+    "fine_size": "floor(3 * log_amount)",
+    "type": "transaction_type",
+    "category": "upper(merchant_category)",
+    "against_usual": "int(rint(log_amount - try_divide(past_log_amount, history_count)))",
+    "activity": "least(3, floor(log(8, 1 + history_count)))",
+    **{name: f"{name} > 0" for name in TRAITS},
 }
+# The properties, alone or combined, that get a weight per value. Most are paired with the amount's order of
+# magnitude, since fraud sits at both ends of that scale.
+_SIGNALS = (
+    *((name,) for name in ("size", "fine_size", "type", "category", "against_usual", *TRAITS)),
+    *((name, "size") for name in ("type", "activity", *TRAITS)),
+    ("category", "type"),
+    ("new_device", "new_payee", "type"),
+)
 _FEATURE_SPACE = 2**14
 
 
@@ -45,49 +47,69 @@ class Backtest(NamedTuple):
     rules_auc: float | None
 
 
-def featurise(silver: DataFrame, salt: Salt) -> DataFrame:
-    """A ``features`` vector per payment, from the payment itself and its account's earlier ones."""
-    signals = (f"concat_ws('|', '{name}', {', '.join(f'string({part})' for part in parts)})" for name, parts in _SIGNALS.items())
-    bags = with_history(describe_payments(silver, salt).rows).selectExpr(
-        "transaction_id", "event_timestamp", "risk_score", f"array({', '.join(signals)}) AS signals"
+def profile_payments(silver: DataFrame, salt: Salt) -> DataFrame:
+    """Each payment's profile, drawn from the payment itself and from its account's earlier ones."""
+    return with_history(describe_payments(silver, salt).rows, ["log_amount"]).selectExpr(
+        "transaction_id",
+        "event_timestamp",
+        "risk_score",
+        *(f"{formula} AS {name}" for name, formula in _PROFILE.items()),
     )
-    return HashingTF(inputCol="signals", outputCol="features", numFeatures=_FEATURE_SPACE).transform(bags).drop("signals")
 
 
-def train(labelled: DataFrame, model_path: str, penalty: float = 0.01) -> None:
-    """Fit a model to ``features`` and ``is_fraud`` and save it to a path that must not exist yet."""
-    learner = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4, family="binomial")
-    learner.fit(labelled.selectExpr("features", "double(is_fraud) AS label")).save(model_path)
+def train(counted: DataFrame, model_path: str, penalty: float = 0.01) -> None:
+    """Fit a model to profiles with ``is_fraud`` and a ``count``, and save it to a path that must not exist yet."""
+    learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=25, tol=1e-4, family="binomial")
+    learner.fit(_with_features(counted).selectExpr("features", "double(is_fraud) AS label", "count")).save(model_path)
 
 
-def predict(featurised: DataFrame, model_path: str) -> DataFrame:
+def predict(profiles: DataFrame, model_path: str) -> DataFrame:
     """Add ``fraud_probability`` from a saved model."""
-    predicted = LogisticRegressionModel.load(model_path).transform(featurised)
-    return predicted.select(*featurised.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
+    predicted = LogisticRegressionModel.load(model_path).transform(_with_features(profiles))
+    return predicted.select(*profiles.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
 
 
 def backtest(silver: DataFrame, fraud_reports: DataFrame, salt: Salt, cut_off: datetime, model_path: str) -> Backtest:
     """Train on what was known before ``cut_off``, then score the payments from then on with the saved model."""
-    payments = materialize(featurise(silver, salt))
+    payments = materialize(profile_payments(silver, salt))
     is_past = F.col("event_timestamp") < cut_off
     past = with_fraud_flag(payments.where(is_past), fraud_reports.where(F.col("reported_at") < cut_off))
     future = with_fraud_flag(payments.where(~is_past), fraud_reports)
-    base_rate = past.agg(F.expr("avg(int(is_fraud))")).first()[0] or 0.0
-    if 0 < base_rate < 1:
-        train(past, model_path)
+    # Equal profiles become one weighted row, so the passes of the fit hardly grow with the number of payments.
+    counted = Stage(
+        past.groupBy(*_PROFILE, "is_fraud").count(),
+        base_rate=F.expr("ifnull(sum(count * int(is_fraud)) / sum(count), 0)"),
+    )
+    if 0 < counted.metrics["base_rate"] < 1:
+        train(counted.rows, model_path)
         future = predict(future, model_path)
     else:
         log.warning("the training period holds one class only, so every payment gets its base rate")
-        future = future.withColumn("fraud_probability", F.lit(base_rate))
-    scores = Stage(
-        future.select("transaction_id", "is_fraud", "risk_score", "fraud_probability"), frauds=F.count_if("is_fraud")
-    )
-    has_both = 0 < scores.metrics["frauds"] < scores.count
-    areas = [area_under_roc(scores.rows, name) if has_both else None for name in ("fraud_probability", "risk_score")]
+        future = future.withColumn("fraud_probability", F.lit(counted.metrics["base_rate"]))
+    scores = materialize(future.select("transaction_id", "is_fraud", "risk_score", "fraud_probability"))
+    areas = areas_under_roc(scores, ["fraud_probability", "risk_score"])
     log.info("area under the ROC curve: model %s, rules %s", *areas)
-    return Backtest(scores.rows, *areas)
+    return Backtest(scores, *areas)
+
+
+def areas_under_roc(scored: DataFrame, scores: Sequence[str]) -> list[float | None]:
+    """For each score column, the chance that a fraud outscores another payment; ties count half.
+
+    Scores lie from 0 to 1 and are told apart to five decimals, which bounds the rows that have to be ordered.
+    """
+    levels = (
+        scored.unpivot("is_fraud", list(scores), "name", "score")
+        .groupBy("name", F.rint(F.col("score") * 1e5).alias("level"))
+        .agg(F.expr("double(count_if(is_fraud)) AS frauds"), F.expr("count_if(NOT is_fraud) AS others"))
+    )
+    outscored = F.sum("others").over(Window.partitionBy("name").orderBy("level")) - F.col("others") / 2
+    area = F.expr("try_divide(sum(frauds * outscored), sum(frauds) * sum(others))")
+    areas = dict(levels.withColumn("outscored", outscored).groupBy("name").agg(area).collect())
+    return [areas.get(name) for name in scores]
 
 
-def area_under_roc(scored: DataFrame, score: str) -> float:
-    labelled = scored.selectExpr(score, "double(is_fraud) AS label")
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+def _with_features(profiles: DataFrame) -> DataFrame:
+    # Signals are hashed into a fixed space, so null and unseen values need no special care.
+    signals = ", ".join(f"xxhash64('{'*'.join(names)}', {', '.join(names)})" for names in _SIGNALS)
+    hashing = HashingTF(inputCol="signals", outputCol="features", numFeatures=_FEATURE_SPACE)
+    return hashing.transform(profiles.selectExpr("*", f"array({signals}) AS signals"))

@@ -1,5 +1,7 @@
 """What an account had done before each of its payments. Nothing here looks at a later payment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,8 @@ def describe_payments(silver: DataFrame, salt: Salt) -> Stage:
     return Stage(described, **{name: F.coalesce(F.avg(name), F.lit(0.0)) for name in MEASURES})
 
 
-def with_history(described: DataFrame) -> DataFrame:
+def with_history(described: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add ``history_count`` and, for each measure, ``past_<name>``: its sum over the account's earlier payments."""
-    folds = {"history_count": total("one")} | {f"past_{name}": total(name) for name in MEASURES}
+    folds = {"history_count": total("one")} | {f"past_{name}": total(name) for name in measures}
     counted = described.withColumn("one", F.lit(1))
     return running(counted, [_ACCOUNT], ["at", "transaction_id"], folds, inclusive=False).fillna(0, list(folds))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.calendar import MINUTE, micros_between, utc_date, utc_minute
+from riskweir.functions.calendar import DAY, MINUTE, floor_to, micros_between, utc_date, utc_hour, utc_minute
 from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
 from riskweir.operators.skew import lookup
-from riskweir.operators.parsing import parse_events
+from riskweir.operators.parsing import parse_events, rescue_outcome
+from riskweir.operators.running import running, total
 from riskweir.operators.scoring import is_high_value
 from riskweir.operators.validation import failure_category, is_complete
 from riskweir.schemas import MESSAGE_KEY
@@ -17,6 +18,8 @@ from riskweir.sources.scratch import materialize
 
 CANDIDATE_WATERMARK_MINUTES = (1, 2, 5, 10, 30, 60)
 
+_NO_PUBLISHER = "(none)"
+
 
 def profile(payments: DataFrame) -> DataFrame:
     """One row: the size of a raw feed and its high-value, international and incomplete shares."""
@@ -62,6 +65,69 @@ def watermark_coverage(payments: DataFrame, minutes: Sequence[int] = CANDIDATE_W
     )
 
 
+def watermark_state_peaks(payments: DataFrame, minutes: Sequence[int] = CANDIDATE_WATERMARK_MINUTES) -> DataFrame:
+    """Per candidate watermark, the most receipts that a de-duplicating stream would have held at once, and when.
+
+    This is the price that goes with ``watermark_coverage``. A receipt that arrives within the watermark counts
+    as held during its event minute and for the length of the watermark after it.
+    """
+    receipts = payments.select(
+        "receipt_id",
+        floor_to(F.unix_micros("event_timestamp"), MINUTE).alias("minute"),
+        F.ceil(micros_between("event_timestamp", "enqueued_time") / MINUTE).alias("delay"),
+    )
+    steps = materialize(
+        receipts.dropna()
+        .distinct()
+        .withColumn("watermark_minutes", F.explode(F.lit(list(minutes))))
+        .where("delay <= watermark_minutes")
+        .selectExpr("*", f"stack(2, minute, 1, minute + (watermark_minutes + 1) * {MINUTE}L, -1) AS (at, step)")
+        .groupBy("watermark_minutes", "at")
+        .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS admitted"))
+    )
+    return (
+        running(steps, ["watermark_minutes"], ["at"], {"held": total("step")}, block=DAY)
+        .groupBy("watermark_minutes")
+        .agg(
+            F.sum("admitted").alias("admitted_count"),
+            F.max("held").alias("peak_state_rows"),
+            F.expr("timestamp_micros(max_by(at, (held, -at))) AS peak_at"),
+        )
+    )
+
+
+def gateway_incidents(messages: DataFrame, min_dead_letters: int = 5, times_usual: int = 3) -> DataFrame:
+    """Arrival hours in which a publisher's share of dead letters was ``times_usual`` its share in all other hours.
+
+    That is how a changed format shows. ``rescuable_count`` tells how many of them lenient parsing would save.
+    """
+    hour = [F.coalesce("publisher", F.lit(_NO_PUBLISHER)).alias("publisher"), utc_hour("enqueued_time").alias("hour")]
+    outcomes = parse_events(messages, lenient=True).select(*MESSAGE_KEY, *hour, rescue_outcome().alias("outcome"))
+    of_publisher = Window.partitionBy("publisher")
+    return (
+        outcomes.distinct()
+        .groupBy("publisher", "hour")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.expr("count_if(outcome != 'VALID') AS dead_letter_count"),
+            F.expr("count_if(outcome = 'RESCUED') AS rescuable_count"),
+        )
+        # These windows span one row per hour of the calendar, however many messages a publisher sends.
+        .withColumn("other_messages", F.sum("message_count").over(of_publisher) - F.col("message_count"))
+        .withColumn("other_letters", F.sum("dead_letter_count").over(of_publisher) - F.col("dead_letter_count"))
+        .selectExpr(
+            "publisher",
+            "hour AS hour_start",
+            "message_count",
+            "dead_letter_count",
+            "rescuable_count",
+            "dead_letter_count / message_count AS dead_letter_share",
+            "ifnull(try_divide(other_letters, other_messages), 0) AS usual_share",
+        )
+        .where(f"dead_letter_count >= {min_dead_letters} AND dead_letter_share >= {times_usual} * usual_share")
+    )
+
+
 def dead_letters_per_minute(messages: DataFrame) -> DataFrame:
     """Dead letters per arrival minute and category, as a share of that minute's messages. Repeats count once."""
     classified = parse_events(messages).select(
@@ -86,7 +152,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     objects = with_json_object(messages, "body", T.MapType(T.StringType(), T.VariantType()), "object").select(
         *MESSAGE_KEY,
         utc_date("enqueued_time").alias("ingest_date"),
-        F.coalesce("publisher", F.lit("(none)")).alias("publisher"),
+        F.coalesce("publisher", F.lit(_NO_PUBLISHER)).alias("publisher"),
         _shape(F.col("object")).alias("shape"),
     )
     # Messages come in few shapes, so shapes are counted first and only then taken apart into fields.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import utc_date
 from riskweir.functions.money import is_finite
+from riskweir.operators.cases import with_case_status
 from riskweir.operators.dedup import last_per_key
-from riskweir.operators.scoring import FACTORS, with_factors, with_verdict
+from riskweir.operators.scoring import FACTORS, is_sar, with_factors, with_verdict
 from riskweir.schemas import VERDICT_FIELDS
 
 
@@ -97,6 +98,23 @@ def monthly_losses(silver: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     )
 
 
+def case_outcomes(silver: DataFrame, sar_reviews: DataFrame, fraud_reports: DataFrame) -> DataFrame:
+    """Per week and present status, the suspicious-activity cases and how many of them proved to be fraud.
+
+    Fraud among dismissed cases is what analysts missed; among pending ones it is the cost of the backlog.
+    """
+    return (
+        with_fraud_flag(with_case_status(silver.where(is_sar()), sar_reviews), fraud_reports)
+        .groupBy(F.trunc(utc_date("event_timestamp"), "week").alias("week_start"), "sar_status")
+        .agg(
+            F.count("*").alias("case_count"),
+            F.count_if("is_fraud").alias("fraud_count"),
+            F.expr("sum(IF(is_fraud, amount_gbp, 0)) AS fraud_amount_gbp"),
+        )
+        .selectExpr("*", "fraud_count / case_count AS fraud_rate")
+    )
+
+
 def audit_sample(silver: DataFrame, sampling_key: str, per_stratum: int = 5) -> DataFrame:
     """A sample per date and label that anyone can redraw: the least SHA-256 of transaction id and key."""
     stratum = ["event_date", "risk_label"]

@@ -1,6 +1,6 @@
 """Message bodies to typed events. Works on tables and streams, and never fails on a bad body."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,6 @@ def as_payments(messages: DataFrame, *, lenient: bool = False) -> DataFrame:
     return parse_events(messages, lenient=lenient).withColumn("receipt_id", receipt).select(*PAYMENTS.names)
 
 
-def rescue_outcomes(messages: DataFrame) -> DataFrame:
-    """Per message: VALID under strict parsing, RESCUED by lenient parsing, or INVALID under both."""
-    outcome = F.when(~is_complete(), "INVALID").when(F.col("amount_was_text"), "RESCUED").otherwise("VALID")
-    return parse_events(messages, lenient=True).select(
-        *MESSAGE_KEY, "transaction_id", "amount_gbp", "is_international", outcome.alias("outcome")
-    )
+def rescue_outcome() -> Column:
+    """For a leniently parsed message: VALID under strict parsing too, RESCUED, or INVALID under both."""
+    return F.when(~is_complete(), "INVALID").when(F.col("amount_was_text"), "RESCUED").otherwise("VALID")

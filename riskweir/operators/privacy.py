@@ -7,7 +7,7 @@ from riskweir.functions.salt import Salt
 from riskweir.functions.text import bytes_as_text, distinct_tokens, is_token, replace_tokens
 from riskweir.operators.skew import lookup
 from riskweir.schemas import MESSAGE_KEY, PII_FIELDS
-from riskweir.sources.scratch import Stage
+from riskweir.sources.scratch import Stage, materialize
 
 FREE_TEXT_FIELDS = ("merchant_category", "device_id")
 REDACTION = "[PII]"
@@ -22,6 +22,24 @@ def pseudonymise(events: DataFrame, salt: Salt) -> DataFrame:
     )
 
 
+def rotate_salt(hashed_rows: DataFrame, raw_events: DataFrame, old: Salt, new: Salt) -> DataFrame:
+    """Bring stored hashes under a new salt, as is needed when the old one may have leaked.
+
+    Hashes of identifiers that ``raw_events`` still holds become what fresh data will get. Any other hash is
+    hashed once more, which keeps its rows together and puts them beyond the reach of the old salt alone.
+    """
+    under_old, under_new = (salt.hasher(raw_events.sparkSession) for salt in (old, new))
+    pairs = _identifiers(raw_events).select(under_old("token").alias("_key"), under_new("token").alias("_new"))
+    translations = materialize(pairs)
+    rotated = hashed_rows
+    for name in (f"{field}_hash" for field in PII_FIELDS if f"{field}_hash" in hashed_rows.columns):
+        # Most payments have no payee. A made-up key that matches nothing keeps those out of one partition.
+        key = F.coalesce(name, F.expr("string(xxhash64(*))"))
+        matched = rotated.withColumn("_key", key).join(translations, "_key", "left")
+        rotated = matched.withColumn(name, F.coalesce("_new", under_new(name))).select(*hashed_rows.columns)
+    return rotated
+
+
 def requested_identifiers(requests: DataFrame, request_type: str) -> DataFrame:
     """Each identifier named in a request of this type, under its least ``request_id``."""
     return (
@@ -47,7 +65,7 @@ def trace_subjects(silver: DataFrame, requests: DataFrame, salt: Salt) -> DataFr
 
 def find_leaks(silver: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Free-text values in silver that quote a raw identifier, with a redacted version of each."""
-    known = raw_payments.select(F.explode(F.array(*PII_FIELDS)).alias("token")).dropna().distinct()
+    known = _identifiers(raw_payments)
     values = silver.unpivot("transaction_id", list(FREE_TEXT_FIELDS), "column_name", "value").where("value != ''")
     # Categories and devices repeat heavily, so each different text is searched once. Its tokens travel with a
     # digest of the text, since a long text would otherwise be copied for every one of them.
@@ -80,3 +98,7 @@ def messages_to_erase(bronze: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.min("request_id").alias("request_id"), F.max("count").alias("rows_removed"))
         .select(*MESSAGE_KEY, "request_id", "ingest_date", "rows_removed")
     )
+
+
+def _identifiers(raw_events: DataFrame) -> DataFrame:
+    return raw_events.select(F.explode(F.array(*PII_FIELDS)).alias("token")).dropna().distinct()

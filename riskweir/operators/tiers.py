@@ -1,6 +1,6 @@
 """The rows of each tier: bronze is raw, silver is checked, hashed and scored, and dead letters are the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import utc_date
@@ -9,7 +9,7 @@ from riskweir.operators.dedup import last_per_key
 from riskweir.operators.parsing import parse_events
 from riskweir.operators.privacy import pseudonymise
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
-from riskweir.operators.scoring import score_events
+from riskweir.operators.scoring import is_sar, score_events
 from riskweir.operators.validation import await_review, failure_category, is_usable
 from riskweir.schemas import ENVELOPE_FIELDS, HASHED_EVENT_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 
@@ -67,3 +67,22 @@ def current_transactions(silver: DataFrame) -> DataFrame:
     if "receipt_id" in silver.columns:
         return silver
     return last_per_key(silver, ["transaction_id"], ["event_timestamp", *MESSAGE_KEY])
+
+
+def daily_balance(bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Control totals per arrival date. Every bronze row belongs in one of the other two, or is unaccounted for."""
+
+    def sightings(rows: DataFrame, tier: str, suspicious: Column) -> DataFrame:
+        return bronze_rows(rows).select("ingest_date", F.lit(tier).alias("tier"), suspicious.alias("suspicious"))
+
+    return (
+        sightings(bronze, "bronze", F.lit(False))
+        .union(sightings(silver, "silver", is_sar()))
+        .union(sightings(dead_letters, "dead_letter", F.lit(False)))
+        .groupBy("ingest_date")
+        .agg(
+            *(F.expr(f"count_if(tier = '{tier}') AS {tier}_rows") for tier in ("bronze", "silver", "dead_letter")),
+            F.count_if("suspicious").alias("sar_rows"),
+        )
+        .selectExpr("*", "bronze_rows - silver_rows - dead_letter_rows AS unaccounted_rows")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.money import is_finite
+from riskweir.schemas import EVENT_FIELDS
 
 # The mandatory fields in order of precedence, each with the category of an event that lacks it.
 FAILURE_CATEGORIES = {
@@ -43,9 +44,15 @@ def failure_category() -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def classify_failures(rejected: DataFrame) -> DataFrame:
-    """Turn rejected events into dead letters. One that lacks no mandatory field is a SCHEMA_MISMATCH."""
+def classify_failures(rejected: DataFrame, *, parse_errors: bool = False) -> DataFrame:
+    """Turn rejected events into dead letters. One that lacks no mandatory field is a SCHEMA_MISMATCH.
+
+    With ``parse_errors``, a ``malformed`` message of which no field at all could be read is a PARSE_ERROR.
+    """
     category = F.coalesce(failure_category(), F.lit("SCHEMA_MISMATCH"))
+    if parse_errors:
+        is_unreadable = F.expr(" AND ".join(["malformed", *(f"{name} IS NULL" for name in EVENT_FIELDS)]))
+        category = F.when(is_unreadable, "PARSE_ERROR").otherwise(category)
     return await_review(rejected.withColumn("failure_category", category))
 
 
@@ -60,9 +67,9 @@ def await_review(categorised: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_valid(events: DataFrame, *, parse_errors: bool = False) -> tuple[DataFrame, DataFrame]:
     """The complete events, and all the others as classified dead letters."""
-    return events.where(is_complete()), classify_failures(events.where(~is_complete()))
+    return events.where(is_complete()), classify_failures(events.where(~is_complete()), parse_errors=parse_errors)
 
 
 def domain_violations(payments: DataFrame, rules: Collection[str] = tuple(DOMAIN_RULES)) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.jobs.chain import run_chain
 from riskweir.jobs.gold import absorb_payments, record_decisions, run_gold
@@ -55,7 +56,7 @@ def broker_to_dashboard(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SA
     settings = {name: f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")}
     settings["source"] = {"kind": "folder", "path": feed_path(data_dir, "broker_messages")}
     OwnFiles(spark).publish_text(f"{root}/settings.json", json.dumps(settings))
-    run_chain(spark, f"{root}/settings.json", salt)
+    run_chain(spark, Settings.load(spark, f"{root}/settings.json"), salt)
     return spark.table("vw_fraud_kpis").drop("calculated_at")
 
 

@@ -11,6 +11,7 @@ from riskweir.jobs.loading import load_exports, load_silver
 from riskweir.jobs.recovery import replay_dead_letters
 from riskweir.operators import parsing
 from riskweir.operators.dedup import delivery_history
+from riskweir.operators.tiers import daily_balance, quarantined_payments
 from riskweir.plans.inputs import DEMO_SALT, scratch_lake, scratch_table
 from riskweir.schemas import ENVELOPE_FIELDS, EVENT_FIELDS, HASHED_EVENT_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources import broker, exports
@@ -31,7 +32,9 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which messages are rescued by also accepting amounts and flags that were sent as text."""
-    return parsing.rescue_outcomes(read_messages(spark, data_dir))
+    return parsing.parse_events(read_messages(spark, data_dir), lenient=True).select(
+        *MESSAGE_KEY, "transaction_id", "amount_gbp", "is_international", parsing.rescue_outcome().alias("outcome")
+    )
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +49,22 @@ def silver_load(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> D
     return lake.silver.read()
 
 
+def payment_quarantine(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
+    """The payments that cannot enter silver, hashed, each with its first missing field or other fault."""
+    return quarantined_payments(read_feed(spark, data_dir, "payments"), salt)
+
+
 def ingest_stream(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
     """Stream the broker messages into bronze, silver and the dead letters, and return silver."""
     return _ingest(spark, feed_path(data_dir, "broker_messages"), salt).silver.read()
 
 
+def tier_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the messages, then prove from the stored tables that each day's rows are all accounted for."""
+    lake = _ingest(spark, feed_path(data_dir, "broker_messages"), DEMO_SALT)
+    return daily_balance(lake.bronze.read(), lake.silver.read(), lake.dead_letters.read())
+
+
 def bronze_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every message byte for byte, and return the archive with each body's length and digest."""
     bronze = _ingest(spark, feed_path(data_dir, "broker_messages"), DEMO_SALT, ("bronze",)).bronze.read()
@@ -108,8 +122,8 @@ def csv_replay_stream(
     limit: int | None = None,
 ) -> DataFrame:
     """Backfill: publish the accepted export rows as broker messages, ingest them and return silver."""
-    topic = work_folder(spark, "topic")
-    sent = broker.publish(broker.event_bodies(csv_load(spark, data_dir)), topic, batch_size, limit)
+    topic, bodies = work_folder(spark, "topic"), broker.event_bodies(csv_load(spark, data_dir))
+    sent = broker.publish(bodies if limit is None else bodies.limit(limit), topic, batch_size)
     log.info("published %d messages", sent)
     return _ingest(spark, topic, salt).silver.read().select(*HASHED_EVENT_FIELDS, *VERDICT_FIELDS)
 

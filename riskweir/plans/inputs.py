@@ -14,6 +14,7 @@ from riskweir.sources.table import Table
 
 # For sample data only. Pass a secret salt for anything real.
 DEMO_SALT = Salt("demo-salt")
+NEXT_DEMO_SALT = Salt("next-demo-salt")
 
 # Plans that load a table in several steps take what arrived before this moment as its history.
 HISTORY_ENDS = datetime(2025, 4, 1, tzinfo=UTC)

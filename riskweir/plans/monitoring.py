@@ -27,6 +27,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.watermark_coverage(read_feed(spark, data_dir, "payments"))
 
 
+def watermark_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most state that a stream would have held under each candidate watermark."""
+    return feed_quality.watermark_state_peaks(read_feed(spark, data_dir, "payments"))
+
+
 def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of arrival delay per payment type."""
     return sketches.delay_percentiles(read_feed(spark, data_dir, "payments"))
@@ -37,6 +42,11 @@ def dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.dead_letters_per_minute(read_messages(spark, data_dir))
 
 
+def gateway_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a gateway sent far more dead letters than it usually does."""
+    return feed_quality.gateway_incidents(read_messages(spark, data_dir))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON kinds that each gateway sends per day, flagged when they first appear."""
     return feed_quality.field_census(read_messages(spark, data_dir))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
 from riskweir.jobs.retention import BRONZE_RETENTION_DAYS, erase_subjects, expire_bronze
-from riskweir.operators.privacy import find_leaks, pseudonymise, trace_subjects
+from riskweir.operators.privacy import find_leaks, pseudonymise, rotate_salt, trace_subjects
 from riskweir.operators.tiers import bronze_rows
-from riskweir.plans.inputs import DEMO_SALT, scratch_lake, silver
+from riskweir.plans.inputs import DEMO_SALT, NEXT_DEMO_SALT, scratch_lake, silver
+from riskweir.schemas import PII_FIELDS
 from riskweir.sources.feeds import last_arrival, read_feed
 from riskweir.sources.scratch import materialize
 
@@ -24,6 +25,12 @@ def hash_lookup(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> D
     return trace_subjects(silver(spark, data_dir, salt), read_feed(spark, data_dir, "subject_requests"), salt)
 
 
+def salt_rotation(spark: SparkSession, data_dir: str, old: Salt = DEMO_SALT, new: Salt = NEXT_DEMO_SALT) -> DataFrame:
+    """Each transaction's three hashes, carried over from the old salt to a new one."""
+    hashes = silver(spark, data_dir, old).select("transaction_id", *(f"{name}_hash" for name in PII_FIELDS))
+    return rotate_salt(hashes, read_feed(spark, data_dir, "payments"), old, new)
+
+
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text values in silver that quote a raw account id or IBAN, with the identifier redacted."""
     return find_leaks(silver(spark, data_dir), read_feed(spark, data_dir, "payments"))

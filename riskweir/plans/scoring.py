@@ -85,6 +85,12 @@ def fraud_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.monthly_losses(silver(spark, data_dir), read_feed(spark, data_dir, "fraud_reports"))
 
 
+def sar_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's cases by present status, with the number that proved to be fraud."""
+    reviews, reports = (read_feed(spark, data_dir, name) for name in ("sar_reviews", "fraud_reports"))
+    return outcomes.case_outcomes(silver(spark, data_dir), reviews, reports)
+
+
 def review_sample(spark: SparkSession, data_dir: str, sampling_key: str = "audit-1", per_stratum: int = 5) -> DataFrame:
     """A daily sample from each label that an auditor can redraw, with weights that scale it back up."""
     return outcomes.audit_sample(silver(spark, data_dir), sampling_key, per_stratum)

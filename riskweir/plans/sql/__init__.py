@@ -10,8 +10,13 @@ from string import Template
 
 def statement(name: str) -> str:
     """The self-contained SQL of that name."""
-    template = Template((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: statement(part) for part in template.get_identifiers()})
+    return expand((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with every ``${name}`` replaced by that statement."""
+    template = Template(text)
+    return template.substitute({name: statement(name) for name in template.get_identifiers()})
 
 
 def has_statement(name: str) -> bool:

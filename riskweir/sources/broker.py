@@ -1,4 +1,4 @@
-"""Streams of broker messages, from Kafka or from a folder of Parquet files, and publishing to such a folder."""
+"""Streams of broker messages, from Kafka or from a folder of Parquet files, and publishing to either."""
 
 from collections.abc import Mapping
 
@@ -50,7 +50,12 @@ def kafka_stream(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Messages of a Kafka-compatible broker. Needs Spark's Kafka connector on the class path."""
-    settings = {**kafka_options(servers, topic, consumer_group, messages_per_batch), **(options or {})}
+    settings = {
+        **kafka_options(servers, topic, consumer_group, messages_per_batch),
+        # Lets several tasks share the messages of a busy broker partition.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        **(options or {}),
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
@@ -70,13 +75,7 @@ def event_bodies(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(F.struct(*EVENT_FIELDS), _JSON_FORMAT).alias("body"))
 
 
-def publish(
-    bodies: DataFrame,
-    folder: str,
-    batch_size: int = MESSAGES_PER_BATCH,
-    limit: int | None = None,
-    publisher: str = "backfill",
-) -> int:
+def publish(bodies: DataFrame, folder: str, batch_size: int = MESSAGES_PER_BATCH, publisher: str = "backfill") -> int:
     """Send bodies to a folder that ``folder_stream`` reads, ``batch_size`` to a file; return how many were sent.
 
     Each task acts as one broker partition. Sequence numbers go on from the highest that the folder holds.
@@ -85,7 +84,7 @@ def publish(
     first = 0
     if files.names_in(spark, folder):
         first = spark.read.schema(BROKER_MESSAGES).parquet(folder).agg(F.max("sequence_number") + 1).first()[0] or 0
-    numbered = (bodies if limit is None else bodies.limit(limit)).select(
+    numbered = bodies.select(
         F.spark_partition_id().cast("bigint").alias("partition_id"),
         (F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK) + first).alias("sequence_number"),
         F.current_timestamp().alias("enqueued_time"),
@@ -97,3 +96,11 @@ def publish(
     writer = messages.select(*BROKER_MESSAGES.names).observe(sent, F.count("*").alias("messages")).write
     writer.option("maxRecordsPerFile", batch_size).parquet(folder, mode="append")
     return sent.get["messages"]
+
+
+def publish_to_kafka(bodies: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None) -> int:
+    """Send bodies to a Kafka-compatible broker, at least once each; return how many there were."""
+    sent = Observation()
+    writer = bodies.selectExpr("body AS value").observe(sent, F.count("*").alias("messages")).write.format("kafka")
+    writer.options(**{"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}).save()
+    return sent.get["messages"]

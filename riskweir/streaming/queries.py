@@ -44,12 +44,11 @@ def batch_key(batch: DataFrame, number: int) -> tuple[str, int]:
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for queries that stop by themselves. If one fails, stop the others and raise its error."""
-    queries = list(queries)
+    """Wait until all queries have stopped. As soon as one fails, stop the others and raise its error."""
+    waiting = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        for query in waiting:
+            query.stop()
