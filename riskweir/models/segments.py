@@ -42,11 +42,14 @@ class Segmentation:
         if not accounts:
             return cls(origin, origin, [origin])
         scales = [1 / spread if spread > _NO_SPREAD else 0.0 for spread in spreads]
-        scaled = F.expr(f"array({', '.join(cls(means, scales, [])._scaled())})")
-        clusters = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(
-            features.select(array_to_vector(scaled).alias("features"))
-        )
-        return cls(means, scales, sorted(centre.tolist() for centre in clusters.clusterCenters()))
+        points = features.selectExpr(f"array({', '.join(cls(means, scales, [])._scaled())}) AS point")
+        centres = [row.point for row in points.distinct().take(segments + 1)]
+        # With no more different accounts than segments, each is a segment; Spark's k-means would fail on so few.
+        if len(centres) > segments:
+            learner = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01)
+            model = learner.fit(points.select(array_to_vector("point").alias("features")))
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+        return cls(means, scales, sorted(centres))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":

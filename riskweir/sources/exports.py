@@ -13,6 +13,7 @@ from riskweir.functions import literals
 from riskweir.functions.strict_json import computed_once
 from riskweir.operators.validation import failure_category
 from riskweir.schemas import EVENT_FIELDS
+from riskweir.sources import files
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -31,13 +32,16 @@ _LINES_PER_PART = 250_000
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the exports in a folder, parsed, with ``file_name`` and ``line_text``.
 
-    An export is a file, or a subfolder ``file_name=<name>`` of parts. Large files are read in parallel splits.
+    The exports are either all plain files or all subfolders ``file_name=<name>`` of parts. Large files are read in
+    parallel splits.
     """
-    schema = T.StructType([*_TEXT_FIELDS, T.StructField("file_name", T.StringType())])
+    schema, file_name = _TEXT_FIELDS, "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    if any(name.startswith("file_name=") for name in files.names_in(spark, folder)):
+        schema, file_name = T.StructType([*schema]).add("file_name", T.StringType()), "ifnull(file_name, '')"
     split = spark.read.schema(schema).options(**_READING).csv(folder, header=True)
     return _typed(
         split.select(
-            F.coalesce("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")).alias("file_name"),
+            F.expr(file_name).alias("file_name"),
             F.coalesce("misfit", F.to_csv(F.struct(*EVENT_FIELDS), _DIALECT)).alias("line_text"),
             F.struct(*_TEXT_FIELDS.names).alias("_fields"),
         )

@@ -18,6 +18,8 @@ from tests.builders import body_of, message, payment
 _ORIGIN = datetime(2025, 3, 30, tzinfo=UTC)
 _AMOUNTS = [0.01, 1.005, 2.675, 5.0, 5.01, 20.0, 1000.0, 1333.3, 2666.7, 4000.0, 4999.99, 5000.0, 6250.0, 7000.1234]
 _ODD_AMOUNTS = [None, 0.0, -0.005, -6000.0, float("nan"), float("inf"), float("-inf"), 9.9e9]
+_ODD_CATEGORIES = [None, "", " CRYPTO", "café", 'a, "b" \\', "x " * 3000 + "ZZ1;ZZ1 ZZ1-"]
+_CASE_STATUSES = ["UNDER_REVIEW", "SUBMITTED", "DISMISSED", "PENDING_NCA_REVIEW", "submitted", "", None]
 _BROKEN_BODIES = [None, b"", b"null", b"[]", b"{}", b"ping ACC-3", b"\xff\xfeACC-4\x00", b'{"transaction_id":"T1']
 
 
@@ -67,9 +69,7 @@ def _payment(rng, number: int) -> dict:
         "amount_gbp": _mostly(rng, _AMOUNTS, _ODD_AMOUNTS, 0.08),
         "currency": _mostly(rng, ["GBP"], [None, "", "gbp"]),
         "transaction_type": _mostly(rng, ["CARD", "FPS"], [None, "", " ", "card", "007", "a/b=c%", "振込", "X" * 300]),
-        "merchant_category": _mostly(
-            rng, ["GROCERY", "CRYPTO", "gambling"], [None, "", " CRYPTO", "café", 'a, "b" \\', "x " * 3000 + "ZZ1;ZZ1 ZZ1-"]
-        ),
+        "merchant_category": _mostly(rng, ["GROCERY", "CRYPTO", "gambling"], _ODD_CATEGORIES),
         "country_code": _mostly(rng, ["GB", "GB", "FR", "RU"], [None, "", " gb ", "ru", "  "]),
         "event_timestamp": _mostly(rng, [when], [None, datetime(1969, 12, 31, 23, 30, tzinfo=UTC)], 0.03),
         "device_id": _mostly(rng, [f"DEV-{account // 3}"], [None, "", "app/ACC-2/ACC-5", f"K{rng.randrange(300)}"], 0.04),
@@ -92,10 +92,8 @@ def _rush(rng) -> list[dict]:
 def _circles(rng) -> list[dict]:
     """Two circles of high-value transfers, with a one-way bridge between them."""
     links = [(1, 2), (2, 3), (3, 1), (3, 100), (100, 101), (101, 102), (102, 101)]
-    return [
-        payment(number, iban=f"ZZ{payer}", counterparty_iban=f"ZZ{payee}", amount_gbp=5000.0, event_timestamp=_time(rng))
-        for number, (payer, payee) in enumerate(links, start=2000)
-    ]
+    ends = [{"iban": f"ZZ{payer}", "counterparty_iban": f"ZZ{payee}"} for payer, payee in links]
+    return [payment(2000 + at, amount_gbp=5000.0, event_timestamp=_time(rng), **pair) for at, pair in enumerate(ends)]
 
 
 def _messages(rng) -> list[dict]:
@@ -109,7 +107,8 @@ def _messages(rng) -> list[dict]:
         envelope = {"partition_id": rng.choice([0, 0, 7]), "publisher": rng.choice(["one", "two", None])}
         messages.append(message(sequence, body, enqueued_time=event["enqueued_time"], **envelope))
     burst = [rng.choice([b"{}", b'{"transaction_id":"T"}']) for _ in range(12)]
-    return messages + [message(number, body, partition_id=9, enqueued_time=_ORIGIN) for number, body in enumerate(burst)]
+    outage = {"partition_id": 9, "enqueued_time": _ORIGIN, "publisher": "three"}
+    return messages + [message(number, body, **outage) for number, body in enumerate(burst)]
 
 
 def _commit(rng, number: int, messages: list[dict]) -> dict:
@@ -156,7 +155,7 @@ def _case_review(rng, number: int, about: dict) -> dict:
         "action_id": number,
         "acted_at": (about["event_timestamp"] or _ORIGIN) + delay,
         "transaction_id": about["transaction_id"],
-        "sar_status": rng.choice(["UNDER_REVIEW", "SUBMITTED", "DISMISSED", "PENDING_NCA_REVIEW", "submitted", "", None]),
+        "sar_status": rng.choice(_CASE_STATUSES),
     }
 
 
@@ -188,7 +187,8 @@ def _rule_set(rng, number: int) -> dict:
         "weights": {name: rng.choice([0, 0.1, 0.2, 0.33333]) for name in WEIGHTS},
     }
     rules |= _mostly(rng, [{}], [{"weights": []}, {"sar_score_threshold": "0.6"}, {"high_risk_countries": [None]}], 0.3)
-    return {"rule_set_id": number, "valid_from": _mostly(rng, [_time(rng)], [None, _ORIGIN], 0.4), "rules_json": json.dumps(rules)}
+    valid_from = _mostly(rng, [_time(rng)], [None, _ORIGIN], 0.4)
+    return {"rule_set_id": number, "valid_from": valid_from, "rules_json": json.dumps(rules)}
 
 
 def _list_entry(rng, number: int) -> dict:

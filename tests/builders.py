@@ -89,3 +89,9 @@ def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     for name in FEEDS:
         pq.write_table(as_arrow(name, feeds.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def deliver(folder: Path, rows: Iterable[dict], feed_name: str = "broker_messages") -> None:
+    """Add one file of rows to the folder that a stream reads."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(as_arrow(feed_name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")

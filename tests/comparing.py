@@ -13,10 +13,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in FEEDS:
-            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{data_dir}/{name}.parquet"])
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_text(rows: DataFrame) -> str:
+    """All stages of the query plan, as Spark would print or log them."""
+    return rows._jdf.queryExecution().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with zone-aware times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -35,10 +40,10 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """The same rows in any order. Floating-point values may differ by the error of summing in another order."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.schema.names == expected.schema.names
     ours, theirs = rows_of(actual), in_order(expected) if isinstance(expected, list) else rows_of(expected)
     for one, other in zip(ours, theirs):
         assert len(one) == len(other) and all(map(_same, one, other)), f"\n     got {one}\nexpected {other}"

@@ -2,10 +2,15 @@ import os
 
 import pytest
 
+from riskweir.operators import skew
 from riskweir.session import build_session
+from riskweir.sources.lake import Lake
 from tests.awkward import awkward_feeds
 from tests.builders import write_feeds
 
+# The inputs are tiny, so the optimising compiler would cost more time than it saves.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,15 +19,17 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The inputs are tiny, so the optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     session = build_session("riskweir-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        # Small inputs then have both busy and ordinary keys, as large ones do.
+        patch.setattr(skew, "BUSY_KEY_ROWS", 30)
+        yield session
     session.stop()
 
 
@@ -39,3 +46,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake.under(spark, str(tmp_path / "lake"))

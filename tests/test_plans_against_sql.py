@@ -1,32 +1,46 @@
-"""Every plan whose result SQL can state must agree with that SQL."""
+"""Every plan whose result SQL can state must agree with that SQL, and every plan must cope with empty feeds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from riskweir.plans import sql
 from riskweir.plans.catalogue import PLANS
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_text, run_sql
 
 STATED = [name for name in PLANS if sql.has_statement(name)]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    expected = run_sql(sample_dir, sql.statement(name))
-    assert expected.num_rows
-    assert_same_rows(PLANS[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected plan. Several run at a time, since on small inputs a plan leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        result = PLANS[name](spark.newSession(), data_dir)
+        steps = plan_text(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in steps]
+        return result.toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, sql.statement(name))
-    assert expected.num_rows
-    assert_same_rows(PLANS[name](spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_feeds(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in STATED:
-        assert_same_rows(result, run_sql(empty_dir, sql.statement(name)))
-    else:
-        assert result.count() == (6 if name == "learn_factor_weights" else 0)
+def test_plan_agrees_with_sql(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), sql.statement(name))
+    assert expected.num_rows or data == "empty_dir"
+    assert_same_rows(results[data, name].result(), expected)
+
+
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
+def test_other_plan_copes_with_empty_feeds(results, name, data):
+    assert results[data, name].result().num_rows == (6 if name == "learn_factor_weights" else 0)
