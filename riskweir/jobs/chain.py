@@ -20,7 +20,6 @@ from riskweir.sources.lake import Lake
 from riskweir.sources.table import side_by_side
 from riskweir.streaming import alerts
 from riskweir.streaming.ingest import start_ingest
-from riskweir.streaming.queries import start_append
 
 log = logging.getLogger(__name__)
 
@@ -65,21 +64,18 @@ def start_configured_ingest(
 def start_configured_alerts(
     spark: SparkSession, settings: Settings, salt: Salt, *, until_drained: bool = False
 ) -> list[StreamingQuery]:
-    """Start the live KPIs and alerts that need only the broker. Each writes to its own folder in ``gold/live``."""
+    """Start the live KPIs and alerts that need only the broker. Each writes to its own table in ``lake.live``."""
     messages, rules = settings.messages(spark), load_rules(spark, settings.rules_file)
     payments, lateness = as_payments(messages, lenient=settings.lenient_parsing), settings.watermark_minutes
-    streams = {
+    outputs = {
         "hourly_kpis": alerts.live_hourly_kpis(payments, rules, lateness),
         "high_value_spikes": alerts.high_value_spikes(payments, lateness_minutes=lateness),
         "dead_letter_spikes": alerts.dead_letter_spikes(messages, lateness_minutes=lateness),
         "busy_accounts": alerts.busy_accounts(payments, salt, lateness_minutes=lateness),
         "card_testing": alerts.card_testing_pairs(payments, salt, lateness_minutes=lateness),
     }
-    interval = None if until_drained else settings.trigger_interval
-    return [
-        start_append(rows, f"{settings.gold}/live/{name}", settings.checkpoint(name), interval)
-        for name, rows in streams.items()
-    ]
+    lake, interval = settings.lake(spark), None if until_drained else settings.trigger_interval
+    return [output.start(lake.live(name), settings.checkpoint(name), interval) for name, output in outputs.items()]
 
 
 def tidy_gold(lake: Lake, settings: Settings) -> list[str]:

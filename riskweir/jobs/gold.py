@@ -2,21 +2,20 @@
 
 import logging
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import utc_date, utc_hour
-from riskweir.functions.salt import Salt
+from riskweir.functions.calendar import utc_hour
 from riskweir.operators.cases import case_decisions, case_files, open_cases
 from riskweir.operators.kpis import KPI_KEYS, hourly_kpis
-from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.scoring import is_sar
-from riskweir.operators.tiers import build_silver, current_transactions
+from riskweir.operators.tiers import current_transactions
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new, replace_matching, upsert
 from riskweir.sources.scratch import Stage
-from riskweir.sources.table import PART, Table, side_by_side
+from riskweir.sources.table import Table, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +25,9 @@ _BULKY_CASE_FIELDS = ("iban_hash", "counterparty_iban_hash", "merchant_category"
 def run_gold(lake: Lake, *, since: datetime | None = None, replace_queued_cases: bool = False) -> dict[str, int]:
     """Merge the KPIs and the cases of stored silver into gold.
 
-    With ``since``, only the event hours from that one on are read and merged, which suits an hourly run; a run
-    without it also picks up very late rows and corrections of older hours. Queued cases are left alone unless
-    ``replace_queued_cases``, which also resets their status.
+    With ``since``, which suits an hourly run, only the event hours from that one on are recomputed, and cases come
+    from those hours and from all later arrivals. A run without it also brings the KPIs of older hours in line with
+    late rows and corrections. Queued cases are left alone unless ``replace_queued_cases``, which resets their status.
     """
 
     def in_scope(time: str) -> Column:
@@ -36,72 +35,51 @@ def run_gold(lake: Lake, *, since: datetime | None = None, replace_queued_cases:
             return F.lit(True)
         return F.col(time) >= since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
 
-    silver = lake.silver.read().where(in_scope("event_timestamp"))
+    silver, seen = lake.silver.read(), Observation()
+    kpis = hourly_kpis(current_transactions(silver.where(in_scope("event_timestamp"))))
+    kpis = kpis.observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
+    recent = silver.where(in_scope("event_timestamp") | in_scope("enqueued_time"))
     # Only cases need these columns, so all other rows go through the shuffle without them.
-    slimmed = silver.withColumns({name: F.when(is_sar(), F.col(name)) for name in _BULKY_CASE_FIELDS})
-    transactions, seen = current_transactions(slimmed), Observation()
-    kpis = hourly_kpis(transactions).observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
-    merge_cases = upsert if replace_queued_cases else insert_new
+    slimmed = recent.withColumns({name: F.when(is_sar(), F.col(name)) for name in _BULKY_CASE_FIELDS})
+    # A correction can take the last payment out of a group, which then has to go.
+    emptied = in_scope("hour_bucket")
     merges = {
-        # A correction can take the last payment out of a group, which then has to go.
-        "kpi_rows": lambda: upsert(lake.fraud_kpis, kpis, KPI_KEYS, delete_where=in_scope("hour_bucket")),
-        "cases_queued": lambda: merge_cases(lake.sar_queue, open_cases(transactions), ["transaction_id"]),
+        "kpi_rows": partial(upsert, lake.fraud_kpis, kpis, KPI_KEYS, delete_where=emptied, check_keys=False),
+        "cases_queued": partial(queue_cases, lake.sar_queue, current_transactions(slimmed), replace_queued_cases),
     }
     counts = side_by_side(lake.spark, merges) | seen.get
     log.info("gold: %(kpi_rows)d KPI rows, %(sar_eligible)d SAR-eligible transactions, %(cases_queued)d queued", counts)
     return counts
 
 
-def refresh_hours(kpis: Table, transactions: DataFrame, changed_times: DataFrame, **labels: int) -> int:
-    """Recompute the KPIs of just the hours in which the times of a one-column table fall.
+def queue_cases(queue: Table, transactions: DataFrame, replace: bool = False) -> int:
+    """Open a case for each suspicious transaction that has none, or with ``replace`` for all; return their number."""
+    if replace:
+        return upsert(queue, open_cases(transactions), ["transaction_id"])
+    return insert_new(queue, open_cases(transactions), ["transaction_id"], order=["event_timestamp"])
 
-    Groups that have become empty are deleted. ``labels`` become constant columns of the fresh rows.
-    """
-    hours = Stage(
-        changed_times.toDF("time").select(utc_hour("time").alias("hour_bucket")).distinct(),
-        first=F.expr("ifnull(unix_micros(min(hour_bucket)), 0)"),
-    )
-    # Unlike the join on hours, this bound reaches the scan and skips the files of all earlier history.
-    recent = transactions.where(f"event_timestamp >= timestamp_micros({hours.metrics['first']})")
-    fresh = hourly_kpis(recent, hours.rows).withColumns({name: F.lit(value) for name, value in labels.items()})
-    load = kpis.write(fresh)
-    replace_matching(kpis, hours.rows, load)
-    hours.discard()
-    return load.row_count
 
+def refresh_hours(kpis: Table, silver: DataFrame, changed_times: DataFrame, **labels: int) -> int:
+    """Recompute the KPIs of just the hours in which the times of a one-column table fall.
 
-def absorb_payments(
-    payments: DataFrame, batch_number: int, silver: Table, kpis: Table, salt: Salt, rules: RiskRules = STANDARD_RULES
-) -> int:
-    """Merge a batch of new, late and corrected payments into silver and refresh the hours that it touches.
-
-    ``silver`` should be gathered by ``event_date``, so that the files of other dates are not rewritten. A row
-    that replaced another keeps that one's event time as ``replaced_time``. Returns the number of transactions
-    that changed, which is 0 when a batch is absorbed a second time.
+    Groups that have become empty are deleted. ``labels`` become constant columns of the fresh rows.
     """
-    incoming = build_silver(payments, salt, rules).withColumn("event_date", utc_date("event_timestamp"))
-    silver.declare(incoming.withColumn("replaced_time", F.col("event_timestamp")).schema)
-    stored = silver.read()
-    held = stored.selectExpr("transaction_id", "event_timestamp AS replaced_time", "receipt_id AS held_receipt")
-    is_later = "event_timestamp > replaced_time OR (event_timestamp = replaced_time AND receipt_id > held_receipt)"
-    load = silver.write(
-        incoming.join(held, "transaction_id", "left").where(f"held_receipt IS NULL OR {is_later}").drop("held_receipt")
-    )
-    if load.row_count or not kpis.exists():
-        winners = silver.scan(load.schema, load.parts).drop(PART)
-        replaced = winners.where("replaced_time IS NOT NULL").select("transaction_id")
-        afterwards = stored.join(replaced, "transaction_id", "left_anti").unionByName(winners)
-        times = winners.selectExpr("explode(array(event_timestamp, replaced_time))").dropna()
-        # Gold goes first: after a failure in between, the same changes are found again and both steps repeat.
-        refresh_hours(kpis, afterwards, times, last_batch=batch_number)
-        replace_matching(silver, replaced, load)
+    touched = changed_times.toDF("time").select(utc_hour("time").alias("hour_bucket")).distinct()
+    with Stage(touched, first=F.expr("ifnull(unix_micros(min(hour_bucket)), 0)")) as hours:
+        # Unlike the join on hours, this bound reaches the scan and skips the files of all earlier history. It
+        # hides no correction, since a row is only ever superseded by one with the same or a later time.
+        recent = silver.where(f"event_timestamp >= timestamp_micros({hours.metrics['first']})")
+        fresh = hourly_kpis(current_transactions(recent), hours.rows)
+        load = kpis.write(fresh.withColumns({name: F.lit(value) for name, value in labels.items()}))
+        replace_matching(kpis, hours.rows, load)
     return load.row_count
 
 
 def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
     """Give queued cases the status that analysts last set; return the number that changed."""
     decided = queue.read().join(case_decisions(sar_reviews), "transaction_id").where("decision != sar_status")
-    return upsert(queue, decided.withColumn("sar_status", F.col("decision")).drop("decision"), ["transaction_id"])
+    changed = decided.withColumn("sar_status", F.col("decision")).drop("decision")
+    return upsert(queue, changed, ["transaction_id"], check_keys=False)
 
 
 def export_case_files(silver: DataFrame, sar_reviews: DataFrame, table: Table) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskweir.functions.calendar import DAY
 from riskweir.operators.running import running, total
 from riskweir.sources import files
-from riskweir.sources.table import PART, Table
+from riskweir.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -71,7 +71,7 @@ def overlapping_file_pairs(table: Table, time_column: str) -> DataFrame:
 
 def _rewrite(table: Table, parts: Sequence[str], columns: Sequence[str], file_count: int) -> int:
     within = [table.partition_by] if table.partition_by else []
-    stored = table.scan(table.version().schema, parts).drop(PART)
+    stored = table.scan(table.version().schema, parts)
     load = table.write(stored, arrange=lambda rows: clustered(rows, columns, file_count, within))
     table.publish([load], dropping=parts)
     return load.row_count

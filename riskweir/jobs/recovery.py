@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
-from riskweir.jobs.gold import refresh_hours
-from riskweir.operators.cases import dead_letter_decisions, open_cases
+from riskweir.jobs.gold import queue_cases, refresh_hours
+from riskweir.operators.cases import dead_letter_decisions
 from riskweir.operators.consumer_log import with_reads
 from riskweir.operators.skew import lookup
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.tiers import MESSAGE_SILVER_FIELDS, assess_messages, current_transactions, silver_rows
 from riskweir.schemas import ENVELOPE_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import insert_new, replace_matching
+from riskweir.sources.merge import replace_matching
 from riskweir.sources.scratch import Stage, materialize
 from riskweir.sources.table import Table, side_by_side
 
@@ -44,10 +44,10 @@ def reconcile(
     missing = Stage(current_transactions(lookup(valid, _transaction_ids(silver), "transaction_id", "left_anti")))
     recovered = missing.rows.select(*MESSAGE_SILVER_FIELDS)
     if missing.count:
-        afterwards, times = current_transactions(silver).unionByName(recovered), recovered.select("event_timestamp")
+        afterwards, times = silver.unionByName(recovered), recovered.select("event_timestamp")
         repairs = {
             "kpi_rows": partial(refresh_hours, lake.fraud_kpis, afterwards, times),
-            "cases_queued": partial(insert_new, lake.sar_queue, open_cases(recovered), ["transaction_id"]),
+            "cases_queued": partial(queue_cases, lake.sar_queue, recovered),
         }
         side_by_side(lake.spark, repairs)
         # Silver goes last: until it has the rows, another run finds them again and repeats the other steps.
@@ -99,7 +99,7 @@ def record_reviews(dead_letters: Table, reviews: DataFrame) -> int:
     decisions = dead_letter_decisions(reviews).select(*MESSAGE_KEY, "decision")
     decided = lookup(dead_letters.read(), decisions, MESSAGE_KEY).where("decision != review_status")
     load = dead_letters.write(decided.withColumn("review_status", F.col("decision")).drop("decision"))
-    replace_matching(dead_letters, dead_letters.scan(load.schema, load.parts).select(*MESSAGE_KEY).distinct(), load)
+    replace_matching(dead_letters, dead_letters.rows_of(load).select(*MESSAGE_KEY).distinct(), load)
     return load.row_count
 
 

@@ -32,12 +32,11 @@ def expire_bronze(bronze: Table, as_of: date, retention_days: int = BRONZE_RETEN
 
 def erase_subjects(lake: Lake, requests: DataFrame) -> Cleanup:
     """Delete every raw message that mentions the subject of an ERASE request, and record it in the erasure log."""
-    doomed = Stage(messages_to_erase(lake.bronze.read(), requests))
-    # The log goes first, so that no message can vanish without an entry.
-    insert_new(lake.erasure_log, doomed.rows, MESSAGE_KEY)
-    if doomed.count:
-        delete_matching(lake.bronze, doomed.rows.select(*MESSAGE_KEY))
-    doomed.discard()
+    with Stage(messages_to_erase(lake.bronze.read(), requests)) as doomed:
+        # The log goes first, so that no message can vanish without an entry.
+        insert_new(lake.erasure_log, doomed.rows, MESSAGE_KEY, order=["request_id"])
+        if doomed.count:
+            delete_matching(lake.bronze, doomed.rows.select(*MESSAGE_KEY))
     log.info("erased %d messages", doomed.count)
     return _purge(lake.bronze)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import DAY, HOUR
+from riskweir.functions.calendar import DAY, HOUR, floor_to
 from riskweir.functions.salt import Salt
 from riskweir.operators.skew import lookup
 from riskweir.operators.running import running, total
@@ -27,8 +27,8 @@ def describe_payments(silver: DataFrame, salt: Salt) -> Stage:
     A device or payee is new for a day after the account first used it.
     """
     ties = {
-        "new_device": F.when(F.col("device_id") != "", F.xxhash64("device_id")),
-        "new_payee": F.when(salt.is_filled("counterparty_iban_hash"), F.xxhash64("counterparty_iban_hash")),
+        "new_device": F.when(F.col("device_id") != "", F.xxhash64(_ACCOUNT, "device_id")),
+        "new_payee": F.when(salt.is_filled("counterparty_iban_hash"), F.xxhash64(_ACCOUNT, "counterparty_iban_hash")),
     }
     payments = materialize(
         with_factors(silver).select(
@@ -46,9 +46,7 @@ def describe_payments(silver: DataFrame, salt: Salt) -> Stage:
     )
     described = payments
     for name in ties:
-        first_uses = payments.dropna(subset=name).groupBy(_ACCOUNT, name).agg(F.min("at").alias("first_use"))
-        is_new = F.expr(f"double((at - first_use <= {DAY}) IS TRUE)")
-        described = lookup(described, first_uses, [_ACCOUNT, name], "left").withColumn(name, is_new).drop("first_use")
+        described = _with_novelty(described, payments, name)
     described = described.selectExpr(
         "*",
         "log1p(abs(amount_gbp)) AS log_amount",
@@ -63,3 +61,15 @@ def with_history(described: DataFrame, measures: Sequence[str] = MEASURES) -> Da
     folds = {"history_count": total("one")} | {f"past_{name}": total(name) for name in measures}
     counted = described.withColumn("one", F.lit(1))
     return running(counted, [_ACCOUNT], ["at", "transaction_id"], folds, inclusive=False).fillna(0, list(folds))
+
+
+def _with_novelty(rows: DataFrame, uses: DataFrame, tie: str) -> DataFrame:
+    """Replace the id in column ``tie`` by 1.0 if its first use lies at most a day back, and else by 0.0.
+
+    The day is part of the join key, so neither a busy id nor the rows without one gather in a single task.
+    """
+    first_day = floor_to(F.col("first_use"), DAY)
+    first_uses = uses.dropna(subset=tie).groupBy(tie).agg(F.min("at").alias("first_use"))
+    new_days = first_uses.withColumn("day", F.explode(F.array(first_day, first_day + DAY)))
+    matched = lookup(rows.withColumn("day", floor_to(F.col("at"), DAY)), new_days, [tie, "day"], "left")
+    return matched.withColumn(tie, F.expr(f"double((at - first_use <= {DAY}) IS TRUE)")).drop("day", "first_use")

@@ -120,9 +120,17 @@ def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame
 
 
 def _number_nodes(edges: DataFrame) -> DataFrame:
-    """Each ``name`` with a ``node`` number, in the same order, so results do not depend on the partitioning."""
-    names = edges.selectExpr("explode(array(src, dst)) AS name").distinct().orderBy("name")
-    return materialize(names.withColumn("node", F.monotonically_increasing_id()))
+    """Each ``name`` with a ``node`` number, in an order that does not depend on the partitioning.
+
+    The best connected nodes come first, so that a least label starts in the middle of its graph.
+    """
+    degrees = (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (name, is_source)")
+        .groupBy("name")
+        .agg(F.expr("double(count_if(is_source)) * count_if(NOT is_source) AS paths"))
+    )
+    ordered = degrees.orderBy(F.desc("paths"), "name")
+    return materialize(ordered.select("name", F.monotonically_increasing_id().alias("node")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

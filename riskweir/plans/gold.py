@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.jobs.chain import run_chain
-from riskweir.jobs.gold import absorb_payments, record_decisions, run_gold
+from riskweir.jobs.gold import record_decisions, run_gold
+from riskweir.jobs.incremental import absorb_payments
 from riskweir.operators import cases, dashboards, kpis
 from riskweir.operators.tiers import assess_messages, dead_letter_rows
 from riskweir.plans.inputs import DEMO_SALT, HISTORY_ENDS, arrived_before, scratch_lake, scratch_table, silver
@@ -42,7 +43,7 @@ def gold_sar_queue(
 
 def gold_incremental_kpis(spark: SparkSession, data_dir: str, cut_off: datetime = HISTORY_ENDS) -> DataFrame:
     """Load the history, two single days and the rest, refreshing only the hours that each batch touches."""
-    transactions, figures = scratch_table(spark, "silver", "event_date"), scratch_table(spark, "fraud-kpis")
+    transactions, figures = scratch_table(spark, "silver"), scratch_table(spark, "fraud-kpis")
     batch = 1 + sum((~arrived_before(cut_off + timedelta(days=days))).cast("int") for days in range(3))
     for number in range(1, 5):
         payments = read_feed(spark, data_dir, "payments").where(batch == number)

@@ -33,5 +33,5 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake.under(spark, work_folder(spark, "lake"))
 
 
-def scratch_table(spark: SparkSession, name: str, gather_by: str | None = None) -> Table:
-    return Table(spark, work_folder(spark, name), gather_by=gather_by)
+def scratch_table(spark: SparkSession, name: str, **layout: str) -> Table:
+    return Table(spark, work_folder(spark, name), **layout)

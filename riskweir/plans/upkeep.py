@@ -18,16 +18,23 @@ from riskweir.sources.feeds import read_feed
 from riskweir.sources.merge import upsert
 
 
-def merge_upsert(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT, cut_off: datetime = HISTORY_ENDS) -> DataFrame:
+def merge_upsert(
+    spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT, cut_off: datetime = HISTORY_ENDS
+) -> DataFrame:
     """Upsert the arrivals from ``cut_off`` on into a table of the earlier ones, and tell what became of each row."""
-    payments, table = read_feed(spark, data_dir, "payments"), scratch_table(spark, "silver", "event_date")
-    for arrivals in (arrived_before(cut_off), ~arrived_before(cut_off)):
-        batch = build_silver(payments.where(arrivals), salt).withColumn("event_date", utc_date("event_timestamp"))
-        upsert(table, batch, ["transaction_id"])
-    held_before = table.read(1).select("transaction_id", F.lit(True).alias("was_held"))
-    action = F.when(arrived_before(cut_off), "KEPT").when(F.col("was_held"), "UPDATED").otherwise("INSERTED")
-    merged = table.read().join(held_before, "transaction_id", "left")
-    return merged.select(*HASHED_EVENT_FIELDS, "receipt_id", *VERDICT_FIELDS, action.alias("merge_action"))
+    payments, table = read_feed(spark, data_dir, "payments"), scratch_table(spark, "silver", gather_by="event_date")
+    is_history = arrived_before(cut_off)
+    history, changes = (
+        build_silver(payments.where(arrivals), salt).withColumn("event_date", utc_date("event_timestamp"))
+        for arrivals in (is_history, ~is_history)
+    )
+    upsert(table, history, ["transaction_id"], check_keys=False)
+    held_before = table.read().select("transaction_id", F.lit("UPDATED").alias("merge_action"))
+    upsert(table, changes, ["transaction_id"])
+    merged = table.read()
+    kept = merged.where(is_history).withColumn("merge_action", F.lit("KEPT"))
+    taken = merged.where(~is_history).join(held_before, "transaction_id", "left").fillna("INSERTED", "merge_action")
+    return kept.unionByName(taken).select(*HASHED_EVENT_FIELDS, "receipt_id", *VERDICT_FIELDS, "merge_action")
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str, second_batch_from: str = "export_2025-03") -> DataFrame:

@@ -43,6 +43,19 @@ MESSAGE_KEY = ("partition_id", "sequence_number")
 ENVELOPE_FIELDS = (*MESSAGE_KEY, "broker_offset", "enqueued_time")
 VERDICT_FIELDS = ("risk_score", "risk_label")
 
+# The columns that hold few different values however large their table grows.
+CATEGORICAL_FIELDS = (
+    "currency",
+    "transaction_type",
+    "merchant_category",
+    "country_code",
+    "ip_country",
+    "publisher",
+    "sar_status",
+    "review_status",
+    *VERDICT_FIELDS,
+)
+
 PAYMENTS = T.StructType([*_fields(receipt_id=_LONG), *EVENT, *_fields(enqueued_time=_TIME)])
 BROKER_MESSAGES = T.StructType(
     _fields(

@@ -9,7 +9,8 @@ from riskweir.functions.calendar import from_micros
 from riskweir.schemas import FEEDS
 from riskweir.sources import files
 
-_SPLIT_BYTES = 128 * 1024 * 1024
+# A file can be split only between its row groups, which are seldom smaller than this.
+_SPLIT_BYTES = 32 * 1024 * 1024
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -24,11 +25,10 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` out to all cores, ahead of costly per-row work.
 
-    Input that is large enough to give every core a split of its own is not shuffled.
+    Input with enough files or bytes to give every core a split of its own is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = files.usage(rows.sparkSession, path).bytes < cores * _SPLIT_BYTES // 4
-    return rows.repartition(cores) if is_small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, files.usage(rows.sparkSession, path)
+    return rows.repartition(cores) if max(size.files, size.bytes // _SPLIT_BYTES) < cores else rows
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str):
         self.spark = spark
+        self._gold = gold
         self.bronze = Table(spark, bronze, partition_by="ingest_date", gather_by="ingest_date")
         self.silver = Table(spark, silver, partition_by="transaction_type")
         self.dead_letters = Table(spark, f"{gold}/dead_letters", partition_by="failure_category")
@@ -27,3 +28,7 @@ class Lake:
     def under(cls, spark: SparkSession, root: str) -> "Lake":
         """All three tiers below one folder."""
         return cls(spark, bronze=f"{root}/bronze", silver=f"{root}/silver", gold=f"{root}/gold")
+
+    def live(self, name: str) -> Table:
+        """The table of one live report or alert."""
+        return Table(self.spark, f"{self._gold}/live/{name}")

@@ -1,7 +1,8 @@
 """Keyed changes to a stored table. Keys match when they are equal or both null.
 
-Matches are found on the key columns alone, and only the parts that hold one are rewritten. Every change creates
-the table if it is absent, and a change that fails leaves the table as it was.
+Matches are found on the key columns alone, and only the parts that hold one are rewritten. Incoming rows are
+written before they meet the table, so Spark knows their size and does not shuffle the table for a small change.
+Every change creates the table if it is absent, and a change that fails leaves the table as it was.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.operators.dedup import first_per_key
+from riskweir.sources.scratch import Stage
 from riskweir.sources.table import PART, Load, Table, Version
 
 
@@ -17,15 +19,22 @@ class DuplicateKeys(ValueError):
     """The rows to merge hold a key more than once, so the outcome would be arbitrary."""
 
 
-def upsert(table: Table, source: DataFrame, keys: Sequence[str], *, delete_where: Column | None = None) -> int:
+def upsert(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    *,
+    delete_where: Column | None = None,
+    check_keys: bool = True,
+) -> int:
     """Replace matching rows whole and insert the others; return the number of source rows.
 
-    Stored rows that the source does not match are kept, unless they meet ``delete_where``.
+    Stored rows that the source does not match are kept, unless they meet ``delete_where``. A source that holds a
+    key twice is refused; one that was just grouped by its keys can do without ``check_keys``.
     """
     current = table.version()
-    incoming = _write_unique(table, source, keys)
-    incoming_keys = table.scan(incoming.schema, incoming.parts).select(*keys)
-    touched, survivors = _rewrite_without(table, current, incoming_keys, delete_where)
+    incoming = _write_unique(table, source, keys) if check_keys else table.write(source)
+    touched, survivors = _rewrite_without(table, current, table.rows_of(incoming).select(*keys), delete_where)
     table.publish([*survivors, incoming], dropping=touched, only_after=current)
     return incoming.row_count
 
@@ -35,10 +44,19 @@ def insert_new(table: Table, source: DataFrame, keys: Sequence[str], order: Sequ
 
     Of several rows with one new key, the first by ``order`` is taken; without an order they are refused.
     """
-    current = table.version()
+
+    def write(rows: DataFrame) -> Load:
+        return table.write(rows) if order else _write_unique(table, rows, keys)
+
+    current, candidates = table.version(), first_per_key(source, keys, order) if order else source
     if current.parts:
-        source = _match(source, table.scan(current.schema, current.parts).select(*keys), "left_anti")
-    incoming = table.write(first_per_key(source, keys, order)) if order else _write_unique(table, source, keys)
+        with Stage(candidates) as staged:
+            if not staged.count:
+                return 0
+            known = _match(table.rows_of(current).select(*keys), staged.rows.select(*keys), "left_semi")
+            incoming = write(_match(staged.rows, known, "left_anti"))
+    else:
+        incoming = write(candidates)
     if incoming.row_count or not current.number:
         table.publish([incoming], only_after=current)
     return incoming.row_count
@@ -66,7 +84,7 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def _write_unique(table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
     load = table.write(rows)
     if load.row_count > 1:
-        per_key = table.scan(load.schema, load.parts).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        per_key = table.rows_of(load).groupBy(*keys).agg(F.count("*").alias("_rows"))
         if per_key.where("_rows > 1").count():
             table.discard(load)
             raise DuplicateKeys(f"several source rows have the same {', '.join(keys)}")
@@ -75,16 +93,17 @@ def _write_unique(table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
 
 def _rewrite_without(
     table: Table, version: Version, keys: DataFrame, condition: Column | None = None
-) -> tuple[list[str], list[Load]]:
+) -> tuple[Sequence[str], list[Load]]:
     """The parts with a row that matches ``keys`` or meets ``condition``, and their other rows written anew."""
-    if not version.parts:
-        return [], []
     is_condemned = F.lit(False) if condition is None else condition.eqNullSafe(True)
-    stored = table.scan(version.schema, version.parts)
-    outgoing = stored.where(is_condemned).union(_match(stored.where(~is_condemned), keys, "left_semi"))
-    # At most one row for each part that the version file lists.
-    touched = [row[PART] for row in outgoing.select(PART).distinct().collect()]
+    touched = version.parts
+    # A table of one file is rewritten about as fast as it is searched.
+    if len(touched) > 1 or (touched and table.partition_by):
+        stored = table.scan(version.schema, version.parts, with_part=True)
+        outgoing = stored.where(is_condemned).union(_match(stored.where(~is_condemned), keys, "left_semi"))
+        # At most one row for each part that the version file lists.
+        touched = [row[PART] for row in outgoing.select(PART).distinct().collect()]
     if not touched:
         return [], []
-    affected = table.scan(version.schema, touched).drop(PART)
+    affected = table.scan(version.schema, touched)
     return touched, [table.write(_match(affected.where(~is_condemned), keys, "left_anti"))]

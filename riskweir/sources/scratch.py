@@ -8,10 +8,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskweir.schemas import CATEGORICAL_FIELDS
 from riskweir.sources.files import OwnFiles
 
-# A folder is handed to readers only after its job has finished, so no success marker is needed.
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+WRITE_OPTIONS = {
+    # A folder is handed to readers only after its job has finished, so no success marker is needed.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Trying a dictionary on ids, hashes and times takes most of a write's time and saves little space.
+    "parquet.enable.dictionary": "false",
+    **{f"parquet.enable.dictionary#{name}": "true" for name in CATEGORICAL_FIELDS},
+}
 
 # Per Spark application, the one scratch folder that it has made and the owner that may remove it.
 _run_folders: dict[str, tuple[str, OwnFiles]] = {}
@@ -62,6 +68,12 @@ class Stage:
         self.count: int = self.metrics["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
+    def __enter__(self) -> "Stage":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Free the space. Nothing may read ``rows`` afterwards."""
         self._files.remove(self.path)

@@ -21,7 +21,7 @@ from riskweir.schemas import MESSAGE_KEY
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new
 from riskweir.sources.table import Table, side_by_side
-from riskweir.streaming.queries import TRIGGER_INTERVAL, batch_key, start
+from riskweir.streaming.queries import TRIGGER_INTERVAL, Output, batch_key, cached, start
 
 log = logging.getLogger(__name__)
 
@@ -56,21 +56,20 @@ def start_ingest(
     rows = messages if set(routes) == {"bronze"} else assess_messages(messages, salt, rules, lenient=lenient)
     if "bronze" not in routes:
         rows = rows.drop("body")
+    if set(routes) == {"dead_letters"}:
+        rows = rows.where("failure_category IS NOT NULL")
     for table, select in routes.values():
         table.declare(select(rows).schema)
 
     def land(batch: DataFrame, number: int) -> None:
         key = batch_key(batch, number)
-        batch.persist()
-        try:
+        with cached(batch):
             # This also fills the cache, before the writes all ask for it at once.
             oldest_arrival = batch.selectExpr("double(min(enqueued_time))").first()[0]
             writes = {name: partial(table.append, select(batch), key) for name, (table, select) in routes.items()}
             added = side_by_side(batch.sparkSession, writes)
             if log_commits:
                 lake.commits.append(commit_rows(batch, *key), key)
-        finally:
-            batch.unpersist()
         lag = 0 if oldest_arrival is None else time.time() - oldest_arrival
         level = logging.WARNING if lag > LAG_LIMIT_SECONDS else logging.INFO
         log.log(level, "ingest batch %d added %s with a lag of %.0f seconds", number, added, lag)
@@ -123,8 +122,4 @@ def start_first_arrivals(
         .select("transaction_id", "first.*")
         .select(*complete.columns)
     )
-    table.declare(firsts.schema)
-    writer = firsts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: table.append(batch, batch_key(batch, number))
-    )
-    return start(firsts, writer, checkpoint, interval)
+    return Output(firsts, mode="update").start(table, checkpoint, interval)

@@ -1,11 +1,14 @@
 """Starting and finishing streaming queries."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweir.session import session_settings
+from riskweir.sources.table import Table
 
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -15,8 +18,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A busy account's payments are merged into sessions before the shuffle, not all in one task after it.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A join of two streams keeps its state in one store per partition, not in four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # A cached micro-batch is read a few times and dropped, which does not repay compressing it.
@@ -24,6 +25,25 @@ _STREAM_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Output:
+    """A stream, and the ordinary batch step that makes final rows of each of its micro-batches."""
+
+    stream: DataFrame
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    mode: str = "append"
+
+    def start(self, table: Table, checkpoint: str, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
+        """Append each final row exactly once to the table."""
+
+        def store(batch: DataFrame, number: int) -> None:
+            table.append(self.finish(batch), batch_key(batch, number))
+
+        table.declare(self.finish(self.stream).schema)
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(store)
+        return start(self.stream, writer, checkpoint, interval)
+
+
 def start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start the writer of ``rows`` from its saved progress. Without an interval it stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -31,18 +51,21 @@ def start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, interval:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_append(
-    rows: DataFrame, folder: str, checkpoint: str, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
-    """Write each final row of a stream exactly once to a Parquet folder."""
-    return start(rows, rows.writeStream.format("parquet").option("path", folder), checkpoint, interval)
-
-
 def batch_key(batch: DataFrame, number: int) -> tuple[str, int]:
     """Names a micro-batch across restarts. The stream's id lives in its checkpoint, so a new checkpoint starts anew."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch for the length of a block that reads it several times."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have stopped. As soon as one fails, stop the others and raise its error."""
     waiting = list(queries)

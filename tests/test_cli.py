@@ -59,7 +59,8 @@ def test_live_alerts_read_the_broker(spark, tmp_path, settings_file, command):
     timely = [message(n, payment(n, amount_gbp=6000.0, event_timestamp=at(hours=2 * (n // 51)))) for n in range(52)]
     deliver(tmp_path / "topic", timely + timely)
     command("alerts", settings_file, "--until-drained")
-    kpis, spikes = (spark.read.parquet(f"{tmp_path}/gold/live/{name}") for name in ("hourly_kpis", "high_value_spikes"))
+    lake = Settings.load(spark, settings_file).lake(spark)
+    kpis, spikes = (lake.live(name).read() for name in ("hourly_kpis", "high_value_spikes"))
     assert rows_of(kpis.select("hour_bucket", "transaction_count")) == [(START, 51)]
     assert rows_of(spikes.select("window_start", "high_value_count")) == [(START, 51)]
 

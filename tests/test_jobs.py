@@ -6,8 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from riskweir.jobs import gold, layout, loading, recovery, retention
-from riskweir.operators.tiers import assess_messages, bronze_rows, daily_balance, dead_letter_rows, silver_rows
+from riskweir.jobs import gold, incremental, layout, loading, recovery, retention
+from riskweir.operators.tiers import (
+    assess_messages,
+    bronze_rows,
+    build_silver,
+    daily_balance,
+    dead_letter_rows,
+    silver_rows,
+)
 from riskweir.plans import sql, upkeep
 from riskweir.schemas import SchemaMismatch
 from riskweir.sources.table import Table
@@ -59,13 +66,23 @@ def test_gold_follows_corrections_and_keeps_decisions_unless_told_otherwise(spar
     assert rows_of(lake.sar_queue.read().select("sar_status")) == [("PENDING_NCA_REVIEW",)]
 
 
-def test_a_correction_refreshes_only_its_old_and_new_hour(spark, tmp_path):
-    silver, kpis = Table(spark, f"{tmp_path}/silver", gather_by="event_date"), Table(spark, f"{tmp_path}/kpis")
+def test_an_hourly_gold_run_queues_a_suspicious_payment_that_arrives_days_late(spark, lake):
+    land_in_silver(spark, lake, [payment(1, event_timestamp=at(days=-9), enqueued_time=START, **SUSPICIOUS), payment(2)])
+    gold.run_gold(lake, since=START)
+    assert on_disk(lake.sar_queue, "transaction_id") == ["T1"] and counts_per_hour(lake.fraud_kpis) == [(START, 1)]
+
+
+def test_a_correction_refreshes_only_its_old_and_new_hour_and_rewrites_no_payment(spark, tmp_path):
+    silver, kpis = Table(spark, f"{tmp_path}/silver"), Table(spark, f"{tmp_path}/kpis")
     history = feed(spark, "payments", [payment(1), payment(2, event_timestamp=at(hours=1))])
     correction = feed(spark, "payments", [payment(3, transaction_id="T1", event_timestamp=at(days=1))])
-    batches = enumerate([history, correction, correction], start=1)
-    assert [gold.absorb_payments(rows, number, silver, kpis, SALT) for number, rows in batches] == [2, 1, 0]
+    batches = enumerate([history, correction, correction, history], start=1)
+    assert [incremental.absorb_payments(rows, number, silver, kpis, SALT) for number, rows in batches] == [2, 1, 0, 0]
     assert rows_of(kpis.read().select("hour_bucket", "last_batch")) == [(at(hours=1), 1), (at(days=1), 2)]
+    assert_same_rows(incremental.read_silver(silver), build_silver(history.union(correction), SALT))
+    assert set(silver.version(2).parts) < set(silver.version().parts)
+
+    incremental.purge_replaced(silver)
     assert rows_of(silver.read().select("transaction_id", "receipt_id")) == [("T1", 3), ("T2", 2)]
 
 

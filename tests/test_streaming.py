@@ -18,8 +18,9 @@ from riskweir.sources.feeds import read_feed
 from riskweir.sources.table import Table
 from riskweir.streaming import alerts
 from riskweir.streaming.ingest import start_case_queue, start_first_arrivals, start_ingest
-from riskweir.streaming.queries import await_all, start_append
+from riskweir.streaming.queries import await_all
 from riskweir.streaming.replay import Replay, Timetable, play
+from riskweir.streaming.sessions import STATUS, start_account_sessions
 from tests.builders import SALT, SALT_TEXT, START, SUSPICIOUS, as_arrow, at, deliver, frame, message, payment
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -105,38 +106,64 @@ def test_first_arrivals_survive_a_batch_that_is_run_twice(spark, topic, tmp_path
     assert rows_of(table.read().select("transaction_id", "receipt_id")) == [("T1", 1), ("T3", 4)]
 
 
-def test_state_is_released_and_a_future_date_drops_nothing(spark, topic, tmp_path):
+def test_state_is_released_and_a_future_date_drops_nothing(spark, lake, topic, tmp_path):
     future = payment(9000, event_timestamp=at(days=500), enqueued_time=START)
     state_rows = []
     for day in range(2):
         timely = [payment(n, event_timestamp=at(minutes=10 * n)) for n in range(144 * day, 144 * (day + 1))]
         deliver(topic, [*timely, future], "payments")
         kpis = alerts.live_hourly_kpis(broker.folder_stream(spark, str(topic), schema=PAYMENTS))
-        query = start_append(kpis, str(tmp_path / "kpis"), str(tmp_path / "checkpoint"), interval=None)
+        query = kpis.start(lake.live("kpis"), str(tmp_path / "checkpoint"), interval=None)
         await_all([query])
         state_rows.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
     assert state_rows[0] == state_rows[1] <= 3
-    assert rows_of(spark.read.parquet(str(tmp_path / "kpis")).select("transaction_count")) == [(6,)] * 47
+    assert rows_of(lake.live("kpis").read().select("transaction_count")) == [(6,)] * 47
 
 
-def test_batch_boundaries_inside_windows_do_not_change_the_alerts(spark, awkward_dir, tmp_path):
+def test_batch_boundaries_inside_windows_do_not_change_the_alerts(spark, lake, awkward_dir, tmp_path):
     # Most awkward payments fall within a few days; these slices cut right through one busy half hour of them.
     first_cut = int(datetime(2025, 3, 31, 0, 0, 1, tzinfo=UTC).timestamp()) * 10**6
-    timetable = Timetable(start=first_cut - 600 * 10**6, length=600 * 10**6, slices=3, partitions=2)
+    timetable = Timetable(cuts=(first_cut, first_cut + 600 * 10**6), partitions=2)
     payments = Replay(read_feed(spark, awkward_dir, "payments"), timetable=timetable, close=True)
     reviews = Replay(read_feed(spark, awkward_dir, "sar_reviews"), "acted_at", timetable, close=True)
-    streams = {
+    outputs = {
+        "stream_hourly_kpis": alerts.live_hourly_kpis(payments.stream),
         "velocity_sliding": alerts.busy_accounts(payments.stream, DEMO_SALT),
-        "stream_account_sessions": alerts.account_sessions(payments.stream, DEMO_SALT),
         "stream_probe_then_large": alerts.card_testing_pairs(payments.stream, DEMO_SALT),
         "stream_sar_overdue": alerts.overdue_cases(payments.stream, reviews.stream),
     }
-    play(
-        [payments, reviews],
-        lambda: [start_append(rows, f"{tmp_path}/{n}", f"{tmp_path}/{n}-progress", None) for n, rows in streams.items()],
-    )
-    for name in streams:
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(awkward_dir, sql.statement(name)))
+    sessions = Table(spark, f"{tmp_path}/sessions", partition_by=STATUS)
+
+    def resume():
+        yield start_account_sessions(payments.stream, sessions, f"{tmp_path}/progress", DEMO_SALT, None)
+        yield from (output.start(lake.live(name), f"{tmp_path}/{name}", None) for name, output in outputs.items())
+
+    play([payments, reviews], resume)
+    results = {name: lake.live(name).read() for name in outputs} | {"stream_account_sessions": sessions.read()}
+    for name, result in results.items():
+        assert_same_rows(result.drop(STATUS), run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_a_session_stays_open_across_a_crash_and_is_left_alone_once_closed(spark, topic, tmp_path, monkeypatch):
+    table = Table(spark, f"{tmp_path}/sessions", partition_by=STATUS)
+
+    def arrive(*minutes: int) -> None:
+        deliver(topic, [payment(minute, event_timestamp=at(minutes=minute)) for minute in minutes], "payments")
+        payments = broker.folder_stream(spark, str(topic), schema=PAYMENTS)
+        await_all([start_account_sessions(payments, table, f"{tmp_path}/checkpoint", SALT, interval=None)])
+
+    def sessions() -> list[tuple]:
+        return rows_of(table.read().select("session_start", "session_end", "payment_count", STATUS))
+
+    arrive(0, 0, 30)
+    assert sessions() == [(START, START, 1, "OPEN")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(table, "publish", lambda *loads, **options: fail(Table.publish(table, *loads, **options)))
+        arrive(61, 85)
+    closed = {name for name in table.version().parts if name.endswith("CLOSED")}
+    arrive(110)
+    assert sessions() == [(START, at(minutes=30), 2, "CLOSED"), (at(minutes=61), at(minutes=85), 2, "OPEN")]
+    assert closed and closed < set(table.version().parts)
 
 
 def test_kafka_records_fit_the_broker_envelope(spark):
