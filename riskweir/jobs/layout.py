@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import DAY
 from riskweir.operators.running import running, total
 from riskweir.sources import files
+from riskweir.sources.scratch import materialize
 from riskweir.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -56,7 +56,7 @@ def with_file_name(table: Table) -> DataFrame:
 def overlapping_file_pairs(table: Table, time_column: str) -> DataFrame:
     """One row: the number of pairs of files in which each starts strictly before the other ends."""
     time = F.unix_micros(time_column)
-    spans = (
+    spans = materialize(
         table.read()
         .withColumn("file", F.input_file_name())
         .groupBy("file")
@@ -65,7 +65,7 @@ def overlapping_file_pairs(table: Table, time_column: str) -> DataFrame:
     # Sweep through time. At any instant files close first, then single-instant files count, then files open.
     instant, period = "array((first AS at, 0 AS step))", "array((first AS at, 1 AS step), (last AS at, -1 AS step))"
     edges = spans.selectExpr(f"inline(IF(first = last, {instant}, {period}))")
-    swept = running(edges, [], ["at", "step"], {"open": total("step")}, inclusive=False, block=DAY)
+    swept = running(edges, [], ["at", "step"], {"open": total("step")}, inclusive=False)
     return swept.agg(F.expr("ifnull(sum(open) FILTER (WHERE step >= 0), 0) AS overlapping_pairs"))
 
 

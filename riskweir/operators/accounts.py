@@ -97,10 +97,9 @@ def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
     A value is in the middle if at least half of the rows are at or below it, and at least half at or above.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
-    counted = rows.groupBy(key, value).count().withColumn("band", band)
+    counted = materialize(rows.groupBy(key, value).count())
     return (
-        running(counted, [key], ["band", value], {"up_to": total("count")}, {"from_on": total("count")}, block=1)
+        running(counted, [key], [value], {"up_to": total("count")}, {"from_on": total("count")})
         .where("abs(up_to - from_on) <= count")
         .groupBy(key)
         .agg((F.min(value) / 2 + F.max(value) / 2).alias(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import DAY, HOUR, MINUTE, floor_to, micros_between, utc_date
+from riskweir.functions.calendar import HOUR, MINUTE, floor_to, micros_between, utc_date
 from riskweir.operators.dedup import last_per_key
 from riskweir.operators.running import running, total
 from riskweir.operators.scoring import FACTORS, is_sar, with_factors
@@ -110,7 +110,7 @@ def hourly_backlog(silver: DataFrame, sar_reviews: DataFrame, limit: int = 100)
     )
     first, end = (changes.metrics["first"], changes.metrics["last"] + 1) if changes.count else (0, 0)
     hours = silver.sparkSession.range(first, end, HOUR).toDF("hour").join(changes.rows, "hour", "left")
-    return running(hours, [], ["hour"], {"pending_count": total("change")}, block=30 * DAY).select(
+    return running(hours, [], ["hour"], {"pending_count": total("change")}).select(
         F.timestamp_micros("hour").alias("check_at"), "pending_count", (F.col("pending_count") > limit).alias("alert")
     )
 

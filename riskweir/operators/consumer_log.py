@@ -22,7 +22,6 @@ LAG_LIMIT_SECONDS = 120
 _CELL = ["partition_id", "bits", "cell"]
 _LEVEL_BITS = 6
 _TOP_BITS = 60
-_SEQUENCE_BLOCK = 16_384
 
 
 def commit_rows(batch: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
@@ -64,7 +63,6 @@ def audit_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
         ["partition_id"],
         ["sequence_number"],
         {"skipped_run": total("not_skipped"), "reread_run": total("not_reread")},
-        block=_SEQUENCE_BLOCK,
     )
     return (
         numbered.where("reads != 1")
@@ -127,7 +125,6 @@ def _split_overlaps(commits: DataFrame) -> DataFrame:
         ["first_sequence", "commit_id"],
         {"reached": greatest("last_sequence")},
         inclusive=False,
-        block=_SEQUENCE_BLOCK,
     )
     return (
         ranges.withColumn("is_first_read", F.explode(F.lit([True, False])))

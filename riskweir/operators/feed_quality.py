@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.calendar import DAY, MINUTE, floor_to, micros_between, utc_date, utc_hour, utc_minute
+from riskweir.functions.calendar import MINUTE, floor_to, micros_between, utc_date, utc_hour, utc_minute
 from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
 from riskweir.operators.skew import lookup
 from riskweir.operators.parsing import parse_events, rescue_outcome
@@ -86,7 +86,7 @@ def watermark_state_peaks(payments: DataFrame, minutes: Sequence[int] = CANDIDAT
         .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS admitted"))
     )
     return (
-        running(steps, ["watermark_minutes"], ["at"], {"held": total("step")}, block=DAY)
+        running(steps, ["watermark_minutes"], ["at"], {"held": total("step")})
         .groupBy("watermark_minutes")
         .agg(
             F.sum("admitted").alias("admitted_count"),

@@ -1,11 +1,10 @@
 """Fraud KPIs over scored transactions, by hour and by day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import local_date, utc_hour
 from riskweir.functions.money import exact_sum
-from riskweir.operators.running import total, trailing
 from riskweir.operators.scoring import is_sar
 
 KPI_KEYS = ("hour_bucket", "transaction_type", "risk_label")
@@ -80,20 +79,21 @@ def kpis_with_subtotals(transactions: DataFrame) -> DataFrame:
 def daily_history(transactions: DataFrame, zone: str = "Europe/London") -> DataFrame:
     """Totals per local date, with the mean score over payments and the SAR rate of the last seven dates."""
     daily = transactions.groupBy(local_date("event_timestamp", zone).alias("report_date")).agg(*kpi_measures())
-    weekly = trailing(
-        daily.withColumn("day", F.unix_date("report_date")),
-        keys=[],
-        position="day",
-        span=6,
-        folds={"week_transactions": total("transaction_count"), "week_sars": total("sar_count")},
-    )
-    return weekly.selectExpr(
-        "report_date",
-        "transaction_count AS total_transactions",
-        "total_amount_gbp AS total_value_gbp",
-        "sar_count AS total_sar_events",
-        "max_amount_gbp AS max_single_txn_gbp",
-        "avg_risk_score AS weighted_risk_score",
-        "100 * sar_count / transaction_count AS sar_rate_pct",
-        "100 * week_sars / week_transactions AS sar_rate_7d_pct",
+    # Each date also counts towards the week of each of the six dates after it.
+    of_week = Window.partitionBy(F.date_add("report_date", "age"))
+    weekly_rate = 100 * F.sum("sar_count").over(of_week) / F.sum("transaction_count").over(of_week)
+    return (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("sar_rate_7d_pct", weekly_rate)
+        .where("age = 0")
+        .selectExpr(
+            "report_date",
+            "transaction_count AS total_transactions",
+            "total_amount_gbp AS total_value_gbp",
+            "sar_count AS total_sar_events",
+            "max_amount_gbp AS max_single_txn_gbp",
+            "avg_risk_score AS weighted_risk_score",
+            "100 * sar_count / transaction_count AS sar_rate_pct",
+            "sar_rate_7d_pct",
+        )
     )

@@ -142,10 +142,6 @@ def ranked_communities(silver: DataFrame, fraud_reports: DataFrame, salt: Salt)
 
 
 def _rank_shares(figures: DataFrame) -> DataFrame:
-    shares = (
-        figures.groupBy("fraud_share")
-        .count()
-        .selectExpr("*", "floor(-1000 * fraud_share) AS band", "-fraud_share AS descending")
-    )
-    ahead = running(shares, [], ["band", "descending"], {"ahead": total("count")}, inclusive=False, block=1)
+    shares = figures.groupBy("fraud_share").count().withColumn("descending", -F.col("fraud_share"))
+    ahead = running(shares, [], ["descending"], {"ahead": total("count")}, inclusive=False)
     return ahead.selectExpr("fraud_share", "ifnull(ahead, 0) + 1 AS community_rank")

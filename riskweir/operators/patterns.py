@@ -28,22 +28,23 @@ def transfers(silver: DataFrame, salt: Salt) -> DataFrame:
     )
 
 
-def with_velocity(silver: DataFrame, block: int = HOUR) -> DataFrame:
-    """Add ``count_1h`` and ``amount_1h_gbp``: the account's payments in the hour up to each one, ties included.
+def with_velocity(silver: DataFrame, *columns: str) -> DataFrame:
+    """Each payment's account, time and other ``columns``, with the account's payments in the hour up to it.
 
-    One shuffle, with every account split by the hour. A smaller ``block`` splits the busiest ones further.
+    ``count_1h`` is their number and ``amount_1h_gbp`` their sum; the payment itself and all tied with it count.
     """
-    timed = silver.withColumns({"at": F.unix_micros("event_timestamp"), "one": F.lit(1)})
+    payments = materialize(silver.select(*columns, "account_id_hash", "event_timestamp", "amount_gbp"))
+    timed = payments.withColumns({"at": F.unix_micros("event_timestamp"), "one": F.lit(1)})
     folds = {"count_1h": total("one"), "amount_1h_gbp": total("amount_gbp")}
-    return trailing(timed, ["account_id_hash"], "at", HOUR, folds, block=block).drop("at", "one")
+    return trailing(timed, ["account_id_hash"], "at", HOUR, folds).drop("at", "one", "amount_gbp")
 
 
 def score_with_velocity(silver: DataFrame, min_payments: int = 3, rules: RiskRules = STANDARD_RULES) -> DataFrame:
     """The stored verdict beside one in which hourly velocity replaces the round-amount factor."""
     factors, verdict = [*FACTORS[:-1], "risk_velocity"], ("velocity_score", "velocity_label")
     is_fast = (F.col("count_1h") >= min_payments).cast("double")
-    factored = with_velocity(with_factors(silver, rules)).withColumn("risk_velocity", is_fast)
-    return with_verdict(factored, rules, factors, verdict).select(
+    counted = with_velocity(with_factors(silver, rules), "transaction_id", *VERDICT_FIELDS, *FACTORS[:-1])
+    return with_verdict(counted.withColumn("risk_velocity", is_fast), rules, factors, verdict).select(
         "transaction_id", *VERDICT_FIELDS, "risk_velocity", *verdict
     )
 

@@ -5,7 +5,7 @@ payments. Here the rows of the busiest keys are cut into blocks by position. Eac
 summaries are accumulated per key, and every block receives one extra row that stands for the rest of its key.
 One window then serves blocks and ordinary keys alike. Results are exact, and no row is paired with another.
 
-Positions are non-null integers, usually microseconds. The input is read up to three times, so pass stored or
+Positions are finite, non-null numbers, usually microseconds. The input is read several times, so pass stored or
 staged rows.
 """
 
@@ -15,10 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import MINUTE, floor_to
-from riskweir.operators.skew import busy_keys
-
-TIME_BLOCK = 5 * MINUTE
+from riskweir.functions.calendar import floor_to
+from riskweir.operators.skew import split_busy_keys
 
 
 class Fold(NamedTuple):
@@ -49,7 +47,6 @@ def running(
     to_come: Mapping[str, Fold] | None = None,
     *,
     inclusive: bool = True,
-    block: int = TIME_BLOCK,
 ) -> DataFrame:
     """Add folds over each key's rows up to the current one (``so_far``) and from it on (``to_come``).
 
@@ -59,12 +56,11 @@ def running(
     to_come = to_come or {}
     folds = {**so_far, **to_come}
     measured = rows.withColumns({name: F.col(fold.column) for name, fold in folds.items()})
-    is_busy = busy_keys(rows, keys) if keys else F.lit(True)
-    if is_busy is None:
+    blocked = split_busy_keys(measured, keys, order[0], "_block")
+    if blocked is None:
         return _accumulate(measured, keys, order, so_far, to_come, inclusive)
-    blocked = measured.withColumn("_block", F.when(is_busy, floor_to(F.col(order[0]), block)))
     summaries = (
-        blocked.where(is_busy)
+        blocked.where("_block IS NOT NULL")
         .groupBy(*keys, "_block")
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     )
@@ -76,18 +72,10 @@ def running(
     return folded.where(F.col(order[0]).isNotNull()).drop("_block")
 
 
-def trailing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    span: int,
-    folds: Mapping[str, Fold],
-    *,
-    block: int = TIME_BLOCK,
-) -> DataFrame:
+def trailing(rows: DataFrame, keys: Sequence[str], position: str, span: int, folds: Mapping[str, Fold]) -> DataFrame:
     """Add folds over each key's rows from ``position - span`` to ``position``, both ends included.
 
-    Positions are tiled in lengths of ``span``, so a window is the start of its own tile plus the end of the one
+    The integer positions are tiled by ``span``, so a window is the start of its own tile plus the end of the one
     before. Each row is echoed one span later to supply that end. Nothing is subtracted, so minima and maxima
     work, and a huge amount cannot blur the sums of windows that it has left.
     """
@@ -107,10 +95,7 @@ def trailing(
         *(F.expr(f"IF(_echo, {fold.column}, NULL) AS {name}") for name, fold in far.items()),
     )
     near, far = ({name: fold._replace(column=name) for name, fold in side.items()} for side in (near, far))
-    if span <= block:
-        folded = _accumulate(copies, [*keys, "_tile"], [position], near, far, inclusive=True)
-    else:
-        folded = running(copies, [*keys, "_tile"], [position], near, far, block=block)
+    folded = running(copies, [*keys, "_tile"], [position], near, far)
     results = [fold.combine(f"_near_{name}", f"_far_{name}").alias(name) for name, fold in folds.items()]
     return folded.where("NOT _echo").select(*rows.columns, *results)
 

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden on any task.
-BUSY_KEY_ROWS = 2_000
-_BUSY_KEYS_AT_LEAST = 1_000
-_BUSY_KEYS_PER_CORE = 4
+BUSY_KEY_ROWS = 20_000
+
+_SAMPLES_PER_BUSY_KEY = 50
+_SAMPLES_PER_BLOCK = 16
+_SHARES_AT_LEAST = 256
+_SHARES_PER_CORE = 4
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
@@ -21,14 +25,30 @@ def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str] | Column,
     return rows.join(facts.hint("rebalance"), on if isinstance(on, (str, Column)) else list(on), how)
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys with the most rows, or None if no key has many. Costs one pass over the key columns.
+def split_busy_keys(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame | None:
+    """Add a block number ``name`` to the rows of the busiest keys, null to the others; None if no key is busy.
 
-    The test names the n largest keys, so any other holds less than one n-th of the rows. n depends on the size
-    of the cluster and not on the data.
+    Numbers rise with the numeric ``position`` and are cut at its quantiles, so a burst is split as finely as steady
+    traffic. No block and no other key then holds more than about one n-th of the rows, unless they all tie. n
+    follows the size of the cluster and not of the data, and bounds both samples that reach the driver.
     """
-    count = max(_BUSY_KEYS_AT_LEAST, _BUSY_KEYS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sizes = rows.selectExpr(f"{fingerprint} AS key").groupBy("key").count().where(f"count >= {BUSY_KEY_ROWS}")
-    busiest = [f"{row.key}L" for row in sizes.orderBy(F.desc("count")).take(count)]
-    return F.expr(f"{fingerprint} IN ({', '.join(busiest)})") if busiest else None
+    shares = max(_SHARES_AT_LEAST, _SHARES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    fingerprint = f"xxhash64({', '.join(['0', *keys])})"
+    sizes = _largest_groups(rows.selectExpr(f"{fingerprint} AS key"), shares)
+    if not sizes:
+        return None
+    is_busy = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in sizes)})")
+    # Adding zero makes the position a double, and both kinds of zero the same one.
+    place = F.col(position) + 0.0
+    fraction = min(1.0, _SAMPLES_PER_BLOCK * shares / sum(sizes.values()))
+    sample = sorted(row[0] for row in rows.where(is_busy).select(place).sample(fraction, seed=0).collect())
+    cuts = sorted({float("-inf"), 0.0, *sample[::_SAMPLES_PER_BLOCK], float("inf")})
+    numbering = Bucketizer(splits=cuts, inputCol="_place", outputCol=name)
+    return numbering.transform(rows.withColumn("_place", F.when(is_busy, place))).drop("_place")
+
+
+def _largest_groups(keyed: DataFrame, count: int) -> dict[int, float]:
+    """The estimated number of rows of each busy ``key``, for at most ``count`` of them."""
+    fraction = min(1.0, _SAMPLES_PER_BUSY_KEY / BUSY_KEY_ROWS)
+    sizes = keyed.sample(fraction, seed=0).groupBy("key").agg((F.count("*") / fraction).alias("rows"))
+    return dict(sizes.where(F.col("rows") >= BUSY_KEY_ROWS).orderBy(F.desc("rows")).take(count))

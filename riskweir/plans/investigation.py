@@ -11,9 +11,7 @@ from riskweir.sources.feeds import read_feed
 
 def velocity_1h(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
     """For each transaction, the number and sum of its account's payments in the hour up to it."""
-    return patterns.with_velocity(silver(spark, data_dir, salt)).select(
-        "transaction_id", "account_id_hash", "event_timestamp", "count_1h", "amount_1h_gbp"
-    )
+    return patterns.with_velocity(silver(spark, data_dir, salt), "transaction_id")
 
 
 def country_hop(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:

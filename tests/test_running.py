@@ -1,22 +1,27 @@
 """Running and sliding aggregates against brute force, on data where one key holds a third of the rows."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskweir.operators import skew
 from riskweir.operators.running import greatest, running, total, trailing
-from riskweir.operators.skew import busy_keys
 from riskweir.session import session_settings
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 
 _RNG = random.Random(3)
+_KEYS = [*["hot"] * 10, None, *"abcdefghijklmnopqrs"]
 # Id, key, position and value. Positions tie often and may be negative; keys and values may be null.
-ROWS = [
-    (number, _RNG.choice([*["hot"] * 10, None, *"abcdefghijklmnopqrs"]), _RNG.randint(-60, 60), _RNG.choice([None, *range(-3, 9)]))
-    for number in range(300)
-]
+ROWS = [(number, _RNG.choice(_KEYS), _RNG.randint(-60, 60), _RNG.choice([None, *range(-3, 9)])) for number in range(300)]
+
+
+@pytest.fixture(params=[1, 30, 1000], ids=["all keys busy", "one key busy", "no key busy"])
+def any_split(request, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", request.param)
+    monkeypatch.setattr(skew, "_SAMPLES_PER_BLOCK", min(request.param, 8))
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +34,8 @@ def fold(function, key, is_in_range):
     return function(values) if values else None
 
 
-@pytest.mark.parametrize("block", [1, 16])
-def test_running_with_ties_included(rows, block):
-    result = running(rows, ["key"], ["at"], {"sum": total("value")}, {"top": greatest("value")}, block=block)
+def test_running_with_ties_included(rows, any_split):
+    result = running(rows, ["key"], ["at"], {"sum": total("value")}, {"top": greatest("value")})
     expected = [
         (number, fold(sum, key, lambda other, _: other <= at), fold(max, key, lambda other, _: other >= at))
         for number, key, at, _ in ROWS
@@ -39,15 +43,15 @@ def test_running_with_ties_included(rows, block):
     assert_same_rows(result.select("id", "sum", "top"), expected)
 
 
-def test_running_over_strictly_earlier_rows(rows):
-    result = running(rows, ["key"], ["at", "id"], {"sum": total("value")}, inclusive=False, block=7)
+def test_running_over_strictly_earlier_rows(rows, any_split):
+    result = running(rows, ["key"], ["at", "id"], {"sum": total("value")}, inclusive=False)
     expected = [(number, fold(sum, key, lambda *other: other < (at, number))) for number, key, at, _ in ROWS]
     assert_same_rows(result.select("id", "sum"), expected)
 
 
-@pytest.mark.parametrize(("span", "block"), [(1, 5), (40, 40), (40, 3)])
-def test_trailing(rows, span, block):
-    result = trailing(rows, ["key"], "at", span, {"sum": total("value"), "top": greatest("value")}, block=block)
+@pytest.mark.parametrize("span", [1, 40])
+def test_trailing(rows, span, any_split):
+    result = trailing(rows, ["key"], "at", span, {"sum": total("value"), "top": greatest("value")})
     expected = [
         (number, *(fold(function, key, lambda other, _: at - span <= other <= at) for function in (sum, max)))
         for number, key, at, _ in ROWS
@@ -55,14 +59,17 @@ def test_trailing(rows, span, block):
     assert_same_rows(result.select("id", "sum", "top"), expected)
 
 
-def test_only_keys_with_many_rows_are_busy(rows):
-    assert rows_of(rows.where(busy_keys(rows, ["key"])).select("key").distinct()) == [("hot",)]
-    assert busy_keys(rows, ["id"]) is None
+def test_only_keys_with_many_rows_are_split(rows):
+    split = skew.split_busy_keys(rows, ["key"], "at", "block")
+    assert rows_of(split.where("block IS NOT NULL").select("key").distinct()) == [("hot",)]
+    assert skew.split_busy_keys(rows, ["id"], "at", "block") is None
 
 
-def test_a_busy_key_is_spread_over_the_tasks(spark, rows):
+@pytest.mark.parametrize("position", ["id * 1000000000", "IF(id < 30, -id * 1000000000000, id)"], ids=["steady", "burst"])
+def test_a_busy_key_is_spread_over_the_tasks(spark, position):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", f"{position} AS at", "1 AS value")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = running(rows, ["key"], ["at"], {"sum": total("value")}, block=2)
+        result = running(rows, ["key"], ["at"], {"sum": total("value")})
         placed = result.withColumn("task", F.spark_partition_id()).collect()
-    tasks = [row.task for row in placed if row.key == "hot"]
-    assert max(map(tasks.count, tasks)) < len(tasks) / 3
+    tasks = Counter(row.task for row in placed if row.key == "hot")
+    assert max(tasks.values()) < tasks.total() / 4
