@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweir.config import Settings
 from riskweir.jobs import chain, gold, recovery, retention
+from riskweir.jobs.reports import REPORTS, Stored
 from riskweir.operators.rules import load_rules
 from riskweir.plans.catalogue import PLANS
 from riskweir.schemas import FEEDS
@@ -27,7 +28,7 @@ def ingest(spark: SparkSession, settings: Settings, until_drained: bool) -> None
 
 
 def alerts(spark: SparkSession, settings: Settings, until_drained: bool) -> None:
-    """Stream the live KPIs and alerts."""
+    """Stream suspicious payments into the case queue, and keep the live KPIs and alerts."""
     await_all(chain.start_configured_alerts(spark, settings, settings.salt(), until_drained=until_drained))
 
 
@@ -92,6 +93,11 @@ def show(spark: SparkSession, settings: Settings, view: str) -> None:
     chain.define_dashboards(settings.lake(spark))[view].show()
 
 
+def report(spark: SparkSession, settings: Settings, name: str, output: str | None) -> None:
+    """Draw an investigation or monitoring report from the stored tables."""
+    _deliver(REPORTS[name](Stored(settings.lake(spark), settings.salt)), output)
+
+
 def generate(spark: SparkSession, folder: str, rows: int, malformed: int, seed: int) -> None:
     """Write made-up payments to FOLDER/csv and made-up malformed bodies to FOLDER/jsonl."""
     exports.write_exports(synthetic.generate_payments(spark, rows, seed), f"{folder}/csv")
@@ -109,11 +115,7 @@ def publish(spark: SparkSession, settings: Settings, folder: str, kind: str, lim
 
 def plan(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made plan over a folder of input feeds."""
-    result = PLANS[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    _deliver(PLANS[name](spark, data_dir), output)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,13 +166,21 @@ def build_parser() -> argparse.ArgumentParser:
     publishing = command(publish, "settings", "folder")
     publishing.add_argument("--kind", choices=("csv", "jsonl"), default="csv")
     publishing.add_argument("--limit", type=int, help="send at most this many, for a smoke test")
-    planning = command(plan)
-    planning.add_argument("name", choices=PLANS, metavar="name", help=", ".join(PLANS))
+    reporting, planning = command(report, "settings"), command(plan)
+    for subparser, names in ((reporting, REPORTS), (planning, PLANS)):
+        subparser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        subparser.add_argument("--output", help="new folder for the whole result; by default its top is printed")
     planning.add_argument("data_dir")
-    planning.add_argument("--output", help="new folder for the whole result; by default its top is printed")
     return parser
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _ago(**span: int) -> datetime:
     return datetime.now(UTC) - timedelta(**span)
 

@@ -17,27 +17,19 @@ from riskweir.operators import dashboards
 from riskweir.operators.parsing import as_payments
 from riskweir.operators.rules import load_rules
 from riskweir.sources.lake import Lake
-from riskweir.sources.table import side_by_side
+from riskweir.sources.table import Table, side_by_side
 from riskweir.streaming import alerts
-from riskweir.streaming.ingest import start_ingest
+from riskweir.streaming.ingest import start_case_queue, start_ingest
 
 log = logging.getLogger(__name__)
 
-# The column by which each table is looked up most, and so the one that its files are ordered by.
-_GOLD_TIMES = {"fraud_kpis": "hour_bucket", "sar_queue": "event_timestamp"}
-_LANDING_TIMES = {
-    "bronze": "enqueued_time",
-    "silver": "event_timestamp",
-    "dead_letters": "enqueued_time",
-    "commits": "committed_at",
-}
-
 
 def run_chain(spark: SparkSession, settings: Settings, salt: Salt) -> dict[str, int]:
     """Ingest all waiting messages, update and tidy gold, define the dashboard views and log the run."""
     lake = settings.lake(spark)
     start_configured_ingest(lake, settings, salt, until_drained=True).awaitTermination()
-    sizes = {f"{name}_rows": getattr(lake, name).read().count for name in ("bronze", "silver", "dead_letters")}
+    landed = {"bronze_rows": lake.bronze, "silver_rows": lake.silver, "dead_letter_rows": lake.dead_letters}
+    sizes = {name: table.read().count for name, table in landed.items()}
     counts = side_by_side(spark, sizes) | run_gold(lake)
     tidy_gold(lake, settings)
     define_dashboards(lake)
@@ -64,7 +56,7 @@ def start_configured_ingest(
 def start_configured_alerts(
     spark: SparkSession, settings: Settings, salt: Salt, *, until_drained: bool = False
 ) -> list[StreamingQuery]:
-    """Start the live KPIs and alerts that need only the broker. Each writes to its own table in ``lake.live``."""
+    """Start the live case queue, and the live KPIs and alerts, each of which has its own table in ``lake.live``."""
     messages, rules = settings.messages(spark), load_rules(spark, settings.rules_file)
     payments, lateness = as_payments(messages, lenient=settings.lenient_parsing), settings.watermark_minutes
     outputs = {
@@ -75,17 +67,35 @@ def start_configured_alerts(
         "card_testing": alerts.card_testing_pairs(payments, salt, lateness_minutes=lateness),
     }
     lake, interval = settings.lake(spark), None if until_drained else settings.trigger_interval
-    return [output.start(lake.live(name), settings.checkpoint(name), interval) for name, output in outputs.items()]
+    queries = [output.start(lake.live(name), settings.checkpoint(name), interval) for name, output in outputs.items()]
+    cases = start_case_queue(
+        messages,
+        lake.sar_queue,
+        settings.checkpoint("cases"),
+        salt,
+        interval,
+        rules=rules,
+        lenient=settings.lenient_parsing,
+    )
+    return [*queries, cases]
 
 
 def tidy_gold(lake: Lake, settings: Settings) -> list[str]:
     """Compact both gold tables, each by its own time column, and vacuum them; return the paths left to remove."""
-    return _tidy(lake, settings, _GOLD_TIMES, only_small_files=False)
+    orders = {lake.fraud_kpis: "hour_bucket", lake.sar_queue: "event_timestamp"}
+    return _tidy(lake.spark, orders, settings, only_small_files=False)
 
 
 def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
-    """Merge the small files that the stream leaves in its tables, and vacuum them; the stream may keep running."""
-    return _tidy(lake, settings, _LANDING_TIMES, only_small_files=True)
+    """Merge the small files that the streams leave in their tables, and vacuum them; the streams may keep running."""
+    orders = {
+        lake.bronze: "enqueued_time",
+        lake.silver: "event_timestamp",
+        lake.dead_letters: "enqueued_time",
+        lake.commits: "committed_at",
+        **{table: table.version().schema.names[0] for table in lake.live_tables()},
+    }
+    return _tidy(lake.spark, orders, settings, only_small_files=True)
 
 
 def define_dashboards(lake: Lake) -> dict[str, DataFrame]:
@@ -105,10 +115,10 @@ def record_run(lake: Lake, job: str, counts: dict[str, int]) -> None:
     lake.run_log.append(lake.spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"))
 
 
-def _tidy(lake: Lake, settings: Settings, times: dict[str, str], only_small_files: bool) -> list[str]:
-    tables = {name: getattr(lake, name) for name in times}
+def _tidy(spark: SparkSession, orders: dict[Table, str], settings: Settings, only_small_files: bool) -> list[str]:
+    """Compact and vacuum tables, ordering the files of each by the column that it is looked up by most."""
     rewrite = partial(compact, target_file_bytes=settings.target_file_bytes, only_small_files=only_small_files)
-    rewritten = side_by_side(lake.spark, {name: partial(rewrite, tables[name], [times[name]]) for name in times})
+    rewritten = side_by_side(spark, {table.path: partial(rewrite, table, [column]) for table, column in orders.items()})
     log.info("compaction rewrote %s rows", rewritten)
     retention = timedelta(hours=settings.version_retention_hours)
-    return [path for table in tables.values() for path in table.vacuum(retention).left_to_remove]
+    return [path for table in orders for path in table.vacuum(retention).left_to_remove]

@@ -13,7 +13,7 @@ from riskweir.operators.kpis import KPI_KEYS, hourly_kpis
 from riskweir.operators.scoring import is_sar
 from riskweir.operators.tiers import current_transactions
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import insert_new, replace_matching, upsert
+from riskweir.sources.merge import insert_new, replace_matching, update_column, upsert
 from riskweir.sources.scratch import Stage
 from riskweir.sources.table import Table, side_by_side
 
@@ -77,9 +77,8 @@ def refresh_hours(kpis: Table, silver: DataFrame, changed_times: DataFrame, **la
 
 def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
     """Give queued cases the status that analysts last set; return the number that changed."""
-    decided = queue.read().join(case_decisions(sar_reviews), "transaction_id").where("decision != sar_status")
-    changed = decided.withColumn("sar_status", F.col("decision")).drop("decision")
-    return upsert(queue, changed, ["transaction_id"], check_keys=False)
+    decisions = case_decisions(sar_reviews).withColumnRenamed("decision", "sar_status")
+    return update_column(queue, "sar_status", decisions, ["transaction_id"])
 
 
 def export_case_files(silver: DataFrame, sar_reviews: DataFrame, table: Table) -> int:

@@ -11,12 +11,12 @@ from riskweir.functions.salt import Salt
 from riskweir.jobs.gold import queue_cases, refresh_hours
 from riskweir.operators.cases import dead_letter_decisions
 from riskweir.operators.consumer_log import with_reads
-from riskweir.operators.skew import lookup
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
+from riskweir.operators.skew import lookup
 from riskweir.operators.tiers import MESSAGE_SILVER_FIELDS, assess_messages, current_transactions, silver_rows
 from riskweir.schemas import ENVELOPE_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import replace_matching
+from riskweir.sources.merge import update_column
 from riskweir.sources.scratch import Stage, materialize
 from riskweir.sources.table import Table, side_by_side
 
@@ -40,7 +40,7 @@ def reconcile(
     silver, bronze = lake.silver.read(), lake.bronze.read()
     if since:
         bronze = bronze.where(F.col("ingest_date") >= since)
-    valid = silver_rows(assess_messages(bronze, salt, rules, lenient=lenient))
+    valid = silver_rows(assess_messages(_undelivered(bronze, silver), salt, rules, lenient=lenient))
     missing = Stage(current_transactions(lookup(valid, _transaction_ids(silver), "transaction_id", "left_anti")))
     recovered = missing.rows.select(*MESSAGE_SILVER_FIELDS)
     if missing.count:
@@ -96,11 +96,15 @@ def replay_dead_letters(lake: Lake, reviews: DataFrame, salt: Salt, rules: RiskR
 
 def record_reviews(dead_letters: Table, reviews: DataFrame) -> int:
     """Give stored dead letters the status that operators last set; return the number of rows that changed."""
-    decisions = dead_letter_decisions(reviews).select(*MESSAGE_KEY, "decision")
-    decided = lookup(dead_letters.read(), decisions, MESSAGE_KEY).where("decision != review_status")
-    load = dead_letters.write(decided.withColumn("review_status", F.col("decision")).drop("decision"))
-    replace_matching(dead_letters, dead_letters.rows_of(load).select(*MESSAGE_KEY).distinct(), load)
-    return load.row_count
+    decisions = dead_letter_decisions(reviews).withColumnRenamed("decision", "review_status")
+    return update_column(dead_letters, "review_status", decisions, MESSAGE_KEY)
+
+
+def _undelivered(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The messages that have no row in silver. They are found by key, so no other body has to be parsed."""
+    in_bronze, in_silver = (rows.select(*MESSAGE_KEY).distinct() for rows in (bronze, silver))
+    keys = materialize(in_bronze.join(in_silver, list(MESSAGE_KEY), "left_anti"))
+    return bronze.join(keys, list(MESSAGE_KEY), "left_semi")
 
 
 def _transaction_ids(silver: DataFrame) -> DataFrame:

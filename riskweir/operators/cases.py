@@ -7,6 +7,7 @@ from riskweir.functions.calendar import HOUR, MINUTE, floor_to, micros_between,
 from riskweir.operators.dedup import last_per_key
 from riskweir.operators.running import running, total
 from riskweir.operators.scoring import FACTORS, is_sar, with_factors
+from riskweir.operators.skew import lookup
 from riskweir.schemas import MESSAGE_KEY, VERDICT_FIELDS
 from riskweir.sources.scratch import Stage
 
@@ -62,7 +63,7 @@ def dead_letter_decisions(reviews: DataFrame) -> DataFrame:
 def with_review_status(dead_letters: DataFrame, reviews: DataFrame) -> DataFrame:
     """Bring ``review_status`` up to date with the operators' last decision on each message."""
     decisions = dead_letter_decisions(reviews).select(*MESSAGE_KEY, "decision")
-    decided = dead_letters.join(decisions, list(MESSAGE_KEY), "left")
+    decided = lookup(dead_letters, decisions, MESSAGE_KEY, "left")
     return decided.withColumn("review_status", F.coalesce("decision", "review_status")).drop("decision")
 
 

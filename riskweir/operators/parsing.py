@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from riskweir.functions import literals
 from riskweir.functions.strict_json import computed_once, with_json_object
 from riskweir.operators.validation import is_complete
-from riskweir.schemas import EVENT_FIELDS, MESSAGE_KEY, PAYMENTS
+from riskweir.schemas import EVENT_FIELDS, PAYMENTS
 
 # The fields that are not text, each with a working column for its JSON text, which keeps 12.5 apart from "12.5".
 _JSON_TEXT = {"amount_gbp": "_amount", "event_timestamp": "_time", "is_international": "_flag"}
@@ -55,10 +55,14 @@ def parse_events(messages: DataFrame, body: str = "body", *, lenient: bool = Fal
     return computed_once(events, fields)
 
 
+def message_receipt() -> Column:
+    """A number for the delivery of a message, made up of its partition and its sequence number."""
+    return F.expr("shiftleft(partition_id, 48) ^ sequence_number")
+
+
 def as_payments(messages: DataFrame, *, lenient: bool = False) -> DataFrame:
-    """Broker messages in the shape of the payments feed. Partition and sequence number make up the receipt."""
-    receipt = F.expr("shiftleft(partition_id, 48) + sequence_number")
-    return parse_events(messages, lenient=lenient).withColumn("receipt_id", receipt).select(*PAYMENTS.names)
+    """Broker messages in the shape of the payments feed."""
+    return parse_events(messages, lenient=lenient).withColumn("receipt_id", message_receipt()).select(*PAYMENTS.names)
 
 
 def rescue_outcome() -> Column:

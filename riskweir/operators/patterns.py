@@ -138,9 +138,9 @@ def passed_through(silver: DataFrame, salt: Salt, min_percent: int = 80, within:
     onward = nearby(incoming, outgoing, "recipient_iban_hash", (1, within), folds).withColumn(
         "onward_amount_gbp", F.expr("ifnull(double(onward), 0) + ifnull(onward_outsize, 0)")
     )
-    is_enough = F.when(
-        is_outsize | F.col("onward_outsize").isNotNull(), F.expr(f"onward_amount_gbp >= {min_percent / 100} * amount_gbp")
-    ).otherwise(F.col("onward") * 100 >= exact("amount_gbp") * min_percent)
+    is_about_enough = F.col("onward_amount_gbp") >= min_percent / 100 * F.col("amount_gbp")
+    is_exactly_enough = F.col("onward") * 100 >= exact("amount_gbp") * min_percent
+    is_enough = F.when(is_outsize | F.col("onward_outsize").isNotNull(), is_about_enough).otherwise(is_exactly_enough)
     return onward.where(is_enough).select(*incoming.columns, "onward_count", "onward_amount_gbp", "first_onward_at")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, floor_to
-from riskweir.operators.skew import lookup
 from riskweir.operators.rules import STANDARD_RULES, RiskRules, validate_rule_sets
 from riskweir.operators.scoring import FACTORS, score_events, with_factors, with_verdict
+from riskweir.operators.skew import lookup
 from riskweir.schemas import VERDICT_FIELDS
 from riskweir.sources.scratch import Stage
 
@@ -35,8 +35,8 @@ def score_by_rules_in_force(silver: DataFrame, rule_sets: DataFrame) -> DataFram
     calendar = terms.rows.withColumn("term_period", F.explode(F.sequence(first, last, F.lit(_PERIOD))))
     timed = silver.withColumn("at", F.least(F.unix_micros("event_timestamp"), F.lit(terms.metrics["last_start"])))
     timed = timed.withColumn("period", floor_to(F.col("at"), _PERIOD))
-    ruled = timed.join(calendar, F.expr("period = term_period AND starts <= at AND (at < ends OR ends IS NULL)"), "left")
-    ruled = ruled.withColumn("rules", F.coalesce("rules", STANDARD_RULES.as_column()))
+    in_term = F.expr("period = term_period AND starts <= at AND (at < ends OR ends IS NULL)")
+    ruled = timed.join(calendar, in_term, "left").withColumn("rules", F.coalesce("rules", STANDARD_RULES.as_column()))
     return score_events(ruled, F.col("rules")).select("transaction_id", "rule_set_id", *VERDICT_FIELDS)
 
 

@@ -30,7 +30,7 @@ def split_busy_keys(rows: DataFrame, keys: Sequence[str], position: str, name: s
 
     Numbers rise with the numeric ``position`` and are cut at its quantiles, so a burst is split as finely as steady
     traffic. No block and no other key then holds more than about one n-th of the rows, unless they all tie. n
-    follows the size of the cluster and not of the data, and bounds both samples that reach the driver.
+    follows the size of the cluster and not of the data, and bounds the size of both samples that are collected.
     """
     shares = max(_SHARES_AT_LEAST, _SHARES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     fingerprint = f"xxhash64({', '.join(['0', *keys])})"

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from riskweir.functions.calendar import utc_date
 from riskweir.functions.salt import Salt
 from riskweir.operators.dedup import last_per_key
-from riskweir.operators.parsing import parse_events
+from riskweir.operators.parsing import message_receipt, parse_events
 from riskweir.operators.privacy import pseudonymise
 from riskweir.operators.rules import STANDARD_RULES, RiskRules
 from riskweir.operators.scoring import is_sar, score_events
 from riskweir.operators.validation import await_review, failure_category, is_usable
-from riskweir.schemas import ENVELOPE_FIELDS, HASHED_EVENT_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
+from riskweir.schemas import ENVELOPE_FIELDS, HASHED_EVENT_FIELDS, MESSAGE_KEY, PAYMENT_SILVER, VERDICT_FIELDS
 
 # Silver loaded from typed payments holds each transaction once; silver fed by the broker holds every delivery.
-PAYMENT_SILVER_FIELDS = (*HASHED_EVENT_FIELDS, "receipt_id", "enqueued_time", *VERDICT_FIELDS)
+PAYMENT_SILVER_FIELDS = tuple(PAYMENT_SILVER.names)
 MESSAGE_SILVER_FIELDS = (*ENVELOPE_FIELDS, *HASHED_EVENT_FIELDS, *VERDICT_FIELDS)
 DEAD_LETTER_FIELDS = (
     *ENVELOPE_FIELDS,
@@ -63,10 +63,11 @@ def quarantined_payments(payments: DataFrame, salt: Salt) -> DataFrame:
 
 
 def current_transactions(silver: DataFrame) -> DataFrame:
-    """One row per transaction, from either kind of silver."""
+    """One row per transaction, with the ``receipt_id`` of its latest delivery, from either kind of silver."""
     if "receipt_id" in silver.columns:
         return silver
-    return last_per_key(silver, ["transaction_id"], ["event_timestamp", *MESSAGE_KEY])
+    latest = last_per_key(silver, ["transaction_id"], ["event_timestamp", *MESSAGE_KEY])
+    return latest.withColumn("receipt_id", message_receipt())
 
 
 def daily_balance(bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:

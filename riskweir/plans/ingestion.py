@@ -13,7 +13,14 @@ from riskweir.operators import parsing
 from riskweir.operators.dedup import delivery_history
 from riskweir.operators.tiers import daily_balance, quarantined_payments
 from riskweir.plans.inputs import DEMO_SALT, scratch_lake, scratch_table
-from riskweir.schemas import ENVELOPE_FIELDS, EVENT_FIELDS, HASHED_EVENT_FIELDS, MESSAGE_KEY, VERDICT_FIELDS
+from riskweir.schemas import (
+    ENVELOPE_FIELDS,
+    EVENT_FIELDS,
+    HASHED_EVENT_FIELDS,
+    MESSAGE_KEY,
+    PAYMENT_SILVER,
+    VERDICT_FIELDS,
+)
 from riskweir.sources import broker, exports
 from riskweir.sources.feeds import feed_path, read_feed, read_messages, spread
 from riskweir.sources.lake import Lake
@@ -46,7 +53,7 @@ def silver_load(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> D
     """Load the payments into silver, one hashed and scored row per transaction, and quarantine the unusable."""
     lake = scratch_lake(spark)
     load_silver(spark.read.parquet(feed_path(data_dir, "payments")), lake, salt)
-    return lake.silver.read()
+    return lake.silver.read(schema=PAYMENT_SILVER)
 
 
 def payment_quarantine(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:

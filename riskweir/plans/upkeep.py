@@ -60,7 +60,8 @@ def silver_clustering(
     """
     table = scratch_table(spark, "silver")
     table.append(silver(spark, data_dir, salt))
-    layout.cluster(table, columns, file_count or max(64, files.usage(spark, table.path).bytes // layout.TARGET_FILE_BYTES))
+    files_by_size = files.usage(spark, table.path).bytes // layout.TARGET_FILE_BYTES
+    layout.cluster(table, columns, file_count or max(64, files_by_size))
     return layout.with_file_name(table).select(
         "transaction_id", "account_id_hash", "event_timestamp", "amount_gbp", "file_name"
     )

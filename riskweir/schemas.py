@@ -57,6 +57,12 @@ CATEGORICAL_FIELDS = (
 )
 
 PAYMENTS = T.StructType([*_fields(receipt_id=_LONG), *EVENT, *_fields(enqueued_time=_TIME)])
+PAYMENT_SILVER = T.StructType(
+    [
+        *(T.StructField(name, field.dataType) for name, field in zip(HASHED_EVENT_FIELDS, EVENT, strict=True)),
+        *_fields(receipt_id=_LONG, enqueued_time=_TIME, risk_score=_DOUBLE, risk_label=_TEXT),
+    ]
+)
 BROKER_MESSAGES = T.StructType(
     _fields(
         partition_id=_LONG,

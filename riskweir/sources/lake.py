@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from riskweir.sources import files
 from riskweir.sources.table import Table
 
 
@@ -32,3 +33,7 @@ class Lake:
     def live(self, name: str) -> Table:
         """The table of one live report or alert."""
         return Table(self.spark, f"{self._gold}/live/{name}")
+
+    def live_tables(self) -> list[Table]:
+        """The tables that live jobs have written so far."""
+        return [self.live(name) for name in files.names_in(self.spark, f"{self._gold}/live")]

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.operators.dedup import first_per_key
+from riskweir.operators.skew import lookup
 from riskweir.sources.scratch import Stage
-from riskweir.sources.table import PART, Load, Table, Version
+from riskweir.sources.table import PART, ConcurrentChange, Load, Table, Version
 
 
 class DuplicateKeys(ValueError):
@@ -57,9 +58,30 @@ def insert_new(table: Table, source: DataFrame, keys: Sequence[str], order: Sequ
             incoming = write(_match(staged.rows, known, "left_anti"))
     else:
         incoming = write(candidates)
-    if incoming.row_count or not current.number:
-        table.publish([incoming], only_after=current)
-    return incoming.row_count
+    try:
+        if incoming.row_count or not current.number:
+            table.publish([incoming], only_after=current)
+        return incoming.row_count
+    except ConcurrentChange:
+        # Another writer may have added some of the keys. Only the rows that seemed new need a second look.
+        added = insert_new(table, table.rows_of(incoming), keys, order)
+        table.discard(incoming)
+        return added
+
+
+def update_column(table: Table, column: str, values: DataFrame, keys: Sequence[str]) -> int:
+    """Set a column of the stored rows to its value in ``values``, which has one row per non-null key.
+
+    Returns the number of rows that changed. Appends may go on meanwhile.
+    """
+    current = table.version()
+    matched = lookup(table.rows_of(current), values.select(*keys, F.col(column).alias("_value")), keys)
+    outdated = matched.where(~F.col(column).eqNullSafe(F.col("_value")))
+    changed = table.write(outdated.withColumn(column, F.col("_value")).drop("_value"))
+    if changed.row_count:
+        touched, survivors = _rewrite_without(table, current, table.rows_of(changed).select(*keys).distinct())
+        table.publish([*survivors, changed], dropping=touched)
+    return changed.row_count
 
 
 def replace_matching(table: Table, scope: DataFrame, replacement: Load) -> None:
@@ -95,7 +117,7 @@ def _rewrite_without(
     table: Table, version: Version, keys: DataFrame, condition: Column | None = None
 ) -> tuple[Sequence[str], list[Load]]:
     """The parts with a row that matches ``keys`` or meets ``condition``, and their other rows written anew."""
-    is_condemned = F.lit(False) if condition is None else condition.eqNullSafe(True)
+    is_condemned = F.lit(False) if condition is None else F.coalesce(condition, F.lit(False))
     touched = version.parts
     # A table of one file is rewritten about as fast as it is searched.
     if len(touched) > 1 or (touched and table.partition_by):

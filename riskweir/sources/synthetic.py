@@ -94,7 +94,8 @@ def generate_payments(
             "at": to_micros(start) + F.col("id") * gap,
         }
     )
-    log_amounts = [F.when(F.expr(case), mean + spread * F.col("normal")) for case, (mean, spread) in AMOUNT_SHAPES.items()]
+    normal = F.col("normal")
+    log_amounts = [F.when(F.expr(case), mean + spread * normal) for case, (mean, spread) in AMOUNT_SHAPES.items()]
     ip_country = F.when(F.col("is_roaming"), any_of("ip", list(COUNTRY_SHARES))).otherwise(F.col("country_code"))
     return drawn.select(
         F.col("id").alias("receipt_id"),

@@ -85,12 +85,13 @@ def start_case_queue(
     interval: str | None = TRIGGER_INTERVAL,
     *,
     rules: RiskRules = STANDARD_RULES,
+    lenient: bool = False,
 ) -> StreamingQuery:
     """Open a case for the first suspicious message of each transaction.
 
     The queue itself tells which transactions are known, so even a replay without the checkpoint doubles nothing.
     """
-    suspicious = silver_rows(assess_messages(messages, salt, rules)).where(is_sar())
+    suspicious = silver_rows(assess_messages(messages, salt, rules, lenient=lenient)).where(is_sar())
     queue.declare(open_cases(suspicious).schema)
 
     def enqueue(batch: DataFrame, number: int) -> None:

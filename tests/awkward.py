@@ -72,7 +72,9 @@ def _payment(rng, number: int) -> dict:
         "merchant_category": _mostly(rng, ["GROCERY", "CRYPTO", "gambling"], _ODD_CATEGORIES),
         "country_code": _mostly(rng, ["GB", "GB", "FR", "RU"], [None, "", " gb ", "ru", "  "]),
         "event_timestamp": _mostly(rng, [when], [None, datetime(1969, 12, 31, 23, 30, tzinfo=UTC)], 0.03),
-        "device_id": _mostly(rng, [f"DEV-{account // 3}"], [None, "", "app/ACC-2/ACC-5", f"K{rng.randrange(300)}"], 0.04),
+        "device_id": _mostly(
+            rng, [f"DEV-{account // 3}"], [None, "", "app/ACC-2/ACC-5", f"K{rng.randrange(300)}"], 0.04
+        ),
         "ip_country": _mostly(rng, ["GB", "FR"], [None, ""]),
         "is_international": rng.choice([None, False, True]),
         "enqueued_time": when + delay,

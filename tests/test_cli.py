@@ -8,7 +8,7 @@ import pytest
 from riskweir import cli
 from riskweir.config import Settings
 from riskweir.session import session_settings
-from tests.builders import SALT_TEXT, START, at, deliver, message, payment, write_feeds
+from tests.builders import SALT_TEXT, START, SUSPICIOUS, at, deliver, message, payment, write_feeds
 from tests.comparing import rows_of
 
 
@@ -45,6 +45,9 @@ def test_from_made_up_payments_to_the_dashboards(spark, tmp_path, settings_file,
         assert path.exists() and path.is_relative_to(tmp_path)
     assert rows_of(lake.silver.read()) == silver and len(lake.silver.read().inputFiles()) == 4
     assert command("show", settings_file, "vw_dead_letter").count("PENDING") == 12
+    command("report", settings_file, "tier-balance", "--output", tmp_path / "balance")
+    balance = spark.read.parquet(f"{tmp_path}/balance").groupBy().sum("bronze_rows", "unaccounted_rows")
+    assert rows_of(balance) == [(512, 0)]
 
     case = lake.sar_queue.read().first().transaction_id
     decision = {"action_id": 1, "acted_at": START, "transaction_id": case, "sar_status": "DISMISSED"}
@@ -57,12 +60,19 @@ def test_from_made_up_payments_to_the_dashboards(spark, tmp_path, settings_file,
 
 def test_live_alerts_read_the_broker(spark, tmp_path, settings_file, command):
     timely = [message(n, payment(n, amount_gbp=6000.0, event_timestamp=at(hours=2 * (n // 51)))) for n in range(52)]
-    deliver(tmp_path / "topic", timely + timely)
+    late = message(99, payment(99, event_timestamp=at(days=-2), enqueued_time=START, **SUSPICIOUS))
+    deliver(tmp_path / "topic", [*timely, *timely, late])
     command("alerts", settings_file, "--until-drained")
     lake = Settings.load(spark, settings_file).lake(spark)
     kpis, spikes = (lake.live(name).read() for name in ("hourly_kpis", "high_value_spikes"))
     assert rows_of(kpis.select("hour_bucket", "transaction_count")) == [(START, 51)]
     assert rows_of(spikes.select("window_start", "high_value_count")) == [(START, 51)]
+    assert rows_of(lake.sar_queue.read().select("transaction_id")) == [("T99",)]
+
+    table = lake.live("hourly_kpis")
+    table.append(kpis)
+    command("tidy", settings_file)
+    assert len(table.version().parts) == 1 and table.read().count() == 2
 
 
 def test_a_plan_writes_its_result(spark, awkward_dir, tmp_path, command):

@@ -71,7 +71,8 @@ def test_communities_find_planted_groups_despite_a_shared_biller_and_rank_fraud_
     links += [(member, "ZZ-BILLER") for group in planted for member in group[:3]]
     links += [("ZZ0-0", "ZZ0-0"), ("ZZ0-0", ""), (None, "ZZ0-0")]
     payments = [payment(number, iban=payer, counterparty_iban=payee) for number, (payer, payee) in enumerate(links)]
-    reports = [{"report_id": n, "reported_at": START, "transaction_id": f"T{n}", "outcome": "CONFIRMED"} for n in (0, 1)]
+    confirmed = {"reported_at": START, "outcome": "CONFIRMED"}
+    reports = [confirmed | {"report_id": n, "transaction_id": f"T{n}"} for n in (0, 1)]
     found = ranked_communities(silver_of(spark, payments), feed(spark, "fraud_reports", reports), SALT).collect()
     assert len(found) == 43
     members = [row for row in found if row.iban_hash != SALT.digest("ZZ-BILLER")]

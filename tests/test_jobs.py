@@ -67,7 +67,8 @@ def test_gold_follows_corrections_and_keeps_decisions_unless_told_otherwise(spar
 
 
 def test_an_hourly_gold_run_queues_a_suspicious_payment_that_arrives_days_late(spark, lake):
-    land_in_silver(spark, lake, [payment(1, event_timestamp=at(days=-9), enqueued_time=START, **SUSPICIOUS), payment(2)])
+    late = payment(1, event_timestamp=at(days=-9), enqueued_time=START, **SUSPICIOUS)
+    land_in_silver(spark, lake, [late, payment(2)])
     gold.run_gold(lake, since=START)
     assert on_disk(lake.sar_queue, "transaction_id") == ["T1"] and counts_per_hour(lake.fraud_kpis) == [(START, 1)]
 
@@ -95,7 +96,8 @@ def test_reconciliation_repairs_silver_and_gold_once(spark, lake):
     commits = feed(spark, "stream_commits", [])
     runs = [recovery.reconcile(lake, commits, SALT, since=START.date()) for _ in range(2)]
     assert [rows_of(run.select("transaction_id", "cause")) for run in runs] == [[("T2", "UNREAD")], []]
-    assert on_disk(lake.silver, "transaction_id") == ["T1", "T2"] and on_disk(lake.sar_queue, "transaction_id") == ["T2"]
+    assert on_disk(lake.silver, "transaction_id") == ["T1", "T2"]
+    assert on_disk(lake.sar_queue, "transaction_id") == ["T2"]
     assert counts_per_hour(lake.fraud_kpis) == [(START, 2)]
 
 

@@ -62,7 +62,8 @@ def test_a_profile_does_not_depend_on_later_payments(spark):
         payment(n, event_timestamp=at(hours=9 * n), amount_gbp=3.0**n, device_id=f"DEV-{n % 3}", counterparty_iban="ZZ")
         for n in range(12)
     ]
-    with_future, without = (classifier.profile_payments(silver_of(spark, rows), SALT) for rows in (payments, payments[:6]))
+    with_future = classifier.profile_payments(silver_of(spark, payments), SALT)
+    without = classifier.profile_payments(silver_of(spark, payments[:6]), SALT)
     assert_same_rows(with_future.where(with_future.event_timestamp < at(hours=54)), without)
 
 

@@ -121,7 +121,8 @@ def test_any_event_survives_being_sent_as_json(spark, events):
 def test_damaged_bodies_are_readable_exactly_when_python_reads_them(spark):
     whole = b'{"transaction_id": "T", "extra": [1.5, {"a": null}], "amount_gbp": 20, "iban": "a\\"b"}'
     start = whole.index(b",")
-    bodies = [whole[:at] + patch + whole[at + 1 :] for at in range(start, len(whole)) for patch in (b"", b"]", b'"', b"}")]
+    patches = (b"", b"]", b'"', b"}")
+    bodies = [whole[:at] + patch + whole[at + 1 :] for at in range(start, len(whole)) for patch in patches]
 
     def is_json(body: bytes) -> bool:
         try:

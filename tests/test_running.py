@@ -14,8 +14,9 @@ from tests.comparing import assert_same_rows, rows_of
 
 _RNG = random.Random(3)
 _KEYS = [*["hot"] * 10, None, *"abcdefghijklmnopqrs"]
+_VALUES = [None, *range(-3, 9)]
 # Id, key, position and value. Positions tie often and may be negative; keys and values may be null.
-ROWS = [(number, _RNG.choice(_KEYS), _RNG.randint(-60, 60), _RNG.choice([None, *range(-3, 9)])) for number in range(300)]
+ROWS = [(number, _RNG.choice(_KEYS), _RNG.randint(-60, 60), _RNG.choice(_VALUES)) for number in range(300)]
 
 
 @pytest.fixture(params=[1, 30, 1000], ids=["all keys busy", "one key busy", "no key busy"])
@@ -65,7 +66,7 @@ def test_only_keys_with_many_rows_are_split(rows):
     assert skew.split_busy_keys(rows, ["id"], "at", "block") is None
 
 
-@pytest.mark.parametrize("position", ["id * 1000000000", "IF(id < 30, -id * 1000000000000, id)"], ids=["steady", "burst"])
+@pytest.mark.parametrize("position", ["id * 1e9", "IF(id < 30, -id * 1e12, id)"], ids=["steady", "burst"])
 def test_a_busy_key_is_spread_over_the_tasks(spark, position):
     rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", f"{position} AS at", "1 AS value")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

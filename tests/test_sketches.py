@@ -58,7 +58,8 @@ def test_delay_percentiles(spark, data_dir):
 
 
 def test_accounts_per_device(spark, data_dir):
-    users = grouped(data_dir, "SELECT device_id, account_id FROM payments WHERE device_id <> '' AND account_id NOT NULL")
+    uses = "SELECT device_id, account_id FROM payments WHERE device_id <> '' AND account_id NOT NULL"
+    users = grouped(data_dir, uses)
     for device, row_count, estimate in rows_of(investigation.shared_device_approx(spark, data_dir)):
         accounts = users.pop((device,))
         assert row_count == len(accounts) and estimate == pytest.approx(len(set(accounts)), rel=0.1)

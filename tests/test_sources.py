@@ -53,7 +53,8 @@ def test_generated_payments_follow_the_stated_distributions(spark):
     generated = synthetic.generate_payments(spark, 20_000)
     check_schema(generated.schema, PAYMENTS)
     payments = generated.toArrow().to_pandas()
-    for column, shares in {"transaction_type": synthetic.TYPE_SHARES, "merchant_category": synthetic.CATEGORY_SHARES}.items():
+    stated = {"transaction_type": synthetic.TYPE_SHARES, "merchant_category": synthetic.CATEGORY_SHARES}
+    for column, shares in stated.items():
         assert payments[column].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.01)
     assert payments.country_code.isin(synthetic.HIGH_RISK_COUNTRIES).mean() == pytest.approx(0.01, abs=0.003)
     assert payments.amount_gbp[payments.transaction_type == "CHAPS"].median() == pytest.approx(8103, rel=0.15)
@@ -63,4 +64,5 @@ def test_generated_payments_follow_the_stated_distributions(spark):
 
 def test_generated_malformed_bodies_all_become_dead_letters(spark):
     _, letters = split_valid(parse_events(synthetic.generate_malformed_bodies(spark, 20)))
-    assert rows_of(letters.groupBy("failure_category").count()) == [("MISSING_AMOUNT", 8), ("MISSING_TRANSACTION_ID", 12)]
+    counts = letters.groupBy("failure_category").count()
+    assert rows_of(counts) == [("MISSING_AMOUNT", 8), ("MISSING_TRANSACTION_ID", 12)]

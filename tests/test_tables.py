@@ -5,13 +5,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweir.schemas import SchemaMismatch
 from riskweir.session import session_settings
 from riskweir.sources import scratch
 from riskweir.sources.files import OwnFiles
-from riskweir.sources.merge import DuplicateKeys, insert_new, upsert
+from riskweir.sources.merge import DuplicateKeys, insert_new, update_column, upsert
 from riskweir.sources.table import ConcurrentChange, Table
 from tests.builders import at, frame
 from tests.comparing import in_order, plan_text, rows_of
@@ -56,6 +58,31 @@ def test_insert_new_keeps_stored_rows(table, pairs):
     assert rows_of(table.read()) == [(1, "SUBMITTED"), (2, "FIRST")]
 
 
+def append_during_next_write(table: Table, rows: DataFrame, monkeypatch) -> None:
+    """Let another writer get in between the table's next change reading its rows and publishing its result."""
+
+    def write(*arguments):
+        monkeypatch.undo()
+        Table(table.spark, table.path).append(rows)
+        return table.write(*arguments)
+
+    monkeypatch.setattr(table, "write", write)
+
+
+def test_two_writers_that_insert_one_key_at_once_store_it_once(table, pairs, monkeypatch):
+    table.append(pairs((1, "OLD")))
+    append_during_next_write(table, pairs((2, "FASTER")), monkeypatch)
+    assert insert_new(table, pairs((2, "SLOWER"), (3, "NEW")), ["id"]) == 1
+    assert rows_of(table.read()) == [(1, "OLD"), (2, "FASTER"), (3, "NEW")]
+
+
+def test_updating_a_column_changes_all_copies_and_keeps_rows_appended_meanwhile(table, pairs, monkeypatch):
+    table.append(pairs((1, None), (1, None), (2, "SAME"), (3, "OLD")))
+    append_during_next_write(table, pairs((1, "LATER")), monkeypatch)
+    assert update_column(table, "status", pairs((1, "NEW"), (2, "SAME"), (9, "UNKNOWN")), ["id"]) == 2
+    assert rows_of(table.read()) == [(1, "LATER"), (1, "NEW"), (1, "NEW"), (2, "SAME"), (3, "OLD")]
+
+
 @pytest.mark.parametrize("merge", [upsert, insert_new])
 def test_a_refused_or_failed_merge_leaves_the_table_as_it_was(table, pairs, merge):
     table.append(pairs((1, "OLD")))
@@ -74,6 +101,13 @@ def test_columns_can_be_added_but_not_retyped(table, pairs):
         table.append(pairs((3, "C")).withColumn("extra", F.lit("seven")))
 
 
+def test_a_table_must_meet_the_schema_that_its_reader_declares(table, pairs):
+    table.append(pairs((1, "A")))
+    assert rows_of(table.read(schema=StructType.fromDDL("status string"))) == [("A",)]
+    with pytest.raises(SchemaMismatch, match="id"):
+        table.read(schema=StructType.fromDDL("id string"))
+
+
 def test_any_text_survives_as_a_partition_value_and_plain_ones_prune(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path / "table"), partition_by="status")
     rows = list(enumerate(["CARD", "A B", "007", "", " ", None, "a/b=c%", "振込", "X" * 300, "-other"]))
