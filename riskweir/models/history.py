@@ -33,6 +33,7 @@ def describe_payments(silver: DataFrame, salt: Salt) -> Stage:
     payments = materialize(
         with_factors(silver).select(
             "transaction_id",
+            "receipt_id",
             _ACCOUNT,
             "event_timestamp",
             "amount_gbp",
@@ -60,7 +61,7 @@ def with_history(described: DataFrame, measures: Sequence[str] = MEASURES) -> Da
     """Add ``history_count`` and, for each measure, ``past_<name>``: its sum over the account's earlier payments."""
     folds = {"history_count": total("one")} | {f"past_{name}": total(name) for name in measures}
     counted = described.withColumn("one", F.lit(1))
-    return running(counted, [_ACCOUNT], ["at", "transaction_id"], folds, inclusive=False).fillna(0, list(folds))
+    return running(counted, [_ACCOUNT], ["at", "receipt_id"], folds, inclusive=False).fillna(0, list(folds))
 
 
 def _with_novelty(rows: DataFrame, uses: DataFrame, tie: str) -> DataFrame:

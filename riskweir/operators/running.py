@@ -3,7 +3,9 @@
 A plain window sorts each key in a single task, which stalls as soon as one account makes a large share of all
 payments. Here the rows of the busiest keys are cut into blocks by position. Each block is summarised, the
 summaries are accumulated per key, and every block receives one extra row that stands for the rest of its key.
-One window then serves blocks and ordinary keys alike. Results are exact, and no row is paired with another.
+One window then serves blocks and ordinary keys alike. A crowd at a single position, such as the payments of a
+payroll run, cannot be cut that way and looks its summary up instead. Results are exact, and no row is paired with
+another.
 
 Positions are finite, non-null numbers, usually microseconds. The input is read several times, so pass stored or
 staged rows.
@@ -27,6 +29,17 @@ class Fold(NamedTuple):
     combine: Callable[[str, str], Column]
 
 
+class _Sides(NamedTuple):
+    """The folds of one call, each under the name of the column that it replaces."""
+
+    so_far: Mapping[str, Fold]
+    to_come: Mapping[str, Fold]
+
+    @property
+    def folds(self) -> dict[str, Fold]:
+        return {**self.so_far, **self.to_come}
+
+
 def total(column: str) -> Fold:
     return Fold(column, F.sum, lambda one, other: F.coalesce(F.col(one) + F.col(other), one, other))
 
@@ -50,26 +63,12 @@ def running(
 ) -> DataFrame:
     """Add folds over each key's rows up to the current one (``so_far``) and from it on (``to_come``).
 
-    ``order`` is the position, then any tie-breakers. If ``inclusive``, the row and all tied with it count;
+    ``order`` is the position, then any numeric tie-breakers. If ``inclusive``, the row and all tied with it count;
     otherwise only the rows sorted strictly before or after it do.
     """
-    to_come = to_come or {}
-    folds = {**so_far, **to_come}
-    measured = rows.withColumns({name: F.col(fold.column) for name, fold in folds.items()})
-    blocked = split_busy_keys(measured, keys, order[0], "_block")
-    if blocked is None:
-        return _accumulate(measured, keys, order, so_far, to_come, inclusive)
-    summaries = (
-        blocked.where("_block IS NOT NULL")
-        .groupBy(*keys, "_block")
-        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-    )
-    # A carried row has a null position, which sorts first in both directions.
-    carried = _accumulate(summaries, keys, ["_block"], so_far, to_come, inclusive=False)
-    carried = carried.dropna(how="all", subset=list(folds))
-    seeded = blocked.unionByName(carried, allowMissingColumns=True)
-    folded = _accumulate(seeded, [*keys, "_block"], order, so_far, to_come, inclusive)
-    return folded.where(F.col(order[0]).isNotNull()).drop("_block")
+    sides = _Sides(so_far, to_come or {})
+    measured = rows.withColumns({name: F.col(fold.column) for name, fold in sides.folds.items()})
+    return _fold_in_blocks(measured, keys, order, sides, inclusive)
 
 
 def trailing(rows: DataFrame, keys: Sequence[str], position: str, span: int, folds: Mapping[str, Fold]) -> DataFrame:
@@ -117,17 +116,49 @@ def nearby(
     return trailing(timeline, [key], "_at", last - first, folds).where("_anchor").select(*anchors.columns, *folds)
 
 
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    so_far: Mapping[str, Fold],
-    to_come: Mapping[str, Fold],
-    inclusive: bool,
+def _fold_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sides: _Sides, inclusive: bool
 ) -> DataFrame:
+    position, *tie_breakers = order
+    block = f"_block_of_{position}"
+    blocks = split_busy_keys(rows, keys, position, block)
+    if blocks is None:
+        return _fold(rows, keys, order, sides, inclusive)
+    # Tied rows that neither count each other nor have a tie-breaker are put in order by nothing but the window.
+    has_crowds = blocks.is_crowd is not None and (inclusive or bool(tie_breakers))
+    block_keys, is_crowd = [*keys, block], blocks.is_crowd if has_crowds else F.lit(False)
+    summaries = (
+        blocks.rows.dropna(subset=block)
+        .groupBy(*block_keys, is_crowd.alias("_crowd"))
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in sides.folds.items()))
+    )
+    elsewhere = _fold(summaries, keys, [block], sides, inclusive=False)
+    # The row that stands for the other blocks has a null position, which sorts first in both directions.
+    seeded = blocks.rows.where(~is_crowd).unionByName(elsewhere.drop("_crowd"), allowMissingColumns=True)
+    folded = _fold(seeded, block_keys, order, sides, inclusive).dropna(subset=position)
+    if has_crowds:
+        crowds = blocks.rows.where(is_crowd)
+        if tie_breakers:
+            crowds, rest = _fold_in_blocks(crowds, block_keys, tie_breakers, sides, inclusive), elsewhere
+        else:
+            crowds = crowds.withColumns(dict.fromkeys(sides.folds, F.lit(None)))
+            rest = _fold(summaries, keys, [block], sides, inclusive=True)
+        folded = folded.unionByName(_complete_crowds(crowds, rest.where("_crowd"), block_keys, sides.folds))
+    return folded.drop(block)
+
+
+def _complete_crowds(crowds: DataFrame, rest: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Combine each row's folds with the ``rest`` of them, which has one row for each of a bounded number of crowds."""
+    renamed = rest.toDF(*(f"_rest_{name}" for name in rest.columns))
+    matched = crowds.join(F.broadcast(renamed), F.expr(" AND ".join(f"{key} <=> _rest_{key}" for key in keys)))
+    combined = {name: fold.combine(name, f"_rest_{name}") for name, fold in folds.items()}
+    return matched.withColumns(combined).select(*crowds.columns)
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sides: _Sides, inclusive: bool) -> DataFrame:
     """Replace each named column by its fold over an ordinary window."""
     results = {}
-    for folds, direction in ((so_far, F.asc_nulls_first), (to_come, F.desc_nulls_first)):
+    for folds, direction in ((sides.so_far, F.asc_nulls_first), (sides.to_come, F.desc_nulls_first)):
         if folds:
             window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             start = Window.unboundedPreceding

@@ -1,6 +1,9 @@
 """Working with large tables whose keys may be heavily skewed."""
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,18 @@ _SAMPLES_PER_BUSY_KEY = 50
 _SAMPLES_PER_BLOCK = 16
 _SHARES_AT_LEAST = 256
 _SHARES_PER_CORE = 4
+# Beyond this, different integers can become the same double.
+_EXACT_DOUBLES = 2**53
+
+
+class Blocks(NamedTuple):
+    """Rows with their block number, and a test for the crowds among them, if there are any.
+
+    A crowd is a block's worth of rows, or more, with one key and one position. It has a block to itself.
+    """
+
+    rows: DataFrame
+    is_crowd: Column | None
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
@@ -25,26 +40,35 @@ def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str] | Column,
     return rows.join(facts.hint("rebalance"), on if isinstance(on, (str, Column)) else list(on), how)
 
 
-def split_busy_keys(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame | None:
+def split_busy_keys(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> Blocks | None:
     """Add a block number ``name`` to the rows of the busiest keys, null to the others; None if no key is busy.
 
     Numbers rise with the numeric ``position`` and are cut at its quantiles, so a burst is split as finely as steady
-    traffic. No block and no other key then holds more than about one n-th of the rows, unless they all tie. n
+    traffic. Apart from at most n crowds, no block and no other key holds more than about one n-th of the rows. n
     follows the size of the cluster and not of the data, and bounds the size of both samples that are collected.
     """
     shares = max(_SHARES_AT_LEAST, _SHARES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    fingerprint = f"xxhash64({', '.join(['0', *keys])})"
-    sizes = _largest_groups(rows.selectExpr(f"{fingerprint} AS key"), shares)
+    # Adding zero makes the position a double, and both kinds of zero the same one.
+    place = f"{position} + 0D"
+    key_id, spot_id = (f"xxhash64({', '.join([seed, *keys])})" for seed in ("0", place))
+    sizes = _largest_groups(rows.selectExpr(f"{key_id} AS key"), shares)
     if not sizes:
         return None
-    is_busy = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in sizes)})")
-    # Adding zero makes the position a double, and both kinds of zero the same one.
-    place = F.col(position) + 0.0
-    fraction = min(1.0, _SAMPLES_PER_BLOCK * shares / sum(sizes.values()))
-    sample = sorted(row[0] for row in rows.where(is_busy).select(place).sample(fraction, seed=0).collect())
-    cuts = sorted({float("-inf"), 0.0, *sample[::_SAMPLES_PER_BLOCK], float("inf")})
-    numbering = Bucketizer(splits=cuts, inputCol="_place", outputCol=name)
-    return numbering.transform(rows.withColumn("_place", F.when(is_busy, place))).drop("_place")
+    is_busy, wanted = _is_among(key_id, sizes, "L"), _SAMPLES_PER_BLOCK * shares
+    drawn = rows.where(is_busy).selectExpr(place, spot_id).sample(min(1.0, wanted / sum(sizes.values())), seed=0)
+    sample = sorted(drawn.collect())
+    crowds = {
+        spot: at
+        for (at, spot), count in Counter(sample).most_common(shares)
+        if count > _SAMPLES_PER_BLOCK and abs(at) < _EXACT_DOUBLES
+    }
+    cuts = {-math.inf, 0.0, math.inf, *(at for at, _ in sample[::_SAMPLES_PER_BLOCK])}
+    cuts |= {edge for at in crowds.values() for edge in (at, math.nextafter(at, math.inf))}
+    placed = rows.withColumn("_place", F.when(is_busy, F.expr(place)))
+    numbered = Bucketizer(splits=sorted(cuts), inputCol="_place", outputCol=name).transform(placed).drop("_place")
+    if not crowds:
+        return Blocks(numbered, None)
+    return Blocks(numbered, is_busy & _is_among(place, crowds.values(), "D") & _is_among(spot_id, crowds, "L"))
 
 
 def _largest_groups(keyed: DataFrame, count: int) -> dict[int, float]:
@@ -52,3 +76,8 @@ def _largest_groups(keyed: DataFrame, count: int) -> dict[int, float]:
     fraction = min(1.0, _SAMPLES_PER_BUSY_KEY / BUSY_KEY_ROWS)
     sizes = keyed.sample(fraction, seed=0).groupBy("key").agg((F.count("*") / fraction).alias("rows"))
     return dict(sizes.where(F.col("rows") >= BUSY_KEY_ROWS).orderBy(F.desc("rows")).take(count))
+
+
+def _is_among(number: str, values: Collection[float], type_suffix: str) -> Column:
+    # Column.isin would make a call to the JVM for every value.
+    return F.expr(f"{number} IN ({', '.join(f'{value}{type_suffix}' for value in values)})")

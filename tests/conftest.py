@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC and off the whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("riskweir-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("riskweir-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     with pytest.MonkeyPatch.context() as patch:
         # Small inputs then have both busy and ordinary keys, as large ones do.

@@ -50,6 +50,17 @@ def test_running_over_strictly_earlier_rows(rows, any_split):
     assert_same_rows(result.select("id", "sum"), expected)
 
 
+def test_running_with_ties_in_the_tie_breaker_too(rows, any_split):
+    coarse = rows.selectExpr("id", "key", "value", "sign(at) AS side", "id % 2 AS parity")
+    result = running(coarse, ["key"], ["side", "parity"], {"sum": total("value")})
+
+    def place(at: int, number: int) -> tuple[int, int]:
+        return (at > 0) - (at < 0), number % 2
+
+    expected = [(n, fold(sum, key, lambda *other: place(*other) <= place(at, n))) for n, key, at, _ in ROWS]
+    assert_same_rows(result.select("id", "sum"), expected)
+
+
 @pytest.mark.parametrize("span", [1, 40])
 def test_trailing(rows, span, any_split):
     result = trailing(rows, ["key"], "at", span, {"sum": total("value"), "top": greatest("value")})
@@ -61,16 +72,20 @@ def test_trailing(rows, span, any_split):
 
 
 def test_only_keys_with_many_rows_are_split(rows):
-    split = skew.split_busy_keys(rows, ["key"], "at", "block")
+    split = skew.split_busy_keys(rows, ["key"], "at", "block").rows
     assert rows_of(split.where("block IS NOT NULL").select("key").distinct()) == [("hot",)]
     assert skew.split_busy_keys(rows, ["id"], "at", "block") is None
 
 
-@pytest.mark.parametrize("position", ["id * 1e9", "IF(id < 30, -id * 1e12, id)"], ids=["steady", "burst"])
-def test_a_busy_key_is_spread_over_the_tasks(spark, position):
-    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", f"{position} AS at", "1 AS value")
+@pytest.mark.parametrize("order", [["at"], ["at", "id"]], ids=["ties together", "ties broken"])
+@pytest.mark.parametrize("position", ["id * 1e9", "IF(id < 30, -id * 1e12, id)", "7"], ids=["steady", "burst", "tied"])
+def test_a_busy_key_is_spread_over_the_tasks(spark, position, order):
+    key = "IF(id % 3 = 0, 'hot', string(id)) AS key"
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", key, f"{position} AS at", "1 AS value")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = running(rows, ["key"], ["at"], {"sum": total("value")})
+        result = running(rows, ["key"], order, {"sum": total("value")})
         placed = result.withColumn("task", F.spark_partition_id()).collect()
-    tasks = Counter(row.task for row in placed if row.key == "hot")
-    assert max(tasks.values()) < tasks.total() / 4
+    hot = [row for row in placed if row.key == "hot"]
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 4
+    assert max(row.sum for row in hot) == len(hot) == 3000
+    assert [row.sum for row in placed if row.key != "hot"] == [1] * 6000

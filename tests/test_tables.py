@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,6 +94,18 @@ def test_a_refused_or_failed_merge_leaves_the_table_as_it_was(table, pairs, merg
     assert rows_of(table.read()) == [(1, "OLD")]
 
 
+def test_tasks_that_are_lost_halfway_and_run_again_count_once(spark, table):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(fail_at_first, "id bigint")
+    stage = scratch.Stage(rows, total=F.sum("id"))
+    assert (table.append(rows), stage.count, stage.metrics["total"]) == (100, 100, 4950)
+    assert rows_of(table.read()) == rows_of(stage.rows) == in_order((number,) for number in range(100))
+
+
 def test_columns_can_be_added_but_not_retyped(table, pairs):
     table.append(pairs((1, "A")))
     table.append(pairs((2, "B")).withColumn("extra", F.lit(7)))
