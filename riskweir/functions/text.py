@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN_CHARACTERS = "A-Za-z0-9-"
+# Java's Alnum class is ASCII only, and is tested faster than three ranges.
+_TOKEN_CHARACTERS = r"\p{Alnum}-"
 
 
 def distinct_tokens(text: Column | str, min_length: int = 1) -> Column:

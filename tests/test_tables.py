@@ -167,6 +167,15 @@ def test_vacuum_only_reports_the_files_of_an_earlier_run(spark, table, pairs):
     assert rows_of(table.read()) == [(2, "B")] and not later_run.vacuum(timedelta(0)).left_to_remove
 
 
+def test_vacuum_reports_what_a_failed_run_left_once_it_cannot_be_a_write_in_progress(spark, table, pairs, monkeypatch):
+    table.append(pairs((1, "PUBLISHED")))
+    (abandoned,) = table.write(pairs((2, "NEVER PUBLISHED"))).parts
+    later_run = Table(spark, table.path)
+    assert not later_run.vacuum(timedelta(0)).left_to_remove
+    monkeypatch.setattr("riskweir.sources.table._LONGEST_WRITE", timedelta(seconds=-1))
+    assert later_run.vacuum(timedelta(0)).left_to_remove == (str(Path(table.part_path(abandoned)).parent),)
+
+
 def test_foreign_paths_are_never_removed_moved_or_overwritten(spark, tmp_path):
     precious, own = tmp_path / "precious.txt", OwnFiles(spark)
     precious.write_text("keep")
