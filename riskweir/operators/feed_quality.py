@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.calendar import MINUTE, floor_to, micros_between, utc_date, utc_hour, utc_minute
+from riskweir.functions.calendar import MINUTE, SECOND, floor_to, micros_between, utc_date, utc_hour, utc_minute
 from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
 from riskweir.operators.parsing import parse_events, rescue_outcome
 from riskweir.operators.running import running, total
@@ -96,6 +96,23 @@ def watermark_state_peaks(payments: DataFrame, minutes: Sequence[int] = CANDIDAT
     )
 
 
+def trigger_load(messages: DataFrame, interval_seconds: int, batch_limit: int) -> DataFrame:
+    """Per arrival date, the most that arrived within one trigger interval, and how often that broke the limit.
+
+    A stream falls behind whenever more than ``batch_limit`` messages arrive between two triggers. Repeats count.
+    """
+    intervals = messages.groupBy(floor_to(F.unix_micros("enqueued_time"), interval_seconds * SECOND).alias("at")).agg(
+        F.count("*").alias("messages"), F.expr("sum(ifnull(length(body), 0)) AS bytes")
+    )
+    return intervals.groupBy(utc_date(F.timestamp_micros("at")).alias("ingest_date")).agg(
+        F.sum("messages").alias("message_count"),
+        F.max("messages").alias("peak_messages"),
+        F.expr("timestamp_micros(max_by(at, (messages, -at))) AS peak_at"),
+        F.max("bytes").alias("peak_bytes"),
+        F.count_if(F.col("messages") > batch_limit).alias("overfull_triggers"),
+    )
+
+
 def gateway_incidents(messages: DataFrame, min_dead_letters: int = 5, times_usual: int = 3) -> DataFrame:
     """Arrival hours in which a publisher's share of dead letters was ``times_usual`` its share in all other hours.
 

@@ -21,6 +21,15 @@ def with_fraud_flag(payments: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     return payments.join(frauds, "transaction_id", "left").fillna(False, ["is_fraud"])
 
 
+def with_accuracy(counts: DataFrame) -> DataFrame:
+    """Add precision and recall to counts of flagged payments, and of caught and missed fraud."""
+    return counts.selectExpr(
+        "*",
+        "try_divide(caught_count, flagged_count) AS alert_precision",
+        "try_divide(caught_count, caught_count + missed_count) AS alert_recall",
+    )
+
+
 def threshold_curve(silver: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     """Precision and recall of alerting from each score that occurs."""
     per_score = (
@@ -41,11 +50,7 @@ def threshold_curve(silver: DataFrame, fraud_reports: DataFrame) -> DataFrame:
         F.sum("frauds").over(from_the_top).alias("caught_count"),
         (F.sum("frauds").over(everything) - F.sum("frauds").over(from_the_top)).alias("missed_count"),
         F.sum("fraud_amount").over(from_the_top).alias("caught_amount_gbp"),
-    ).selectExpr(
-        "*",
-        "caught_count / flagged_count AS alert_precision",
-        "try_divide(caught_count, caught_count + missed_count) AS alert_recall",
-    )
+    ).transform(with_accuracy)
 
 
 def factor_counts(silver: DataFrame, fraud_reports: DataFrame) -> DataFrame:

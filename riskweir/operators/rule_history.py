@@ -1,14 +1,15 @@
 """Scoring under rules and lists that are kept in tables and change over time."""
 
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, floor_to
+from riskweir.operators.outcomes import with_accuracy, with_fraud_flag
 from riskweir.operators.rules import STANDARD_RULES, RiskRules, validate_rule_sets
-from riskweir.operators.scoring import FACTORS, score_events, with_factors, with_verdict
+from riskweir.operators.scoring import FACTORS, SAR_ELIGIBLE, score_events, with_factors, with_verdict
 from riskweir.operators.skew import lookup
 from riskweir.schemas import VERDICT_FIELDS
 from riskweir.sources.scratch import Stage
@@ -41,29 +42,45 @@ def score_by_rules_in_force(silver: DataFrame, rule_sets: DataFrame) -> DataFram
 
 
 def backtest_rule_sets(silver: DataFrame, rule_sets: DataFrame) -> DataFrame:
-    """For each sound rule set, how many payments would move from each stored label to each new one.
+    """For each sound rule set, how many payments would move from each stored label to each new one."""
+    return _relabel(silver.withColumnRenamed("risk_label", "old_label"), rule_sets, "old_label")
+
+
+def rule_set_accuracy(silver: DataFrame, rule_sets: DataFrame, fraud_reports: DataFrame) -> DataFrame:
+    """For each sound rule set, how many cases it would have raised and how much confirmed fraud they would hold."""
+    tallies = _relabel(with_fraud_flag(silver, fraud_reports), rule_sets, "is_fraud")
+    is_flagged, is_fraud = F.col("new_label") == SAR_ELIGIBLE, F.col("is_fraud")
+    tests = {"flagged_count": is_flagged, "caught_count": is_flagged & is_fraud, "missed_count": ~is_flagged & is_fraud}
+    counts = [F.sum(F.col("transaction_count") * test.cast("int")).alias(name) for name, test in tests.items()]
+    return with_accuracy(tallies.groupBy("rule_set_id").agg(*counts))
+
+
+def _relabel(silver: DataFrame, rule_sets: DataFrame, by: str) -> DataFrame:
+    """Totals per sound rule set, value of column ``by`` and ``new_label`` under that set.
 
     The rule sets become constants of the plan, a bounded number per scan of silver, and payments are counted
     on the map side by the factors that they trigger. Only those few counts are shuffled and scored.
     """
     sound = validate_rule_sets(rule_sets).where("status = 'OK'").select("rule_set_id", "rules").toLocalIterator()
-    pages = iter(lambda: list(islice(sound, _RULE_SETS_PER_SCAN)), [])
-    scans = [_backtest(silver, {row.rule_set_id: RiskRules.from_row(row.rules) for row in page}) for page in pages]
-    return reduce(DataFrame.union, scans) if scans else _backtest(silver.limit(0), {0: STANDARD_RULES})
+    scans = [
+        _relabel_once(silver, {row.rule_set_id: RiskRules.from_row(row.rules) for row in page}, by)
+        for page in batched(sound, _RULE_SETS_PER_SCAN)
+    ]
+    return reduce(DataFrame.union, scans) if scans else _relabel_once(silver.limit(0), {0: STANDARD_RULES}, by)
 
 
-def _backtest(silver: DataFrame, candidates: dict[int, RiskRules]) -> DataFrame:
+def _relabel_once(silver: DataFrame, candidates: dict[int, RiskRules], by: str) -> DataFrame:
     rules = F.array(*(candidate.as_column() for candidate in candidates.values()))[F.col("candidate")]
     ids = F.lit(list(candidates)).cast("array<bigint>")
     trials = silver.select("*", F.posexplode(ids).alias("candidate", "rule_set_id"))
     cells = (
         with_factors(trials.withColumn("rules", rules), F.col("rules"))
-        .groupBy("candidate", "rule_set_id", F.col("risk_label").alias("old_label"), *FACTORS)
+        .groupBy("candidate", "rule_set_id", by, *FACTORS)
         .agg(F.count("*").alias("payments"), F.sum("amount_gbp").alias("amount"))
     )
     return (
         with_verdict(cells.withColumn("rules", rules), F.col("rules"))
-        .groupBy("rule_set_id", "old_label", F.col("risk_label").alias("new_label"))
+        .groupBy("rule_set_id", by, F.col("risk_label").alias("new_label"))
         .agg(
             F.sum("payments").alias("transaction_count"),
             F.sum("amount").alias("total_amount_gbp"),

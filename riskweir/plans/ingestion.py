@@ -11,7 +11,9 @@ from riskweir.jobs.loading import load_exports, load_silver
 from riskweir.jobs.recovery import replay_dead_letters
 from riskweir.operators import parsing
 from riskweir.operators.dedup import delivery_history
-from riskweir.operators.tiers import daily_balance, quarantined_payments
+from riskweir.operators.privacy import pseudonymise
+from riskweir.operators.tiers import DEAD_LETTER_FIELDS, daily_balance, quarantined_payments
+from riskweir.operators.validation import split_valid
 from riskweir.plans.inputs import DEMO_SALT, scratch_lake, scratch_table
 from riskweir.schemas import (
     ENVELOPE_FIELDS,
@@ -84,6 +86,12 @@ def dead_letter_stream(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SAL
     return lake.dead_letters.read().drop("captured_at")
 
 
+def dead_letter_classified(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
+    """The dead letters in one batch pass, with bodies that cannot be read at all told apart as PARSE_ERROR."""
+    _, letters = split_valid(parsing.parse_events(read_messages(spark, data_dir)), parse_errors=True)
+    return pseudonymise(letters, salt).select(*DEAD_LETTER_FIELDS, "malformed").drop("captured_at")
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
     """Ingest the messages, then move the dead letters that operators fixed into silver; return the outcomes."""
     lake = _ingest(spark, feed_path(data_dir, "broker_messages"), salt, ("silver", "dead_letters"))

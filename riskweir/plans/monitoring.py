@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweir.operators import cases, consumer_log, feed_quality, sketches, validation
 from riskweir.operators.tiers import assess_messages, silver_rows
 from riskweir.plans.inputs import DEMO_SALT, silver
+from riskweir.sources.broker import MESSAGES_PER_BATCH
 from riskweir.sources.feeds import read_feed, read_messages
 
 
@@ -37,6 +38,13 @@ def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.delay_percentiles(read_feed(spark, data_dir, "payments"))
 
 
+def trigger_load(
+    spark: SparkSession, data_dir: str, interval_seconds: int = 10, batch_limit: int = MESSAGES_PER_BATCH
+) -> DataFrame:
+    """Each day's busiest trigger interval, to check the stream's limit of messages per batch."""
+    return feed_quality.trigger_load(read_feed(spark, data_dir, "broker_messages"), interval_seconds, batch_limit)
+
+
 def dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per minute and category, as a share of all messages."""
     return feed_quality.dead_letters_per_minute(read_messages(spark, data_dir))

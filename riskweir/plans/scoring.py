@@ -70,6 +70,12 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_history.backtest_rule_sets(silver(spark, data_dir), read_feed(spark, data_dir, "rule_sets"))
 
 
+def rule_set_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall against confirmed fraud of the cases that each sound rule set would raise."""
+    rule_sets, reports = (read_feed(spark, data_dir, name) for name in ("rule_sets", "fraud_reports"))
+    return rule_history.rule_set_accuracy(silver(spark, data_dir), rule_sets, reports)
+
+
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against confirmed fraud for every possible alert threshold."""
     return outcomes.threshold_curve(silver(spark, data_dir), read_feed(spark, data_dir, "fraud_reports"))

@@ -53,10 +53,11 @@ def start_ingest(
         "dead_letters": (lake.dead_letters, dead_letter_rows),
     }
     routes = {name: routes[name] for name in outputs}
+    # Each batch is cached, so it should hold no more than the chosen outputs need.
     rows = messages if set(routes) == {"bronze"} else assess_messages(messages, salt, rules, lenient=lenient)
     if "bronze" not in routes:
         rows = rows.drop("body")
-    if set(routes) == {"dead_letters"}:
+    if set(routes) == {"dead_letters"} and not log_commits:
         rows = rows.where("failure_category IS NOT NULL")
     for table, select in routes.values():
         table.declare(select(rows).schema)
