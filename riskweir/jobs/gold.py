@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 _BULKY_CASE_FIELDS = ("iban_hash", "counterparty_iban_hash", "merchant_category")
 
 
-def run_gold(lake: Lake, *, since: datetime | None = None, replace_queued_cases: bool = False) -> dict[str, int]:
-    """Merge the KPIs and the cases of stored silver into gold.
+def run_gold(
+    lake: Lake, *, since: datetime | None = None, until: datetime | None = None, replace_queued_cases: bool = False
+) -> dict[str, int]:
+    """Merge the KPIs and the cases of stored silver into gold, leaving out any rows that arrived from ``until`` on.
 
     With ``since``, which suits an hourly run, only the event hours from that one on are recomputed, and cases come
     from those hours and from all later arrivals. A run without it also brings the KPIs of older hours in line with
@@ -36,6 +38,8 @@ def run_gold(lake: Lake, *, since: datetime | None = None, replace_queued_cases:
         return F.col(time) >= since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
 
     silver, seen = lake.silver.read(), Observation()
+    if until:
+        silver = silver.where(F.col("enqueued_time") < until)
     kpis = hourly_kpis(current_transactions(silver.where(in_scope("event_timestamp"))))
     kpis = kpis.observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
     recent = silver.where(in_scope("event_timestamp") | in_scope("enqueued_time"))

@@ -21,10 +21,10 @@ from riskweir.sources.scratch import work_folder
 
 def gold_fraud_kpis(spark: SparkSession, data_dir: str, cut_off: datetime = HISTORY_ENDS) -> DataFrame:
     """Run the gold job on the arrivals before ``cut_off``, then on all of them; return the merged KPI table."""
-    lake, transactions = scratch_lake(spark), silver(spark, data_dir)
-    for arrivals in (arrived_before(cut_off), ~arrived_before(cut_off)):
-        lake.silver.append(transactions.where(arrivals))
-        run_gold(lake)
+    lake = scratch_lake(spark)
+    lake.silver.append(silver(spark, data_dir))
+    run_gold(lake, until=cut_off)
+    run_gold(lake)
     return lake.fraud_kpis.read().select(*kpis.KPI_FIELDS)
 
 
@@ -32,11 +32,10 @@ def gold_sar_queue(
     spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT, cut_off: datetime = HISTORY_ENDS
 ) -> DataFrame:
     """Queue and review the cases before ``cut_off``, then queue the rest without undoing any decision."""
-    lake, transactions = scratch_lake(spark), silver(spark, data_dir, salt)
-    lake.silver.append(transactions.where(arrived_before(cut_off)))
-    run_gold(lake)
+    lake = scratch_lake(spark)
+    lake.silver.append(silver(spark, data_dir, salt))
+    run_gold(lake, until=cut_off)
     record_decisions(lake.sar_queue, read_feed(spark, data_dir, "sar_reviews").where(F.col("acted_at") < cut_off))
-    lake.silver.append(transactions.where(~arrived_before(cut_off)))
     run_gold(lake)
     return lake.sar_queue.read().select(*cases.CASE_FIELDS)
 

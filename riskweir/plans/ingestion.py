@@ -137,7 +137,9 @@ def csv_replay_stream(
     limit: int | None = None,
 ) -> DataFrame:
     """Backfill: publish the accepted export rows as broker messages, ingest them and return silver."""
-    topic, bodies = work_folder(spark, "topic"), broker.event_bodies(csv_load(spark, data_dir))
+    lines = spread(read_feed(spark, data_dir, "export_lines"), feed_path(data_dir, "export_lines"))
+    bodies = broker.event_bodies(exports.accepted(exports.parse_export_lines(lines)))
+    topic = work_folder(spark, "topic")
     sent = broker.publish(bodies if limit is None else bodies.limit(limit), topic, batch_size)
     log.info("published %d messages", sent)
     return _ingest(spark, topic, salt).silver.read().select(*HASHED_EVENT_FIELDS, *VERDICT_FIELDS)

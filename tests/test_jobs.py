@@ -52,6 +52,7 @@ def test_silver_load_quarantines_checks_the_schema_and_can_be_repeated(spark, la
 
 def test_gold_follows_corrections_and_keeps_decisions_unless_told_otherwise(spark, lake):
     land_in_silver(spark, lake, [payment(1, **SUSPICIOUS), payment(2, event_timestamp=at(hours=1))])
+    assert gold.run_gold(lake, until=START) == {"kpi_rows": 0, "cases_queued": 0, "sar_eligible": 0}
     assert gold.run_gold(lake) == {"kpi_rows": 2, "cases_queued": 1, "sar_eligible": 1}
     decision = {"action_id": 1, "acted_at": START, "transaction_id": "T1", "sar_status": "SUBMITTED"}
     gold.record_decisions(lake.sar_queue, feed(spark, "sar_reviews", [decision]))
