@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskweir.llm.columns import or_empty
 from riskweir.llm.crf import ChainModel, fit_chain
 from riskweir.llm.joins import staged
-from riskweir.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
+from riskweir.llm.personal_patterns import PATTERN_KINDS, Span, is_plausible, pattern_spans
 from riskweir.llm.tokens import LETTERS_DIGITS_MARKS, SYMBOLS, Tokens, per_text
 
 # A token's outline is its symbol and whether it touches either neighbour. Its shape adds its length, up to a limit.
@@ -42,7 +42,7 @@ class Tagger:
     chain: ChainModel
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans that the field alone finds in each text."""
+        """The spans that the field alone finds in each text, less those whose digits rule them out."""
         tokens = Tokens(texts, LETTERS_DIGITS_MARKS)
         lines = _line_bounds(tokens)
         labels = self.chain.decode(_features(tokens), np.diff(lines))
@@ -53,9 +53,10 @@ class Tagger:
         firsts, lasts = (np.flatnonzero((labels > 0) & ~joined) for joined in (continues[:-1], continues[1:]))
         owners = np.searchsorted(tokens.bounds, firsts, side="right") - 1
         starts, ends = _code_points(tokens, owners, tokens.starts[firsts], tokens.ends[lasts])
-        spans = [[] for _ in range(len(texts))]
+        spans, plain = [[] for _ in range(len(texts))], {owner: texts[owner].as_py() for owner in np.unique(owners)}
         for owner, kind, start, end in zip(owners, kinds[firsts], starts.tolist(), ends.tolist()):
-            spans[owner].append(Span(self.kinds[kind], start, end))
+            if is_plausible(self.kinds[kind], plain[owner][start:end]):
+                spans[owner].append(Span(self.kinds[kind], start, end))
         return spans
 
     def spans(self, texts: pa.Array) -> pa.Array:
@@ -99,7 +100,8 @@ def fit_tagger(examples: DataFrame, *, ridge: float = 0.1, max_bytes: int = 2_00
     process, and refused if it has more than ``max_bytes`` of text. Null spans are ignored, and of overlapping ones the
     later holds. With no examples, the tagger adds nothing to the patterns.
     """
-    with staged(examples.select(_readable("text").alias("text"), "spans"), bytes=F.sum(F.octet_length("text"))) as small:
+    readable = examples.select(_readable("text").alias("text"), "spans")
+    with staged(readable, bytes=F.sum(F.octet_length("text"))) as small:
         if small.count + (small.metrics["bytes"] or 0) > max_bytes:
             raise ValueError(f"the examples have more than {max_bytes} bytes; pass a sample of them")
         table = small.rows.toArrow().sort_by("text")

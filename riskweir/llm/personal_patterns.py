@@ -13,7 +13,7 @@ class Span(NamedTuple):
 
 
 def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
+    return [int(character) for character in match if "0" <= character <= "9"]
 
 
 def _is_address(match: str) -> bool:
@@ -21,10 +21,12 @@ def _is_address(match: str) -> bool:
     return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def _passes_luhn(digits: list[int]) -> bool:
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+
+
 def _is_card(match: str) -> bool:
-    digits = _digits(match)
-    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return 16 <= len(digits := _digits(match)) <= 19 and _passes_luhn(digits)
 
 
 # Per kind: characters of which every match has one, the pattern, and the check that a match must pass.
@@ -48,3 +50,13 @@ def pattern_spans(text: str) -> list[Span]:
         for match in re.finditer(pattern, text)
         if passes(match[0])
     ]
+
+
+def is_plausible(kind: str, value: str) -> bool:
+    """Whether a value in any form can be of that kind, by what a shape cannot show: checksums and ranges."""
+    digits = _digits(value)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _passes_luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    return kind != "ip" or not re.fullmatch("[0-9.]+", value) or _is_address(value)

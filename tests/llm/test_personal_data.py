@@ -16,6 +16,7 @@ from riskweir.llm.queries import personal_data_digest
 from riskweir.llm.tables import read_table
 from tests.llm.corpora import documents, odd_rows
 
+FILLERS = ["ring", "é", "on", "Then,", "the"]
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -23,7 +24,7 @@ EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>
 def tagger(spark):
     draw, rows = random.Random(0), [(None, None), ("", []), ("a b", [None, (None, 0, 1)])]
     for kind, form in [("phone", "(999) 999-9999"), ("ssn", "999-99-9999"), (None, "9999-99-99"), (None, "999")] * 25:
-        before, after = (" ".join(draw.choices(["ring", "é", "on", "Then,", "the"], k=draw.randrange(5))) for _ in "12")
+        before, after = (" ".join(draw.choices(FILLERS, k=draw.randrange(5))) for _ in range(2))
         value = re.sub("9", lambda _: str(draw.randrange(10)), form)
         spans = [(kind, len(before) + 1, len(before) + 1 + len(value))] if kind else []
         rows.append((f"{before} {value} {after}", spans))
@@ -89,7 +90,11 @@ def test_the_tagger_adds_the_forms_that_it_learned(spark, tagger):
     text = "Écris à ann@example.org\nring (202) 555-0100 on 2024-05-06 the 078-05-1120"
     tagged = find_personal_data(documents(spark, [(1, text)]), tagger)
     found = [(span.kind, text[span.start : span.end], span.by_pattern) for span in tagged.first().spans]
-    assert found == [("email", "ann@example.org", True), ("phone", "(202) 555-0100", False), ("ssn", "078-05-1120", False)]
+    assert found == [
+        ("email", "ann@example.org", True),
+        ("phone", "(202) 555-0100", False),
+        ("ssn", "078-05-1120", False),
+    ]
     digest = personal_data_digest(tagged).first()
     assert (digest.n_email, digest.n_phone, digest.spans) == (1, 0, "email:8:23,phone:29:43,ssn:62:73")
 
