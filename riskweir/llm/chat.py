@@ -154,7 +154,8 @@ def _repeats(turns: DataFrame, history_turns: int) -> DataFrame:
         .agg(F.min("place").alias("first"), F.max(F.col("before") + F.col("tokens")).alias("span_end"))
         .where("first > 0")
     )
-    places = F.expr(f"array_remove(array_union(array(0L), sequence(greatest(first - {history_turns}, 0), first)), first)")
+    recent = f"sequence(greatest(first - {history_turns}, 0), first)"
+    places = F.expr(f"array_remove(array_union(array(0L), {recent}), first)")
     wanted = staged(later.withColumn("place", F.explode(places)))
     fits = f"place >= first - {history_turns} AND span_end - before <= room"
     return (

@@ -315,7 +315,7 @@ def _estimate(discounts: np.ndarray, split: Broadcast, head_count: float, shard:
     sums = np.array([np.add.reduceat(values, firsts) for values in (counts, kept, merged[1].view(float))])
     totals, backoffs = katz.normalise(*sums)
     followers = np.add.reduceat(kept > 0, firsts, dtype=np.uint64)
-    contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), grams[:-1].take(firsts, axis=1)])
+    contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), grams[:-1, firsts]])
     yield Packet(shard, _CONTEXTS, pack(contexts.compress(followers > 0, axis=1)))
     yield Packet(shard, _FOLLOWERS, pack(np.vstack([grams[-1], counts]).compress(kept > 0, axis=1)))
     in_head, is_split = (counts > head_count) & (kept > 0), np.isin(keys[firsts], split.value)

@@ -8,7 +8,7 @@
    first band in which it collides, so it is found exactly once, and no candidate pair is ever a row.
 
 No bucket is capped. Words are runs of anything but ASCII white space, with A to Z lower-cased, and n-grams are compared
-by their 64-bit hashes. A text of fewer than n words is one n-gram, so all texts without a word are copies of each other.
+by their 64-bit hashes. A text of fewer than n words is one n-gram, so all texts without a word are copies.
 """
 
 from collections.abc import Callable

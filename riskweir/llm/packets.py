@@ -66,7 +66,8 @@ class Exchange:
         return self._gather(packets if stored is None else packets.union(stored), F.col("shard"))
 
     def _gather(self, packets: DataFrame, place: Column) -> DataFrame:
-        return packets.repartitionById(self.tasks, (place % self.tasks).cast("int")).sortWithinPartitions("shard", "kind")
+        task = (place % self.tasks).cast("int")
+        return packets.repartitionById(self.tasks, task).sortWithinPartitions("shard", "kind")
 
     def _ranges(self) -> list[int]:
         """How many shards one destination stands for in each hop."""

@@ -152,7 +152,8 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
         .agg(F.expr("count_if(sign > 0) AS good"), F.expr("count_if(sign < 0) AS bad"))
         .toArrow()
     )
-    good, bad = (1 + np.bincount(counted["slot"].to_numpy(), counted[name].to_numpy(), SLOTS) for name in ("good", "bad"))
+    slots, *counts = (column.to_numpy() for column in counted.columns)
+    good, bad = (1 + np.bincount(slots, of_class, SLOTS) for of_class in counts)
     return np.log((good / good.sum()) / (bad / bad.sum())).astype(np.float32)
 
 

@@ -11,7 +11,10 @@ WITH texts AS (
 ), ahead AS MATERIALIZED (
     SELECT serial, item_id, start, n_words,
         list(word) OVER (PARTITION BY serial ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
-    FROM (SELECT serial, item_id, len(words) AS n_words, unnest(words) AS word, unnest(range(n_words)) AS start FROM worded)
+    FROM (
+        SELECT serial, item_id, len(words) AS n_words, unnest(words) AS word, unnest(range(n_words)) AS start
+        FROM worded
+    )
 ), windows AS (
     SELECT item_id, len(run) AS length, array_to_string(run, ' ') AS phrase
     FROM ahead

@@ -50,7 +50,7 @@ def test_a_stored_index_finds_words_in_order_within_one_document(spark, tmp_path
 @pytest.mark.usefixtures("either_join")
 def test_a_document_goes_from_a_twentieth_of_its_words_on(spark):
     twelve_words = QUESTION.rsplit(" ", 2)[0]
-    rows = [(1, f"{QUESTION} {prose(1, 266)}"), (2, f"{QUESTION} {prose(1, 267)}"), (3, twelve_words), (3, twelve_words)]
+    rows = [(1, f"{QUESTION} {prose(1, 266)}"), (2, f"{QUESTION} {prose(1, 267)}")] + [(3, twelve_words)] * 2
     docs = documents(spark, rows + [(3, QUESTION.upper())])
     kept = drop_contaminated(docs, benchmark_of(spark, [(1, QUESTION)]))
     assert kept.columns == docs.columns

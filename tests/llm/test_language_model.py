@@ -69,8 +69,8 @@ def test_the_report_agrees_with_the_textbook_and_beats_the_unigrams(spark, sampl
     plain = PlainKatz([text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 5 != 1], 3, 2)
     scored = queries.language_model_scores(spark, sample_dir)
     assert_scores_like(plain, rows, scored)
-    tokens, score, base = scored.where("held_out").selectExpr("max(train_tokens)", "sum(score)", "sum(base_score)").first()
-    assert tokens == plain.words.total() and score > base
+    tokens, gain = scored.where("held_out").selectExpr("max(train_tokens)", "sum(score - base_score)").first()
+    assert tokens == plain.words.total() and gain > 0
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():
@@ -81,7 +81,11 @@ def test_the_probabilities_after_any_context_add_up_to_one():
 
 @pytest.mark.parametrize(
     ("order", "min_count", "sizing"),
-    [(1, 1, Sizing()), (3, 1, Sizing(shard_tokens=400, head_size=3000, fan_out=16)), (4, 2, Sizing(8000, head_size=60))],
+    [
+        (1, 1, Sizing()),
+        (3, 1, Sizing(shard_tokens=400, head_size=3000, fan_out=16)),
+        (4, 2, Sizing(shard_tokens=8000, head_size=60)),
+    ],
 )
 def test_odd_rows_and_a_hot_phrase_score_alike_however_the_work_is_cut(spark, order, min_count, sizing):
     training = [(n, prose(n, 80) + " very Hot phrase" * 30) for n in range(60)] + odd_rows()
