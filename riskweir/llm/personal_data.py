@@ -28,6 +28,7 @@ _SHAPES = _OUTLINES * (_LONGEST_NUMBER + 1)
 _REACH = 2
 _FEATURES = _SHAPES * (2 * _REACH + 1) + _OUTLINES + 1
 
+_RULED_OUT = -100.0
 _EXCERPT = 120
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 _LABELS = pa.list_(pa.struct(_SPAN_FIELDS))
@@ -96,9 +97,9 @@ def pattern_examples(docs: DataFrame, *, max_docs: int = 4000, text_col: str = "
 def fit_tagger(examples: DataFrame, *, ridge: float = 0.1, max_bytes: int = 2_000_000) -> Tagger:
     """Learn from rows of ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end`` in code points.
 
-    Whatever no span covers is taken to be harmless, so include harmless numbers and codes. The table is fitted in one
-    process, and refused if it has more than ``max_bytes`` of text. Null spans are ignored, and of overlapping ones the
-    later holds. With no examples, the tagger adds nothing to the patterns.
+    Whatever no span covers is taken to be harmless, so include harmless numbers and codes. A token whose outline occurs
+    in no span is never tagged. The table is fitted in one process, and refused if it has more than ``max_bytes`` of
+    text. Null spans are ignored, and of overlapping ones the later holds. With no examples, nothing is tagged.
     """
     readable = examples.select(_readable("text").alias("text"), "spans")
     with staged(readable, bytes=F.sum(F.octet_length("text"))) as small:
@@ -113,8 +114,12 @@ def fit_tagger(examples: DataFrame, *, ridge: float = 0.1, max_bytes: int = 2_00
     ]
     kinds = (*PATTERN_KINDS, *sorted({span.kind for _, span in marked} - set(PATTERN_KINDS)))
     tokens = Tokens(table["text"].combine_chunks(), LETTERS_DIGITS_MARKS)
-    labels, lengths = _labels(tokens, marked, kinds), np.diff(_line_bounds(tokens))
-    return Tagger(kinds, fit_chain(_features(tokens), lengths, labels, (_FEATURES, 2 * len(kinds) + 1), ridge))
+    features, labels = _features(tokens), _labels(tokens, marked, kinds)
+    chain = fit_chain(features, np.diff(_line_bounds(tokens)), labels, (_FEATURES, 2 * len(kinds) + 1), ridge)
+    # A feature that the examples lack has no weight, so an unfamiliar token would go along with any span around it.
+    unfamiliar = np.setdiff1d(1 + np.arange(_OUTLINES), features[1, labels > 0])
+    chain.weights[unfamiliar, 1:] = _RULED_OUT
+    return Tagger(kinds, chain)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFrame:
