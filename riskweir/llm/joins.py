@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm.columns import or_empty
+from riskweir.operators.dedup import first_per_key
 from riskweir.session import session_settings
 from riskweir.sources.scratch import Stage
 
@@ -27,7 +28,8 @@ _STAGING = {
 class Keyed(NamedTuple):
     """Documents as ``key``, ``doc_id``, ``text`` and ``row``, a struct of all their input columns.
 
-    Only rows with the same id and the same text share a key. ``once`` has one row for each key.
+    Only rows with the same id and the same text share a key. ``once`` has one row for each key: the one whose
+    JSON form sorts first.
     """
 
     rows: DataFrame
@@ -88,4 +90,4 @@ def with_keys(docs: DataFrame, id_col: str, text_col: str) -> Keyed:
         return Keyed(rows, rows)
     plain = attach_groups(rows, shared_ids, "key", "text", "anti")
     hashed = attach_groups(rows, shared_ids, "key", "text", "semi").withColumn("key", F.xxhash64("key", "text"))
-    return Keyed(plain.unionByName(hashed), plain.unionByName(hashed.dropDuplicates(["key"])))
+    return Keyed(plain.unionByName(hashed), plain.unionByName(first_per_key(hashed, ["key"], [F.to_json("row")])))
