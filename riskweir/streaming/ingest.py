@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,13 +39,16 @@ def start_ingest(
     lenient: bool = False,
     outputs: Collection[str] = OUTPUTS,
     log_commits: bool = False,
+    lag_limit_seconds: float = LAG_LIMIT_SECONDS,
+    on_batch: Callable[[dict[str, int]], None] | None = None,
 ) -> StreamingQuery:
     """Land every message in bronze, and in either silver or the dead letters, exactly once.
 
     One query feeds all outputs, so the broker is read and each body parsed only once. Every table records the
     last batch it took; after a crash between two outputs, the batch runs again and only the others accept it.
-    A batch that ends over two minutes after one of its messages arrived logs a warning, and with
-    ``log_commits`` the ranges read are kept in ``lake.commits`` for the audits.
+    A batch that ends over ``lag_limit_seconds`` after one of its messages arrived logs a warning, and with
+    ``log_commits`` the ranges read are kept in ``lake.commits`` for the audits. ``on_batch`` is told how many rows
+    each output took.
     """
     routes = {
         "bronze": (lake.bronze, lambda batch: bronze_rows(batch.select(*messages.columns))),
@@ -72,8 +75,10 @@ def start_ingest(
             if log_commits:
                 lake.commits.append(commit_rows(batch, *key), key)
         lag = 0 if oldest_arrival is None else time.time() - oldest_arrival
-        level = logging.WARNING if lag > LAG_LIMIT_SECONDS else logging.INFO
+        level = logging.WARNING if lag > lag_limit_seconds else logging.INFO
         log.log(level, "ingest batch %d added %s with a lag of %.0f seconds", number, added, lag)
+        if on_batch:
+            on_batch(added)
 
     return start(rows, rows.writeStream.foreachBatch(land), checkpoint, interval)
 
@@ -108,20 +113,23 @@ def start_first_arrivals(
 ) -> StreamingQuery:
     """Store the first complete row of each transaction, hashed, and drop its repeats however late they come.
 
-    ``dropDuplicates`` would keep an arbitrary row of a batch. A minimum keeps the earliest, combines repeats
-    before the shuffle, and costs one state lookup per transaction instead of a scan of the table. State grows
-    by one entry per transaction, which is the price of having no time limit.
+    The state is one id and one count per transaction, which is the price of having no time limit. A transaction is
+    new if all the rows ever counted for it are in the present batch. ``dropDuplicates`` would keep an arbitrary row
+    of that batch and not the earliest, and would not combine repeats before the shuffle.
     """
     complete = pseudonymise(payments.where(is_complete()), salt)
     order = ["enqueued_time", "receipt_id"]
     others = [name for name in complete.columns if name not in (*order, "transaction_id")]
-    # In a stream the current time is that of the batch, and stays the same if the batch is run again.
-    firsts = (
-        complete.withColumn("batch_time", F.current_timestamp())
-        .groupBy("transaction_id")
-        .agg(F.min(F.struct("batch_time", *order, *others)).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .select("transaction_id", "first.*")
-        .select(*complete.columns)
-    )
-    return Output(firsts, mode="update").start(table, checkpoint, interval)
+
+    def new_ones(batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy("transaction_id")
+            .agg(F.min("arrival").alias("first"), (F.count("arrival") == F.max("count")).alias("is_new"))
+            .where("is_new")
+            .select("transaction_id", "first.*")
+            .select(*complete.columns)
+        )
+
+    arrivals = complete.select("transaction_id", F.struct(*order, *others).alias("arrival"))
+    with_counts = arrivals.unionByName(complete.groupBy("transaction_id").count(), allowMissingColumns=True)
+    return Output(with_counts, new_ones, mode="update").start(table, checkpoint, interval)
