@@ -42,8 +42,26 @@ def computed_once(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
-def json_kind(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a variant; null for an absent value."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(F.expr(kinds), spark_type), F.lit("number")))
+def keeping_quotes(text: str) -> str:
+    """SQL for a JSON text in which every string, keys included, has gained a pair of quotes inside it.
+
+    Decoded as text, the string "12.5" then still differs from the number 12.5. A variant would tell them apart too,
+    but by default refuses a value in which a key is repeated.
+    """
+    return rf"""regexp_replace(try_validate_utf8(string({text})), r'"((?:[^"\\]++|\\.)*+)("?)', r'"\\"$1\\"$2')"""
+
+
+def quoted_shape(keys: Iterable[str]) -> T.StructType:
+    """The shape that takes these keys, as text, from an object that has kept its quotes."""
+    return T.StructType([T.StructField(f'"{key}"', T.StringType()) for key in keys])
+
+
+def unquoted(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)
+
+
+def json_kind(text: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a value that was decoded keeping its quotes."""
+    kinds = F.expr("""map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '{', 'object', '[', 'array')""")
+    opening = F.substring(F.coalesce(text, F.lit("null")), 1, 1)
+    return F.coalesce(F.try_element_at(kinds, opening), F.lit("number"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweir.functions.calendar import MINUTE, SECOND, floor_to, micros_between, utc_date, utc_hour, utc_minute
-from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
+from riskweir.functions.strict_json import computed_once, json_kind, keeping_quotes, unquoted, with_json_object
 from riskweir.operators.parsing import parse_events, rescue_outcome
 from riskweir.operators.running import running, total
 from riskweir.operators.scoring import is_high_value
@@ -166,7 +166,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     Nothing is new on a publisher's first day. Bodies that are not JSON objects are left out.
     """
     day = ["ingest_date", "publisher"]
-    objects = with_json_object(messages, "body", T.MapType(T.StringType(), T.VariantType()), "object").select(
+    any_keys = T.MapType(T.StringType(), T.StringType())
+    objects = with_json_object(messages, keeping_quotes("body"), any_keys, "object").select(
         *MESSAGE_KEY,
         utc_date("enqueued_time").alias("ingest_date"),
         F.coalesce("publisher", F.lit(_NO_PUBLISHER)).alias("publisher"),
@@ -179,6 +180,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     days = days.withColumn("first_day", F.min("ingest_date").over(Window.partitionBy("publisher")))
     fields = (
         shapes.select(*day, "count", F.inline("shape"))
+        .withColumn("field_name", unquoted(F.col("field_name")))
         .groupBy(*day, "field_name", "json_kind")
         .agg(F.sum("count").alias("message_count"))
         .withColumn("first_seen", F.min("ingest_date").over(Window.partitionBy("publisher", "field_name", "json_kind")))

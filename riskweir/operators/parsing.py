@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweir.functions import literals
-from riskweir.functions.strict_json import computed_once, with_json_object
+from riskweir.functions.strict_json import computed_once, keeping_quotes, quoted_shape, with_json_object
 from riskweir.operators.validation import is_complete
 from riskweir.schemas import EVENT_FIELDS, PAYMENTS
 
@@ -14,6 +14,8 @@ _JSON_TEXT = {"amount_gbp": "_amount", "event_timestamp": "_time", "is_internati
 _WIRE_SHAPE = T.StructType(
     [T.StructField(name, T.VariantType() if name in _JSON_TEXT else T.StringType()) for name in EVENT_FIELDS]
 )
+_PLAIN_SHAPE = T.StructType([field for field in _WIRE_SHAPE if field.name not in _JSON_TEXT])
+_QUOTED_SHAPE = quoted_shape(_JSON_TEXT)
 
 
 def _string_in(json_text: str) -> str:
@@ -22,7 +24,7 @@ def _string_in(json_text: str) -> str:
 
 _STRICT = {
     "amount_gbp": "IF(contains('-0123456789', left(_amount, 1)), try_cast(_amount AS double), NULL)",
-    "event_timestamp": f"coalesce({literals.iso_time('_time_string')}, {literals.epoch_time('_time')})",
+    "event_timestamp": f"coalesce({literals.iso_time('_time_string')}, {literals.epoch_time('_time_number')})",
     "is_international": "CASE _flag WHEN 'true' THEN true WHEN 'false' THEN false END",
 }
 _LENIENT = {
@@ -39,16 +41,19 @@ def parse_events(messages: DataFrame, body: str = "body", *, lenient: bool = Fal
     alone. Both set the flag; a missing or null value does not. With ``lenient``, amounts such as "3,200.50"
     and flags such as "TRUE" are accepted as well, and ``amount_was_text`` tells where the amount was a string.
     """
-    fields = {name: f"_wire.{name}" for name in EVENT_FIELDS} | _STRICT | (_LENIENT if lenient else {})
+    fields = {name: f"ifnull(_wire.{name}, _plain.{name})" for name in EVENT_FIELDS}
+    fields |= _STRICT | (_LENIENT if lenient else {})
     refused = (f"({name} IS NULL AND {text} != 'null') IS TRUE" for name, text in _JSON_TEXT.items())
-    fields["malformed"] = f"_wire IS NULL OR {' OR '.join(refused)}"
-    working = ", ".join(["_wire", "_time_string", *_JSON_TEXT.values()])
+    fields["malformed"] = f"(_wire IS NULL AND _plain IS NULL) OR {' OR '.join(refused)}"
+    working = ", ".join(["_wire", "_plain", "_quoted", "_time_string", "_time_number", *_JSON_TEXT.values()])
     events = (
-        with_json_object(messages, body, _WIRE_SHAPE, "_wire")
+        _decode(messages, body)
         .selectExpr(
             "*",
-            *(f"to_json(_wire.{name}) AS {text}" for name, text in _JSON_TEXT.items()),
+            *(f'ifnull(to_json(_wire.{name}), _quoted.`"{name}"`) AS {text}' for name, text in _JSON_TEXT.items()),
             f"{_string_in('_time')} AS _time_string",
+            # A variant prints 5.0 as 5.
+            "IF(startswith(schema_of_variant(_wire.event_timestamp), 'DECIMAL'), NULL, _time) AS _time_number",
         )
         .selectExpr(f"* EXCEPT ({working})", *(f"{formula} AS {name}" for name, formula in fields.items()))
     )
@@ -68,3 +73,14 @@ def as_payments(messages: DataFrame, *, lenient: bool = False) -> DataFrame:
 def rescue_outcome() -> Column:
     """For a leniently parsed message: VALID under strict parsing too, RESCUED, or INVALID under both."""
     return F.when(~is_complete(), "INVALID").when(F.col("amount_was_text"), "RESCUED").otherwise("VALID")
+
+
+def _decode(messages: DataFrame, body: str) -> DataFrame:
+    """Add ``_wire``, or else ``_plain`` and ``_quoted``.
+
+    One pass with variants decodes nearly every body. A variant refuses a nested object that repeats a key, so
+    refused bodies with a nested object get two slower passes that need none.
+    """
+    nested = f"IF(_wire IS NULL AND string({body}) LIKE '%{{%{{%', {body}, NULL)"
+    decoded = with_json_object(with_json_object(messages, body, _WIRE_SHAPE, "_wire"), nested, _PLAIN_SHAPE, "_plain")
+    return with_json_object(decoded, keeping_quotes(f"IF(_plain IS NULL, NULL, {body})"), _QUOTED_SHAPE, "_quoted")

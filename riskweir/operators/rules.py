@@ -7,11 +7,19 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskweir.functions.strict_json import computed_once, json_kind, with_json_object
+from riskweir.functions.strict_json import (
+    computed_once,
+    json_kind,
+    keeping_quotes,
+    quoted_shape,
+    unquoted,
+    with_json_object,
+)
 from riskweir.sources import files
 
 _THRESHOLDS = ("high_value_threshold_gbp", "sar_score_threshold", "edd_score_threshold")
 _LISTS = ("high_risk_merchant_categories", "high_risk_countries")
+_TOP_KEYS = (*_THRESHOLDS, *_LISTS, "weights")
 
 
 class InvalidRules(ValueError):
@@ -67,12 +75,13 @@ def validate_rule_sets(documents: DataFrame) -> DataFrame:
     The faults, in order of precedence, are NOT_JSON, MISSING_KEY, UNKNOWN_KEY and BAD_VALUE. Nothing falls
     back on a default: a misplaced or misspelt weight rejects the document.
     """
-    shape = T.StructType([T.StructField(name, T.VariantType()) for name in (*_THRESHOLDS, *_LISTS, "weights")])
     document, weights = F.col("_document"), F.col("_weights")
-    numbers = {name: document[name] for name in _THRESHOLDS} | {name: weights[name] for name in WEIGHTS}
-    lists = {name: document[name] for name in _LISTS}
+    numbers = {name: document[f'"{name}"'] for name in _THRESHOLDS} | {name: weights[f'"{name}"'] for name in WEIGHTS}
+    lists = {name: _nested(document[f'"{name}"'], "array", "array<string>") for name in _LISTS}
     values = {name: value.try_cast("double") for name, value in numbers.items()}
-    values |= {name: value.try_cast("array<string>") for name, value in lists.items()}
+    values |= {name: F.transform(entries, unquoted) for name, entries in lists.items()}
+    required = F.array(*numbers.values(), *(document[f'"{name}"'] for name in _LISTS))
+    weight_names = F.array_distinct(F.json_object_keys(document['"weights"']))
     is_sound = (
         F.forall(F.array(*numbers.values()), _is_non_negative_number)
         & F.forall(F.array(*lists.values()), _is_list_of_strings)
@@ -80,15 +89,15 @@ def validate_rule_sets(documents: DataFrame) -> DataFrame:
     )
     status = (
         F.when(document.isNull(), "NOT_JSON")
-        .when(~F.forall(F.array(*numbers.values(), *lists.values()), _is_given), "MISSING_KEY")
-        .when(F.size(weights) > len(WEIGHTS), "UNKNOWN_KEY")
+        .when(F.exists(required, F.isnull), "MISSING_KEY")
+        .when(F.size(weight_names) > len(WEIGHTS), "UNKNOWN_KEY")
         .when(is_sound, "OK")
         .otherwise("BAD_VALUE")
     )
     rules = F.when(F.col("status") == "OK", F.struct(*(value.alias(name) for name, value in values.items())))
     checked = (
-        with_json_object(documents, "rules_json", shape, "_document")
-        .withColumn("_weights", document["weights"].try_cast("map<string,variant>"))
+        with_json_object(documents, keeping_quotes("rules_json"), quoted_shape(_TOP_KEYS), "_document")
+        .withColumn("_weights", _nested(document['"weights"'], "object", quoted_shape(WEIGHTS)))
         .withColumn("status", status)
         .select(*documents.columns, "status", rules.alias("rules"))
     )
@@ -113,14 +122,13 @@ def load_rules(spark: SparkSession, path: str | None = None) -> RiskRules:
     return RiskRules.from_row(checked.rules)
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _nested(text: Column, kind: str, shape: T.StructType | str) -> Column:
+    return F.when(json_kind(text) == kind, F.from_json(text, shape))
 
 
 def _is_non_negative_number(value: Column) -> Column:
     return (json_kind(value) == "number") & (value.try_cast("double") >= 0)
 
 
-def _is_list_of_strings(value: Column) -> Column:
-    entries = value.try_cast("array<variant>")
-    return F.forall(entries, lambda entry: json_kind(entry).eqNullSafe("string"))
+def _is_list_of_strings(entries: Column) -> Column:
+    return F.forall(entries, lambda entry: json_kind(entry) == "string")

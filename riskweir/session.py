@@ -5,15 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Splitting a hot key is worth an extra shuffle after the join. The library's own writes apply this on any session.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Splitting a hot key is worth an extra shuffle after the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A key repeated inside a nested JSON value is legal JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    **SPLIT_HOT_KEYS,
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a session of its own. Unless they share a class loader, each compiles all code anew.

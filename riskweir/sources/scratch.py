@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.schemas import CATEGORICAL_FIELDS
+from riskweir.session import SPLIT_HOT_KEYS, session_settings
 from riskweir.sources.files import OwnFiles
 
 WRITE_OPTIONS = {
@@ -63,7 +64,8 @@ class Stage:
         self.path = self._files.new_folder(f"{_run_folder(spark)}/stage-")
         observation = Observation()
         measures = [F.expr("count(*) AS count"), *(measure.alias(name) for name, measure in metrics.items())]
-        rows.observe(observation, *measures).write.options(**WRITE_OPTIONS).parquet(self.path)
+        with session_settings(spark, SPLIT_HOT_KEYS):
+            rows.observe(observation, *measures).write.options(**WRITE_OPTIONS).parquet(self.path)
         self.metrics: dict[str, Any] = observation.get
         self.count: int = self.metrics["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self.path)

@@ -56,6 +56,7 @@ VALUES = [
     ("is_international", '"TRUE"', None, True),
     ("is_international", '" true"', None, None),
     ("is_international", "1", None, None),
+    ("is_international", '{"a":1,"a":2}', None, None),
     ("currency", '""', "", ""),
     ("currency", "826", "826", "826"),
     ("currency", '{"code":[true]}', '{"code":[true]}', '{"code":[true]}'),
@@ -69,6 +70,7 @@ TIMES = [
     ("1738315800", HALF_PAST_NINE),
     ('"1738315800"', None),
     ("1738315800.5", None),
+    ("1738315800.0", None),
     ("99999999999999999999", None),
     ('"2025-02-30 09:30:00"', None),
     ('"2025-01-31 24:00:00"', None),
@@ -96,6 +98,14 @@ def test_a_wrong_value_spoils_only_its_own_field(spark, lenient):
         assert (row[name], row["malformed"], row["transaction_id"]) == (expected, expected is None, "T"), row["body"]
 
 
+def test_a_repeated_key_inside_a_wrong_value_leaves_the_other_types_as_they_are(spark):
+    wrong = '"is_international":[{"a":1,"a":2}],"iban":"a\\"b"'
+    others = ['"amount_gbp":12.5,"event_timestamp":1738315800', '"amount_gbp":"12.5","event_timestamp":"1738315800"']
+    sound, quoted = parse(spark, [f"{{{wrong},{fields}}}" for fields in others])
+    assert (sound["amount_gbp"], sound["event_timestamp"], sound["iban"]) == (12.5, HALF_PAST_NINE, 'a"b')
+    assert (quoted["amount_gbp"], quoted["event_timestamp"], quoted["iban"]) == (None, None, 'a"b')
+
+
 def test_absent_null_and_unknown_keys_are_no_fault(spark):
     for row in parse(spark, ["{}", ' {"amount_gbp": null}\n', '{"AMOUNT_GBP": 1, "fault": {"amount_gbp": 2}}']):
         assert not row["malformed"] and row["amount_gbp"] is None
@@ -168,3 +178,9 @@ def test_the_census_takes_the_last_value_of_a_repeated_key(spark):
     messages = feed(spark, "broker_messages", [message(0, '{"a": 1, "b": null, "a": "1"}'), message(1, "{}")])
     census = field_census(messages).select("field_name", "json_kind", "message_share")
     assert rows_of(census) == [("a", "string", 0.5), ("b", "null", 0.5)]
+
+
+def test_the_census_takes_a_message_whose_nested_object_repeats_a_key(spark):
+    messages = feed(spark, "broker_messages", [message(0, '{"meta": {"a": 1, "a": 2}, "x\\"y": "{", "": [true]}')])
+    census = field_census(messages).select("field_name", "json_kind")
+    assert rows_of(census) == [("", "array"), ("meta", "object"), ('x"y', "string")]
