@@ -2,6 +2,7 @@
 
 A floating-point sum depends on the order of its rows, so a rounded figure or a ranking built on one can change
 from run to run. Wherever that would show, amounts are summed as decimals, each in its shortest decimal form.
+That holds for every amount below 1e20. Spark has no decimal for larger ones, so they are added as doubles.
 """
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38,18)"
 _EXACT_LIMIT = 1e20
+_UNITS_PER_POUND = f"{10**18}BD"
 
 
 def is_finite(amount: Column | str) -> Column:
@@ -28,3 +30,16 @@ def exact_sum(amount: str, weight: Column | None = None) -> Column:
     """
     term = exact(amount) if weight is None else F.try_multiply(exact(amount), weight)
     return F.when(F.max(F.abs(amount)) < _EXACT_LIMIT, F.try_sum(term))
+
+
+def pounds_and_rest(amount: str) -> tuple[Column, Column]:
+    """The whole pounds, and the rest in units of 1e-18. Both are whole numbers whose sums cannot overflow."""
+    rest = F.pmod(exact(amount), F.lit(1)).cast("decimal(18,18)") * F.expr(_UNITS_PER_POUND)
+    return F.floor(exact(amount)), rest.cast("decimal(18,0)")
+
+
+def at_least_percent(part: tuple[Column, Column], whole: tuple[Column, Column], percent: int) -> Column:
+    """Whether one positive amount, or sum of them, reaches a percentage of another. Both are pounds and rest."""
+    surplus, unit = 100 * part[0] - percent * whole[0], F.expr(_UNITS_PER_POUND)
+    # No rest can outweigh a surplus this large, and a larger one would overflow.
+    return F.greatest(F.least(surplus, unit), -unit) * unit >= percent * whole[1] - 100 * part[1]

@@ -1 +1,4 @@
 """Models learned from the payments: factor weights, a classifier, peer groups, anomalies and rules."""
+
+# A limit on iterations that is never reached, so that only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -8,12 +8,14 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
+from riskweir.models import UNTIL_CONVERGED
 from riskweir.models.history import TRAITS, describe_payments, with_history
 from riskweir.operators.outcomes import with_fraud_flag
+from riskweir.operators.running import running, total
 from riskweir.sources.scratch import Stage, materialize
 
 log = logging.getLogger(__name__)
@@ -59,7 +61,9 @@ def profile_payments(silver: DataFrame, salt: Salt) -> DataFrame:
 
 def train(counted: DataFrame, model_path: str, penalty: float = 0.01) -> None:
     """Fit a model to profiles with ``is_fraud`` and a ``count``, and save it to a path that must not exist yet."""
-    learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=25, tol=1e-4, family="binomial")
+    learner = LogisticRegression(
+        weightCol="count", regParam=penalty, maxIter=UNTIL_CONVERGED, tol=1e-4, family="binomial"
+    )
     learner.fit(_with_features(counted).selectExpr("features", "double(is_fraud) AS label", "count")).save(model_path)
 
 
@@ -93,18 +97,16 @@ def backtest(silver: DataFrame, fraud_reports: DataFrame, salt: Salt, cut_off: d
 
 
 def areas_under_roc(scored: DataFrame, scores: Sequence[str]) -> list[float | None]:
-    """For each score column, the chance that a fraud outscores another payment; ties count half.
-
-    Scores lie from 0 to 1 and are told apart to five decimals, which bounds the rows that have to be ordered.
-    """
-    levels = (
+    """For each score column, the chance that a fraud outscores another payment; ties count half."""
+    per_score = (
         scored.unpivot("is_fraud", list(scores), "name", "score")
-        .groupBy("name", F.rint(F.col("score") * 1e5).alias("level"))
+        .groupBy("name", "score")
         .agg(F.expr("double(count_if(is_fraud)) AS frauds"), F.expr("count_if(NOT is_fraud) AS others"))
     )
-    outscored = F.sum("others").over(Window.partitionBy("name").orderBy("level")) - F.col("others") / 2
-    area = F.expr("try_divide(sum(frauds * outscored), sum(frauds) * sum(others))")
-    areas = dict(levels.withColumn("outscored", outscored).groupBy("name").agg(area).collect())
+    area = F.expr("try_divide(sum(frauds * (reached - others / 2)), sum(frauds) * sum(others))")
+    with Stage(per_score) as levels:
+        ranked = running(levels.rows, ["name"], ["score"], {"reached": total("others")})
+        areas = dict(ranked.groupBy("name").agg(area).collect())
     return [areas.get(name) for name in scores]
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweir.models import UNTIL_CONVERGED
 from riskweir.sources import files
 
 FEATURES = ("log_count", "log_amount", "card_share", "avg_risk_score")
@@ -46,7 +47,7 @@ class Segmentation:
         centres = [row.point for row in points.distinct().take(segments + 1)]
         # With no more different accounts than segments, each is a segment; Spark's k-means would fail on so few.
         if len(centres) > segments:
-            learner = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01)
+            learner = KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, tol=0.01)
             model = learner.fit(points.select(array_to_vector("point").alias("features")))
             centres = [centre.tolist() for centre in model.clusterCenters()]
         return cls(means, scales, sorted(centres))

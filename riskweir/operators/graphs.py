@@ -8,6 +8,7 @@ over the same edges many times first swap the names for numbers, which shuffle a
 
 import math
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     graph = Stage(_undirected(edges))
     while graph.count:
-        merge = (
+        merge = materialize(
             graph.rows.selectExpr("explode(array(src, dst)) AS node", "src")
             .groupBy("node")
             .agg(F.min("src").alias("component"))
         )
         merges.append(merge)
-        graph = Stage(_undirected(_relabel(graph.rows, merge)))
+        with graph:
+            graph = Stage(_undirected(_relabel(graph.rows, merge)))
     components = merges.pop() if merges else graph.rows.toDF("node", "component")
     for merge in reversed(merges):
         components = lookup(merge, components.toDF("component", "root"), "component", "left").selectExpr(
@@ -101,22 +103,23 @@ def personalised_pagerank(edges: DataFrame, steps: int, damping: float) -> DataF
     return nodes.rows.join(reached, "node", "left").selectExpr("name AS node", "is_seed", "ifnull(mass, 0) AS mass")
 
 
-def communities(edges: DataFrame, levels: int = 2, sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """``node`` and ``community`` by the Louvain method, over edges with a ``weight``; direction is ignored.
 
     Nodes move to the neighbouring community that raises modularity most, which keeps a hub from pulling all
-    its neighbours together. Each further level treats the communities of the one before as nodes.
+    its neighbours together. Each further level treats the communities of the one before as nodes. Moves and levels
+    go on until they raise the modularity by no more than ``min_gain``.
     """
     numbers = _number_nodes(edges)
     both_ways = _relabel(edges, numbers).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     arcs = Stage(_sum_arcs(both_ways), sum=F.sum("weight"))
     total_weight = arcs.metrics["sum"] or 1
-    membership = level = _move_nodes(arcs.rows, total_weight, sweeps)
-    for _ in range(levels - 1):
-        arcs = Stage(_sum_arcs(_relabel(arcs.rows, level)))
-        level = _move_nodes(arcs.rows, total_weight, sweeps)
-        membership = membership.toDF("node", "part").join(level.toDF("part", "community"), "part").drop("part")
-    return membership.join(numbers, "node").selectExpr("name AS node", "community")
+    membership = numbers.selectExpr("name AS node", "node AS community")
+    while (level := _move_nodes(arcs.rows, total_weight, min_gain)) is not None:
+        membership = lookup(membership.toDF("node", "part"), level.toDF("part", "community"), "part").drop("part")
+        with arcs:
+            arcs = Stage(_sum_arcs(_relabel(arcs.rows, level)))
+    return membership
 
 
 def _number_nodes(edges: DataFrame) -> DataFrame:
@@ -218,30 +221,44 @@ def _sum_arcs(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(arcs: DataFrame, total_weight: float, sweeps: int) -> DataFrame:
-    """One Louvain level over arcs that are listed in both directions."""
+def _move_nodes(arcs: DataFrame, total_weight: float, min_gain: float) -> DataFrame | None:
+    """One Louvain level over arcs that are listed in both directions; None if no moves raise the modularity."""
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = Stage(degrees.withColumn("community", F.col("node")))
-    for sweep in range(sweeps):
-        nodes = state.rows
-        ties = (
-            arcs.where("src != dst")
-            .join(nodes.selectExpr("node AS dst", "community AS choice"), "dst")
-            .selectExpr("src AS node", "choice", "weight")
-            .union(nodes.selectExpr("node", "community AS choice", "0 AS weight"))
-            .groupBy("node", "choice")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("volume"))
-        gain = f"weight - degree / {total_weight} * (volume - IF(choice = community, degree, 0))"
-        best = (
-            lookup(ties, volumes, "choice")
-            .join(nodes, "node")
-            .groupBy("node", "degree", "community")
-            .agg(F.expr(f"max_by(choice, ({gain}, choice = community, choice)) AS choice"))
+    start = state = best = Stage(degrees.withColumn("community", F.col("node")))
+    best_modularity, idle_sweeps = -math.inf, 0
+    # All nodes move at once. Allowing only one direction of id per sweep stops two from swapping forever.
+    for allowed in cycle((F.least, F.greatest)):
+        moved = _best_moves(arcs, state.rows, total_weight).withColumn("community", allowed("community", "choice"))
+        following = Stage(moved.drop("choice"), modularity=F.expr("ifnull(sum(present), 0)"))
+        modularity, idle_sweeps = following.metrics["modularity"] / total_weight, idle_sweeps + 1
+        if modularity > best_modularity + min_gain:
+            state, best, best_modularity, idle_sweeps = best, state, modularity, 0
+        if state is not best:
+            state.discard()
+        state = following
+        if idle_sweeps == 2:
+            state.discard()
+            return None if best is start else best.rows.select("node", "community")
+
+
+def _best_moves(arcs: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's best ``choice`` of community, and what it adds to the modularity in its ``present`` one."""
+    ties = (
+        arcs.where("src != dst")
+        .join(nodes.selectExpr("node AS dst", "community AS choice"), "dst")
+        .selectExpr("src AS node", "choice", "weight")
+        .union(nodes.selectExpr("node", "community AS choice", "0 AS weight"))
+        .groupBy("node", "choice")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("volume"))
+    gain = f"weight - degree / {total_weight} * (volume - IF(choice = community, degree, 0))"
+    return (
+        lookup(ties, volumes, "choice")
+        .join(nodes, "node")
+        .groupBy("node", "degree", "community")
+        .agg(
+            F.expr(f"max_by(choice, ({gain}, choice = community, choice)) AS choice"),
+            F.expr(f"max({gain}) FILTER (WHERE choice = community) AS present"),
         )
-        # All nodes move at once. Allowing only one direction of id per sweep stops two from swapping forever.
-        allowed = F.least if sweep % 2 == 0 else F.greatest
-        before, state = state, Stage(best.select("node", "degree", allowed("community", "choice").alias("community")))
-        before.discard()
-    return state.rows.select("node", "community")
+    )

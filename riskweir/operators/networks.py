@@ -77,26 +77,31 @@ def follow_scam_money(silver: DataFrame, fraud_reports: DataFrame, salt: Salt, w
     breadth-first and ends only when no new transfer is reached.
     """
     details = ["iban_hash", "counterparty_iban_hash", "amount_gbp", "event_timestamp"]
-    moved = materialize(transfers(silver, salt).select("transaction_id", *details))
+    # In order of time, so that a hop can skip the stretches that its frontier cannot reach.
+    timed = transfers(silver, salt).select("transaction_id", *details, F.unix_micros("event_timestamp").alias("at"))
+    moved = materialize(timed.sortWithinPartitions("at"))
     scams = moved.join(confirmed(fraud_reports).where("fraud_type = 'PUSH_PAYMENT'"), "transaction_id", "left_semi")
     reached = scams.withColumn("origin_transaction_id", F.col("transaction_id"))
     levels: list[Stage] = []
     while True:
-        hops = F.lit(len(levels)).alias("hops")
-        levels.append(Stage(reached.select("transaction_id", hops, "origin_transaction_id", *details)))
+        level = reached.select("transaction_id", F.lit(len(levels)).alias("hops"), "origin_transaction_id", *details)
+        time = F.unix_micros("event_timestamp")
+        levels.append(Stage(level, first=F.min(time), last=F.max(time)))
         if not levels[-1].count:
             return read_stages(levels)
-        reached = _onward(moved, levels[-1].rows, within).join(read_stages(levels), "transaction_id", "left_anti")
+        in_reach = moved.where(F.col("at").between(levels[-1].metrics["first"], levels[-1].metrics["last"] + within))
+        reached = _onward(in_reach, levels[-1].rows, read_stages(levels), within)
 
 
-def _onward(moved: DataFrame, frontier: DataFrame, within: int) -> DataFrame:
-    """The transfers that follow one in ``frontier``, each with the least origin among those it follows."""
+def _onward(moved: DataFrame, frontier: DataFrame, known: DataFrame, within: int) -> DataFrame:
+    """The transfers not yet ``known`` that follow one in ``frontier``, each with the least origin among those."""
     period = floor_to(F.unix_micros("event_timestamp"), within)
     receipts = frontier.selectExpr(
         "counterparty_iban_hash AS iban_hash", "event_timestamp", "origin_transaction_id AS origin"
     )
     watched = receipts.select("iban_hash", F.explode(F.array(period, period + within)).alias("period"))
-    candidates = moved.withColumn("period", period).join(watched, ["iban_hash", "period"], "left_semi").drop("period")
+    near = moved.withColumn("period", period).join(watched, ["iban_hash", "period"], "left_semi").drop("period", "at")
+    candidates = materialize(near.join(known, "transaction_id", "left_anti"))
     followed = nearby(candidates, receipts, "iban_hash", (-within, -1), {"origin_transaction_id": least("origin")})
     return followed.where("origin_transaction_id IS NOT NULL")
 

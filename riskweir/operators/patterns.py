@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, HOUR, SECOND, floor_to, utc_date
-from riskweir.functions.money import exact
+from riskweir.functions.money import at_least_percent, exact, pounds_and_rest
 from riskweir.functions.salt import Salt
 from riskweir.operators.dedup import first_per_key
 from riskweir.operators.rules import HIGH_VALUE_GBP, STANDARD_RULES, RiskRules
@@ -14,8 +14,6 @@ from riskweir.schemas import VERDICT_FIELDS
 from riskweir.sources.scratch import materialize
 
 PROBE_LIMIT_GBP = 5.0
-# Amounts below this add up exactly, even by the hundred million; larger ones are added as doubles.
-_OUTSIZE_GBP = 1e12
 
 
 def transfers(silver: DataFrame, salt: Salt) -> DataFrame:
@@ -120,27 +118,25 @@ def passed_through(silver: DataFrame, salt: Salt, min_percent: int = 80, within:
     incoming = moved.where(is_high_value()).selectExpr(
         "transaction_id", "counterparty_iban_hash AS recipient_iban_hash", "event_timestamp", "amount_gbp"
     )
-    is_outsize = F.col("amount_gbp") >= _OUTSIZE_GBP
+    pounds, rest = pounds_and_rest("amount_gbp")
     outgoing = moved.select(
         F.col("iban_hash").alias("recipient_iban_hash"),
         "event_timestamp",
         F.lit(1).alias("one"),
         F.col("event_timestamp").alias("sent_at"),
-        F.when(~is_outsize, exact("amount_gbp")).alias("sent"),
-        F.when(is_outsize, F.col("amount_gbp")).alias("sent_outsize"),
-    )
-    folds = {
-        "onward_count": total("one"),
-        "onward": total("sent"),
-        "onward_outsize": total("sent_outsize"),
-        "first_onward_at": least("sent_at"),
-    }
+        pounds.alias("sent_pounds"),
+        rest.alias("sent_rest"),
+        F.when(pounds.isNull(), F.col("amount_gbp")).alias("sent_outsize"),
+    )
+    folds = {name: total(f"sent_{name}") for name in ("pounds", "rest", "outsize")}
+    folds |= {"onward_count": total("one"), "first_onward_at": least("sent_at")}
     onward = nearby(incoming, outgoing, "recipient_iban_hash", (1, within), folds).withColumn(
-        "onward_amount_gbp", F.expr("ifnull(double(onward), 0) + ifnull(onward_outsize, 0)")
+        "onward_amount_gbp", F.expr("ifnull(double(pounds) + double(rest) / 1e18, 0) + ifnull(outsize, 0)")
+    )
+    is_enough = F.coalesce(
+        F.when(F.isnull("outsize"), at_least_percent((F.col("pounds"), F.col("rest")), (pounds, rest), min_percent)),
+        F.col("onward_amount_gbp") >= min_percent / 100 * F.col("amount_gbp"),
     )
-    is_about_enough = F.col("onward_amount_gbp") >= min_percent / 100 * F.col("amount_gbp")
-    is_exactly_enough = F.col("onward") * 100 >= exact("amount_gbp") * min_percent
-    is_enough = F.when(is_outsize | F.col("onward_outsize").isNotNull(), is_about_enough).otherwise(is_exactly_enough)
     return onward.where(is_enough).select(*incoming.columns, "onward_count", "onward_amount_gbp", "first_onward_at")
 
 

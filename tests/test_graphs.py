@@ -80,3 +80,10 @@ def test_communities_find_planted_groups_despite_a_shared_biller_and_rank_fraud_
     assert groups_of((row.iban_hash, row.community_id) for row in members) == set(expected)
     for row in members:
         assert (row.community_rank, row.fraud_count) == ((1, 2) if row.iban_hash in expected[0] else (2, 0))
+
+
+def test_communities_grow_over_as_many_levels_as_raise_the_modularity(spark):
+    # Pairs in fours in eights. A heavy link elsewhere makes each of these three merges worth while.
+    links = [(n, n + step, 16 // step**2) for step in (1, 2, 4) for n in range(0, 32, 2 * step)] + [(98, 99, 4000)]
+    edges = frame(spark, "src string, dst string, weight long", [(name(a), name(b), weight) for a, b, weight in links])
+    assert groups_of(rows_of(graphs.communities(edges))) == named(*(range(n, n + 8) for n in range(0, 32, 8)), (98, 99))

@@ -49,7 +49,7 @@ def test_the_classifier_beats_the_rules_on_later_payments(spark, sample_dir, tmp
     assert scores.is_fraud.equals(truth.is_fraud[truth.event_timestamp >= learning.TRAINING_ENDS])
     model, rules = (area_under_roc(scores[name], scores.is_fraud) for name in ("fraud_probability", "risk_score"))
     assert model >= 0.75 and model > rules
-    assert (result.model_auc, result.rules_auc) == pytest.approx((model, rules), abs=1e-3)
+    assert (result.model_auc, result.rules_auc) == pytest.approx((model, rules), abs=1e-12)
 
 
 def test_the_classifier_scores_null_and_unseen_values(spark, awkward_dir):
