@@ -26,7 +26,7 @@ def compact(
     ``only_small_files``, parts whose files average half the target stay as they are, so the work follows what
     was added since the last run and not the size of the table.
     """
-    sizes = {name: files.usage(table.spark, table.part_path(name)) for name in table.version().parts}
+    sizes = _part_sizes(table)
     if only_small_files:
         sizes = {name: size for name, size in sizes.items() if 2 * size.bytes < size.files * target_file_bytes}
     file_count, byte_count = sum(size.files for size in sizes.values()), sum(size.bytes for size in sizes.values())
@@ -69,6 +69,17 @@ def overlapping_file_pairs(table: Table, time_column: str) -> DataFrame:
     return swept.agg(F.expr("ifnull(sum(open) FILTER (WHERE step >= 0), 0) AS overlapping_pairs"))
 
 
+def _part_sizes(table: Table) -> dict[str, files.Usage]:
+    """The files and bytes of each part, from one listing that Spark spreads over the cluster."""
+    parts = table.version().parts
+    if len(parts) < 2:
+        return {name: files.usage(table.spark, table.part_path(name)) for name in parts}
+    listing = table.spark.read.load([*map(table.part_path, parts)], "binaryFile", recursiveFileLookup=True)
+    name = F.substring_index(F.substring_index("path", "/", -3 if table.partition_by else -2), "/", 2)
+    sizes = listing.groupBy(name).agg(F.count("*"), F.sum("length")).collect()
+    return {part: files.Usage(*usage) for part, *usage in sizes}
+
+
 def _rewrite(table: Table, parts: Sequence[str], columns: Sequence[str], file_count: int) -> int:
     within = [table.partition_by] if table.partition_by else []
     stored = table.scan(table.version().schema, parts)

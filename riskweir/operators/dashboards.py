@@ -1,12 +1,16 @@
-"""The four dashboard views. Each function defines its named SQL view in the session and returns it."""
+"""The four dashboard views. Each function defines its view in the lake's database of the catalogue and returns it.
+
+A view always shows the current version of its table, in every session.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskweir.functions.calendar import to_micros
 from riskweir.operators.cases import PENDING
 from riskweir.operators.validation import AWAITING_REVIEW
+from riskweir.sources.lake import Lake
 
 _FRAUD_KPIS = """
 SELECT hour_bucket, transaction_type, risk_label, transaction_count,
@@ -18,21 +22,21 @@ SELECT hour_bucket, transaction_type, risk_label, transaction_count,
        CASE WHEN exact_score_sum >= 0.6 * transaction_count THEN 'Red'
             WHEN exact_score_sum >= 0.4 * transaction_count THEN 'Amber'
             ELSE 'Green' END AS rag_status
-FROM gold_fraud_kpis
+FROM {source}
 ORDER BY hour_bucket DESC
 """
 
 _SAR_QUEUE = f"""
 SELECT transaction_id, iban_hash, counterparty_iban_hash, round(amount_gbp, 2) AS amount_gbp, transaction_type,
        merchant_category, country_code, event_timestamp, risk_score, risk_label, sar_triggered_at, sar_status
-FROM gold_sar_queue
+FROM {{source}}
 WHERE sar_status = '{PENDING}'
 ORDER BY sar_triggered_at DESC
 """
 
 _DEAD_LETTER = f"""
 SELECT transaction_id, failure_category, review_status, captured_at
-FROM gold_dead_letters
+FROM {{source}}
 WHERE review_status = '{AWAITING_REVIEW}'
 ORDER BY captured_at DESC
 """
@@ -48,37 +52,35 @@ SELECT date_from_unix_date(int(floor(unix_seconds(hour_bucket) / 86400))) AS rep
        double(round(100BD * sum(sar_count) / sum(transaction_count), 4)) AS sar_rate_pct,
        double(round(sum(cast(avg_risk_score AS decimal(14, 4))) / count(*), 4)) AS avg_risk_score,
        max(max_amount_gbp) AS max_single_txn_gbp
-FROM vw_fraud_kpis
+FROM {source}
 WHERE hour_bucket >= timestamp_micros({as_of_micros} - 86400000000)
 GROUP BY 1
 ORDER BY report_date DESC
 """
 
 
-def fraud_kpi_view(kpis: DataFrame) -> DataFrame:
+def fraud_kpi_view(lake: Lake) -> DataFrame:
     """``vw_fraud_kpis``: rounded hourly KPIs, newest first, coloured by the unrounded mean score."""
-    kpis.createOrReplaceTempView("gold_fraud_kpis")
-    return _define(kpis.sparkSession, "vw_fraud_kpis", _FRAUD_KPIS)
+    return _define(lake, "vw_fraud_kpis", _FRAUD_KPIS.format(source=lake.expose("fraud_kpis")))
 
 
-def sar_queue_view(queue: DataFrame) -> DataFrame:
+def sar_queue_view(lake: Lake) -> DataFrame:
     """``vw_sar_queue``: the cases that await review, newest first."""
-    queue.createOrReplaceTempView("gold_sar_queue")
-    return _define(queue.sparkSession, "vw_sar_queue", _SAR_QUEUE)
+    return _define(lake, "vw_sar_queue", _SAR_QUEUE.format(source=lake.expose("sar_queue")))
 
 
-def dead_letter_view(dead_letters: DataFrame) -> DataFrame:
+def dead_letter_view(lake: Lake) -> DataFrame:
     """``vw_dead_letter``: the dead letters that await an operator, newest first."""
-    dead_letters.createOrReplaceTempView("gold_dead_letters")
-    return _define(dead_letters.sparkSession, "vw_dead_letter", _DEAD_LETTER)
+    return _define(lake, "vw_dead_letter", _DEAD_LETTER.format(source=lake.expose("dead_letters")))
 
 
-def executive_summary_view(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:
+def executive_summary_view(lake: Lake, as_of: datetime | None = None) -> DataFrame:
     """``vw_executive_summary``: the last 24 hours of ``vw_fraud_kpis`` by date, as of now or of a fixed time."""
     as_of_micros = to_micros(as_of) if as_of else "unix_micros(current_timestamp())"
-    return _define(spark, "vw_executive_summary", _EXECUTIVE_SUMMARY.format(as_of_micros=as_of_micros))
+    query = _EXECUTIVE_SUMMARY.format(source=f"{lake.database}.vw_fraud_kpis", as_of_micros=as_of_micros)
+    return _define(lake, "vw_executive_summary", query)
 
 
-def _define(spark: SparkSession, name: str, query: str) -> DataFrame:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return spark.table(name)
+def _define(lake: Lake, name: str, query: str) -> DataFrame:
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.database}.{name} AS {query}")
+    return lake.spark.table(f"{lake.database}.{name}")

@@ -16,6 +16,7 @@ from riskweir.operators.tiers import assess_messages, dead_letter_rows
 from riskweir.plans.inputs import DEMO_SALT, HISTORY_ENDS, arrived_before, scratch_lake, scratch_table, silver
 from riskweir.sources.feeds import feed_path, last_arrival, read_feed, read_messages
 from riskweir.sources.files import OwnFiles
+from riskweir.sources.lake import Lake
 from riskweir.sources.scratch import work_folder
 
 
@@ -56,38 +57,38 @@ def broker_to_dashboard(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SA
     settings = {name: f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")}
     settings["source"] = {"kind": "folder", "path": feed_path(data_dir, "broker_messages")}
     OwnFiles(spark).publish_text(f"{root}/settings.json", json.dumps(settings))
-    run_chain(spark, Settings.load(spark, f"{root}/settings.json"), salt)
-    return spark.table("vw_fraud_kpis").drop("calculated_at")
+    deployment = Settings.load(spark, f"{root}/settings.json")
+    run_chain(spark, deployment, salt)
+    return spark.table(f"{deployment.lake(spark).database}.vw_fraud_kpis").drop("calculated_at")
 
 
 def vw_fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI dashboard: hourly figures, rounded, with a red, amber or green status."""
-    table = scratch_lake(spark).fraud_kpis
-    table.append(kpis.hourly_kpis(silver(spark, data_dir)))
-    return dashboards.fraud_kpi_view(table.read()).drop("calculated_at")
+    return _kpi_dashboard(scratch_lake(spark), data_dir).drop("calculated_at")
 
 
 def vw_executive_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The executive dashboard: the KPIs of the 24 hours up to ``as_of``, by default the last arrival, by date."""
-    vw_fraud_kpis(spark, data_dir)
-    return dashboards.executive_summary_view(spark, as_of or last_arrival(read_feed(spark, data_dir, "payments")))
+    lake = scratch_lake(spark)
+    _kpi_dashboard(lake, data_dir)
+    return dashboards.executive_summary_view(lake, as_of or last_arrival(read_feed(spark, data_dir, "payments")))
 
 
 def vw_sar_queue(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
     """The compliance dashboard: cases that await review, dated by the arrival of their payment."""
-    queue = scratch_lake(spark).sar_queue
+    lake = scratch_lake(spark)
     opened = cases.open_cases(silver(spark, data_dir, salt), triggered_at=F.col("enqueued_time"))
-    queue.append(cases.with_case_status(opened, read_feed(spark, data_dir, "sar_reviews")))
-    return dashboards.sar_queue_view(queue.read())
+    lake.sar_queue.append(cases.with_case_status(opened, read_feed(spark, data_dir, "sar_reviews")))
+    return dashboards.sar_queue_view(lake)
 
 
 def vw_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators' dashboard: dead letters that await review, dated by their arrival."""
-    table = scratch_lake(spark).dead_letters
+    lake = scratch_lake(spark)
     letters = dead_letter_rows(assess_messages(read_messages(spark, data_dir), DEMO_SALT))
     letters = letters.withColumn("captured_at", F.col("enqueued_time"))
-    table.append(cases.with_review_status(letters, read_feed(spark, data_dir, "dead_letter_reviews")))
-    return dashboards.dead_letter_view(table.read())
+    lake.dead_letters.append(cases.with_review_status(letters, read_feed(spark, data_dir, "dead_letter_reviews")))
+    return dashboards.dead_letter_view(lake)
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +99,8 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_daily_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily history in UK time, with the mean score over payments and a seven-day SAR rate."""
     return kpis.daily_history(silver(spark, data_dir))
+
+
+def _kpi_dashboard(lake: Lake, data_dir: str) -> DataFrame:
+    lake.fraud_kpis.append(kpis.hourly_kpis(silver(lake.spark, data_dir)))
+    return dashboards.fraud_kpi_view(lake)

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import utc_date
 from riskweir.functions.salt import Salt
 from riskweir.jobs import layout
 from riskweir.jobs.loading import load_first_versions
@@ -15,22 +14,18 @@ from riskweir.plans.inputs import DEMO_SALT, HISTORY_ENDS, arrived_before, scrat
 from riskweir.schemas import HASHED_EVENT_FIELDS, VERDICT_FIELDS
 from riskweir.sources import files
 from riskweir.sources.feeds import read_feed
-from riskweir.sources.merge import upsert
+from riskweir.sources.keyed import KeyedTable
 
 
 def merge_upsert(
     spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT, cut_off: datetime = HISTORY_ENDS
 ) -> DataFrame:
     """Upsert the arrivals from ``cut_off`` on into a table of the earlier ones, and tell what became of each row."""
-    payments, table = read_feed(spark, data_dir, "payments"), scratch_table(spark, "silver", gather_by="event_date")
-    is_history = arrived_before(cut_off)
-    history, changes = (
-        build_silver(payments.where(arrivals), salt).withColumn("event_date", utc_date("event_timestamp"))
-        for arrivals in (is_history, ~is_history)
-    )
-    upsert(table, history, ["transaction_id"], check_keys=False)
+    payments, is_history = read_feed(spark, data_dir, "payments"), arrived_before(cut_off)
+    table = KeyedTable(scratch_table(spark, "silver"), ["transaction_id"])
+    table.upsert(build_silver(payments.where(is_history), salt), check_keys=False)
     held_before = table.read().select("transaction_id", F.lit("UPDATED").alias("merge_action"))
-    upsert(table, changes, ["transaction_id"])
+    table.upsert(build_silver(payments.where(~is_history), salt))
     merged = table.read()
     kept = merged.where(is_history).withColumn("merge_action", F.lit("KEPT"))
     taken = merged.where(~is_history).join(held_before, "transaction_id", "left").fillna("INSERTED", "merge_action")

@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Per Spark application, the paths that it has created.
+_made_by_run: dict[str, set[str]] = {}
+
 
 class Usage(NamedTuple):
     files: int
@@ -67,13 +70,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 class OwnFiles:
     """Creates files and folders, and is the only way the library moves or deletes any.
 
-    An instance touches nothing but what it created itself, so a wrong argument, setting or data value can
-    never remove data that was there before the run.
+    It touches nothing but what the same run, one Spark application, created through it. So a wrong argument, setting
+    or data value can never remove data that was there before the run.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: set[str] = set()
+        self._made = _made_by_run.setdefault(spark.sparkContext.applicationId, set())
 
     def __contains__(self, path: str) -> bool:
         return path in self._made
@@ -85,7 +88,7 @@ class OwnFiles:
         return folder
 
     def written_to(self, folder: str) -> list[str]:
-        """The names that a job has put into one of this instance's folders; each can then be handled alone."""
+        """The names that a job has put into one of this run's folders; each can then be handled alone."""
         self._require(folder)
         names = [name for name in names_in(self._spark, folder) if not name.startswith(("_", "."))]
         self._made.update(f"{folder}/{name}" for name in names)

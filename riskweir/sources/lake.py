@@ -1,28 +1,37 @@
 """The stored tables of one deployment."""
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from riskweir.sources import files
+from riskweir.sources import catalogue, files
 from riskweir.sources.table import Table
 
 
 class Lake:
-    """Bronze, silver and the gold tables. Build one per run: it remembers which files that run has written."""
+    """Bronze, silver and the gold tables.
+
+    Their views lie in ``database`` of Spark's catalogue, by default one that is named after the gold folder.
+    """
 
-    def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str):
+    def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str, database: str | None = None):
         self.spark = spark
+        self.database = database or f"riskweir_{hashlib.sha256(gold.encode()).hexdigest()[:12]}"
         self._gold = gold
         self.bronze = Table(spark, bronze, partition_by="ingest_date", gather_by="ingest_date")
         self.silver = Table(spark, silver, partition_by="transaction_type")
-        self.dead_letters = Table(spark, f"{gold}/dead_letters", partition_by="failure_category")
+        self.dead_letters = self._followed("dead_letters", partition_by="failure_category")
         self.commits = Table(spark, f"{gold}/stream_commits")
         self.quarantine = Table(spark, f"{gold}/quarantine")
-        self.fraud_kpis = Table(spark, f"{gold}/fraud_kpis")
-        self.sar_queue = Table(spark, f"{gold}/sar_queue")
+        self.fraud_kpis = self._followed("fraud_kpis")
+        self.sar_queue = self._followed("sar_queue")
         self.case_files = Table(
             spark, f"{gold}/case_files", partition_by="event_date", gather_by="event_date", file_format="json"
         )
         self.erasure_log = Table(spark, f"{gold}/erasure_log")
+        self.pending_deletions = Table(spark, f"{gold}/pending_deletions")
+        self.sessions = Table(spark, f"{gold}/sessions", partition_by="session_status")
         self.run_log = Table(spark, f"{gold}/run_log")
 
     @classmethod
@@ -37,3 +46,19 @@ class Lake:
     def live_tables(self) -> list[Table]:
         """The tables that live jobs have written so far."""
         return [self.live(name) for name in files.names_in(self.spark, f"{self._gold}/live")]
+
+    def hashed_tables(self) -> list[Table]:
+        """The tables that can hold hashed identifiers."""
+        stored = [self.silver, self.dead_letters, self.quarantine, self.sar_queue, self.case_files, self.sessions]
+        return stored + self.live_tables()
+
+    def expose(self, name: str) -> str:
+        """Put ``fraud_kpis``, ``sar_queue`` or ``dead_letters`` in the catalogue, and return its name there."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self._gold + '/catalogue'!r}")
+        catalogue.expose(getattr(self, name), f"{self.database}.{name}")
+        return f"{self.database}.{name}"
+
+    def _followed(self, name: str, **layout: str) -> Table:
+        """A gold table whose view, once defined, follows its versions."""
+        repoint = partial(catalogue.repoint, f"{self.database}.{name}")
+        return Table(self.spark, f"{self._gold}/{name}", on_publish=repoint, **layout)

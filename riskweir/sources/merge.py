@@ -15,6 +15,8 @@ from riskweir.operators.skew import lookup
 from riskweir.sources.scratch import Stage
 from riskweir.sources.table import PART, ConcurrentChange, Load, Table, Version
 
+_LISTED_KEYS = 500
+
 
 class DuplicateKeys(ValueError):
     """The rows to merge hold a key more than once, so the outcome would be arbitrary."""
@@ -34,7 +36,7 @@ def upsert(
     key twice is refused; one that was just grouped by its keys can do without ``check_keys``.
     """
     current = table.version()
-    incoming = _write_unique(table, source, keys) if check_keys else table.write(source)
+    incoming = write_unique(table, source, keys) if check_keys else table.write(source)
     touched, survivors = _rewrite_without(table, current, table.rows_of(incoming).select(*keys), delete_where)
     table.publish([*survivors, incoming], dropping=touched, only_after=current)
     return incoming.row_count
@@ -47,14 +49,15 @@ def insert_new(table: Table, source: DataFrame, keys: Sequence[str], order: Sequ
     """
 
     def write(rows: DataFrame) -> Load:
-        return table.write(rows) if order else _write_unique(table, rows, keys)
+        return table.write(rows) if order else write_unique(table, rows, keys)
 
     current, candidates = table.version(), first_per_key(source, keys, order) if order else source
     if current.parts:
         with Stage(candidates) as staged:
             if not staged.count:
                 return 0
-            known = _match(table.rows_of(current).select(*keys), staged.rows.select(*keys), "left_semi")
+            stored = table.rows_of(current).where(_may_match(staged, keys[0]))
+            known = _match(stored.select(*keys), staged.rows.select(*keys), "left_semi")
             incoming = write(_match(staged.rows, known, "left_anti"))
     else:
         incoming = write(candidates)
@@ -98,12 +101,21 @@ def delete_matching(table: Table, unwanted: DataFrame) -> None:
         table.publish(survivors, dropping=touched)
 
 
+def _may_match(rows: Stage, key: str) -> Column:
+    """A test by which the scan of a table that is clustered on the key skips all files but those of a few rows."""
+    if rows.count > _LISTED_KEYS:
+        return F.lit(True)
+    values = [value for (value,) in rows.rows.select(key).dropna().collect()]
+    return F.col(key).isNull() | F.col(key).isin(values)
+
+
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     condition = " AND ".join(f"candidate.`{name}` <=> wanted.`{name}`" for name in keys.columns)
     return rows.alias("candidate").join(keys.alias("wanted"), F.expr(condition), how)
 
 
-def _write_unique(table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
+def write_unique(table: Table, rows: DataFrame, keys: Sequence[str]) -> Load:
+    """Write rows to new parts, unless they hold a key twice."""
     load = table.write(rows)
     if load.row_count > 1:
         per_key = table.rows_of(load).groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -18,6 +18,7 @@ from riskweir.schemas import EVENT_FIELDS, FEEDS
 SALT_TEXT = "made-up-test-salt"
 SALT = Salt(SALT_TEXT)
 START = datetime(2025, 3, 1, 10, tzinfo=UTC)
+STANDARD_RULES_JSON = (Path(__file__).parents[1] / "configs" / "standard_rules.json").read_text()
 
 # Field values that make a payment suspicious: high-value, international and in a high-risk category.
 SUSPICIOUS = {"amount_gbp": 7200.5, "is_international": True, "merchant_category": "CRYPTO"}
@@ -95,3 +96,13 @@ def deliver(folder: Path, rows: Iterable[dict], feed_name: str = "broker_message
     """Add one file of rows to the folder that a stream reads."""
     folder.mkdir(exist_ok=True)
     pq.write_table(as_arrow(feed_name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def spoil_column(path: str, column: str) -> None:
+    """Deliberately corrupt a column's data but not its statistics, so that only a scan that skips it can succeed."""
+    file, data = pq.ParquetFile(path), bytearray(Path(path).read_bytes())
+    chunk = file.metadata.row_group(0).column(file.schema.names.index(column))
+    start = chunk.dictionary_page_offset or chunk.data_page_offset
+    data[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
+    Path(path).write_bytes(data)
+    Path(path).with_name(f".{Path(path).name}.crc").unlink()

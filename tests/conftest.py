@@ -1,9 +1,11 @@
 import os
+from collections.abc import Callable
 
 import pytest
 
 from riskweir.operators import skew
 from riskweir.session import build_session
+from riskweir.sources import files
 from riskweir.sources.lake import Lake
 from tests.awkward import awkward_feeds
 from tests.builders import write_feeds
@@ -36,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -52,3 +56,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def begin_new_run(monkeypatch) -> Callable[[], None]:
+    """Call it, and the tables opened from then on own no file that was written before, as in a later application."""
+    return lambda: monkeypatch.setattr(files, "_made_by_run", {})

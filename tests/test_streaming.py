@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
+from riskweir.functions.calendar import to_micros
 from riskweir.plans import sql
 from riskweir.plans.inputs import DEMO_SALT
 from riskweir.schemas import BROKER_MESSAGES, PAYMENTS, PII_FIELDS
@@ -21,7 +22,19 @@ from riskweir.streaming.ingest import start_case_queue, start_first_arrivals, st
 from riskweir.streaming.queries import await_all
 from riskweir.streaming.replay import Replay, Timetable, play
 from riskweir.streaming.sessions import STATUS, start_account_sessions
-from tests.builders import SALT, SALT_TEXT, START, SUSPICIOUS, as_arrow, at, deliver, frame, message, payment
+from tests.builders import (
+    SALT,
+    SALT_TEXT,
+    START,
+    SUSPICIOUS,
+    as_arrow,
+    at,
+    deliver,
+    frame,
+    message,
+    payment,
+    write_feeds,
+)
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -49,6 +62,31 @@ def sequence_numbers(table: Table) -> list[int]:
     return [number for (number,) in rows_of(table.read().select("sequence_number"))]
 
 
+def play_live_jobs(lake, data_dir: str, timetable: Timetable, checkpoints) -> dict:
+    """The results of the live jobs on payments, by the name of their statement. Every large payment is a spike."""
+    payments = Replay(read_feed(lake.spark, data_dir, "payments"), timetable=timetable, close=True)
+    reviews = Replay(read_feed(lake.spark, data_dir, "sar_reviews"), "acted_at", timetable, close=True)
+    outputs = {
+        "stream_hourly_kpis": alerts.live_hourly_kpis(payments.stream),
+        "alert_fraud_spike": alerts.high_value_spikes(payments.stream, limit=0),
+        "velocity_sliding": alerts.busy_accounts(payments.stream, DEMO_SALT),
+        "stream_probe_then_large": alerts.card_testing_pairs(payments.stream, DEMO_SALT),
+        "stream_sar_overdue": alerts.overdue_cases(payments.stream, reviews.stream),
+    }
+
+    def resume():
+        yield start_account_sessions(payments.stream, lake.sessions, f"{checkpoints}/sessions", DEMO_SALT, None)
+        yield from (output.start(lake.live(name), f"{checkpoints}/{name}", None) for name, output in outputs.items())
+
+    play([payments, reviews], resume)
+    sessions = lake.sessions.read().drop(STATUS)
+    return {name: lake.live(name).read() for name in outputs} | {"stream_account_sessions": sessions}
+
+
+def stated(data_dir: str, name: str) -> pa.Table:
+    return run_sql(data_dir, sql.statement(name).replace("count(*) > 50", "count(*) > 0"))
+
+
 def fail(*_, **__):
     raise OSError("storage is away")
 
@@ -104,6 +142,8 @@ def test_first_arrivals_survive_a_batch_that_is_run_twice(spark, topic, tmp_path
     deliver(topic, [payment(1), payment(4, transaction_id="T3", event_timestamp=at(days=400))], "payments")
     drain()
     assert rows_of(table.read().select("transaction_id", "receipt_id")) == [("T1", 1), ("T3", 4)]
+    state = spark.read.load(str(tmp_path / "checkpoint"), "statestore")
+    assert rows_of(state.select("key.*", "value.*")) == [("T1", 3), ("T3", 1)]
 
 
 def test_state_is_released_and_a_future_date_drops_nothing(spark, lake, topic, tmp_path):
@@ -120,28 +160,54 @@ def test_state_is_released_and_a_future_date_drops_nothing(spark, lake, topic, t
     assert rows_of(lake.live("kpis").read().select("transaction_count")) == [(6,)] * 47
 
 
+def test_an_open_window_holds_totals_and_not_its_payments(spark, lake, topic, tmp_path):
+    flood = [payment(n, event_timestamp=at(seconds=n % 600), amount_gbp=n + 0.5) for n in range(5000)]
+    deliver(topic, [*flood, payment(9000, event_timestamp=at(minutes=21))], "payments")
+    payments = broker.folder_stream(spark, str(topic), schema=PAYMENTS)
+    outputs = {"kpis": alerts.live_hourly_kpis(payments), "velocity": alerts.busy_accounts(payments, SALT)}
+    await_all(output.start(lake.live(name), f"{tmp_path}/{name}", None) for name, output in outputs.items())
+    for name in outputs:
+        states = [spark.read.load(f"{tmp_path}/{name}", "statestore", operatorId=operator) for operator in (0, 1)]
+        assert 0 < sum(len(row) for state in states for row in state.toJSON().collect()) < 5000
+
+
+def test_a_timed_trigger_keeps_storing_the_untimely_payments(spark, lake, topic, tmp_path):
+    deliver(topic, [payment(1, enqueued_time=at(minutes=10)), payment(2, enqueued_time=at(seconds=601))], "payments")
+    untimely = alerts.untimely_payments(broker.folder_stream(spark, str(topic), schema=PAYMENTS), SALT)
+    query = untimely.start(lake.live("untimely"), f"{tmp_path}/checkpoint", "200 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "next", [payment(3, enqueued_time=at(seconds=-1)), payment(4, amount_gbp=None)], "payments")
+        (tmp_path / "next/0.parquet").rename(topic / "1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = lake.live("untimely").read().select("receipt_id", "account_id_hash")
+    assert rows_of(stored) == [(2, SALT.digest("ACC-1")), (3, SALT.digest("ACC-1"))]
+
+
+def test_no_date_that_a_sender_chooses_ends_the_live_results(spark, lake, tmp_path):
+    # Four hours, each a batch with two probes and a suspicious payment. The first also has two forged dates.
+    kinds = [{"amount_gbp": 1.0}, {"amount_gbp": 2.0}, SUSPICIOUS]
+    honest = [payment(n, event_timestamp=at(hours=n // 3, minutes=n % 3), **kinds[n % 3]) for n in range(12)]
+    forged = [
+        payment(90 + month) | {"event_timestamp": datetime(9999, month, day, tzinfo=UTC), **SUSPICIOUS}
+        for month, day in ((1, 1), (12, 31))
+    ]
+    timetable = Timetable(cuts=tuple(to_micros(at(hours=hour)) for hour in (1, 2, 3)), partitions=1)
+    results = play_live_jobs(lake, write_feeds(tmp_path / "forged", payments=forged + honest), timetable, tmp_path)
+    honest_dir = write_feeds(tmp_path / "honest", payments=honest)
+    for name, result in results.items():
+        assert result.count() >= 4
+        assert_same_rows(result, stated(honest_dir, name))
+
+
 def test_batch_boundaries_inside_windows_do_not_change_the_alerts(spark, lake, awkward_dir, tmp_path):
     # Most awkward payments fall within a few days; these slices cut right through one busy half hour of them.
     first_cut = int(datetime(2025, 3, 31, 0, 0, 1, tzinfo=UTC).timestamp()) * 10**6
     timetable = Timetable(cuts=(first_cut, first_cut + 600 * 10**6), partitions=2)
-    payments = Replay(read_feed(spark, awkward_dir, "payments"), timetable=timetable, close=True)
-    reviews = Replay(read_feed(spark, awkward_dir, "sar_reviews"), "acted_at", timetable, close=True)
-    outputs = {
-        "stream_hourly_kpis": alerts.live_hourly_kpis(payments.stream),
-        "velocity_sliding": alerts.busy_accounts(payments.stream, DEMO_SALT),
-        "stream_probe_then_large": alerts.card_testing_pairs(payments.stream, DEMO_SALT),
-        "stream_sar_overdue": alerts.overdue_cases(payments.stream, reviews.stream),
-    }
-    sessions = Table(spark, f"{tmp_path}/sessions", partition_by=STATUS)
-
-    def resume():
-        yield start_account_sessions(payments.stream, sessions, f"{tmp_path}/progress", DEMO_SALT, None)
-        yield from (output.start(lake.live(name), f"{tmp_path}/{name}", None) for name, output in outputs.items())
-
-    play([payments, reviews], resume)
-    results = {name: lake.live(name).read() for name in outputs} | {"stream_account_sessions": sessions.read()}
-    for name, result in results.items():
-        assert_same_rows(result.drop(STATUS), run_sql(awkward_dir, sql.statement(name)))
+    for name, result in play_live_jobs(lake, awkward_dir, timetable, tmp_path).items():
+        assert_same_rows(result, stated(awkward_dir, name))
 
 
 def test_a_session_stays_open_across_a_crash_and_is_left_alone_once_closed(spark, topic, tmp_path, monkeypatch):

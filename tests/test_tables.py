@@ -14,9 +14,10 @@ from riskweir.schemas import SchemaMismatch
 from riskweir.session import session_settings
 from riskweir.sources import scratch
 from riskweir.sources.files import OwnFiles
+from riskweir.sources.keyed import KeyedTable
 from riskweir.sources.merge import DuplicateKeys, insert_new, update_column, upsert
-from riskweir.sources.table import ConcurrentChange, Table
-from tests.builders import at, frame
+from riskweir.sources.table import ConcurrentChange, Load, Table
+from tests.builders import at, frame, spoil_column
 from tests.comparing import in_order, plan_text, rows_of
 
 
@@ -52,6 +53,38 @@ def test_upsert_rewrites_only_the_files_that_it_touches(table, pairs):
     assert rows_of(table.read()) == in_order([(0, "OLD"), (1, "NEW"), (10, None), (11, None), (12, None)])
 
 
+def test_a_keyed_upsert_writes_only_its_source_until_the_table_is_folded(table, pairs):
+    keyed, changes = KeyedTable(table, ["id"]), [(None, "NEW"), (500, None), *((n, "NEW") for n in range(0, 400, 20))]
+    stored = dict.fromkeys([None, *range(400)], "OLD")
+    keyed.upsert(pairs(*stored.items()).repartition(8))
+    untouched = table.version().parts
+    for _ in range(2):
+        keyed.upsert(pairs(*changes))
+        assert rows_of(keyed.read()) == in_order((stored | dict(changes)).items())
+    assert table.version().parts[:8] == untouched and table.read().count() == len(stored) + 2 * len(changes)
+    with pytest.raises(DuplicateKeys):
+        keyed.upsert(pairs((2, "A"), (2, "B")))
+    assert keyed.fold() == table.read().count() == 402
+    keyed.upsert(pairs((20, "NEWER")))
+    assert rows_of(keyed.read()) == in_order((stored | dict(changes) | {20: "NEWER"}).items())
+
+
+def test_a_few_new_rows_are_compared_only_with_the_files_that_can_hold_their_keys(table, pairs):
+    for first in (0, 100):
+        table.append(pairs(*((first + n, "OLD") for n in range(50))))
+    spoil_column(table.part_path(table.version().parts[0]), "id")
+    assert insert_new(table, pairs((120, "AGAIN"), (170, "NEW")), ["id"]) == 1
+
+
+def test_the_record_of_an_append_does_not_grow_with_the_table(spark, table, pairs):
+    schema = pairs().schema
+    for number in range(130):
+        table.publish([Load(schema, tuple(f"_load={number:03}/part-{part}" for part in range(4)), 1)])
+    sizes = [path.stat().st_size for path in sorted(Path(table.path, "versions").glob("*.json"))]
+    assert sorted(sizes)[-2] < sizes[1] + 10
+    assert Table(spark, table.path).version() == table.version() and len(table.version(99).parts) == 4 * 99
+
+
 def test_insert_new_keeps_stored_rows(table, pairs):
     insert_new(table, pairs((1, "SUBMITTED")), ["id"])
     source = pairs((1, "PENDING"), (2, "SECOND"), (2, "FIRST"))
@@ -156,8 +189,9 @@ def test_vacuum_keeps_every_version_that_was_current_within_the_period(table, pa
     assert table.version_numbers() == [3] and len(list(Path(table.path).rglob("*.parquet"))) == 1
 
 
-def test_vacuum_only_reports_the_files_of_an_earlier_run(spark, table, pairs):
+def test_vacuum_only_reports_the_files_of_an_earlier_run(spark, table, pairs, begin_new_run):
     table.append(pairs((1, "A")))
+    begin_new_run()
     later_run = Table(spark, table.path)
     later_run.replace(pairs((2, "B")))
     cleanup = later_run.vacuum(timedelta(0))
