@@ -8,8 +8,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir.config import Settings
+from riskweir.functions.salt import Salt
 from riskweir.jobs import chain, gold, recovery, retention
 from riskweir.jobs.reports import REPORTS, Stored
+from riskweir.operators.parsing import parse_events
+from riskweir.operators.privacy import trace_subjects
 from riskweir.operators.rules import load_rules
 from riskweir.plans.catalogue import PLANS
 from riskweir.schemas import FEEDS
@@ -32,10 +35,10 @@ def alerts(spark: SparkSession, settings: Settings, until_drained: bool) -> None
     await_all(chain.start_configured_alerts(spark, settings, settings.salt(), until_drained=until_drained))
 
 
-def update_gold(spark: SparkSession, settings: Settings, last_hours: int | None, replace_queued_cases: bool) -> None:
-    """Merge the KPIs and the suspicious-activity cases of silver into gold."""
-    lake, since = settings.lake(spark), None if last_hours is None else _ago(hours=last_hours)
-    chain.record_run(lake, "gold", gold.run_gold(lake, since=since, replace_queued_cases=replace_queued_cases))
+def update_gold(spark: SparkSession, settings: Settings, rebuild: bool, replace_queued_cases: bool) -> None:
+    """Merge what has changed in silver since the last run into the KPIs and the suspicious-activity cases."""
+    lake = settings.lake(spark)
+    chain.record_run(lake, "gold", gold.run_gold(lake, rebuild=rebuild, replace_queued_cases=replace_queued_cases))
 
 
 def run_all(spark: SparkSession, settings: Settings) -> None:
@@ -78,14 +81,26 @@ def tidy(spark: SparkSession, settings: Settings) -> None:
 
 
 def expire(spark: SparkSession, settings: Settings) -> None:
-    """Drop the dates past retention from bronze, and print the paths to delete."""
-    bronze = settings.lake(spark).bronze
-    _print_paths(retention.expire_bronze(bronze, _ago().date(), settings.bronze_retention_days).left_to_remove)
+    """Drop the dates past retention from bronze. Fails, and prints the paths to delete, while raw data remains."""
+    cleanup = retention.expire_bronze(settings.lake(spark), _ago().date(), settings.bronze_retention_days)
+    _require_gone(cleanup.data_left)
 
 
 def erase(spark: SparkSession, settings: Settings, feed: str) -> None:
-    """Drop the messages that erasure requests apply to from bronze, and print the paths to delete."""
-    _print_paths(retention.erase_subjects(settings.lake(spark), _read(spark, "subject_requests", feed)).left_to_remove)
+    """Drop the messages of erasure subjects from bronze. Fails, and prints the paths to delete, while any remains."""
+    _require_gone(retention.erase_subjects(settings.lake(spark), _read(spark, "subject_requests", feed)).data_left)
+
+
+def trace(spark: SparkSession, settings: Settings, feed: str, output: str | None) -> None:
+    """List the stored transactions of the account ids and IBANs named in trace requests."""
+    transactions = Stored(settings.lake(spark), settings).transactions()
+    _deliver(trace_subjects(transactions, _read(spark, "subject_requests", feed), settings.salt()), output)
+
+
+def rotate_salt(spark: SparkSession, settings: Settings, old_salt_variable: str) -> None:
+    """Bring all stored hashes under the present salt. Fails, and prints the paths to delete, while old ones remain."""
+    lake, old = settings.lake(spark), Salt.from_environment(old_salt_variable)
+    _require_gone(retention.rotate_stored_salt(lake, parse_events(lake.bronze.read()), old, settings.salt()))
 
 
 def show(spark: SparkSession, settings: Settings, view: str) -> None:
@@ -95,7 +110,7 @@ def show(spark: SparkSession, settings: Settings, view: str) -> None:
 
 def report(spark: SparkSession, settings: Settings, name: str, output: str | None) -> None:
     """Draw an investigation or monitoring report from the stored tables."""
-    _deliver(REPORTS[name](Stored(settings.lake(spark), settings.salt)), output)
+    _deliver(REPORTS[name](Stored(settings.lake(spark), settings)), output)
 
 
 def generate(spark: SparkSession, folder: str, rows: int, malformed: int, seed: int) -> None:
@@ -151,13 +166,15 @@ def build_parser() -> argparse.ArgumentParser:
     for stream in (ingest, alerts):
         command(stream, "settings").add_argument("--until-drained", action="store_true", help="stop once caught up")
     updating = command(update_gold, "settings")
-    updating.add_argument("--last-hours", type=int, help="merge only this many recent event hours")
+    updating.add_argument("--rebuild", action="store_true", help="recompute all hours")
     updating.add_argument("--replace-queued-cases", action="store_true", help="also resets their status")
     command(reconcile, "settings").add_argument("--last-days", type=int, help="search only recent ingest dates")
     for job in (run_all, tidy, expire):
         command(job, "settings")
     for job in (decide_cases, replay_dead_letters, erase):
         command(job, "settings").add_argument("feed", help="Parquet file or folder of the decisions or requests")
+    command(trace, "settings", "feed").add_argument("--output", help="new folder for the whole result")
+    command(rotate_salt, "settings").add_argument("old_salt_variable", help="the variable that holds the old salt")
     command(show, "settings").add_argument("view", choices=_VIEWS)
     generating = command(generate, "folder")
     generating.add_argument("--rows", type=int, default=100_000)
@@ -192,3 +209,9 @@ def _read(spark: SparkSession, feed_name: str, path: str) -> DataFrame:
 def _print_paths(paths: Sequence[str]) -> None:
     for path in paths:
         print(path)
+
+
+def _require_gone(paths: Sequence[str]) -> None:
+    _print_paths(paths)
+    if paths:
+        raise SystemExit(f"the data is still in {len(paths)} paths of earlier runs; delete them and run this again")

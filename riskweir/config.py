@@ -7,15 +7,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir.functions.salt import Salt
+from riskweir.operators.cases import BACKLOG_LIMIT, SUBMISSION_TARGET_MINUTES
+from riskweir.operators.consumer_log import DETECTION_TARGET_SECONDS, LAG_LIMIT_SECONDS
 from riskweir.sources import broker, files
 from riskweir.sources.lake import Lake
+from riskweir.streaming.alerts import CARD_TESTING_LANES, DEAD_LETTER_SPIKE_LIMIT, HIGH_VALUE_SPIKE_LIMIT
 
 _SOURCES = {"folder": broker.folder_stream, "kafka": broker.kafka_stream}
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``source`` holds a ``kind``, folder or kafka, and the arguments of that kind's stream reader."""
+    """``source`` holds a ``kind``, folder or kafka, and the arguments of that kind's stream reader.
+
+    ``reviews_folder`` is where analysts' actions arrive as Parquet files, and ``database`` where the dashboard views
+    lie in Spark's catalogue.
+    """
 
     source: dict[str, Any]
     bronze: str
@@ -30,6 +37,15 @@ class Settings:
     target_file_megabytes: int = 128
     version_retention_hours: int = 168
     bronze_retention_days: int = 90
+    reviews_folder: str | None = None
+    database: str | None = None
+    detection_target_seconds: float = DETECTION_TARGET_SECONDS
+    submission_target_minutes: int = SUBMISSION_TARGET_MINUTES
+    lag_limit_seconds: float = LAG_LIMIT_SECONDS
+    high_value_spike_limit: int = HIGH_VALUE_SPIKE_LIMIT
+    dead_letter_spike_limit: int = DEAD_LETTER_SPIKE_LIMIT
+    backlog_limit: int = BACKLOG_LIMIT
+    card_testing_lanes: int = CARD_TESTING_LANES
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Settings":
@@ -53,7 +69,7 @@ class Settings:
         return Salt.from_environment(self.salt_variable)
 
     def lake(self, spark: SparkSession) -> Lake:
-        return Lake(spark, bronze=self.bronze, silver=self.silver, gold=self.gold)
+        return Lake(spark, bronze=self.bronze, silver=self.silver, gold=self.gold, database=self.database)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         arguments = dict(self.source)

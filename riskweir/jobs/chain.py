@@ -2,6 +2,8 @@
 
 import json
 import logging
+from collections import Counter
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -16,10 +18,13 @@ from riskweir.jobs.layout import compact
 from riskweir.operators import dashboards
 from riskweir.operators.parsing import as_payments
 from riskweir.operators.rules import load_rules
+from riskweir.schemas import FEEDS
+from riskweir.sources import broker
 from riskweir.sources.lake import Lake
 from riskweir.sources.table import Table, side_by_side
 from riskweir.streaming import alerts
-from riskweir.streaming.ingest import start_case_queue, start_ingest
+from riskweir.streaming.ingest import OUTPUTS, start_case_queue, start_ingest
+from riskweir.streaming.sessions import start_account_sessions
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +32,9 @@ log = logging.getLogger(__name__)
 def run_chain(spark: SparkSession, settings: Settings, salt: Salt) -> dict[str, int]:
     """Ingest all waiting messages, update and tidy gold, define the dashboard views and log the run."""
     lake = settings.lake(spark)
-    start_configured_ingest(lake, settings, salt, until_drained=True).awaitTermination()
-    landed = {"bronze_rows": lake.bronze, "silver_rows": lake.silver, "dead_letter_rows": lake.dead_letters}
-    sizes = {name: table.read().count for name, table in landed.items()}
-    counts = side_by_side(spark, sizes) | run_gold(lake)
+    landed = Counter(dict.fromkeys(OUTPUTS, 0))
+    start_configured_ingest(lake, settings, salt, until_drained=True, on_batch=landed.update).awaitTermination()
+    counts = dict(landed) | run_gold(lake)
     tidy_gold(lake, settings)
     define_dashboards(lake)
     record_run(lake, "chain", counts)
@@ -38,7 +42,12 @@ def run_chain(spark: SparkSession, settings: Settings, salt: Salt) -> dict[str,
 
 
 def start_configured_ingest(
-    lake: Lake, settings: Settings, salt: Salt, *, until_drained: bool = False
+    lake: Lake,
+    settings: Settings,
+    salt: Salt,
+    *,
+    until_drained: bool = False,
+    on_batch: Callable[[dict[str, int]], None] | None = None,
 ) -> StreamingQuery:
     """Start the main stream, from the broker to bronze, silver, the dead letters and the consumer's log."""
     return start_ingest(
@@ -50,22 +59,34 @@ def start_configured_ingest(
         rules=load_rules(lake.spark, settings.rules_file),
         lenient=settings.lenient_parsing,
         log_commits=True,
+        lag_limit_seconds=settings.lag_limit_seconds,
+        on_batch=on_batch,
     )
 
 
 def start_configured_alerts(
     spark: SparkSession, settings: Settings, salt: Salt, *, until_drained: bool = False
 ) -> list[StreamingQuery]:
-    """Start the live case queue, and the live KPIs and alerts, each of which has its own table in ``lake.live``."""
+    """Start the live case queue, the sessions, and the live KPIs and alerts, each with its table in ``lake.live``.
+
+    Overdue cases are watched only if the settings name a folder of reviews.
+    """
     messages, rules = settings.messages(spark), load_rules(spark, settings.rules_file)
     payments, lateness = as_payments(messages, lenient=settings.lenient_parsing), settings.watermark_minutes
     outputs = {
         "hourly_kpis": alerts.live_hourly_kpis(payments, rules, lateness),
-        "high_value_spikes": alerts.high_value_spikes(payments, lateness_minutes=lateness),
-        "dead_letter_spikes": alerts.dead_letter_spikes(messages, lateness_minutes=lateness),
+        "high_value_spikes": alerts.high_value_spikes(payments, settings.high_value_spike_limit, lateness),
+        "dead_letter_spikes": alerts.dead_letter_spikes(messages, settings.dead_letter_spike_limit, lateness),
         "busy_accounts": alerts.busy_accounts(payments, salt, lateness_minutes=lateness),
-        "card_testing": alerts.card_testing_pairs(payments, salt, lateness_minutes=lateness),
+        "card_testing": alerts.card_testing_pairs(
+            payments, salt, lanes=settings.card_testing_lanes, lateness_minutes=lateness
+        ),
+        "untimely_payments": alerts.untimely_payments(payments, salt, lateness),
     }
+    if settings.reviews_folder:
+        reviews = broker.folder_stream(spark, settings.reviews_folder, schema=FEEDS["sar_reviews"])
+        due = settings.submission_target_minutes
+        outputs["overdue_cases"] = alerts.overdue_cases(payments, reviews, due, rules, lateness)
     lake, interval = settings.lake(spark), None if until_drained else settings.trigger_interval
     queries = [output.start(lake.live(name), settings.checkpoint(name), interval) for name, output in outputs.items()]
     cases = start_case_queue(
@@ -77,13 +98,15 @@ def start_configured_alerts(
         rules=rules,
         lenient=settings.lenient_parsing,
     )
-    return [*queries, cases]
+    sessions = start_account_sessions(
+        payments, lake.sessions, settings.checkpoint("sessions"), salt, interval, rules=rules, lateness_minutes=lateness
+    )
+    return [*queries, cases, sessions]
 
 
 def tidy_gold(lake: Lake, settings: Settings) -> list[str]:
-    """Compact both gold tables, each by its own time column, and vacuum them; return the paths left to remove."""
-    orders = {lake.fraud_kpis: "hour_bucket", lake.sar_queue: "event_timestamp"}
-    return _tidy(lake.spark, orders, settings, only_small_files=False)
+    """Merge the small files of both gold tables, and vacuum them; return the paths left to remove."""
+    return _tidy(lake.spark, {lake.fraud_kpis: "hour_bucket", lake.sar_queue: "transaction_id"}, settings)
 
 
 def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
@@ -95,16 +118,16 @@ def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
         lake.commits: "committed_at",
         **{table: table.version().schema.names[0] for table in lake.live_tables()},
     }
-    return _tidy(lake.spark, orders, settings, only_small_files=True)
+    return _tidy(lake.spark, orders, settings)
 
 
 def define_dashboards(lake: Lake) -> dict[str, DataFrame]:
-    """Define the four views in the session, over the current versions of the stored tables."""
+    """Define the four views in the catalogue, where they follow the stored tables from now on."""
     return {
-        "vw_fraud_kpis": dashboards.fraud_kpi_view(lake.fraud_kpis.read()),
-        "vw_executive_summary": dashboards.executive_summary_view(lake.spark),
-        "vw_sar_queue": dashboards.sar_queue_view(lake.sar_queue.read()),
-        "vw_dead_letter": dashboards.dead_letter_view(lake.dead_letters.read()),
+        "vw_fraud_kpis": dashboards.fraud_kpi_view(lake),
+        "vw_executive_summary": dashboards.executive_summary_view(lake),
+        "vw_sar_queue": dashboards.sar_queue_view(lake),
+        "vw_dead_letter": dashboards.dead_letter_view(lake),
     }
 
 
@@ -115,9 +138,9 @@ def record_run(lake: Lake, job: str, counts: dict[str, int]) -> None:
     lake.run_log.append(lake.spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"))
 
 
-def _tidy(spark: SparkSession, orders: dict[Table, str], settings: Settings, only_small_files: bool) -> list[str]:
+def _tidy(spark: SparkSession, orders: dict[Table, str], settings: Settings) -> list[str]:
     """Compact and vacuum tables, ordering the files of each by the column that it is looked up by most."""
-    rewrite = partial(compact, target_file_bytes=settings.target_file_bytes, only_small_files=only_small_files)
+    rewrite = partial(compact, target_file_bytes=settings.target_file_bytes, only_small_files=True)
     rewritten = side_by_side(spark, {table.path: partial(rewrite, table, [column]) for table, column in orders.items()})
     log.info("compaction rewrote %s rows", rewritten)
     retention = timedelta(hours=settings.version_retention_hours)

@@ -1,57 +1,66 @@
 """From silver to gold: the hourly KPIs and the queue of suspicious activity reports."""
 
 import logging
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskweir.functions.calendar import utc_hour
+from riskweir.functions.calendar import HOUR, utc_hour
 from riskweir.operators.cases import case_decisions, case_files, open_cases
 from riskweir.operators.kpis import KPI_KEYS, hourly_kpis
 from riskweir.operators.scoring import is_sar
-from riskweir.operators.tiers import current_transactions
+from riskweir.operators.skew import lookup
+from riskweir.operators.tiers import current_transactions, holds_deliveries
+from riskweir.schemas import MESSAGE_KEY
 from riskweir.sources.lake import Lake
 from riskweir.sources.merge import insert_new, replace_matching, update_column, upsert
-from riskweir.sources.scratch import Stage
-from riskweir.sources.table import Table, side_by_side
+from riskweir.sources.scratch import Stage, materialize
+from riskweir.sources.table import Table, Version, side_by_side
 
 log = logging.getLogger(__name__)
 
-_BULKY_CASE_FIELDS = ("iban_hash", "counterparty_iban_hash", "merchant_category")
+# The KPI table records under this name the version of silver that gold is up to date with; 0 stands for none.
+_SILVER_VERSION = "silver"
+_KPI_INPUTS = ("event_timestamp", "transaction_type", "amount_gbp", "risk_score", "risk_label")
+_CASE_INPUTS = ("transaction_id", "iban_hash", "counterparty_iban_hash", "merchant_category", "country_code")
+# A scan is given at most so many ranges of time, drawn from at most so many hours.
+_SCAN_RANGES = 100
+_LISTED_HOURS = 100_000
 
 
 def run_gold(
-    lake: Lake, *, since: datetime | None = None, until: datetime | None = None, replace_queued_cases: bool = False
+    lake: Lake, *, until: datetime | None = None, rebuild: bool = False, replace_queued_cases: bool = False
 ) -> dict[str, int]:
-    """Merge the KPIs and the cases of stored silver into gold, leaving out any rows that arrived from ``until`` on.
+    """Bring the KPIs and the cases in line with stored silver, leaving out any rows that arrived from ``until`` on.
 
-    With ``since``, which suits an hourly run, only the event hours from that one on are recomputed, and cases come
-    from those hours and from all later arrivals. A run without it also brings the KPIs of older hours in line with
-    late rows and corrections. Queued cases are left alone unless ``replace_queued_cases``, which resets their status.
+    Gold remembers the version of silver that it last saw. Only the hours of the transactions that changed since are
+    recomputed, those that a correction leaves included, so the result always equals that of a ``rebuild``. The counts
+    returned cover the recomputed hours. Queued cases are left alone unless ``replace_queued_cases``, which resets
+    their status.
     """
-
-    def in_scope(time: str) -> Column:
-        if since is None:
-            return F.lit(True)
-        return F.col(time) >= since.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
-
-    silver, seen = lake.silver.read(), Observation()
-    if until:
-        silver = silver.where(F.col("enqueued_time") < until)
-    kpis = hourly_kpis(current_transactions(silver.where(in_scope("event_timestamp"))))
-    kpis = kpis.observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
-    recent = silver.where(in_scope("event_timestamp") | in_scope("enqueued_time"))
-    # Only cases need these columns, so all other rows go through the shuffle without them.
-    slimmed = recent.withColumns({name: F.when(is_sar(), F.col(name)) for name in _BULKY_CASE_FIELDS})
-    # A correction can take the last payment out of a group, which then has to go.
-    emptied = in_scope("hour_bucket")
+    silver, seen = lake.silver.read((version := lake.silver.version()).number), Observation()
+    changed = None if until or rebuild or replace_queued_cases else _changes_since_last_run(lake, version)
+    if changed is None:
+        hours = None
+        transactions = current_transactions(silver.where(F.col("enqueued_time") < until) if until else silver)
+    else:
+        hours = _hours_of(_times_of_all_versions(silver, changed))
+        transactions = _transactions_in(silver, hours)
+    if holds_deliveries(silver):
+        # Only cases need these columns, so all other rows are stored without them.
+        for_cases = (F.when(is_sar(), F.col(name)).alias(name) for name in _CASE_INPUTS)
+        transactions = materialize(transactions.select(*_KPI_INPUTS, *for_cases, "enqueued_time", *MESSAGE_KEY))
+    kpis = hourly_kpis(transactions).observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
     merges = {
-        "kpi_rows": partial(upsert, lake.fraud_kpis, kpis, KPI_KEYS, delete_where=emptied, check_keys=False),
-        "cases_queued": partial(queue_cases, lake.sar_queue, current_transactions(slimmed), replace_queued_cases),
+        "kpi_rows": partial(_merge_kpis, lake.fraud_kpis, kpis, hours),
+        "cases_queued": partial(queue_cases, lake.sar_queue, transactions, replace_queued_cases),
     }
     counts = side_by_side(lake.spark, merges) | seen.get
+    # This goes last: until it is recorded, another run finds the same changes and repeats both merges.
+    lake.fraud_kpis.publish([], batch=(_SILVER_VERSION, 0 if until else version.number))
     log.info("gold: %(kpi_rows)d KPI rows, %(sar_eligible)d SAR-eligible transactions, %(cases_queued)d queued", counts)
     return counts
 
@@ -68,15 +77,9 @@ def refresh_hours(kpis: Table, silver: DataFrame, changed_times: DataFrame, **la
 
     Groups that have become empty are deleted. ``labels`` become constant columns of the fresh rows.
     """
-    touched = changed_times.toDF("time").select(utc_hour("time").alias("hour_bucket")).distinct()
-    with Stage(touched, first=F.expr("ifnull(unix_micros(min(hour_bucket)), 0)")) as hours:
-        # Unlike the join on hours, this bound reaches the scan and skips the files of all earlier history. It
-        # hides no correction, since a row is only ever superseded by one with the same or a later time.
-        recent = silver.where(f"event_timestamp >= timestamp_micros({hours.metrics['first']})")
-        fresh = hourly_kpis(current_transactions(recent), hours.rows)
-        load = kpis.write(fresh.withColumns({name: F.lit(value) for name, value in labels.items()}))
-        replace_matching(kpis, hours.rows, load)
-    return load.row_count
+    with _hours_of(changed_times) as hours:
+        fresh = hourly_kpis(_transactions_in(silver, hours))
+        return _merge_kpis(kpis, fresh.withColumns({name: F.lit(value) for name, value in labels.items()}), hours)
 
 
 def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
@@ -88,5 +91,80 @@ def record_decisions(queue: Table, sar_reviews: DataFrame) -> int:
 def export_case_files(silver: DataFrame, sar_reviews: DataFrame, table: Table) -> int:
     """Replace the report entries of the pending cases, and return their number."""
     entries = table.replace(case_files(silver, sar_reviews))
-    table.vacuum(timedelta(0))
+    if left := table.vacuum(timedelta(0)).data_left:
+        log.warning("the entries that earlier runs exported are still in storage: %s", ", ".join(left))
     return entries
+
+
+def _merge_kpis(table: Table, kpis: DataFrame, hours: Stage | None) -> int:
+    """Replace the KPIs of some hours, or of all. A correction can empty a group, which then has to go."""
+    if hours is None:
+        return upsert(table, kpis, KPI_KEYS, delete_where=F.lit(True), check_keys=False)
+    load = table.write(kpis)
+    if hours.count or not table.exists():
+        replace_matching(table, hours.rows, load)
+    return load.row_count
+
+
+def _changes_since_last_run(lake: Lake, now: Version) -> DataFrame | None:
+    """The id and event time of the rows that have entered or left silver; None if that can no longer be told."""
+    last_seen = lake.fraud_kpis.version().last_batches.get(_SILVER_VERSION)
+    if not last_seen:
+        return None
+    try:
+        before, after = set(lake.silver.version(last_seen).parts), set(now.parts)
+        added, dropped = (lake.silver.scan(now.schema, parts) for parts in (after - before, before - after))
+    except (FileNotFoundError, AnalysisException):
+        log.warning("version %d of silver has been removed, so gold is rebuilt", last_seen)
+        return None
+    # A row that compaction only moved to another file cancels out.
+    return materialize(
+        added.withColumn("sign", F.lit(1))
+        .union(dropped.withColumn("sign", F.lit(-1)))
+        .groupBy("transaction_id", "event_timestamp", F.xxhash64(*now.schema.names))
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0")
+        .select("transaction_id", "event_timestamp")
+    )
+
+
+def _times_of_all_versions(silver: DataFrame, changed: DataFrame) -> DataFrame:
+    versions = silver.select(*changed.columns).join(changed, "transaction_id", "left_semi")
+    return (changed.union(versions) if holds_deliveries(silver) else changed).select("event_timestamp")
+
+
+def _hours_of(times: DataFrame) -> Stage:
+    hours = times.toDF("time").select(utc_hour("time").alias("hour_bucket")).distinct()
+    return Stage(hours, first=F.expr("ifnull(unix_micros(min(hour_bucket)), 0)"))
+
+
+def _transactions_in(silver: DataFrame, hours: Stage) -> DataFrame:
+    """The current version of each transaction, if it lies in one of the hours. Other files are skipped."""
+    from_first_hour = silver.where(F.col("event_timestamp") >= F.timestamp_micros(F.lit(hours.metrics["first"])))
+    in_hours = utc_hour("event_timestamp") == F.col("hour_bucket")
+    found = current_transactions(from_first_hour.where(_covering(hours)).join(hours.rows, in_hours, "left_semi"))
+    if not holds_deliveries(silver):
+        return found
+    # Outside these hours, only a later time can supersede a row. Two columns tell, and only for the ids found.
+    found = materialize(found)
+    latest = (
+        from_first_hour.join(found.select("transaction_id"), "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(F.max("event_timestamp").alias("event_timestamp"))
+    )
+    return lookup(found, latest, latest.columns, "left_semi")
+
+
+def _covering(hours: Stage) -> Column:
+    """Ranges of event time that hold all the hours but not the widest gaps. Unlike a join, they reach the scan."""
+    if not 0 < hours.count <= _LISTED_HOURS:
+        return F.lit(hours.count > 0)
+    starts = sorted(start for (start,) in hours.rows.select(F.unix_micros("hour_bucket")).collect())
+    gaps = [(before + HOUR, after) for before, after in zip(starts, starts[1:]) if after > before + HOUR]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _SCAN_RANGES - 1]
+    edges = sorted([starts[0], *(edge for gap in widest for edge in gap), starts[-1] + HOUR])
+    ranges = (
+        f"(event_timestamp >= timestamp_micros({start}) AND event_timestamp < timestamp_micros({end}))"
+        for start, end in zip(edges[::2], edges[1::2])
+    )
+    return F.expr(" OR ".join(ranges))

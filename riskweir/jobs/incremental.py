@@ -8,6 +8,7 @@ out, and ``purge_replaced`` drops them from the files whenever a rewrite is conv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweir.functions.calendar import utc_date
 from riskweir.functions.salt import Salt
 from riskweir.jobs.gold import refresh_hours
 from riskweir.operators.dedup import last_per_key
@@ -32,7 +33,7 @@ def absorb_payments(
     known = silver.rows_of(before).join(payments.select("transaction_id").distinct(), "transaction_id", "left_semi")
     held = last_per_key(known, ["transaction_id"], _PRECEDENCE).select("transaction_id", precedence.alias("replaced"))
     is_newer = F.col("replaced").isNull() | (precedence > F.col("replaced"))
-    load = silver.write(incoming.join(held, "transaction_id", "left").where(is_newer))
+    load = silver.write(incoming.join(held, "transaction_id", "left").where(is_newer), arrange=_by_event_time)
     if load.row_count or not kpis.exists():
         afterwards = _standing(silver.scan(before.schema, [*before.parts, *load.parts]))
         times = silver.rows_of(load).select(F.explode(F.array("event_timestamp", "replaced.event_timestamp")))
@@ -52,6 +53,12 @@ def purge_replaced(silver: Table) -> None:
     delete_matching(silver, _replaced_receipts(silver.read()))
 
 
+def _by_event_time(rows: DataFrame) -> DataFrame:
+    """A date's rows together and in order of time, so that the refresh of a few hours reads little else."""
+    dated = rows.withColumn("_date", utc_date("event_timestamp"))
+    return dated.hint("rebalance", "_date").drop("_date").sortWithinPartitions("event_timestamp")
+
+
 def _standing(stored: DataFrame) -> DataFrame:
     return stored.join(_replaced_receipts(stored), "receipt_id", "left_anti").select(*PAYMENT_SILVER_FIELDS)
 

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.models.anomalies import anomaly_scores
-from riskweir.operators import accounts, consumer_log, feed_quality, kpis, networks, patterns
+from riskweir.operators import accounts, cases, consumer_log, feed_quality, kpis, networks, patterns
 from riskweir.operators.parsing import as_payments
+from riskweir.operators.rules import load_rules
+from riskweir.operators.scoring import is_high_value
 from riskweir.operators.tiers import current_transactions, daily_balance
+from riskweir.schemas import FEEDS
 from riskweir.sources.lake import Lake
 
 
@@ -18,7 +22,10 @@ class Stored:
     """What a report may read. The salt is fetched only by the reports that need it."""
 
     lake: Lake
-    salt: Callable[[], Salt]
+    settings: Settings
+
+    def salt(self) -> Salt:
+        return self.settings.salt()
 
     def messages(self) -> DataFrame:
         return self.lake.bronze.read()
@@ -32,8 +39,18 @@ class Stored:
     def commits(self) -> DataFrame:
         return self.lake.commits.read()
 
+    def reviews(self) -> DataFrame:
+        if not self.settings.reviews_folder:
+            raise ValueError("this report needs reviews_folder in the settings")
+        return self.lake.spark.read.schema(FEEDS["sar_reviews"]).parquet(self.settings.reviews_folder)
+
+    def high_value(self) -> DataFrame:
+        rules = load_rules(self.lake.spark, self.settings.rules_file)
+        return self.transactions().where(is_high_value(rules.high_value_threshold_gbp))
+
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
+    "high-value": Stored.high_value,
     "daily-history": lambda data: kpis.daily_history(data.transactions()),
     "riskiest-accounts": lambda data: accounts.riskiest_accounts(data.transactions()),
     "account-profiles": lambda data: accounts.account_profiles(data.transactions()),
@@ -53,6 +70,14 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "gateway-incidents": lambda data: feed_quality.gateway_incidents(data.messages()),
     "schema-drift": lambda data: feed_quality.field_census(data.messages()),
     "offset-audit": lambda data: consumer_log.audit_offsets(data.messages(), data.commits()),
-    "lagging-batches": lambda data: consumer_log.lagging_batches(data.messages(), data.commits()),
-    "detection-sla": lambda data: consumer_log.detection_compliance(data.deliveries(), data.commits()),
+    "lagging-batches": lambda data: consumer_log.lagging_batches(
+        data.messages(), data.commits(), data.settings.lag_limit_seconds
+    ),
+    "detection-sla": lambda data: consumer_log.detection_compliance(
+        data.deliveries(), data.commits(), data.settings.detection_target_seconds
+    ),
+    "submission-sla": lambda data: cases.submission_outcomes(
+        data.transactions(), data.reviews(), data.settings.submission_target_minutes
+    ),
+    "case-backlog": lambda data: cases.hourly_backlog(data.transactions(), data.reviews(), data.settings.backlog_limit),
 }

@@ -1,48 +1,87 @@
-"""Taking raw personal data out of bronze, by age and on request.
+"""Taking personal data out of the stored tables: raw messages by age and on request, and hashes under a leaked salt.
 
-Both jobs end with a vacuum that keeps no history. It deletes the files of the same run and reports those of
-earlier runs in ``Cleanup.left_to_remove``; the data is gone from storage only once those are removed too.
+A run deletes only files that it wrote itself. The files of earlier runs leave their table at once, but stay in storage
+until its owner deletes them. Until a later run finds them gone, they are listed in ``lake.pending_deletions`` and the
+erasures that depend on them stay PENDING in the log.
 """
 
 import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskweir.operators.privacy import messages_to_erase
+from riskweir.functions.salt import Salt
+from riskweir.operators.privacy import hash_columns, messages_to_erase, rotate_salt, salt_translations
 from riskweir.schemas import MESSAGE_KEY
 from riskweir.sources.lake import Lake
-from riskweir.sources.merge import delete_matching, insert_new
+from riskweir.sources.merge import delete_matching, update_column, upsert
 from riskweir.sources.scratch import Stage
 from riskweir.sources.table import Cleanup, Table
 
 log = logging.getLogger(__name__)
 
 BRONZE_RETENTION_DAYS = 90
+PENDING, ERASED = "PENDING", "ERASED"
 
 
-def expire_bronze(bronze: Table, as_of: date, retention_days: int = BRONZE_RETENTION_DAYS) -> Cleanup:
+def expire_bronze(lake: Lake, as_of: date, retention_days: int = BRONZE_RETENTION_DAYS) -> Cleanup:
     """Drop the ingest dates more than ``retention_days`` before ``as_of``. No data file is read or rewritten."""
-    oldest_kept = as_of - timedelta(days=retention_days)
-    expired = [name for name in bronze.version().parts if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]
-    if expired:
-        bronze.publish([], dropping=expired)
-    return _purge(bronze)
+    oldest_kept, parts = as_of - timedelta(days=retention_days), lake.bronze.version().parts
+    if expired := [name for name in parts if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]:
+        lake.bronze.publish([], dropping=expired)
+    return _purge_bronze(lake)
 
 
 def erase_subjects(lake: Lake, requests: DataFrame) -> Cleanup:
     """Delete every raw message that mentions the subject of an ERASE request, and record it in the erasure log."""
     with Stage(messages_to_erase(lake.bronze.read(), requests)) as doomed:
         # The log goes first, so that no message can vanish without an entry.
-        insert_new(lake.erasure_log, doomed.rows, MESSAGE_KEY, order=["request_id"])
+        upsert(lake.erasure_log, doomed.rows.withColumn("status", F.lit(PENDING)), MESSAGE_KEY, check_keys=False)
         if doomed.count:
             delete_matching(lake.bronze, doomed.rows.select(*MESSAGE_KEY))
-    log.info("erased %d messages", doomed.count)
-    return _purge(lake.bronze)
+    log.info("took %d messages out of bronze", doomed.count)
+    return _purge_bronze(lake)
 
 
-def _purge(bronze: Table) -> Cleanup:
-    cleanup = bronze.vacuum(timedelta(0), as_of=bronze.version().published_at)
-    if cleanup.left_to_remove:
-        log.warning("%d obsolete paths of earlier runs remain in %s", len(cleanup.left_to_remove), bronze.path)
+def rotate_stored_salt(lake: Lake, raw_events: DataFrame, old: Salt, new: Salt) -> list[str]:
+    """Bring the hashes of all stored tables under a new salt; return the paths that still hold old ones.
+
+    Stop the streams first. Each table records the rotation along with its new rows, so after a failure another run
+    takes up only the tables that are left. The map from old to new hashes is deleted whatever happens.
+    """
+    rotation, left = (f"salt-{new.digest('rotation')[:16]}", 0), []
+    with Stage(salt_translations(raw_events, old, new)) as translations:
+        for table in lake.hashed_tables():
+            current = table.version()
+            if not hash_columns(current.schema.names):
+                continue
+            if not table.holds(rotation):
+                load = table.write(rotate_salt(table.rows_of(current), translations.rows, new))
+                table.publish([load], dropping=current.parts, only_after=current, batch=rotation)
+            left += _purge(lake, table).data_left
+    return left
+
+
+def _purge(lake: Lake, table: Table) -> Cleanup:
+    """Vacuum a table without keeping any history, and record which of its data is still to be deleted."""
+    cleanup = table.vacuum(timedelta(0), as_of=table.version().published_at)
+    if cleanup.data_left or lake.pending_deletions.exists():
+        rows = [(table.path, path) for path in cleanup.data_left]
+        pending = lake.spark.createDataFrame(rows, "table string, path string").coalesce(1)
+        upsert(lake.pending_deletions, pending, ["path"], delete_where=F.col("table") == table.path, check_keys=False)
+    if cleanup.data_left:
+        log.warning("%d obsolete paths of earlier runs remain in %s", len(cleanup.data_left), table.path)
+    return cleanup
+
+
+def _purge_bronze(lake: Lake) -> Cleanup:
+    """Purge bronze, and complete the erasures whose message can be in no file any more."""
+    cleanup = _purge(lake, lake.bronze)
+    days = {path.partition("/ingest_date=")[2] for path in cleanup.data_left}
+    # What a failed run left behind is listed without a date, and may hold any.
+    if lake.erasure_log.exists() and "" not in days:
+        is_clear = (F.col("status") == PENDING) & ~F.col("ingest_date").cast("string").isin(days)
+        gone = lake.erasure_log.read().where(is_clear).join(lake.bronze.read(), [*MESSAGE_KEY, "ingest_date"], "anti")
+        update_column(lake.erasure_log, "status", gone.withColumn("status", F.lit(ERASED)), MESSAGE_KEY)
     return cleanup

@@ -15,6 +15,7 @@ PENDING = "PENDING_NCA_REVIEW"
 SUBMITTED = "SUBMITTED"
 DISMISSED = "DISMISSED"
 SUBMISSION_TARGET_MINUTES = 60
+BACKLOG_LIMIT = 100
 
 CASE_FIELDS = (
     "transaction_id",
@@ -99,7 +100,7 @@ def submission_outcomes(
     )
 
 
-def hourly_backlog(silver: DataFrame, sar_reviews: DataFrame, limit: int = 100) -> DataFrame:
+def hourly_backlog(silver: DataFrame, sar_reviews: DataFrame, limit: int = BACKLOG_LIMIT) -> DataFrame:
     """The number of pending cases at every whole hour while cases were opening, with an alert above ``limit``.
 
     Each case contributes only the hours at which it enters or leaves the backlog; a running sum does the rest.

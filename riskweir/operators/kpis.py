@@ -30,15 +30,13 @@ def kpi_measures() -> list[Column]:
     ]
 
 
-def hourly_kpis(transactions: DataFrame, hours: DataFrame | None = None) -> DataFrame:
-    """KPIs per event hour, payment type and risk label, for all hours or only the ``hour_bucket`` values given.
+def hourly_kpis(transactions: DataFrame) -> DataFrame:
+    """KPIs per event hour, payment type and risk label.
 
     The decimal sums ``exact_amount_gbp`` and ``exact_score_sum`` ride along, so that the dashboard can round
     a mean that lies exactly between two figures the same way every time.
     """
     hourly = transactions.withColumn("hour_bucket", utc_hour("event_timestamp"))
-    if hours is not None:
-        hourly = hourly.join(hours, "hour_bucket", "left_semi")
     # A score has four decimals, so it adds up exactly as a whole number of ten-thousandths.
     score_sum = F.expr("sum(bigint(rint(risk_score * 10000))) * 0.0001BD")
     kpis = hourly.groupBy(*KPI_KEYS).agg(

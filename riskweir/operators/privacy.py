@@ -1,5 +1,7 @@
 """Pseudonymising personal identifiers, and finding them again."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from riskweir.functions.salt import Salt
 from riskweir.functions.text import bytes_as_text, distinct_tokens, is_token, replace_tokens
 from riskweir.operators.skew import lookup
 from riskweir.schemas import MESSAGE_KEY, PII_FIELDS
-from riskweir.sources.scratch import Stage, materialize
 
 FREE_TEXT_FIELDS = ("merchant_category", "device_id")
 REDACTION = "[PII]"
@@ -22,17 +23,25 @@ def pseudonymise(events: DataFrame, salt: Salt) -> DataFrame:
     )
 
 
-def rotate_salt(hashed_rows: DataFrame, raw_events: DataFrame, old: Salt, new: Salt) -> DataFrame:
-    """Bring stored hashes under a new salt, as is needed when the old one may have leaked.
+def hash_columns(names: Collection[str]) -> list[str]:
+    """Those of the names that stand for a hashed identifier."""
+    return [f"{field}_hash" for field in PII_FIELDS if f"{field}_hash" in names]
 
-    Hashes of identifiers that ``raw_events`` still holds become what fresh data will get. Any other hash is
-    hashed once more, which keeps its rows together and puts them beyond the reach of the old salt alone.
-    """
+
+def salt_translations(raw_events: DataFrame, old: Salt, new: Salt) -> DataFrame:
+    """Each identifier's hash under both salts. Whoever reads this can undo a rotation, so do not keep it."""
     under_old, under_new = (salt.hasher(raw_events.sparkSession) for salt in (old, new))
-    pairs = _identifiers(raw_events).select(under_old("token").alias("_key"), under_new("token").alias("_new"))
-    translations = materialize(pairs)
-    rotated = hashed_rows
-    for name in (f"{field}_hash" for field in PII_FIELDS if f"{field}_hash" in hashed_rows.columns):
+    return _identifiers(raw_events).select(under_old("token").alias("_key"), under_new("token").alias("_new"))
+
+
+def rotate_salt(hashed_rows: DataFrame, translations: DataFrame, new: Salt) -> DataFrame:
+    """Bring hashes under a new salt, as is needed when the old one may have leaked.
+
+    Hashes that ``salt_translations`` covers become what fresh data will get. Any other hash is hashed once more,
+    which keeps its rows together and puts them beyond the reach of the old salt alone.
+    """
+    under_new, rotated = new.hasher(hashed_rows.sparkSession), hashed_rows
+    for name in hash_columns(hashed_rows.columns):
         # Most payments have no payee. A made-up key that matches nothing keeps those out of one partition.
         key = F.coalesce(name, F.expr("string(xxhash64(*))"))
         matched = rotated.withColumn("_key", key).join(translations, "_key", "left")
@@ -83,15 +92,14 @@ def find_leaks(silver: DataFrame, raw_payments: DataFrame) -> DataFrame:
 
 def messages_to_erase(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw messages that mention the subject of an ERASE request, whether or not their body can be parsed."""
-    subjects = Stage(
-        requested_identifiers(requests, "ERASE").where(is_token("raw_identifier")),
-        shortest=F.min(F.length("raw_identifier")),
-    )
+    # The subjects are not staged, which would leave their raw identifiers in scratch space.
+    subjects = requested_identifiers(requests, "ERASE").where(is_token("raw_identifier"))
+    shortest = subjects.agg(F.min(F.length("raw_identifier"))).first()[0]
     # Most of a body is keys and short values. Tokens shorter than every subject never reach the join.
-    tokens = distinct_tokens(bytes_as_text("body"), subjects.metrics["shortest"] or 1)
+    tokens = distinct_tokens(bytes_as_text("body"), shortest or 1)
     mentions = bronze.select(*MESSAGE_KEY, "ingest_date", F.explode(tokens).alias("raw_identifier"))
     return (
-        mentions.join(subjects.rows, "raw_identifier")
+        mentions.join(subjects, "raw_identifier")
         .groupBy(*MESSAGE_KEY, "ingest_date", "request_id")
         .count()
         .groupBy(*MESSAGE_KEY, "ingest_date")

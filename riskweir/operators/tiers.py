@@ -62,9 +62,14 @@ def quarantined_payments(payments: DataFrame, salt: Salt) -> DataFrame:
     return pseudonymise(payments.where(~is_usable()).withColumn("quarantine_reason", reason), salt)
 
 
+def holds_deliveries(silver: DataFrame) -> bool:
+    """Whether this is the kind of silver that keeps every delivery of a transaction."""
+    return "receipt_id" not in silver.columns
+
+
 def current_transactions(silver: DataFrame) -> DataFrame:
     """One row per transaction, with the ``receipt_id`` of its latest delivery, from either kind of silver."""
-    if "receipt_id" in silver.columns:
+    if not holds_deliveries(silver):
         return silver
     latest = last_per_key(silver, ["transaction_id"], ["event_timestamp", *MESSAGE_KEY])
     return latest.withColumn("receipt_id", message_receipt())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.salt import Salt
-from riskweir.jobs.retention import BRONZE_RETENTION_DAYS, erase_subjects, expire_bronze
-from riskweir.operators.privacy import find_leaks, pseudonymise, rotate_salt, trace_subjects
+from riskweir.jobs.retention import BRONZE_RETENTION_DAYS, erase_subjects, expire_bronze, rotate_stored_salt
+from riskweir.operators.privacy import find_leaks, pseudonymise, trace_subjects
 from riskweir.operators.tiers import bronze_rows
 from riskweir.plans.inputs import DEMO_SALT, NEXT_DEMO_SALT, scratch_lake, silver
 from riskweir.schemas import PII_FIELDS
@@ -26,9 +26,11 @@ def hash_lookup(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> D
 
 
 def salt_rotation(spark: SparkSession, data_dir: str, old: Salt = DEMO_SALT, new: Salt = NEXT_DEMO_SALT) -> DataFrame:
-    """Each transaction's three hashes, carried over from the old salt to a new one."""
-    hashes = silver(spark, data_dir, old).select("transaction_id", *(f"{name}_hash" for name in PII_FIELDS))
-    return rotate_salt(hashes, read_feed(spark, data_dir, "payments"), old, new)
+    """Store silver, carry its hashes over from the old salt to a new one, and return each transaction's three."""
+    lake = scratch_lake(spark)
+    lake.silver.append(silver(spark, data_dir, old))
+    rotate_stored_salt(lake, read_feed(spark, data_dir, "payments"), old, new)
+    return lake.silver.read().select("transaction_id", *(f"{name}_hash" for name in PII_FIELDS))
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +42,13 @@ def bronze_retention(
     spark: SparkSession, data_dir: str, as_of: date | None = None, retention_days: int = BRONZE_RETENTION_DAYS
 ) -> DataFrame:
     """Archive the messages, delete the dates past retention, and report each date before and after."""
-    messages, bronze = read_feed(spark, data_dir, "broker_messages"), scratch_lake(spark).bronze
+    messages, lake = read_feed(spark, data_dir, "broker_messages"), scratch_lake(spark)
+    bronze = lake.bronze
     bronze.append(bronze_rows(messages))
     as_of = as_of or last_arrival(messages).date()
     sizes = [F.count("*").alias("rows_before"), F.expr("sum(ifnull(length(body), 0)) AS body_bytes")]
     before = materialize(bronze.read().groupBy("ingest_date").agg(*sizes))
-    expire_bronze(bronze, as_of, retention_days)
+    expire_bronze(lake, as_of, retention_days)
     return before.join(bronze.read().groupBy("ingest_date").count(), "ingest_date", "left").select(
         *before.columns,
         (F.datediff(F.lit(as_of), "ingest_date") > retention_days).alias("expired"),
@@ -58,4 +61,4 @@ def bronze_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     lake.bronze.append(bronze_rows(read_feed(spark, data_dir, "broker_messages")))
     erase_subjects(lake, read_feed(spark, data_dir, "subject_requests"))
-    return lake.erasure_log.read()
+    return lake.erasure_log.read().drop("status")

@@ -1,6 +1,8 @@
 """A deployment run from the command line, one command after the other as a scheduler would."""
 
 import json
+import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -17,6 +19,8 @@ def settings_file(tmp_path, monkeypatch) -> str:
     monkeypatch.setenv("RISKWEIR_SALT", SALT_TEXT)
     settings = {name: f"{tmp_path}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")}
     settings |= {"source": {"kind": "folder", "path": f"{tmp_path}/topic"}, "version_retention_hours": 0}
+    settings |= {"reviews_folder": f"{tmp_path}/reviews", "submission_target_minutes": 5}
+    (tmp_path / "reviews").mkdir()
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     return str(tmp_path / "settings.json")
 
@@ -61,13 +65,17 @@ def test_from_made_up_payments_to_the_dashboards(spark, tmp_path, settings_file,
 def test_live_alerts_read_the_broker(spark, tmp_path, settings_file, command):
     timely = [message(n, payment(n, amount_gbp=6000.0, event_timestamp=at(hours=2 * (n // 51)))) for n in range(52)]
     late = message(99, payment(99, event_timestamp=at(days=-2), enqueued_time=START, **SUSPICIOUS))
-    deliver(tmp_path / "topic", [*timely, *timely, late])
-    command("alerts", settings_file, "--until-drained")
+    forged = message(98, payment(98) | {"event_timestamp": datetime(9999, 1, 1, tzinfo=UTC)})
+    for arrivals in ([forged], [*timely, *timely, late]):
+        deliver(tmp_path / "topic", arrivals)
+        command("alerts", settings_file, "--until-drained")
     lake = Settings.load(spark, settings_file).lake(spark)
     kpis, spikes = (lake.live(name).read() for name in ("hourly_kpis", "high_value_spikes"))
     assert rows_of(kpis.select("hour_bucket", "transaction_count")) == [(START, 51)]
     assert rows_of(spikes.select("window_start", "high_value_count")) == [(START, 51)]
     assert rows_of(lake.sar_queue.read().select("transaction_id")) == [("T99",)]
+    assert rows_of(lake.live("untimely_payments").read().select("transaction_id")) == [("T98",), ("T99",)]
+    assert rows_of(lake.sessions.read().select("payment_count")) == [(51,)] and lake.live("overdue_cases").exists()
 
     table = lake.live("hourly_kpis")
     table.append(kpis)
@@ -75,6 +83,35 @@ def test_live_alerts_read_the_broker(spark, tmp_path, settings_file, command):
     assert len(table.version().parts) == 1 and table.read().count() == 2
 
 
+def test_stored_payments_are_listed_and_traced_under_a_new_salt(spark, tmp_path, settings_file, command, monkeypatch):
+    deliver(tmp_path / "topic", [message(1, payment(1, **SUSPICIOUS)), message(2, payment(2, account_id="ACC-2"))])
+    command("run-all", settings_file)
+    monkeypatch.setenv("OLD_SALT", SALT_TEXT)
+    monkeypatch.setenv("RISKWEIR_SALT", "another made-up salt")
+    command("rotate-salt", settings_file, "OLD_SALT")
+    request = {"request_id": 1, "received_at": START, "request_type": "TRACE", "raw_identifier": "ACC-2"}
+    deliver(tmp_path / "requests", [request], "subject_requests")
+    review = {"action_id": 1, "acted_at": at(minutes=6), "transaction_id": "T1", "sar_status": "SUBMITTED"}
+    deliver(tmp_path / "reviews", [review], "sar_reviews")
+    traced = command("trace", settings_file, tmp_path / "requests")
+    listed = command("report", settings_file, "high-value")
+    assert ("T1|" in traced, "T2|" in traced, "T1|" in listed, "T2|" in listed) == (False, True, True, False)
+    assert "BREACHED" in command("report", settings_file, "submission-sla")
+
+
+def test_expiry_fails_for_as_long_as_raw_data_remains(tmp_path, settings_file, command, begin_new_run, capsys):
+    deliver(tmp_path / "topic", [message(1, payment(1, event_timestamp=at(days=-400)))])
+    command("ingest", settings_file, "--until-drained")
+    begin_new_run()
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="still in 1 paths"):
+            command("expire", settings_file)
+        (path,) = capsys.readouterr().out.splitlines()
+    assert Path(path).is_relative_to(tmp_path / "bronze")
+    shutil.rmtree(path)
+    assert command("expire", settings_file) == ""
+
+
 def test_a_plan_writes_its_result(spark, awkward_dir, tmp_path, command):
     command("plan", "profile_stats", awkward_dir, "--output", tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile")).first().total_rows > 1000

@@ -1,12 +1,14 @@
 """The batch jobs: what they leave in storage, and that running one again changes nothing."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from riskweir.jobs import gold, incremental, layout, loading, recovery, retention
+from riskweir.functions.salt import Salt
+from riskweir.jobs import chain, gold, incremental, layout, loading, recovery, retention
 from riskweir.operators.tiers import (
     assess_messages,
     bronze_rows,
@@ -17,8 +19,10 @@ from riskweir.operators.tiers import (
 )
 from riskweir.plans import sql, upkeep
 from riskweir.schemas import SchemaMismatch
+from riskweir.sources import scratch
+from riskweir.sources.lake import Lake
 from riskweir.sources.table import Table
-from tests.builders import SALT, START, SUSPICIOUS, at, body_of, feed, frame, message, payment, silver_of
+from tests.builders import SALT, START, SUSPICIOUS, at, body_of, feed, frame, message, payment, silver_of, spoil_column
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -59,7 +63,7 @@ def test_gold_follows_corrections_and_keeps_decisions_unless_told_otherwise(spar
     decided = rows_of(lake.sar_queue.read())
 
     land_in_silver(spark, lake, [payment(3, transaction_id="T2", event_timestamp=at(hours=2))])
-    assert gold.run_gold(lake, since=at(minutes=90))["kpi_rows"] == 1
+    assert gold.run_gold(lake)["kpi_rows"] == 1
     assert counts_per_hour(lake.fraud_kpis) == [(START, 1), (at(hours=2), 1)]
     assert gold.run_gold(lake)["cases_queued"] == 0 and rows_of(lake.sar_queue.read()) == decided
 
@@ -67,11 +71,57 @@ def test_gold_follows_corrections_and_keeps_decisions_unless_told_otherwise(spar
     assert rows_of(lake.sar_queue.read().select("sar_status")) == [("PENDING_NCA_REVIEW",)]
 
 
-def test_an_hourly_gold_run_queues_a_suspicious_payment_that_arrives_days_late(spark, lake):
-    late = payment(1, event_timestamp=at(days=-9), enqueued_time=START, **SUSPICIOUS)
-    land_in_silver(spark, lake, [late, payment(2)])
-    gold.run_gold(lake, since=START)
-    assert on_disk(lake.sar_queue, "transaction_id") == ["T1"] and counts_per_hour(lake.fraud_kpis) == [(START, 1)]
+def test_a_later_gold_run_equals_a_rebuild_and_skips_the_files_of_other_hours(spark, lake):
+    land_in_silver(spark, lake, [payment(1, event_timestamp=at(days=-4))])
+    untouched = lake.silver.part_path(lake.silver.version().parts[0])
+    moved_on = payment(4, transaction_id="T3", event_timestamp=at(hours=3))
+    land_in_silver(spark, lake, [payment(2), payment(3), moved_on])
+    gold.run_gold(lake)
+    correction = payment(5, transaction_id="T2", event_timestamp=at(hours=6))
+    late = payment(6, event_timestamp=at(days=-9), enqueued_time=at(hours=6), **SUSPICIOUS)
+    land_in_silver(spark, lake, [correction, late])
+    rebuilt = Lake(spark, bronze=lake.bronze.path, silver=lake.silver.path, gold=f"{lake.fraud_kpis.path}-rebuilt")
+    gold.run_gold(rebuilt)
+    spoil_column(str(next(Path(untouched).glob("*.parquet"))), "amount_gbp")
+
+    assert gold.run_gold(lake) == {"kpi_rows": 2, "cases_queued": 1, "sar_eligible": 1}
+    assert counts_per_hour(lake.fraud_kpis) == [(at(hours=hours), 1) for hours in (-216, -96, 3, 6)]
+    assert_same_rows(*(each.fraud_kpis.read().drop("calculated_at") for each in (lake, rebuilt)))
+    assert on_disk(lake.sar_queue, "transaction_id") == ["T6"]
+
+
+def test_gold_ignores_a_compaction_of_silver_and_survives_its_vacuum(spark, lake):
+    for number in (1, 2):
+        land_in_silver(spark, lake, [payment(number)])
+    gold.run_gold(lake)
+    layout.compact(lake.silver, ["event_timestamp"])
+    assert gold.run_gold(lake)["kpi_rows"] == 0
+    land_in_silver(spark, lake, [payment(3)])
+    layout.compact(lake.silver, ["event_timestamp"])
+    lake.silver.vacuum(timedelta(0))
+    assert gold.run_gold(lake)["kpi_rows"] == 1 and counts_per_hour(lake.fraud_kpis) == [(START, 3)]
+
+
+def test_dashboards_are_newest_first_and_follow_their_tables_in_every_session(spark, lake):
+    payments = [payment(n, event_timestamp=at(hours=n), **SUSPICIOUS) for n in (2, 1, 3)]
+    letters = dead_letter_rows(assess_messages(messages_of(spark, [payment(9, amount_gbp=None)]), SALT))
+    lake.dead_letters.declare(letters.schema)
+    for row in payments:
+        land_in_silver(spark, lake, [row])
+        gold.run_gold(lake, rebuild=True)
+        if row is payments[0]:
+            chain.define_dashboards(lake)
+        lake.dead_letters.append(letters.replace("T9", row["transaction_id"]))
+    elsewhere = spark.newSession()
+
+    def shown(view: str, column: str) -> list:
+        return elsewhere.table(f"{lake.database}.{view}").toArrow()[column].to_pylist()
+
+    assert shown("vw_fraud_kpis", "hour_bucket") == [at(hours=n) for n in (3, 2, 1)]
+    assert shown("vw_sar_queue", "transaction_id") == shown("vw_dead_letter", "transaction_id") == ["T3", "T1", "T2"]
+    decision = {"action_id": 1, "acted_at": START, "transaction_id": "T1", "sar_status": "SUBMITTED"}
+    gold.record_decisions(lake.sar_queue, feed(spark, "sar_reviews", [decision]))
+    assert lake.sar_queue.vacuum(timedelta(0)).removed and shown("vw_sar_queue", "transaction_id") == ["T3", "T2"]
 
 
 def test_a_correction_refreshes_only_its_old_and_new_hour_and_rewrites_no_payment(spark, tmp_path):
@@ -124,11 +174,44 @@ def test_expired_and_erased_messages_are_gone_from_storage(spark, lake):
     lake.bronze.append(bronze_rows(messages_of(spark, payments)))
     request = {"request_id": 5, "received_at": START, "request_type": "ERASE", "raw_identifier": "ACC-7"}
     for is_first_run in (True, False):
-        expired = retention.expire_bronze(lake.bronze, START.date())
+        expired = retention.expire_bronze(lake, START.date())
         erased = retention.erase_subjects(lake, feed(spark, "subject_requests", [request]))
         assert bool(expired.removed) == bool(erased.removed) == is_first_run
         assert on_disk(lake.bronze, "sequence_number") == [1, 3]
-    assert rows_of(lake.erasure_log.read()) == [(0, 2, 5, START.date(), 1)]
+    assert rows_of(lake.erasure_log.read()) == [(0, 2, 5, START.date(), 1, "ERASED")]
+
+
+def test_an_erasure_stays_pending_until_the_files_of_earlier_runs_are_gone(spark, tmp_path, monkeypatch, begin_new_run):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/scratch")
+    payments = [payment(1, account_id="ACC-7"), payment(2), payment(3, event_timestamp=at(days=-91))]
+    Lake.under(spark, str(tmp_path)).bronze.append(bronze_rows(messages_of(spark, payments)))
+    begin_new_run()
+    lake = Lake.under(spark, str(tmp_path))
+    request = {"request_id": 5, "received_at": START, "request_type": "ERASE", "raw_identifier": "ACC-7"}
+    (erased,) = retention.erase_subjects(lake, feed(spark, "subject_requests", [request])).data_left
+    _, expired = retention.expire_bronze(lake, START.date()).data_left
+    assert rows_of(lake.pending_deletions.read().select("path")) == [(expired,), (erased,)]
+    assert rows_of(lake.erasure_log.read().select("sequence_number", "status")) == [(1, "PENDING")]
+    assert not list((tmp_path / "scratch").rglob("*.parquet"))
+
+    shutil.rmtree(erased)
+    assert retention.expire_bronze(lake, START.date()).data_left == (expired,)
+    assert rows_of(lake.pending_deletions.read().select("path")) == [(expired,)]
+    assert rows_of(lake.erasure_log.read().select("status")) == [("ERASED",)]
+
+
+def test_salt_rotation_rewrites_each_table_once_and_keeps_no_map(spark, lake, tmp_path, monkeypatch):
+    payments, new = [payment(1, **SUSPICIOUS), payment(2, amount_gbp=None)], Salt("another made-up salt")
+    assessed = assess_messages(messages_of(spark, payments), SALT)
+    lake.silver.append(silver_rows(assessed))
+    lake.dead_letters.append(dead_letter_rows(assessed))
+    gold.queue_cases(lake.sar_queue, lake.silver.read())
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/scratch")
+    for _ in range(2):
+        assert retention.rotate_stored_salt(lake, feed(spark, "payments", payments), SALT, new) == []
+        for table in (lake.silver, lake.dead_letters, lake.sar_queue):
+            assert on_disk(table, "iban_hash") == [new.digest("ZZ01PAYER")]
+    assert not list((tmp_path / "scratch").rglob("*.parquet"))
 
 
 def test_case_files_are_replaced_by_a_second_run(spark, lake):

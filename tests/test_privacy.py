@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 from riskweir.functions.salt import Salt
-from riskweir.operators.privacy import pseudonymise, rotate_salt
+from riskweir.operators.privacy import pseudonymise, rotate_salt, salt_translations
 from riskweir.schemas import PII_FIELDS
 from tests.builders import SALT, SALT_TEXT, feed, payment
 from tests.comparing import plan_text, rows_of
@@ -39,7 +39,7 @@ def test_a_salt_must_be_given(monkeypatch):
 def test_rotation_rehashes_identifiers_whose_raw_value_is_gone(spark):
     kept, expired, new = payment(1, account_id="KEPT"), payment(2, account_id="GONE"), Salt("another")
     stored = pseudonymise(feed(spark, "payments", [kept, expired]), SALT)
-    rotated = rotate_salt(stored, feed(spark, "payments", [kept, kept]), SALT, new)
+    rotated = rotate_salt(stored, salt_translations(feed(spark, "payments", [kept, kept]), SALT, new), new)
     assert rotated.columns == stored.columns
     assert rows_of(rotated.select("receipt_id", "account_id_hash", "counterparty_iban_hash")) == [
         (1, new.digest("KEPT"), None),
