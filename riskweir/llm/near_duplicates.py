@@ -7,8 +7,11 @@
    A tile verifies its candidates on their full n-gram sets with one matrix product. A pair belongs to the pivot of the
    first band in which it collides, so it is found exactly once, and no candidate pair is ever a row.
 
-No bucket is capped. Words are runs of anything but ASCII white space, with A to Z lower-cased, and n-grams are compared
-by their 64-bit hashes. A text of fewer than n words is one n-gram, so all texts without a word are copies.
+No bucket is capped. Counting the links among n different near copies therefore takes (n / block)² / 2 tiles. Dropping
+duplicates needs only the classes, and skips the tiles between texts that are already known to be connected.
+
+Words are runs of anything but ASCII white space, with A to Z lower-cased, and n-grams are compared by their 64-bit
+hashes. A text of fewer than n words is one n-gram, so all texts without a word are copies.
 """
 
 from collections.abc import Callable
@@ -17,13 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.arrays import bounds_of, chunks, expand, hash_columns, mix, sorted_distinct
 from riskweir.llm.joins import Keyed, attach, attach_groups, repeated_groups, staged, with_keys
 from riskweir.llm.tokens import WORDS, Tokens, per_text, text_chunks
 from riskweir.operators.graphs import connected_components
+from riskweir.operators.skew import lookup
 from riskweir.sources.scratch import Stage
 
 # A block holds about this much text, and about this many texts if they are short.
@@ -31,6 +35,7 @@ BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 1024
 
 _MATRIX_CELLS = 1 << 22
+_SUMMARY = "node long, root long, links long"
 _SIGNATURE = pa.struct([("fingerprint", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
 
@@ -70,6 +75,61 @@ class _Links(NamedTuple):
     jaccard: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """The ``nodes`` that share a bucket, each with its ``pivots`` by band, and the ways to verify their pairs."""
+
+    keyed: Keyed
+    nodes: DataFrame
+    similarity: Similarity
+
+    def pairs(self) -> DataFrame:
+        return self._verify(self._members(), F.lit(False), _list_links, "one long, other long, jaccard double")
+
+    def all_links(self) -> DataFrame:
+        return self._verify(self._members(), F.lit(False), _summarise_links, _SUMMARY)
+
+    def connecting_links(self) -> DataFrame:
+        """Enough of the links to give the same classes, at a cost that is linear in a crowd of close copies.
+
+        In a neighbourhood of several blocks, all are first compared with the pivot. Those that are then connected to
+        it need no comparison with each other.
+        """
+        totals = self._members().groupBy("pivot").agg(F.count("*").alias("group_size"), F.sum("weight").alias("total"))
+        with staged(totals.where(F.col("total") > BLOCK_BYTES)) as crowds:
+            members = attach_groups(self._members(), crowds, "pivot", "node", "left")
+            first = self._verify(members, F.expr("total IS NOT NULL AND node != pivot"), _summarise_links, _SUMMARY)
+            if not crowds.count:
+                return first
+            known = staged(_components(first)).rows
+            crowded = members.where("total IS NOT NULL").join(known, "node", "left")
+            with staged(lookup(crowded, known.toDF("pivot", "home"), "pivot", "left")) as placed:
+                is_home = F.expr("(component = home) IS TRUE")
+                return first.union(self._verify(placed.rows, is_home, _summarise_links, _SUMMARY))
+
+    def _members(self) -> DataFrame:
+        return self.nodes.select("node", "weight", F.explode(F.array_distinct("pivots")).alias("pivot"))
+
+    def _verify(
+        self, members: DataFrame, settled: Column, report: Callable[[_Links], pa.Table], schema: str
+    ) -> DataFrame:
+        """Send each member's text to its tiles, and ``report`` their links. Two ``settled`` members do not meet."""
+        similarity = self.similarity
+
+        def verify_tile(tile: tuple, texts: pa.Table) -> pa.Table:
+            return report(_tile_links(texts, *(part.as_py() for part in tile), similarity))
+
+        members = members.select("node", "weight", "pivot", settled.alias("settled"))
+        with staged(self.nodes.drop("weight").join(_seats(members), "node")) as seated:
+            tiles = (
+                attach(self.keyed.once.select("key", "text"), seated, "key")
+                .selectExpr("node", "copies", "pivots", "text", "inline(seats)")
+                .withColumn("facing", F.expr("explode(sequence(0, faced - 1))"))
+                .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+            )
+            return staged(tiles.groupBy("pivot", "low", "high").applyInArrow(verify_tile, schema)).rows
+
+
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -78,7 +138,7 @@ def similarity_classes(
     ``n_links`` counts the other rows that are similar to it, copies and repeated rows included. A class is a connected
     component of the links, named by its least id. The representative is the least id with the very same n-grams.
     """
-    classes = _classify(with_keys(docs, id_col, text_col), similarity)
+    classes = _classify(with_keys(docs, id_col, text_col), similarity, _Candidates.all_links)
     return classes.select("doc_id", "class_id", "class_size", "n_links", "representative_id")
 
 
@@ -92,7 +152,8 @@ def similar_pairs(
     keyed = with_keys(docs, id_col, text_col)
     with _sign(keyed, similarity) as signed:
         nodes = _nodes(signed.rows)
-    pairs = _verify(keyed, nodes.rows, similarity, _list_links, "one long, other long, jaccard double").rows
+    with _candidates(nodes.rows, similarity) as found:
+        pairs = _Candidates(keyed, found.rows, similarity).pairs()
     for end in ("one", "other"):
         pairs = pairs.join(nodes.rows.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id"), end)
     ids = F.array_sort(F.array("one_id", "other_id"))
@@ -104,7 +165,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class, the one with the least id, with all its columns unchanged."""
     keyed = with_keys(docs, id_col, text_col)
-    dropped = staged(_classify(keyed, similarity).where("key != class_key").select("key"))
+    classes = _classify(keyed, similarity, _Candidates.connecting_links)
+    dropped = staged(classes.where("key != class_key").select("key"))
     return attach(keyed.once, dropped, "key", "anti").select("row.*")
 
 
@@ -127,14 +189,11 @@ def _nodes(signed: DataFrame) -> Stage:
     return staged(nodes.withColumn("node", F.xxhash64("first.key")))
 
 
-def _classify(keyed: Keyed, similarity: Similarity) -> DataFrame:
+def _classify(keyed: Keyed, similarity: Similarity, link: Callable[[_Candidates], DataFrame]) -> DataFrame:
     signed = _sign(keyed, similarity).rows
-    with (
-        _nodes(signed) as nodes,
-        _verify(keyed, nodes.rows, similarity, _summarise_links, "node long, root long, links long") as linked,
-    ):
-        components = connected_components(linked.rows.selectExpr("node AS src", "root AS dst"))
-        degrees = linked.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    with _nodes(signed) as nodes, _candidates(nodes.rows, similarity) as found:
+        linked = link(_Candidates(keyed, found.rows, similarity))
+        components, degrees = _components(linked), linked.groupBy("node").agg(F.sum("links").alias("links"))
         grouped = staged(
             nodes.rows.join(degrees.join(components, "node"), "node", "left")
             .withColumn("n_links", F.expr("copies - 1 + ifnull(links, 0)"))
@@ -158,51 +217,45 @@ def _classify(keyed: Keyed, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verify(
-    keyed: Keyed, nodes: DataFrame, similarity: Similarity, report: Callable[[_Links], pa.Table], schema: str
-) -> Stage:
-    """Send the text of each node that shares a bucket to its tiles, and ``report`` each tile's links."""
-
-    def verify_tile(tile: tuple, members: pa.Table) -> pa.Table:
-        return report(_tile_links(members, *(part.as_py() for part in tile), similarity))
-
-    with _seats(nodes, bands=similarity.banding()[0]) as seats:
-        tiles = (
-            attach(keyed.once.select("key", "text"), seats, "key")
-            .selectExpr("node", "copies", "pivots", "text", "inline(seats)")
-            .withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
-            .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        )
-        return staged(tiles.groupBy("pivot", "low", "high").applyInArrow(verify_tile, schema))
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.selectExpr("node AS src", "root AS dst"))
 
 
-def _seats(nodes: DataFrame, bands: int) -> Stage:
-    """For each node that shares a bucket, its ``pivots`` by band and its ``seats``: a block in each neighbourhood."""
-    entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
+def _candidates(nodes: DataFrame, similarity: Similarity) -> Stage:
+    """Shuffle the nodes on their band hashes, and keep those that meet another. One alone is its own pivot."""
+    entries, (bands, _) = nodes.select("node", F.posexplode("buckets").alias("band", "bucket")), similarity.banding()
     with repeated_groups(entries, "bucket", F.min("node").alias("pivot")) as buckets:
         shared = (
             attach_groups(entries, buckets, "bucket", "node")
             .groupBy("node")
             .agg(F.expr("map_from_entries(collect_list(struct(band, pivot))) AS shared"))
         )
-        candidates = staged(
+        return staged(
             shared.join(nodes, "node").selectExpr(
                 "first.key",
                 "node",
                 "copies",
-                f"greatest(bytes, {BLOCK_BYTES // BLOCK_TEXTS}) AS weight",
+                f"least(greatest(bytes, {BLOCK_BYTES // BLOCK_TEXTS}), {BLOCK_BYTES}) AS weight",
                 f"transform(sequence(0, {bands - 1}), band -> ifnull(shared[band], node)) AS pivots",
             )
         )
-    members = candidates.rows.select("node", "weight", F.explode(F.array_distinct("pivots")).alias("pivot"))
-    blocks = F.least(F.ceil(F.sum("weight") / BLOCK_BYTES), F.count("*")).alias("blocks")
-    with candidates, repeated_groups(members, "pivot", blocks) as neighbourhoods:
-        seats = (
-            attach_groups(members, neighbourhoods, "pivot", "node")
-            .groupBy("node")
-            .agg(F.expr("collect_list(struct(pivot, blocks, pmod(node, blocks) AS block)) AS seats"))
-        )
-        return staged(candidates.rows.join(seats, "node").drop("weight"))
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Each node's ``seats``: its block in each neighbourhood, and how many blocks it faces. Open ones come first."""
+    neighbourhoods = repeated_groups(
+        members,
+        "pivot",
+        F.expr(f"ceil(sum(IF(settled, 0, weight)) / {BLOCK_BYTES}) AS open"),
+        F.expr(f"ceil(sum(IF(settled, weight, 0)) / {BLOCK_BYTES}) AS closed"),
+    )
+    return (
+        attach_groups(members, neighbourhoods, "pivot", "node")
+        .where("open > 0")
+        .withColumn("block", F.expr("IF(settled, open + pmod(node, closed), pmod(node, open))"))
+        .groupBy("node")
+        .agg(F.expr("collect_list(struct(pivot, block, IF(settled, open, open + closed) AS faced)) AS seats"))
+    )
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,24 @@ def test_large_groups_chains_and_odd_rows_lose_no_link_when_cut_into_tiles(spark
     chain = [run_of(start, start + 99) for start in range(0, 200, 8)]
     sharing = [prose(78, 60) + " " + prose(n, 25) for n in range(100, 130)]
     rows = list(enumerate(crowd + chain + sharing + ["a b", "A  b", "a b c"])) + odd_rows()
-    assert_same_rows(similarity_classes(documents(spark, rows)).drop("representative_id"), by_brute_force(rows))
+    docs, expected = documents(spark, rows), by_brute_force(rows)
+    assert_same_rows(similarity_classes(docs).drop("representative_id"), expected)
+    leaders = [(doc_id,) for doc_id, class_id, _, _ in expected[:128] if doc_id == class_id]
+    assert_same_rows(drop_near_duplicates(docs).where("doc_id BETWEEN 0 AND 127").select("doc_id"), leaders)
+
+
+def test_dropping_a_crowd_of_close_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    shipped, verify = spark.sparkContext.accumulator(0), near_duplicates._tile_links
+
+    def counting(texts, *tile):
+        shipped.add(len(texts))
+        return verify(texts, *tile)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
+    docs = documents(spark, [(n, f"{run_of(1, 300)} end{n}") for n in range(400)])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert 400 <= shipped.value < 4 * 400
 
 
 def test_pairs_link_representatives_from_the_threshold_on(spark):
