@@ -5,6 +5,7 @@ adds what it finds. It sees each line as runs of letters, of digits and of one m
 and those of its neighbours, so it memorises nobody's data and works in any language.
 """
 
+import re
 from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
@@ -30,6 +31,7 @@ _FEATURES = _SHAPES * (2 * _REACH + 1) + _OUTLINES + 1
 
 _RULED_OUT = -100.0
 _EXCERPT = 120
+_LONG_NUMBER = r"[0-9](?:\W{0,2}[0-9]){6,}"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 _LABELS = pa.list_(pa.struct(_SPAN_FIELDS))
 _SPANS = pa.list_(pa.struct([*_SPAN_FIELDS, ("by_pattern", pa.bool_())]))
@@ -78,6 +80,7 @@ def pattern_examples(docs: DataFrame, *, max_docs: int = 4000, text_col: str = "
     """Examples to start from: short excerpts of at most ``max_docs`` random texts, labelled by the patterns.
 
     Each text gives the words around its first digit or at sign. Every tenth of those without one gives its opening.
+    An excerpt with a long number that no pattern matches is left out, since nothing shows that number to be harmless.
     """
     draw, text = F.xxhash64(text_col), _readable(text_col)
     last_draw = docs.select(draw.alias("draw")).orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
@@ -89,9 +92,9 @@ def pattern_examples(docs: DataFrame, *, max_docs: int = 4000, text_col: str = "
     excerpts = sampled.where("sign > 0 OR draw % 10 = 0").select(whole_words.alias("text")).distinct()
 
     def label(texts: pa.Array) -> pa.Array:
-        return pa.array([list(map(tuple, pattern_spans(text))) for text in texts.to_pylist()], _LABELS)
+        return pa.array(map(_certain_spans, texts.to_pylist()), _LABELS)
 
-    return excerpts.withColumn("spans", per_text(label, _LABELS, "text"))
+    return excerpts.withColumn("spans", per_text(label, _LABELS, "text")).where("spans IS NOT NULL")
 
 
 def fit_tagger(examples: DataFrame, *, ridge: float = 0.1, max_bytes: int = 2_000_000) -> Tagger:
@@ -141,6 +144,14 @@ def _readable(text_col: str) -> Column:
     return F.make_valid_utf8(or_empty(text_col))
 
 
+def _certain_spans(text: str) -> list[tuple[str, int, int]] | None:
+    spans = pattern_spans(text)
+    for number in re.finditer(_LONG_NUMBER, text):
+        if not any(span.start <= number.start() and number.end() <= span.end for span in spans):
+            return None
+    return list(map(tuple, spans))
+
+
 def _line_bounds(tokens: Tokens) -> np.ndarray:
     """The number of tokens before each line, and in all."""
     return np.searchsorted(tokens.starts, np.flatnonzero(tokens.data == ord("\n")))

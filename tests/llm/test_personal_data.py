@@ -118,6 +118,12 @@ def test_a_tagger_taught_by_the_patterns_finds_their_spans_in_other_documents(sp
     assert len(expected) > 10 and len(found & expected) >= 0.9 * len(found | expected)
 
 
+def test_a_number_that_the_patterns_miss_is_not_taught_as_harmless(spark):
+    docs = documents(spark, [(1, "ring (202) 555-0100"), (2, "ring +1 202 555 0100"), (3, "page 12"), (4, None)])
+    examples = pattern_examples(docs).where("trim(text) != ''").orderBy("text").collect()
+    assert examples == [(" page 12 ", []), (" ring +1 202 555 0100 ", [("phone", 6, 21)])]
+
+
 def test_without_examples_the_patterns_remain_and_too_many_are_refused(spark):
     untaught = fit_tagger(pattern_examples(documents(spark, [])))
     assert find_personal_data(documents(spark, [(1, "1.2.3.4 (555)")]), untaught).first().spans == [("ip", 0, 7, True)]
