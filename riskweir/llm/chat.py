@@ -46,6 +46,7 @@ def format_chats(
 
     Null roles and texts are empty, and rows with a null ``conv_id`` form one conversation. Turns without a number come
     last. Turns with the same number are all kept, in the order of the MD5 of role, line break and text.
+    No text is ever cut, other columns are ignored, and an empty table gives no windows.
     """
     if not 0 <= history_tokens < budget or history_turns < 0:
         raise ValueError("the history must not be negative, and must be smaller than the budget")

@@ -31,6 +31,8 @@ def measure_contamination(
     The benchmark has ``item_id`` and ``text``. ``item_ids`` are the items that occur, sorted as strings, and
     ``passages`` tell where: the words ``start`` up to ``end`` match ``item_id``. A document without words is clean.
     An item without words matches nothing, a null item id counts as empty, and rows with one item id are one item.
+    Every row is measured whole, also if its id is null or repeated. Other columns are ignored, and with an empty
+    benchmark all rows are clean.
     """
     keyed = with_keys(docs, id_col, text_col)
     return keyed.rows.select("key", "doc_id").join(_measure(keyed, benchmark, rule).rows, "key").drop("key")

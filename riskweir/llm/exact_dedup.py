@@ -32,6 +32,7 @@ def find_copies(
 
     Rows whose texts are the same bytes after ``normalise`` form a group, and null equals empty. Exactly one row of
     each group is kept, also if several have the winning id. A null id wins only in a group that has no other.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     marked = _mark_copies(with_keys(docs, id_col, text_col), keep, normalise)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -99,7 +99,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *, text_col:
 
     The score, from 0 to 1, is that language's share times the probability that no language outside the set fits
     better. A tie goes to the first language by name. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if no language was learned.
+    and so is every text if no language was learned. Every row is judged, on its whole text. Input columns with these
+    three names are replaced, and all others stay.
     """
     verdict = per_text(profiles.verdicts, _VERDICT, _with_letters(text_col))
     fields = {name: F.col("languages")[name] for name in _VERDICT.names}

@@ -44,7 +44,8 @@ def plan_mix(
     depends only on the seed, the id and the text, so reruns and repeated rows agree.
 
     Null is a source like any other. A source with no tokens, or without a positive weight, has the rate 0. Several
-    weights for one source add up.
+    weights for one source add up. Input columns with the five added names are replaced, and all others stay. An empty
+    table gives no rows.
     """
     if scale < 0 or max_repeats <= 0:
         raise ValueError("scale must not be negative, and max_repeats must be positive")

@@ -137,6 +137,7 @@ def similarity_classes(
 
     ``n_links`` counts the other rows that are similar to it, copies and repeated rows included. A class is a connected
     component of the links, named by its least id. The representative is the least id with the very same n-grams.
+    A null id ranks last and a null text is empty. Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classify(with_keys(docs, id_col, text_col), similarity, _Candidates.all_links)
     return classes.select("doc_id", "class_id", "class_size", "n_links", "representative_id")

@@ -130,6 +130,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text
 
     All matches of the patterns are listed, and those of the tagger's spans that lie inside none of them. The order is
     by kind (email, ip, card, phone, then the learned ones by name) and then by start. A null text has no spans.
+    Every row is searched whole. An input column named ``spans`` is replaced, and all others stay.
     """
     return docs.withColumn("spans", per_text(tagger.spans, _SPANS, _readable(text_col)))
 

@@ -78,6 +78,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
     Only the text counts. A null or empty one has no n-grams and gets the score of the model's bias.
+    Every row is scored, on its whole text. Input columns with these two names are replaced, and all others stay.
     """
     scored = docs.withColumn("score", per_text(model.scores, pa.float64(), text_col))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

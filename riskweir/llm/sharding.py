@@ -30,6 +30,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
 
     The shards' row counts are at most one apart, the first ones being the larger. No value of a row is looked at,
     so nulls and repeated rows are dealt like any others. The same seed gives the same result for the same partitions.
+    Input columns with these two names are replaced, and all others stay. With too few rows the last shards are empty.
     """
     if not 0 < shards <= MAX_MATRIX_ENTRIES:
         raise ValueError(f"the number of shards must be from 1 to {MAX_MATRIX_ENTRIES}")
