@@ -1,6 +1,10 @@
 """From raw documents to shuffled training shards: language, near duplicates, benchmark overlap, mix and shards.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
+
+Every stage reads texts whole, passes all columns on unchanged whatever their names, and turns an empty table into an
+empty one. Null and empty texts go in the first stage, and of repeated rows one survives the second. A null id ranks
+last among duplicates, a null language is just not learned from, and a null source is a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
