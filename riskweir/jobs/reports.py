@@ -11,7 +11,7 @@ from riskweir.models.anomalies import anomaly_scores
 from riskweir.operators import accounts, cases, consumer_log, feed_quality, kpis, networks, patterns
 from riskweir.operators.parsing import as_payments
 from riskweir.operators.rules import load_rules
-from riskweir.operators.scoring import is_high_value
+from riskweir.operators.scoring import high_value_list
 from riskweir.operators.tiers import current_transactions, daily_balance
 from riskweir.schemas import FEEDS
 from riskweir.sources.lake import Lake
@@ -46,7 +46,7 @@ class Stored:
 
     def high_value(self) -> DataFrame:
         rules = load_rules(self.lake.spark, self.settings.rules_file)
-        return self.transactions().where(is_high_value(rules.high_value_threshold_gbp))
+        return high_value_list(self.transactions(), rules.high_value_threshold_gbp)
 
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {

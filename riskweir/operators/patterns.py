@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweir.functions.calendar import DAY, HOUR, SECOND, floor_to, utc_date
-from riskweir.functions.money import at_least_percent, exact, pounds_and_rest
+from riskweir.functions.money import at_least_percent, pounds_and_rest
 from riskweir.functions.salt import Salt
 from riskweir.operators.dedup import first_per_key
 from riskweir.operators.rules import HIGH_VALUE_GBP, STANDARD_RULES, RiskRules

@@ -68,6 +68,13 @@ def is_high_value(threshold_gbp: float = HIGH_VALUE_GBP) -> Column:
     return F.col("amount_gbp") >= threshold_gbp
 
 
+def high_value_list(transactions: DataFrame, threshold_gbp: float = HIGH_VALUE_GBP) -> DataFrame:
+    """The transactions whose amount alone calls for enhanced due diligence, with what an analyst needs of each."""
+    parties = ("account_id_hash", "counterparty_iban_hash")
+    shown = ("transaction_id", *parties, "amount_gbp", "transaction_type", "event_timestamp", *VERDICT_FIELDS)
+    return transactions.where(is_high_value(threshold_gbp)).select(*shown)
+
+
 def route_by_label(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The suspicious payments, stamped with the time of routing, and all the others."""
     suspicious, standard = scored.where(is_sar()), scored.where(~is_sar())

@@ -8,7 +8,7 @@ from riskweir.jobs.loading import route_payments
 from riskweir.operators import outcomes, rule_history
 from riskweir.operators.patterns import score_with_velocity
 from riskweir.operators.rules import HIGH_VALUE_GBP, load_rules, rule_set_report
-from riskweir.operators.scoring import FACTORS, is_high_value, score_events
+from riskweir.operators.scoring import FACTORS, high_value_list, score_events
 from riskweir.plans.inputs import DEMO_SALT, scratch_table, silver
 from riskweir.schemas import HASHED_EVENT_FIELDS, VERDICT_FIELDS
 from riskweir.sources.feeds import read_feed
@@ -33,16 +33,7 @@ def high_value_payments(
     spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT, threshold_gbp: float = HIGH_VALUE_GBP
 ) -> DataFrame:
     """The transactions whose current amount calls for enhanced due diligence."""
-    large = silver(spark, data_dir, salt).where(is_high_value(threshold_gbp))
-    return large.select(
-        "transaction_id",
-        "account_id_hash",
-        "counterparty_iban_hash",
-        "amount_gbp",
-        "transaction_type",
-        "event_timestamp",
-        *VERDICT_FIELDS,
-    )
+    return high_value_list(silver(spark, data_dir, salt), threshold_gbp)
 
 
 def velocity_scoring(spark: SparkSession, data_dir: str, min_payments: int = 3) -> DataFrame:

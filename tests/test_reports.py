@@ -5,12 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from riskweir.config import Settings
 from riskweir.jobs.reports import REPORTS, Stored
 from riskweir.plans import sql
 from riskweir.plans.inputs import DEMO_SALT
-from riskweir.sources import broker
 from riskweir.sources.feeds import feed_path, read_feed
-from riskweir.sources.lake import Lake
 from riskweir.streaming.ingest import start_ingest
 from riskweir.streaming.queries import await_all
 from tests.awkward import awkward_feeds
@@ -38,6 +37,9 @@ STATEMENTS = {
     "offset-audit": "offset_audit",
     "lagging-batches": "alert_lag",
     "detection-sla": "detection_sla",
+    "high-value": "high_value_payments",
+    "submission-sla": "sar_submission_sla",
+    "case-backlog": "alert_sar_backlog",
 }
 
 
@@ -53,14 +55,20 @@ def data_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def reports(spark, data_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("deployment")
-    lake, messages = Lake.under(spark, str(root)), broker.folder_stream(spark, feed_path(data_dir, "broker_messages"))
-    await_all([start_ingest(messages, lake, f"{root}/checkpoint", DEMO_SALT, interval=None)])
+    settings = Settings(
+        source={"kind": "folder", "path": feed_path(data_dir, "broker_messages")},
+        reviews_folder=feed_path(data_dir, "sar_reviews"),
+        **{name: f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")},
+    )
+    lake = settings.lake(spark)
+    await_all([start_ingest(settings.messages(spark), lake, f"{root}/checkpoint", DEMO_SALT, interval=None)])
     lake.commits.append(read_feed(spark, data_dir, "stream_commits"))
 
     def draw(name: str):
-        return REPORTS[name](Stored(Lake.under(spark.newSession(), str(root)), lambda: DEMO_SALT)).toArrow()
+        return REPORTS[name](Stored(settings.lake(spark.newSession()), settings)).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(Settings, "salt", lambda _: DEMO_SALT)
         yield {name: pool.submit(draw, name) for name in REPORTS}
         pool.shutdown(cancel_futures=True)
 
