@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskweir.plans import sql
 from riskweir.plans.catalogue import PLANS
@@ -11,20 +12,33 @@ from tests.comparing import assert_same_rows, plan_text, run_sql
 
 STATED = [name for name in PLANS if sql.has_statement(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+INSPECTED = "riskweir.tests.inspectPlans"
+
+
+def scalable(rows: DataFrame) -> DataFrame:
+    steps = plan_text(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
+    return rows
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, awkward_dir):
     """The result of each selected plan. Several run at a time, since on small inputs a plan leaves most cores idle."""
 
     def run(name: str, data_dir: str) -> pa.Table:
-        result = PLANS[name](spark.newSession(), data_dir)
-        steps = plan_text(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in steps]
-        return result.toArrow()
+        session = spark.newSession()
+        session.conf.set(INSPECTED, data_dir == awkward_dir)
+        return scalable(PLANS[name](session, data_dir)).toArrow()
+
+    def inspecting(rows: DataFrame, *measures) -> DataFrame:
+        is_inspected = rows.sparkSession.conf.get(INSPECTED, None) == "true"
+        return observe(scalable(rows) if is_inspected else rows, *measures)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    observe = DataFrame.observe
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        # Every write of a stage or a table counts its rows this way, so the plans before the last are seen too.
+        patch.setattr(DataFrame, "observe", inspecting)
         yield {
             (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
             for case in cases
