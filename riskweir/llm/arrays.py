@@ -46,6 +46,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def grouping_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal 64-bit keys next to each other, and where each run of them begins in it."""
+    hashes, place_bits = mix(keys.copy()), len(keys).bit_length()
+    # Sorting values is five times faster than sorting places, so each place rides in the low bits of its hash.
+    packed = hashes >> place_bits << place_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & ((1 << place_bits) - 1)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, run_starts(ordered)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]

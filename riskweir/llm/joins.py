@@ -1,4 +1,4 @@
-"""Staging narrow facts about documents, and joining them back without overloading the driver or any task."""
+"""Staging narrow facts about documents, and joining them back with bounded memory everywhere."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

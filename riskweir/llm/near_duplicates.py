@@ -7,11 +7,10 @@
    A tile verifies its candidates on their full n-gram sets with one matrix product. A pair belongs to the pivot of the
    first band in which it collides, so it is found exactly once, and no candidate pair is ever a row.
 
-No bucket is capped. Counting the links among n different near copies therefore takes (n / block)² / 2 tiles. Dropping
-duplicates needs only the classes, and skips the tiles between texts that are already known to be connected.
-
-Words are runs of anything but ASCII white space, with A to Z lower-cased, and n-grams are compared by their 64-bit
-hashes. A text of fewer than n words is one n-gram, so all texts without a word are copies.
+No bucket is capped. A *crowd*, a neighbourhood of several blocks, is thinned in two ways that lose no link. Texts that
+only share a passage leave it if too many of their n-grams occur in no other. And where only the classes are needed,
+texts that are known to be connected are not compared. Counting the links among n different near copies still takes
+(n / block)² / 2 tiles.
 """
 
 from collections.abc import Callable
@@ -23,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.llm.arrays import bounds_of, chunks, expand, hash_columns, mix, sorted_distinct
 from riskweir.llm.joins import Keyed, attach, attach_groups, repeated_groups, staged, with_keys
-from riskweir.llm.tokens import WORDS, Tokens, per_text, text_chunks
+from riskweir.llm.shingles import SIGNATURE, count_private, set_overlaps, signatures
+from riskweir.llm.tokens import per_text
 from riskweir.operators.graphs import connected_components
 from riskweir.operators.skew import lookup
 from riskweir.sources.scratch import Stage
@@ -34,9 +33,7 @@ from riskweir.sources.scratch import Stage
 BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 1024
 
-_MATRIX_CELLS = 1 << 22
 _SUMMARY = "node long, root long, links long"
-_SIGNATURE = pa.struct([("fingerprint", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
 
 @dataclass(frozen=True)
@@ -77,38 +74,34 @@ class _Links(NamedTuple):
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The ``nodes`` that share a bucket, each with its ``pivots`` by band, and the ways to verify their pairs."""
+    """The ``nodes`` that share a bucket, the ``members`` of each neighbourhood, and the ways to verify their pairs."""
 
     keyed: Keyed
     nodes: DataFrame
+    members: DataFrame
+    has_crowds: bool
     similarity: Similarity
 
     def pairs(self) -> DataFrame:
-        return self._verify(self._members(), F.lit(False), _list_links, "one long, other long, jaccard double")
+        return self._verify(self.members, F.lit(False), _list_links, "one long, other long, jaccard double")
 
     def all_links(self) -> DataFrame:
-        return self._verify(self._members(), F.lit(False), _summarise_links, _SUMMARY)
+        return self._verify(self.members, F.lit(False), _summarise_links, _SUMMARY)
 
     def connecting_links(self) -> DataFrame:
         """Enough of the links to give the same classes, at a cost that is linear in a crowd of close copies.
 
-        In a neighbourhood of several blocks, all are first compared with the pivot. Those that are then connected to
-        it need no comparison with each other.
+        All members of a crowd are first compared with its pivot. Those that are then connected to it need no
+        comparison with each other.
         """
-        totals = self._members().groupBy("pivot").agg(F.count("*").alias("group_size"), F.sum("weight").alias("total"))
-        with staged(totals.where(F.col("total") > BLOCK_BYTES)) as crowds:
-            members = attach_groups(self._members(), crowds, "pivot", "node", "left")
-            first = self._verify(members, F.expr("total IS NOT NULL AND node != pivot"), _summarise_links, _SUMMARY)
-            if not crowds.count:
-                return first
-            known = staged(_components(first)).rows
-            crowded = members.where("total IS NOT NULL").join(known, "node", "left")
-            with staged(lookup(crowded, known.toDF("pivot", "home"), "pivot", "left")) as placed:
-                is_home = F.expr("(component = home) IS TRUE")
-                return first.union(self._verify(placed.rows, is_home, _summarise_links, _SUMMARY))
-
-    def _members(self) -> DataFrame:
-        return self.nodes.select("node", "weight", F.explode(F.array_distinct("pivots")).alias("pivot"))
+        first = self._verify(self.members, F.expr("crowded AND node != pivot"), _summarise_links, _SUMMARY)
+        if not self.has_crowds:
+            return first
+        known = staged(_components(first)).rows
+        crowded = self.members.where("crowded").join(known, "node", "left")
+        with staged(lookup(crowded, known.toDF("pivot", "home"), "pivot", "left")) as placed:
+            is_home = F.expr("(component = home) IS TRUE")
+            return first.union(self._verify(placed.rows, is_home, _summarise_links, _SUMMARY))
 
     def _verify(
         self, members: DataFrame, settled: Column, report: Callable[[_Links], pa.Table], schema: str
@@ -153,8 +146,8 @@ def similar_pairs(
     keyed = with_keys(docs, id_col, text_col)
     with _sign(keyed, similarity) as signed:
         nodes = _nodes(signed.rows)
-    with _candidates(nodes.rows, similarity) as found:
-        pairs = _Candidates(keyed, found.rows, similarity).pairs()
+    with _colliding(nodes.rows, similarity) as colliding:
+        pairs = _candidates(keyed, colliding.rows, similarity).pairs()
     for end in ("one", "other"):
         pairs = pairs.join(nodes.rows.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id"), end)
     ids = F.array_sort(F.array("one_id", "other_id"))
@@ -173,7 +166,7 @@ def drop_near_duplicates(
 
 def _sign(keyed: Keyed, similarity: Similarity) -> Stage:
     bands, rows = similarity.banding()
-    signature = per_text(lambda texts: _signatures(texts, similarity.words, bands, rows), _SIGNATURE, "text")
+    signature = per_text(lambda texts: signatures(texts, similarity.words, bands, rows), SIGNATURE, "text")
     signed = keyed.rows.select("key", "doc_id", F.octet_length("text").alias("bytes"), signature.alias("signature"))
     return staged(signed.select("key", "doc_id", "bytes", "signature.*"))
 
@@ -184,6 +177,7 @@ def _nodes(signed: DataFrame) -> Stage:
         F.expr("min(struct(isnull(doc_id) AS unnamed, doc_id, key)) AS first"),
         F.count("*").alias("copies"),
         F.max("bytes").alias("bytes"),
+        F.max("grams").alias("grams"),
         F.first("buckets").alias("buckets"),
     )
     # The hash of one long is one to one. It keeps the order of the ids from shaping the graph.
@@ -192,8 +186,8 @@ def _nodes(signed: DataFrame) -> Stage:
 
 def _classify(keyed: Keyed, similarity: Similarity, link: Callable[[_Candidates], DataFrame]) -> DataFrame:
     signed = _sign(keyed, similarity).rows
-    with _nodes(signed) as nodes, _candidates(nodes.rows, similarity) as found:
-        linked = link(_Candidates(keyed, found.rows, similarity))
+    with _nodes(signed) as nodes, _colliding(nodes.rows, similarity) as colliding:
+        linked = link(_candidates(keyed, colliding.rows, similarity))
         components, degrees = _components(linked), linked.groupBy("node").agg(F.sum("links").alias("links"))
         grouped = staged(
             nodes.rows.join(degrees.join(components, "node"), "node", "left")
@@ -222,7 +216,7 @@ def _components(linked: DataFrame) -> DataFrame:
     return connected_components(linked.selectExpr("node AS src", "root AS dst"))
 
 
-def _candidates(nodes: DataFrame, similarity: Similarity) -> Stage:
+def _colliding(nodes: DataFrame, similarity: Similarity) -> Stage:
     """Shuffle the nodes on their band hashes, and keep those that meet another. One alone is its own pivot."""
     entries, (bands, _) = nodes.select("node", F.posexplode("buckets").alias("band", "bucket")), similarity.banding()
     with repeated_groups(entries, "bucket", F.min("node").alias("pivot")) as buckets:
@@ -236,12 +230,30 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> Stage:
                 "first.key",
                 "node",
                 "copies",
+                "grams",
                 f"least(greatest(bytes, {BLOCK_BYTES // BLOCK_TEXTS}), {BLOCK_BYTES}) AS weight",
                 f"transform(sequence(0, {bands - 1}), band -> ifnull(shared[band], node)) AS pivots",
             )
         )
 
 
+def _candidates(keyed: Keyed, nodes: DataFrame, similarity: Similarity) -> _Candidates:
+    """Mark the members of crowds, and take out those that share too little with all the others to match any one."""
+    members = nodes.select("key", "node", "grams", "weight", F.explode(F.array_distinct("pivots")).alias("pivot"))
+    is_crowd = (F.sum("weight") > BLOCK_BYTES).alias("crowded")
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("group_size"), is_crowd)
+    with staged(sizes.where("crowded")) as crowds:
+        if not crowds.count:
+            return _Candidates(keyed, nodes, members.withColumn("crowded", F.lit(False)), False, similarity)
+        members = attach_groups(members, crowds, "pivot", "node", "left").fillna({"crowded": False})
+        with staged(members.where("crowded").select("key", "grams").distinct(), grams=F.sum("grams")) as in_crowds:
+            texts = attach(keyed.once, in_crowds, "key", "semi")
+            private = count_private(texts, similarity.words, in_crowds.metrics["grams"])
+            can_match = F.expr("(grams - ifnull(private, 0)) / grams") >= similarity.threshold
+            thinned = staged(members.join(private, "key", "left").where(can_match | ~F.col("crowded")))
+    return _Candidates(keyed, nodes, thinned.rows, True, similarity)
+
+
 def _seats(members: DataFrame) -> DataFrame:
     """Each node's ``seats``: its block in each neighbourhood, and how many blocks it faces. Open ones come first."""
     neighbourhoods = repeated_groups(
@@ -259,33 +271,6 @@ def _seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, text by text, and how many each text has: at least one."""
-    tokens = Tokens(texts, WORDS, lower_ascii=True)
-    lengths = np.maximum(tokens.counts, words)
-    padded = np.insert(tokens.hashes(), np.repeat(tokens.bounds[1:], lengths - tokens.counts), 0)
-    count = len(padded) - words + 1
-    hashes = hash_columns((padded[skip : skip + count] for skip in range(words)), count)
-    straddling = bounds_of(lengths)[1:-1, None] - np.arange(1, words)
-    return np.delete(hashes, straddling.ravel()), lengths - words + 1
-
-
-def _signatures(texts: pa.Array, words: int, bands: int, rows: int) -> pa.Array:
-    shingles, counts = _shingles(texts, words)
-    starts, narrow = bounds_of(counts)[:-1], shingles.astype(np.uint32)
-    # Multiplying by an odd number permutes the 32-bit values.
-    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    minima = np.array([np.minimum.reduceat(narrow * factor, starts) for factor in factors])
-    band_numbers = np.tile(np.arange(bands, dtype=np.uint64), len(texts))
-    buckets = hash_columns([band_numbers, *minima.T.reshape(-1, rows).T], len(band_numbers))
-    sums = np.column_stack([np.add.reduceat(shingles, starts), np.add.reduceat(mix(~shingles), starts)])
-    fields = [
-        pa.array([row.tobytes() for row in sums], pa.binary()),
-        pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands, buckets.view(np.int64)),
-    ]
-    return pa.StructArray.from_arrays(fields, fields=list(_SIGNATURE))
-
-
 def _tile_links(members: pa.Table, pivot: int, low: int, high: int, similarity: Similarity) -> _Links:
     members = members.sort_by("node").combine_chunks().to_batches()[0]
     blocks = members["block"].to_numpy()
@@ -294,28 +279,13 @@ def _tile_links(members: pa.Table, pivot: int, low: int, high: int, similarity:
     collide = pivots[left, None] == pivots[None, right]
     ours = collide.any(axis=2) & (np.take_along_axis(pivots[left], collide.argmax(axis=2), axis=1) == pivot)
     rows, columns = np.nonzero(np.triu(ours, 1) if low == high else ours)
-    sizes, overlaps = _overlaps(members["text"], left, right, similarity.words)
+    sizes, overlaps = set_overlaps(members["text"], left, right, similarity.words)
     one, other, common = left[rows], right[columns], overlaps[rows, columns]
     jaccard = common / (sizes[one] + sizes[other] - common)
     linked = jaccard >= similarity.threshold
     return _Links(members["node"].to_numpy(), members["copies"].to_numpy(), one[linked], other[linked], jaccard[linked])
 
 
-def _overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's n-gram set, and of the intersection of each left set with each right one."""
-    shingles, counts = map(np.concatenate, zip(*(_shingles(texts[part], words) for part in text_chunks(texts))))
-    numbers = np.unique(shingles, return_inverse=True)[1]
-    numbers, owners = np.divmod(sorted_distinct(numbers * len(texts) + expand(counts)[0]), len(texts))
-    holders = np.bincount(numbers)
-    sharing, holders = owners[holders[numbers] > 1], holders[holders > 1]
-    bounds, overlaps = bounds_of(holders), np.zeros((len(left), len(right)))
-    for part in chunks(np.full(len(holders), len(texts)), _MATRIX_CELLS):
-        holds = np.zeros((len(texts), part.stop - part.start), np.float32)
-        holds[sharing[bounds[part.start] : bounds[part.stop]], expand(holders[part])[0]] = 1
-        overlaps += holds[left] @ holds[right].T
-    return np.bincount(owners), overlaps
-
-
 def _list_links(links: _Links) -> pa.Table:
     return pa.table({"one": links.nodes[links.one], "other": links.nodes[links.other], "jaccard": links.jaccard})
 

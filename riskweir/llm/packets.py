@@ -5,6 +5,7 @@ and emits one row, a *packet*, for each; Spark shuffles and stores those rows. R
 unsigned 64-bit integers, and a packet's ``kind`` tells the receiver what they mean.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -15,12 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm.arrays import bounds_of
+from riskweir.llm.joins import shuffle_partitions
 
 SCHEMA = "shard long, kind long, payload binary"
+SHARD_RECORDS = 1_000_000
+FAN_OUT = 512
 
 _RECORDS_AT_ONCE = 1 << 19
 _PACKETS_PER_BATCH = 256
@@ -50,6 +54,14 @@ class Exchange:
     tasks: int
     fan_out: int
 
+    @classmethod
+    def sized(
+        cls, spark: SparkSession, records: float, per_shard: int = SHARD_RECORDS, fan_out: int = FAN_OUT
+    ) -> "Exchange":
+        """As many shards as the records fill, and at least one per core. More would only make the packets smaller."""
+        shards = max(math.ceil(records / per_shard), spark.sparkContext.defaultParallelism)
+        return cls(shards, min(shards, shuffle_partitions(spark)), fan_out)
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
 

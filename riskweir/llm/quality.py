@@ -146,7 +146,7 @@ def _indicator_lists(texts: pa.Array) -> pa.Array:
 
 
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:
-    """Compare the add-one smoothed counts of the classes. The driver gets at most one row per slot."""
+    """Compare the add-one smoothed counts of the classes. At most one row per slot is collected."""
     counted = (
         examples.select(F.explode("slots").alias("slot"), "sign")
         .groupBy("slot")

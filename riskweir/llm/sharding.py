@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskweir.llm.columns import other_columns, uniform
 from riskweir.llm.joins import shuffle_partitions, staged
 
-# The matrix is drawn on the driver and broadcast. Partitions are merged if it would have more entries than this.
+# The matrix is drawn in one place and broadcast. Partitions are merged if it would have more entries than this.
 MAX_MATRIX_ENTRIES = 1 << 22
 
 _CELLS_PER_TASK = 8

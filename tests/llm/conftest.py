@@ -1,6 +1,13 @@
 import pytest
 
 from riskweir.llm import joins
+from riskweir.session import session_settings
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

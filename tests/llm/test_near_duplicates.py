@@ -55,17 +55,25 @@ def test_large_groups_chains_and_odd_rows_lose_no_link_when_cut_into_tiles(spark
     assert_same_rows(drop_near_duplicates(docs).where("doc_id BETWEEN 0 AND 127").select("doc_id"), leaders)
 
 
-def test_dropping_a_crowd_of_close_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+@pytest.fixture
+def shipped(spark, monkeypatch):
+    """Counts the texts that reach a tile, with blocks so small that a few dozen texts are a crowd."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
-    shipped, verify = spark.sparkContext.accumulator(0), near_duplicates._tile_links
+    count, verify = spark.sparkContext.accumulator(0), near_duplicates._tile_links
 
     def counting(texts, *tile):
-        shipped.add(len(texts))
+        count.add(len(texts))
         return verify(texts, *tile)
 
     monkeypatch.setattr(near_duplicates, "_tile_links", counting)
-    docs = documents(spark, [(n, f"{run_of(1, 300)} end{n}") for n in range(400)])
-    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    return count
+
+
+def test_crowds_of_close_copies_and_of_texts_that_share_a_passage_cost_linear_work(spark, shipped):
+    copies = [(n, f"{run_of(1, 300)} end{n}") for n in range(400)]
+    sharing = [(n, f"{run_of(500, 600)} {run_of(30 * n, 30 * n + 25)}") for n in range(400, 800)]
+    kept = drop_near_duplicates(documents(spark, copies + sharing))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(400, 800)]
     assert 400 <= shipped.value < 4 * 400
 
 
