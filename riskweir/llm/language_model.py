@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from riskweir.llm import katz
 from riskweir.llm.arrays import GOLDEN, expand, mix, run_starts
-from riskweir.llm.joins import shuffle_partitions, staged, with_keys
-from riskweir.llm.packets import Exchange, Loads, Packet, emit, pack, receive, serve
+from riskweir.llm.joins import staged, with_keys
+from riskweir.llm.packets import FAN_OUT, SHARD_RECORDS, Exchange, Loads, Packet, emit, pack, receive, serve
 from riskweir.llm.tokens import WORDS, Tokens, text_chunks
 from riskweir.sources.scratch import Stage, read_stages
 
@@ -55,9 +55,9 @@ _BASE_UNIT = 2.0**-32
 class Sizing:
     """How the work is cut up. None of it changes a score."""
 
-    shard_tokens: int = 1_000_000
+    shard_tokens: int = SHARD_RECORDS
     head_size: int = 1 << 20
-    fan_out: int = 512
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -200,10 +200,8 @@ def score_texts(
 
 
 def _exchange_for(texts: DataFrame, sizing: Sizing) -> Exchange:
-    spark = texts.sparkSession
     tokens = texts.agg(F.expr(f"count(*) + ifnull(sum(octet_length(text)), 0) / {_BYTES_PER_TOKEN}")).first()[0]
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return Exchange(tasks * max(1, math.ceil(tokens / sizing.shard_tokens / tasks)), tasks, sizing.fan_out)
+    return Exchange.sized(texts.sparkSession, tokens, sizing.shard_tokens, sizing.fan_out)
 
 
 def _stored(table: Stage) -> DataFrame:
