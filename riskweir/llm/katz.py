@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from riskweir.llm.arrays import mix, run_starts
+from riskweir.llm.arrays import grouping_order, mix
 
 # Counts above this are reliable, and are not discounted.
 RELIABLE_ABOVE = 5
@@ -31,21 +31,27 @@ class Table:
     """Entries of one order, indexed for lookup."""
 
     def __init__(self, entries: Entries, discounts: np.ndarray):
-        self._grams, self.contexts = pd.Index(entries.grams), pd.Index(entries.contexts)
-        # A failed lookup gives the place -1, where the values for whatever is absent stand.
+        are_ranks = np.array_equal(entries.grams, np.arange(len(entries.grams)))
+        self._grams, self.contexts = None if are_ranks else pd.Index(entries.grams), pd.Index(entries.contexts)
+        # A failed lookup gives the last place, where the values for whatever is absent stand.
         self._counts = np.append(entries.counts, 0)
         self._discounted = discount(self._counts, discounts)
         self._totals, self._backoffs = np.append(entries.totals, 1), np.append(entries.backoffs, 1)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        return self._counts[self._grams.get_indexer(keys_of(grams))]
+        return self._counts[self._places(keys_of(grams))]
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's probability, or 0 if it is not in the table, and the backoff weight of its context."""
         contexts = keys_of(grams[:-1])
-        context, gram = self.contexts.get_indexer(contexts), self._grams.get_indexer(extend(contexts, grams[-1]))
+        context, gram = self.contexts.get_indexer(contexts), self._places(extend(contexts, grams[-1]))
         return self._discounted[gram] / self._totals[context], self._backoffs[context]
 
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        if self._grams is None:
+            return np.minimum(keys, len(self._counts) - 1).view(np.int64)
+        return self._grams.get_indexer(keys)
+
 
 def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of contexts that are each followed by one more word."""
@@ -62,9 +68,7 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
 def tally(counted: np.ndarray) -> np.ndarray:
     """Merge the records of equal n-grams. A record is a count followed by the words."""
-    keys = keys_of(counted[1:])
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
+    order, firsts = grouping_order(keys_of(counted[1:]))
     merged = counted.take(order[firsts], axis=1)
     merged[0] = np.add.reduceat(counted[0][order], firsts)
     return merged

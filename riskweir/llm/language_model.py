@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm import katz
-from riskweir.llm.arrays import GOLDEN, expand, mix, run_starts
+from riskweir.llm.arrays import GOLDEN, bounds_of, grouping_order, mix, run_starts
 from riskweir.llm.joins import staged, with_keys
 from riskweir.llm.packets import FAN_OUT, SHARD_RECORDS, Exchange, Loads, Packet, emit, pack, receive, serve
 from riskweir.llm.tokens import WORDS, Tokens, text_chunks
@@ -46,6 +46,8 @@ _HEAD_CONTEXTS = 10  # key, then one shard's part of the three sums that normali
 _HASHED = _BOUNDARY = np.uint64(1 << 63)
 _BLOCK_BYTES = 6 << 20
 _BYTES_PER_TOKEN = 6
+# Charges are added up per document before they are sent, and as they stream in, so fewer shards serve them.
+_SHARDS_PER_LEDGER = 16
 # A cost is minus the log10 of a probability, and travels as a whole number of these units.
 _COST_UNIT = 2.0**-24
 _BASE_UNIT = 2.0**-32
@@ -75,15 +77,19 @@ class _Vocabulary:
         return np.where(ranks < 0, hashes, ranks.view(np.uint64))
 
     def grams(self, texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the number of its text and the n-gram that ends in it. Boundaries pad the start."""
+        """Each text's number of tokens, and the n-gram that ends in each token. Boundaries pad the start."""
         hashes, counts = [], []
         for part in text_chunks(texts):
             tokens = Tokens(texts[part], WORDS, lower_ascii=True)
             hashes.append(np.insert(tokens.hashes() | _HASHED, tokens.bounds[1:], _BOUNDARY))
             counts.append(tokens.counts + 1)
         codes = self.encode(np.concatenate(hashes))
-        owners, places = expand(np.concatenate(counts))
-        return owners, np.stack([np.where(places < back, codes[-1], np.roll(codes, back)) for back in range(n)][::-1])
+        counts, grams = np.concatenate(counts), np.empty((n, len(codes)), np.uint64)
+        grams[-1] = codes
+        for earlier, later in zip(grams[-2::-1], grams[::-1]):
+            earlier[1:] = later[:-1]
+            earlier[bounds_of(counts)[:-1]] = codes[-1]
+        return counts, grams
 
 
 @dataclass(frozen=True)
@@ -115,7 +121,7 @@ class _Order:
 
     def _table(self, contexts: np.ndarray, followers: np.ndarray) -> katz.Table:
         head, keys = katz.Entries(*self.shared.value), katz.keys_of(contexts[3:])
-        is_own = ~np.isin(keys, head.contexts)
+        is_own = self.head.contexts.get_indexer(keys) < 0
         entries = katz.Entries(
             grams=katz.extend(np.repeat(keys, contexts[0].view(np.int64)), followers[0]),
             counts=followers[1].astype(float),
@@ -242,9 +248,8 @@ def _score(texts: DataFrame, model: KatzModel) -> Stage:
         delivered = exchange.deliver(pending, _stored(model.tables[n - 1]))
         answers.append(staged(serve(delivered, partial(_answer, model.orders[:n], base_total))))
         pending = answers[-1].rows.where(F.col("kind") < _BASE_SUMS)
-    charges = exchange.deliver(read_stages(answers).where(F.col("kind") >= _BASE_SUMS)).mapInArrow(
-        _add_up, "key long, n_tokens long, n_known long, base_score double, score double"
-    )
+    ledgers = exchange.coarser(_SHARDS_PER_LEDGER).deliver(read_stages(answers).where(F.col("kind") >= _BASE_SUMS))
+    charges = ledgers.mapInArrow(_add_up, "key long, n_tokens long, n_known long, base_score double, score double")
     sums = staged(charges.groupBy("key").agg(*(F.sum(name).alias(name) for name in charges.columns[1:])))
     for stage in answers:
         stage.discard()
@@ -306,9 +311,9 @@ def _estimate(discounts: np.ndarray, split: Broadcast, head_count: float, shard:
     """One shard of a table, and its part of the head."""
     merged = np.hstack([records for _, records in loads])
     keys = katz.keys_of(merged[2:-1])
-    order = np.argsort(keys)
-    merged, keys = merged.take(order, axis=1), keys[order]
-    counts, grams, firsts = merged[0], merged[2:], run_starts(keys)
+    order, firsts = grouping_order(keys)
+    merged, keys = merged.take(order, axis=1), keys[order[firsts]]
+    counts, grams = merged[0], merged[2:]
     kept = katz.discount(counts, discounts)
     sums = np.array([np.add.reduceat(values, firsts) for values in (counts, kept, merged[1].view(float))])
     totals, backoffs = katz.normalise(*sums)
@@ -316,50 +321,54 @@ def _estimate(discounts: np.ndarray, split: Broadcast, head_count: float, shard:
     contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), grams[:-1, firsts]])
     yield Packet(shard, _CONTEXTS, pack(contexts.compress(followers > 0, axis=1)))
     yield Packet(shard, _FOLLOWERS, pack(np.vstack([grams[-1], counts]).compress(kept > 0, axis=1)))
-    in_head, is_split = (counts > head_count) & (kept > 0), np.isin(keys[firsts], split.value)
+    in_head, is_split = (counts > head_count) & (kept > 0), pd.Index(split.value).get_indexer(keys) >= 0
     yield _report(shard, _HEAD_GRAMS, katz.keys_of(grams[:, in_head]), counts[in_head])
-    yield _report(shard, _HEAD_CONTEXTS, keys[firsts][is_split], *sums[:, is_split])
+    yield _report(shard, _HEAD_CONTEXTS, keys[is_split], *sums[:, is_split])
 
 
 def _ask(
     vocabulary: _Vocabulary, orders: tuple[_Order, ...], base_total: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Packet]:
-    """Start every token at the highest order, and charge it under the base model."""
+    """Start every token at the highest order, and charge it under the base model. The charges travel along."""
     unigrams, word_counts = orders[0], np.append(vocabulary.shared.value[1], 0)
     for batch in batches:
         for part in text_chunks(batch["text"], _BLOCK_BYTES):
             # Rising keys take next to no room in a packet.
             block = batch[part].sort_by("key")
-            owners, grams = vocabulary.grams(block["text"], len(orders))
-            questions = np.vstack([block["key"].to_numpy().view(np.uint64)[owners], grams])
+            lengths, grams = vocabulary.grams(block["text"], len(orders))
+            questions = np.vstack([block["key"].to_numpy().view(np.uint64).repeat(lengths), grams])
             counts = word_counts[np.minimum(grams[-1], len(word_counts) - 1).view(np.int64)]
             yield from _charge_base(unigrams.exchange, questions[0][counts > 0], counts[counts > 0], base_total)
             rare = questions.compress(counts == 0, axis=1)[[0, -1]]
             yield from unigrams.exchange.send(_RARE_WORDS, rare, unigrams.shards_of(rare[1:]))
-            yield from _hand_to(orders[-1], questions)
+            yield from _hand_to(orders[-1], questions, unigrams.exchange)
 
 
-def _hand_to(order: _Order, questions: np.ndarray) -> Iterator[Packet]:
+def _hand_to(order: _Order, questions: np.ndarray, ledgers: Exchange) -> Iterator[Packet]:
     """Charge the n-grams that the order's head knows, and send the others to their shards."""
     is_known = order.head.counts(questions[1:]) > 0
     known, open_ = questions.compress(is_known, axis=1), questions.compress(~is_known, axis=1)
-    yield from _charge(order.exchange, known[0], order.head.look_up(known[1:])[0])
+    yield from _charge(ledgers, known[0], order.head.look_up(known[1:])[0])
     yield from order.exchange.send(_QUESTIONS, open_, order.shards_of(open_[1:]))
 
 
 def _answer(orders: tuple[_Order, ...], base_total: float, shard: int, loads: Loads) -> Iterator[Packet]:
     """One step of the recursion, in one shard of the last of the orders."""
     *lower, order = orders
+    ledgers = order.exchange.coarser(_SHARDS_PER_LEDGER)
     for table, kind, records in order.with_table(loads):
         if kind == _QUESTIONS:
             probabilities, backoffs = table.look_up(records[1:])
-            yield from _charge(order.exchange, records[0], np.where(probabilities > 0, probabilities, backoffs))
+            yield from _charge(ledgers, records[0], np.where(probabilities > 0, probabilities, backoffs))
             if lower:
-                yield from _hand_to(lower[-1], np.delete(records, 1, axis=0).compress(probabilities == 0, axis=1))
-        elif kind == _RARE_WORDS and not lower:
-            yield from _charge_base(order.exchange, records[0], table.counts(records[1:]), base_total)
-        else:
+                shortened = np.delete(records, 1, axis=0).compress(probabilities == 0, axis=1)
+                yield from _hand_to(lower[-1], shortened, ledgers)
+        elif kind != _RARE_WORDS:
+            yield from ledgers.send(kind, records, _scatter(ledgers, records[0]))
+        elif lower:
             yield from order.exchange.send(kind, records, np.full(records.shape[1], shard))
+        else:
+            yield from _charge_base(ledgers, records[0], table.counts(records[1:]), base_total)
 
 
 def _charge(exchange: Exchange, documents: np.ndarray, factors: np.ndarray) -> Iterator[Packet]:

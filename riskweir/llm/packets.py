@@ -62,6 +62,11 @@ class Exchange:
         shards = max(math.ceil(records / per_shard), spark.sparkContext.defaultParallelism)
         return cls(shards, min(shards, shuffle_partitions(spark)), fan_out)
 
+    def coarser(self, factor: int) -> "Exchange":
+        """An exchange for a stream with that many times fewer records."""
+        shards = math.ceil(self.shards / factor)
+        return Exchange(shards, min(shards, self.tasks), self.fan_out)
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
 
@@ -151,10 +156,9 @@ def _deal(kind: int, records: np.ndarray, shards: np.ndarray, width: int) -> Ite
         records, shards = np.vstack([records, (shards % width).view(np.uint64)]), shards // width
     lowest = int(shards.min())
     targets = (shards - lowest).astype(np.uint16)
-    order, bounds = np.argsort(targets, kind="stable"), bounds_of(np.bincount(targets))
+    dealt, bounds = records.take(np.argsort(targets, kind="stable"), axis=1), bounds_of(np.bincount(targets))
     for target in np.flatnonzero(np.diff(bounds)).tolist():
-        own = records.take(order[bounds[target] : bounds[target + 1]], axis=1)
-        yield Packet((lowest + target) * width, int(kind), pack(own))
+        yield Packet((lowest + target) * width, int(kind), pack(dealt[:, bounds[target] : bounds[target + 1]]))
 
 
 def _relay(width: int, first_shard: int, loads: Loads) -> Iterator[Packet]:
