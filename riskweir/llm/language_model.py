@@ -11,16 +11,17 @@ Tokens are runs of anything but ASCII white space, with A to Z lower-cased, and
 frequent words are coded by their rank, which keeps the shuffles small, and all others by a 63-bit hash.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm import katz
@@ -28,6 +29,7 @@ from riskweir.llm.arrays import GOLDEN, bounds_of, grouping_order, mix, run_star
 from riskweir.llm.joins import staged, with_keys
 from riskweir.llm.packets import FAN_OUT, SHARD_RECORDS, Exchange, Loads, Packet, emit, pack, receive, serve
 from riskweir.llm.tokens import WORDS, Tokens, text_chunks
+from riskweir.sources import files
 from riskweir.sources.scratch import Stage, read_stages
 
 # The kinds of packet and the fields of their records. A shard's own table comes first.
@@ -43,6 +45,7 @@ _FREQUENCIES = 8  # count, n-grams with that count
 _HEAD_GRAMS = 9  # key, count
 _HEAD_CONTEXTS = 10  # key, then one shard's part of the three sums that normalise it
 
+_DESCRIPTION = "_model.json"
 _HASHED = _BOUNDARY = np.uint64(1 << 63)
 _BLOCK_BYTES = 6 << 20
 _BYTES_PER_TOKEN = 6
@@ -134,18 +137,40 @@ class _Order:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A model fitted on ``train_tokens`` tokens, ``train_types`` of them distinct. Its tables lie in scratch space."""
+    """A model fitted on ``train_tokens`` tokens, ``train_types`` of them distinct."""
 
     train_tokens: int
     train_types: int
     vocabulary: _Vocabulary
-    orders: tuple[_Order, ...]
-    tables: tuple[Stage, ...]
+    orders: tuple[_Order, ...] = ()
+    tables: tuple[DataFrame, ...] = ()
+    scratch: tuple[Stage, ...] = ()
+
+    def save(self, path: str) -> None:
+        """Write the tables and their description to a new folder."""
+        for order, table in zip(self.orders, self.tables):
+            table.write.parquet(f"{path}/order={order.n}")
+        description = {
+            "train_tokens": self.train_tokens,
+            "train_types": self.train_types,
+            "exchange": asdict(self.orders[0].exchange),
+            "discounts": [order.discounts.tolist() for order in self.orders],
+        }
+        files.OwnFiles(self.tables[0].sparkSession).publish_text(f"{path}/{_DESCRIPTION}", json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        saved = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
+        model = cls(saved["train_tokens"], saved["train_types"], _no_vocabulary(spark))
+        for n, discounts in enumerate(saved["discounts"], start=1):
+            table = spark.read.parquet(f"{path}/order={n}")
+            model = _with_order(model, table, Exchange(**saved["exchange"]), np.array(discounts))
+        return model
 
     def discard(self) -> None:
-        """Free the tables. Scores that were already made stay readable."""
-        for table in self.tables:
-            table.discard()
+        """Free the scratch space in which a fitted model lies. Scores that were already made stay readable."""
+        for stage in self.scratch:
+            stage.discard()
 
 
 def fit_katz(
@@ -159,33 +184,24 @@ def fit_katz(
     """
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be positive")
-    texts, share = docs.select(F.col(text_col).alias("text")), docs.sparkSession.sparkContext.broadcast
-    exchange = _exchange_for(texts, sizing)
-    vocabulary, boundary = _Vocabulary(share((np.empty(0, np.uint64), np.empty(0)))), _BOUNDARY
-    orders, tables, hot_grams = [], [], np.empty(0, np.uint64)
+    texts, spark = docs.select(F.col(text_col).alias("text")), docs.sparkSession
+    exchange, model, hot_count = _exchange_for(texts, sizing), KatzModel(0, 0, _no_vocabulary(spark)), math.inf
     for n in range(1, order + 1):
-        split = share(np.union1d(hot_grams, katz.keys_of(np.full((n - 1, 1), boundary))))
-        lower, lower_table = (orders[-1], _stored(tables[-1])) if orders else (None, None)
-        least = min_count if n > 2 else 1
-        counted = exchange.deliver(emit(texts, partial(_count, exchange, vocabulary, lower)), lower_table)
+        split, least = spark.sparkContext.broadcast(_hot_contexts(model, hot_count)), min_count if n > 2 else 1
+        lower, lower_table = (model.orders[-1], _stored(model.tables[-1])) if model.orders else (None, None)
+        counted = exchange.deliver(emit(texts, partial(_count, exchange, model.vocabulary, lower)), lower_table)
         with staged(serve(counted, partial(_merge, exchange, lower, split, least))) as merged:
-            counts, frequencies = _summed(merged, _FREQUENCIES, 1)
-            if n == 1:
-                train_tokens, train_types = int(counts @ frequencies), int(frequencies.sum())
-            # Fewer than head_size n-grams can be this frequent.
-            hot_count = max(sizing.shard_tokens / 8, train_tokens / sizing.head_size)
+            counts, frequencies = _summed(merged.rows, _FREQUENCIES, 1)
+            if not lower:
+                model = replace(model, train_tokens=int(counts @ frequencies), train_types=int(frequencies.sum()))
+                # Fewer than head_size n-grams can be this frequent.
+                hot_count = max(sizing.shard_tokens / 8, model.train_tokens / sizing.head_size)
             head_count = hot_count if lower else _count_beyond_top(counts, frequencies, sizing.head_size)
             discounts = katz.good_turing(dict(zip(counts.tolist(), frequencies)), least)
             by_context = exchange.deliver(merged.rows.where(F.col("kind") == _MERGED))
-            tables.append(staged(serve(by_context, partial(_estimate, discounts, split, head_count))))
-        head = _read_head(tables[-1])
-        if n == 1:
-            vocabulary = _Vocabulary(share((head.grams, head.counts)))
-            boundary = _Vocabulary(vocabulary.shared).encode(np.array([_BOUNDARY]))[0]
-            head = head._replace(grams=np.arange(len(head.grams), dtype=np.uint64))
-        orders.append(_Order(n, exchange, discounts, share(tuple(head))))
-        hot_grams = head.grams[head.counts > hot_count]
-    return KatzModel(train_tokens, train_types, vocabulary, tuple(orders), tuple(tables))
+            table = staged(serve(by_context, partial(_estimate, discounts, split, head_count)))
+        model = _with_order(replace(model, scratch=(*model.scratch, table)), table.rows, exchange, discounts)
+    return model
 
 
 def score_texts(
@@ -210,11 +226,35 @@ def _exchange_for(texts: DataFrame, sizing: Sizing) -> Exchange:
     return Exchange.sized(texts.sparkSession, tokens, sizing.shard_tokens, sizing.fan_out)
 
 
-def _stored(table: Stage) -> DataFrame:
-    return table.rows.where(F.col("kind").isin(_CONTEXTS, _FOLLOWERS))
+def _no_vocabulary(spark: SparkSession) -> _Vocabulary:
+    return _Vocabulary(spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0))))
 
 
-def _summed(packets: Stage, kind: int, width: int) -> list[np.ndarray]:
+def _with_order(model: KatzModel, table: DataFrame, exchange: Exchange, discounts: np.ndarray) -> KatzModel:
+    """Add the table of the next order, and broadcast its head. The head of the unigrams is the vocabulary."""
+    share, head, vocabulary = table.sparkSession.sparkContext.broadcast, _read_head(table), model.vocabulary
+    if not model.orders:
+        vocabulary = _Vocabulary(share((head.grams, head.counts)))
+        head = head._replace(grams=np.arange(len(head.grams), dtype=np.uint64))
+    order = _Order(len(model.orders) + 1, exchange, discounts, share(tuple(head)))
+    return replace(model, vocabulary=vocabulary, orders=(*model.orders, order), tables=(*model.tables, table))
+
+
+def _hot_contexts(model: KatzModel, hot_count: float) -> np.ndarray:
+    """The keys of the contexts that the next order splits: the start of a text, and the most frequent n-grams."""
+    (ranks,) = np.nonzero(model.vocabulary.shared.value[0] == _BOUNDARY)
+    start = katz.keys_of(np.full((len(model.orders), 1), ranks[0] if len(ranks) else _BOUNDARY, np.uint64))
+    if not model.orders:
+        return start
+    head = katz.Entries(*model.orders[-1].shared.value)
+    return np.union1d(start, head.grams[head.counts > hot_count])
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    return table.where(F.col("kind").isin(_CONTEXTS, _FOLLOWERS))
+
+
+def _summed(packets: DataFrame, kind: int, width: int) -> list[np.ndarray]:
     """The distinct keys of one kind of report in ascending order, and the sums of the ``width`` numbers under each."""
     names = [f"value{place}" for place in range(width)]
 
@@ -223,7 +263,7 @@ def _summed(packets: Stage, kind: int, width: int) -> list[np.ndarray]:
             for _, records in loads:
                 yield pa.record_batch([records[0].view(np.int64), *records[1:].view(float)], names=["key", *names])
 
-    rows = packets.rows.where(F.col("kind") == kind).mapInArrow(as_rows, f"key long, {' double, '.join(names)} double")
+    rows = packets.where(F.col("kind") == kind).mapInArrow(as_rows, f"key long, {' double, '.join(names)} double")
     keys, *sums = (column.to_numpy() for column in rows.groupBy("key").sum(*names).toArrow().sort_by("key").columns)
     return [keys.view(np.uint64), *sums]
 

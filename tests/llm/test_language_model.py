@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskweir.llm import queries
-from riskweir.llm.language_model import Sizing, fit_katz, score_texts
+from riskweir.llm.language_model import KatzModel, Sizing, fit_katz, score_texts
 from riskweir.llm.tables import read_table
 from tests.comparing import in_order
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -87,11 +87,13 @@ def test_the_probabilities_after_any_context_add_up_to_one():
         (4, 2, Sizing(shard_tokens=8000, head_size=60)),
     ],
 )
-def test_odd_rows_and_a_hot_phrase_score_alike_however_the_work_is_cut(spark, order, min_count, sizing):
+def test_odd_rows_and_a_hot_phrase_score_alike_however_the_work_is_cut(spark, tmp_path, order, min_count, sizing):
     training = [(n, prose(n, 80) + " very Hot phrase" * 30) for n in range(60)] + odd_rows()
     rows = training + [(100 + n, prose(100 + n, 50, 20_000) + " very hot news") for n in range(10)]
     model = fit_katz(documents(spark, training), order=order, min_count=min_count, sizing=sizing)
-    plain = PlainKatz([text for _, text in training], order, min_count)
+    model.save(f"{tmp_path}/model")
+    model.discard()
+    model, plain = KatzModel.load(spark, f"{tmp_path}/model"), PlainKatz([row[1] for row in training], order, min_count)
     assert_scores_like(plain, rows, score_texts(documents(spark, rows), model, waves=1))
 
 
