@@ -78,8 +78,9 @@ class Exchange:
         """Bring each shard's packets together, in order of kind. ``stored`` ones already name their final shard."""
         ranges = self._ranges()
         for wide, narrow in zip(ranges, ranges[1:]):
-            one_in_range = F.col("shard") + F.pmod(F.xxhash64("payload"), F.lit(wide))
-            packets = serve(self._gather(packets, one_in_range), partial(_relay, narrow))
+            # The sending task picks the relay. If it runs again it may bundle its records anew, but sends them alike.
+            routed = packets.withColumn("relay", F.col("shard") + F.spark_partition_id() % wide)
+            packets = serve(self._gather(routed, F.col("relay")).drop("relay"), partial(_relay, narrow))
         return self._gather(packets if stored is None else packets.union(stored), F.col("shard"))
 
     def _gather(self, packets: DataFrame, place: Column) -> DataFrame:
