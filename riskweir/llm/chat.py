@@ -4,7 +4,8 @@ A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`
 texts every backslash is doubled and every ``<|`` gets one in between, so no text can pose as a marker.
 
 The prefix sums of the turns' tokens decide the windows, so every turn finds its own without a walk through the
-conversation, and a conversation of any length is spread over many tasks.
+conversation, and a conversation of any length is spread over many tasks. One whose total fits the budget needs no
+sums, and its texts are shuffled only once.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.columns import or_empty, word_count
-from riskweir.llm.joins import attach, staged
+from riskweir.llm.joins import attach, attach_groups, staged
 from riskweir.operators.running import least, running, total
 
 TURN_START = "<|im_start|>"
@@ -41,8 +42,9 @@ def format_chats(
     for a turn that straddles the cut. A window exceeds the budget only if the system turn and one other already do.
 
     Each window has ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns
-    before that one), ``n_tokens``, ``text`` and ``loss_spans``. The spans, in code points with the end excluded, cover
-    the texts of the new assistant turns, and with ``learn_turn_end`` their end markers too.
+    before that one), ``n_tokens``, ``is_whole`` (the conversation fits the budget), ``text`` and ``loss_spans``. The
+    spans, in code points with the end excluded, cover the texts of the new assistant turns, and with
+    ``learn_turn_end`` their end markers too.
 
     Null roles and texts are empty, and rows with a null ``conv_id`` form one conversation. Turns without a number come
     last. Turns with the same number are all kept, in the order of the MD5 of role, line break and text.
@@ -50,31 +52,14 @@ def format_chats(
     """
     if not 0 <= history_tokens < budget or history_turns < 0:
         raise ValueError("the history must not be negative, and must be smaller than the budget")
-    placed = staged(_choose_spans(_prefix_sums(turns, count_tokens), budget, history_tokens)).rows
-    members = placed.withColumn("repeated", F.lit(False)).unionByName(_repeats(placed, history_turns))
-    header = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
-    body = _escape(F.col("text"), _TEXT_ESCAPES)
-    is_target = (F.col("role") == "assistant") & ~F.col("repeated")
-    piece = F.struct(
-        "place",
-        F.concat(header, body, F.lit(TURN_END + "\n")).alias("text"),
-        F.length(header).alias("skip"),
-        F.when(is_target, F.length(body) + learn_turn_end * len(TURN_END)).otherwise(0).alias("learn"),
-    )
-    windows = members.groupBy("conversation", "span").agg(
-        F.expr("min(place) FILTER (WHERE NOT repeated) AS first_turn"),
-        F.count_if("repeated").cast("int").alias("n_repeated"),
-        F.sum("tokens").alias("n_tokens"),
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
-    )
-    return windows.select(
-        "conversation.conv_id",
-        "first_turn",
-        "n_repeated",
-        "n_tokens",
-        F.array_join("pieces.text", "").alias("text"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
-    )
+    measured = _measure(turns, count_tokens)
+    totals = measured.groupBy("conversation").agg(F.count("*").alias("group_size"), F.sum("tokens").alias("total"))
+    too_long = staged(totals.where(F.col("total") > budget))
+    fitting, long = (attach_groups(measured, too_long, "conversation", "turn", how) for how in ("anti", "semi"))
+    placed = staged(_choose_spans(_prefix_sums(long), budget, history_tokens)).rows
+    cut = placed.withColumn("repeated", F.lit(False)).unionByName(_repeats(placed, history_turns))
+    uncut = fitting.withColumns({"place": F.lit(0), "repeated": F.lit(False)})
+    return _render(cut.unionByName(uncut, allowMissingColumns=True), learn_turn_end)
 
 
 def parse_turns(text: Column) -> Column:
@@ -107,10 +92,9 @@ def _unescape(text: Column, escapes: tuple[tuple[str, str], ...]) -> Column:
     return _escape(text, tuple((escaped, plain) for plain, escaped in reversed(escapes)))
 
 
-def _prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Add each turn's ``place``, the tokens ``before`` it, and the tokens of the opening ``system`` turn or 0."""
+def _measure(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     role, text = or_empty("role"), or_empty("text")
-    measured = turns.select(
+    return turns.select(
         # Inside a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
@@ -118,14 +102,16 @@ def _prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) ->
         role.alias("role"),
         text.alias("text"),
         (count_tokens(text).cast("long") + TEMPLATE_TOKENS).alias("tokens"),
-        F.lit(1).alias("one"),
-    ).withColumn("as_opening", F.expr("struct(turn, tie, IF(role = 'system', tokens, 0) AS system)"))
+    )
+
+
+def _prefix_sums(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``place``, the tokens ``before`` it, and the tokens of the opening ``system`` turn or 0."""
+    as_opening = F.expr("struct(turn, tie, IF(role = 'system', tokens, 0) AS system)")
+    measured = turns.withColumns({"one": F.lit(1), "as_opening": as_opening})
     folds = {"place": total("one"), "before": total("tokens"), "opening": least("as_opening")}
     return running(measured, ["conversation"], ["turn", "tie"], folds, inclusive=False).selectExpr(
-        "conversation",
-        "role",
-        "text",
-        "tokens",
+        *turns.columns,
         "ifnull(place, 0) AS place",
         "ifnull(before, 0) AS before",
         "ifnull(opening, as_opening).system AS system",
@@ -167,6 +153,37 @@ def _repeats(turns: DataFrame, history_turns: int) -> DataFrame:
     )
 
 
+def _render(members: DataFrame, learn_turn_end: bool) -> DataFrame:
+    """One window of the turns of each span. An uncut conversation has the span null."""
+    header = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
+    body = _escape(F.col("text"), _TEXT_ESCAPES)
+    is_target = (F.col("role") == "assistant") & ~F.col("repeated")
+    piece = F.struct(
+        "place",
+        "turn",
+        "tie",
+        F.concat(header, body, F.lit(TURN_END + "\n")).alias("text"),
+        F.length(header).alias("skip"),
+        F.when(is_target, F.length(body) + learn_turn_end * len(TURN_END)).otherwise(0).alias("learn"),
+    )
+    windows = members.groupBy("conversation", "span").agg(
+        F.expr("min(place) FILTER (WHERE NOT repeated) AS first_turn"),
+        F.count_if("repeated").cast("int").alias("n_repeated"),
+        F.sum("tokens").alias("n_tokens"),
+        F.bool_and(F.isnull("span")).alias("is_whole"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+    )
+    return windows.select(
+        "conversation.conv_id",
+        "first_turn",
+        "n_repeated",
+        "n_tokens",
+        "is_whole",
+        F.array_join("pieces.text", "").alias("text"),
+        _loss_spans(F.col("pieces")).alias("loss_spans"),
+    )
+
+
 def _loss_spans(pieces: Column) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start = state["length"] + piece["skip"]

@@ -134,16 +134,19 @@ def conversation_digest(windows: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         F.array_join(target_texts(F.col("text"), F.col("loss_spans")), "").alias("targets"),
     )
-    conversations = (
-        windows.withColumn("turns", new_turns)
+    read_back = windows.withColumn("turns", new_turns).select(
+        "is_whole",
+        "conv_id",
+        F.size("turns").alias("n_turns"),
+        F.array(part).alias("parts"),
+        F.length("text").alias("formatted_chars"),
+    )
+    rejoined = (
+        read_back.where("NOT is_whole")
         .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.count("*").alias("n_windows"),
-        )
+        .agg(F.sum("n_turns"), F.sort_array(F.flatten(F.collect_list("parts"))), F.sum("formatted_chars"))
     )
+    conversations = read_back.where("is_whole").drop("is_whole").union(rejoined)
     targets = F.array_join("parts.targets", "")
     return conversations.select(
         "conv_id",
@@ -152,5 +155,4 @@ def conversation_digest(windows: DataFrame) -> DataFrame:
         F.length(targets).cast("long").alias("loss_chars"),
         F.sha2(targets, 256).alias("loss_sha256"),
         "formatted_chars",
-        "n_windows",
     )
