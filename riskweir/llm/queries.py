@@ -33,7 +33,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A third of the labels is held out of the fit, to measure the accuracy on."""
     docs, held_out = read_documents(spark, data_dir), in_fold("doc_id", 1, 3)
-    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out), label_col="quality")
+    labels = read_table(spark, data_dir, "labels")
+    model = fit_quality(docs.where(~held_out), labels.where(~held_out), label_col="quality")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
