@@ -3,6 +3,7 @@
 import uuid
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Per Spark application, the paths that it has created.
@@ -127,6 +128,14 @@ class OwnFiles:
             raise OSError(f"cannot remove {path}")
         self._made.remove(path)
 
+    def try_remove(self, path: str) -> bool:
+        """Remove a path if this run made it and the storage allows it; return whether that happened."""
+        try:
+            self.remove(path)
+        except (OSError, Py4JJavaError):
+            return False
+        return True
+
     def _require(self, path: str) -> None:
         if path not in self._made:
             raise PermissionError(f"{path} was not created in this run")

@@ -24,16 +24,17 @@ class KeyedTable:
     table: Table
     keys: Sequence[str]
 
-    def upsert(self, source: DataFrame, *, check_keys: bool = True) -> int:
+    def upsert(self, source: DataFrame, *, check_keys: bool = True, batch: tuple[str, int] | None = None) -> int:
         """Replace matching rows whole and insert the others; return the number of source rows.
 
         No stored row is read or written. The table is created if it is absent, and a failure leaves it as it was.
         A source that holds a key twice is refused; one that was just grouped by its keys can do without the check.
+        ``batch`` is the caller's progress, which is recorded together with the rows.
         """
         current = self.table.version()
         marked = source.withColumn(_GENERATION, F.lit(current.number).cast("long"))
         load = write_unique(self.table, marked, self.keys) if check_keys else self.table.write(marked)
-        self.table.publish([load], only_after=current)
+        self.table.publish([load], only_after=current, batch=batch)
         return load.row_count
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -44,6 +45,10 @@ class KeyedTable:
         replaces = F.expr(f"{same_key} AND stored.{_GENERATION} < later.{_GENERATION}")
         return stored.alias("stored").join(later.alias("later"), replaces, "left_anti").drop(_GENERATION)
 
+    def needs_folding(self) -> bool:
+        """Whether the files may hold replaced rows. If so, ``fold`` must come before any other rewrite."""
+        return bool(_later_parts(self.table.version()))
+
     def fold(self) -> int:
         """Rewrite the table without its replaced rows, and return how many stand. What is read does not change."""
         current = self.table.version()
@@ -53,5 +58,9 @@ class KeyedTable:
 
     def _changes(self, version: Version) -> DataFrame:
         """All loads but the first, which replaces nothing. Spark sees their size, and spares the table a shuffle."""
-        loads = [part.partition("/")[0] for part in version.parts]
-        return self.table.scan(version.schema, [part for part, load in zip(version.parts, loads) if load != loads[0]])
+        return self.table.scan(version.schema, _later_parts(version))
+
+
+def _later_parts(version: Version) -> list[str]:
+    loads = [part.partition("/")[0] for part in version.parts]
+    return [part for part, load in zip(version.parts, loads) if load != loads[0]]

@@ -1,11 +1,13 @@
 """The stored tables of one deployment."""
 
 import hashlib
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from riskweir.sources import catalogue, files
+from riskweir.sources.keyed import KeyedTable
 from riskweir.sources.table import Table
 
 
@@ -13,12 +15,23 @@ class Lake:
     """Bronze, silver and the gold tables.
 
     Their views lie in ``database`` of Spark's catalogue, by default one that is named after the gold folder.
+    ``as_of`` dates the new versions of the dashboards' tables in place of the clock, for a run over recorded history.
     """
 
-    def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        *,
+        bronze: str,
+        silver: str,
+        gold: str,
+        database: str | None = None,
+        as_of: datetime | None = None,
+    ):
         self.spark = spark
         self.database = database or f"riskweir_{hashlib.sha256(gold.encode()).hexdigest()[:12]}"
         self._gold = gold
+        self._as_of = as_of
         self.bronze = Table(spark, bronze, partition_by="ingest_date", gather_by="ingest_date")
         self.silver = Table(spark, silver, partition_by="transaction_type")
         self.dead_letters = self._followed("dead_letters", partition_by="failure_category")
@@ -32,12 +45,15 @@ class Lake:
         self.erasure_log = Table(spark, f"{gold}/erasure_log")
         self.pending_deletions = Table(spark, f"{gold}/pending_deletions")
         self.sessions = Table(spark, f"{gold}/sessions", partition_by="session_status")
+        self.due_diligence = KeyedTable(Table(spark, f"{gold}/due_diligence"), ["transaction_id"])
+        self.trace_findings = Table(spark, f"{gold}/trace_findings")
+        self.breach_log = Table(spark, f"{gold}/breach_log")
         self.run_log = Table(spark, f"{gold}/run_log")
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Lake":
+    def under(cls, spark: SparkSession, root: str, as_of: datetime | None = None) -> "Lake":
         """All three tiers below one folder."""
-        return cls(spark, bronze=f"{root}/bronze", silver=f"{root}/silver", gold=f"{root}/gold")
+        return cls(spark, bronze=f"{root}/bronze", silver=f"{root}/silver", gold=f"{root}/gold", as_of=as_of)
 
     def live(self, name: str) -> Table:
         """The table of one live report or alert."""
@@ -50,7 +66,7 @@ class Lake:
     def hashed_tables(self) -> list[Table]:
         """The tables that can hold hashed identifiers."""
         stored = [self.silver, self.dead_letters, self.quarantine, self.sar_queue, self.case_files, self.sessions]
-        return stored + self.live_tables()
+        return [*stored, self.due_diligence.table, *self.live_tables()]
 
     def expose(self, name: str) -> str:
         """Put ``fraud_kpis``, ``sar_queue`` or ``dead_letters`` in the catalogue, and return its name there."""
@@ -61,4 +77,4 @@ class Lake:
     def _followed(self, name: str, **layout: str) -> Table:
         """A gold table whose view, once defined, follows its versions."""
         repoint = partial(catalogue.repoint, f"{self.database}.{name}")
-        return Table(self.spark, f"{self._gold}/{name}", on_publish=repoint, **layout)
+        return Table(self.spark, f"{self._gold}/{name}", on_publish=repoint, as_of=self._as_of, **layout)
