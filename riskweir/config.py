@@ -1,8 +1,10 @@
 """The settings of a deployment, read from a JSON file. The file names where the salt is, never the salt."""
 
 import json
+import math
 from dataclasses import dataclass, fields
-from typing import Any
+from datetime import timedelta
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +18,34 @@ from riskweir.streaming.alerts import CARD_TESTING_LANES, DEAD_LETTER_SPIKE_LIMI
 _SOURCES = {"folder": broker.folder_stream, "kafka": broker.kafka_stream}
 
 
+@dataclass(frozen=True, kw_only=True)
+class Limits:
+    """The two service targets and the four alert limits. Each must be a finite number, and none negative."""
+
+    detection_target_seconds: float = DETECTION_TARGET_SECONDS
+    submission_target_minutes: int = SUBMISSION_TARGET_MINUTES
+    lag_limit_seconds: float = LAG_LIMIT_SECONDS
+    high_value_spike_limit: int = HIGH_VALUE_SPIKE_LIMIT
+    dead_letter_spike_limit: int = DEAD_LETTER_SPIKE_LIMIT
+    backlog_limit: int = BACKLOG_LIMIT
+
+    def __post_init__(self) -> None:
+        for field in fields(Limits):
+            value = getattr(self, field.name)
+            if type(value) not in (int, float) or not 0 <= value < math.inf:
+                raise ValueError(f"{field.name} must be a number of at least 0, not {value!r}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a JSON file. A key left out takes its default; an unknown one is an error, so that typos show."""
+        values = json.loads(files.read_text(spark, path))
+        if unknown := set(values) - {field.name for field in fields(cls)}:
+            raise ValueError(f"{path}: unknown settings {sorted(unknown)}")
+        return cls(**values)
+
+
 @dataclass(frozen=True)
-class Settings:
+class Settings(Limits):
     """``source`` holds a ``kind``, folder or kafka, and the arguments of that kind's stream reader.
 
     ``reviews_folder`` is where analysts' actions arrive as Parquet files, and ``database`` where the dashboard views
@@ -39,23 +67,12 @@ class Settings:
     bronze_retention_days: int = 90
     reviews_folder: str | None = None
     database: str | None = None
-    detection_target_seconds: float = DETECTION_TARGET_SECONDS
-    submission_target_minutes: int = SUBMISSION_TARGET_MINUTES
-    lag_limit_seconds: float = LAG_LIMIT_SECONDS
-    high_value_spike_limit: int = HIGH_VALUE_SPIKE_LIMIT
-    dead_letter_spike_limit: int = DEAD_LETTER_SPIKE_LIMIT
-    backlog_limit: int = BACKLOG_LIMIT
     card_testing_lanes: int = CARD_TESTING_LANES
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Settings":
-        """Read a settings file. An unknown key is an error, so that a typo cannot silently leave a default."""
-        values = json.loads(files.read_text(spark, path))
-        if unknown := set(values) - {field.name for field in fields(cls)}:
-            raise ValueError(f"{path}: unknown settings {sorted(unknown)}")
-        if values.get("source", {}).get("kind") not in _SOURCES:
-            raise ValueError(f"{path}: source.kind must be one of {sorted(_SOURCES)}")
-        return cls(**values)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.source.get("kind") not in _SOURCES:
+            raise ValueError(f"source.kind must be one of {sorted(_SOURCES)}")
 
     @property
     def trigger_interval(self) -> str:
@@ -65,6 +82,10 @@ class Settings:
     def target_file_bytes(self) -> int:
         return self.target_file_megabytes * 2**20
 
+    @property
+    def version_retention(self) -> timedelta:
+        return timedelta(hours=self.version_retention_hours)
+
     def salt(self) -> Salt:
         return Salt.from_environment(self.salt_variable)
 

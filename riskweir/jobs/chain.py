@@ -4,7 +4,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.jobs.gold import run_gold
-from riskweir.jobs.layout import compact
+from riskweir.jobs.layout import TARGET_FILE_BYTES, compact
 from riskweir.operators import dashboards
 from riskweir.operators.parsing import as_payments
 from riskweir.operators.rules import load_rules
@@ -30,17 +30,23 @@ log = logging.getLogger(__name__)
 
 
 def run_chain(spark: SparkSession, settings: Settings, salt: Salt) -> dict[str, int]:
-    """Ingest all waiting messages, update and tidy gold, define the dashboard views and log the run."""
+    """Ingest all waiting messages, update and compact gold, define the dashboard views and log the run."""
     lake = settings.lake(spark)
     landed = Counter(dict.fromkeys(OUTPUTS, 0))
     start_configured_ingest(lake, settings, salt, until_drained=True, on_batch=landed.update).awaitTermination()
-    counts = dict(landed) | run_gold(lake)
-    tidy_gold(lake, settings)
-    define_dashboards(lake)
+    counts = dict(landed) | serve_gold(lake, settings.target_file_bytes)
     record_run(lake, "chain", counts)
     return counts
 
 
+def serve_gold(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Take what is new in silver to the dashboards: merge both gold tables, compact them and define the views."""
+    counts = run_gold(lake)
+    _compact(lake.spark, gold_orders(lake), target_file_bytes)
+    define_dashboards(lake)
+    return counts
+
+
 def start_configured_ingest(
     lake: Lake,
     settings: Settings,
@@ -104,9 +110,17 @@ def start_configured_alerts(
     return [*queries, cases, sessions]
 
 
+def gold_orders(lake: Lake) -> dict[Table, str]:
+    """Both gold tables, each with the column that it is looked up by most."""
+    return {lake.fraud_kpis: "hour_bucket", lake.sar_queue: "transaction_id"}
+
+
 def tidy_gold(lake: Lake, settings: Settings) -> list[str]:
-    """Merge the small files of both gold tables, and vacuum them; return the paths left to remove."""
-    return _tidy(lake.spark, {lake.fraud_kpis: "hour_bucket", lake.sar_queue: "transaction_id"}, settings)
+    """Merge the small files of the gold tables, and vacuum them; return the paths left to remove."""
+    if lake.due_diligence.needs_folding():
+        lake.due_diligence.fold()
+    left = lake.due_diligence.table.vacuum(settings.version_retention).left_to_remove
+    return [*left, *tidy_tables(lake.spark, gold_orders(lake), settings.version_retention, settings.target_file_bytes)]
 
 
 def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
@@ -118,14 +132,25 @@ def tidy_landing(lake: Lake, settings: Settings) -> list[str]:
         lake.commits: "committed_at",
         **{table: table.version().schema.names[0] for table in lake.live_tables()},
     }
-    return _tidy(lake.spark, orders, settings)
+    return tidy_tables(lake.spark, orders, settings.version_retention, settings.target_file_bytes)
 
 
-def define_dashboards(lake: Lake) -> dict[str, DataFrame]:
-    """Define the four views in the catalogue, where they follow the stored tables from now on."""
+def tidy_tables(
+    spark: SparkSession, orders: dict[Table, str], retention: timedelta, target_file_bytes: int = TARGET_FILE_BYTES
+) -> list[str]:
+    """Compact each table in the order of its column, and vacuum it; return the paths left to remove."""
+    _compact(spark, orders, target_file_bytes)
+    return [path for table in orders for path in table.vacuum(retention).left_to_remove]
+
+
+def define_dashboards(lake: Lake, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    """Define the four views in the catalogue, where they follow the stored tables from now on.
+
+    The executive view looks back from ``as_of``, by default from the moment at which it is read.
+    """
     return {
         "vw_fraud_kpis": dashboards.fraud_kpi_view(lake),
-        "vw_executive_summary": dashboards.executive_summary_view(lake),
+        "vw_executive_summary": dashboards.executive_summary_view(lake, as_of),
         "vw_sar_queue": dashboards.sar_queue_view(lake),
         "vw_dead_letter": dashboards.dead_letter_view(lake),
     }
@@ -138,10 +163,7 @@ def record_run(lake: Lake, job: str, counts: dict[str, int]) -> None:
     lake.run_log.append(lake.spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"))
 
 
-def _tidy(spark: SparkSession, orders: dict[Table, str], settings: Settings) -> list[str]:
-    """Compact and vacuum tables, ordering the files of each by the column that it is looked up by most."""
-    rewrite = partial(compact, target_file_bytes=settings.target_file_bytes, only_small_files=True)
+def _compact(spark: SparkSession, orders: dict[Table, str], target_file_bytes: int) -> None:
+    rewrite = partial(compact, target_file_bytes=target_file_bytes, only_small_files=True)
     rewritten = side_by_side(spark, {table.path: partial(rewrite, table, [column]) for table, column in orders.items()})
     log.info("compaction rewrote %s rows", rewritten)
-    retention = timedelta(hours=settings.version_retention_hours)
-    return [path for table in orders for path in table.vacuum(retention).left_to_remove]

@@ -32,14 +32,19 @@ _LISTED_HOURS = 100_000
 
 
 def run_gold(
-    lake: Lake, *, until: datetime | None = None, rebuild: bool = False, replace_queued_cases: bool = False
+    lake: Lake,
+    *,
+    until: datetime | None = None,
+    rebuild: bool = False,
+    replace_queued_cases: bool = False,
+    triggered_at: Column | None = None,
 ) -> dict[str, int]:
     """Bring the KPIs and the cases in line with stored silver, leaving out any rows that arrived from ``until`` on.
 
     Gold remembers the version of silver that it last saw. Only the hours of the transactions that changed since are
     recomputed, those that a correction leaves included, so the result always equals that of a ``rebuild``. The counts
     returned cover the recomputed hours. Queued cases are left alone unless ``replace_queued_cases``, which resets
-    their status.
+    their status. New cases are stamped with ``triggered_at``, by default the clock.
     """
     silver, seen = lake.silver.read((version := lake.silver.version()).number), Observation()
     changed = None if until or rebuild or replace_queued_cases else _changes_since_last_run(lake, version)
@@ -56,7 +61,7 @@ def run_gold(
     kpis = hourly_kpis(transactions).observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
     merges = {
         "kpi_rows": partial(_merge_kpis, lake.fraud_kpis, kpis, hours),
-        "cases_queued": partial(queue_cases, lake.sar_queue, transactions, replace_queued_cases),
+        "cases_queued": partial(queue_cases, lake.sar_queue, transactions, replace_queued_cases, triggered_at),
     }
     counts = side_by_side(lake.spark, merges) | seen.get
     # This goes last: until it is recorded, another run finds the same changes and repeats both merges.
@@ -65,11 +70,14 @@ def run_gold(
     return counts
 
 
-def queue_cases(queue: Table, transactions: DataFrame, replace: bool = False) -> int:
+def queue_cases(
+    queue: Table, transactions: DataFrame, replace: bool = False, triggered_at: Column | None = None
+) -> int:
     """Open a case for each suspicious transaction that has none, or with ``replace`` for all; return their number."""
+    cases = open_cases(transactions, triggered_at)
     if replace:
-        return upsert(queue, open_cases(transactions), ["transaction_id"])
-    return insert_new(queue, open_cases(transactions), ["transaction_id"], order=["event_timestamp"])
+        return upsert(queue, cases, ["transaction_id"])
+    return insert_new(queue, cases, ["transaction_id"], order=["event_timestamp"])
 
 
 def refresh_hours(kpis: Table, silver: DataFrame, changed_times: DataFrame, **labels: int) -> int:

@@ -6,7 +6,7 @@ erasures that depend on them stay PENDING in the log.
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,15 @@ BRONZE_RETENTION_DAYS = 90
 PENDING, ERASED = "PENDING", "ERASED"
 
 
+def expired_parts(bronze: Table, as_of: date, retention_days: int) -> list[str]:
+    """The parts of bronze whose ingest date lies more than ``retention_days`` before ``as_of``."""
+    oldest_kept = as_of - timedelta(days=retention_days)
+    return [name for name in bronze.version().parts if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]
+
+
 def expire_bronze(lake: Lake, as_of: date, retention_days: int = BRONZE_RETENTION_DAYS) -> Cleanup:
     """Drop the ingest dates more than ``retention_days`` before ``as_of``. No data file is read or rewritten."""
-    oldest_kept, parts = as_of - timedelta(days=retention_days), lake.bronze.version().parts
-    if expired := [name for name in parts if date.fromisoformat(name.rpartition("=")[2]) < oldest_kept]:
+    if expired := expired_parts(lake.bronze, as_of, retention_days):
         lake.bronze.publish([], dropping=expired)
     return _purge_bronze(lake)
 
@@ -51,6 +56,8 @@ def rotate_stored_salt(lake: Lake, raw_events: DataFrame, old: Salt, new: Salt)
     takes up only the tables that are left. The map from old to new hashes is deleted whatever happens.
     """
     rotation, left = (f"salt-{new.digest('rotation')[:16]}", 0), []
+    if lake.due_diligence.needs_folding():
+        lake.due_diligence.fold()
     with Stage(salt_translations(raw_events, old, new)) as translations:
         for table in lake.hashed_tables():
             current = table.version()
@@ -63,18 +70,23 @@ def rotate_stored_salt(lake: Lake, raw_events: DataFrame, old: Salt, new: Salt)
     return left
 
 
-def _purge(lake: Lake, table: Table) -> Cleanup:
-    """Vacuum a table without keeping any history, and record which of its data is still to be deleted."""
-    cleanup = table.vacuum(timedelta(0), as_of=table.version().published_at)
+def free_storage(lake: Lake, table: Table, retention: timedelta, as_of: datetime | None) -> Cleanup:
+    """Vacuum a table, and record which of its data is still to be deleted."""
+    cleanup = table.vacuum(retention, as_of)
     if cleanup.data_left or lake.pending_deletions.exists():
         rows = [(table.path, path) for path in cleanup.data_left]
         pending = lake.spark.createDataFrame(rows, "table string, path string").coalesce(1)
         upsert(lake.pending_deletions, pending, ["path"], delete_where=F.col("table") == table.path, check_keys=False)
     if cleanup.data_left:
-        log.warning("%d obsolete paths of earlier runs remain in %s", len(cleanup.data_left), table.path)
+        log.warning("%d obsolete paths remain in %s", len(cleanup.data_left), table.path)
     return cleanup
 
 
+def _purge(lake: Lake, table: Table) -> Cleanup:
+    """Free all storage that the current version does not need."""
+    return free_storage(lake, table, timedelta(0), table.version().published_at)
+
+
 def _purge_bronze(lake: Lake) -> Cleanup:
     """Purge bronze, and complete the erasures whose message can be in no file any more."""
     cleanup = _purge(lake, lake.bronze)

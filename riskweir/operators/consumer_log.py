@@ -81,12 +81,17 @@ def audit_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def detection_latencies(silver: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each suspicious message once, with the ``latency_seconds`` from its event to its first commit, or null."""
+    suspicious = with_reads(silver.where(is_sar()).select(*MESSAGE_KEY, "event_timestamp"), commits)
+    return suspicious.withColumn("latency_seconds", seconds_between("event_timestamp", "first_read_at"))
+
+
 def detection_compliance(
     silver: DataFrame, commits: DataFrame, target_seconds: float = DETECTION_TARGET_SECONDS
 ) -> DataFrame:
     """Per event date, how many suspicious messages were first read within the target, later, or never."""
-    suspicious = with_reads(silver.where(is_sar()).select(*MESSAGE_KEY, "event_timestamp"), commits)
-    latency = seconds_between("event_timestamp", "first_read_at")
+    suspicious, latency = detection_latencies(silver, commits), F.col("latency_seconds")
     return suspicious.groupBy(utc_date("event_timestamp").alias("event_date")).agg(
         F.count("*").alias("sar_messages"),
         F.count_if(latency <= target_seconds).alias("met_count"),

@@ -1,6 +1,6 @@
 """Pseudonymising personal identifiers, and finding them again."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,16 +60,20 @@ def requested_identifiers(requests: DataFrame, request_type: str) -> DataFrame:
 
 def trace_subjects(silver: DataFrame, requests: DataFrame, salt: Salt) -> DataFrame:
     """The payments in which an identifier of a TRACE request appears, one row per field that matches."""
-    wanted = requested_identifiers(requests, "TRACE").select(
-        "request_id", salt.hasher(requests.sparkSession)("raw_identifier").alias("identifier_hash")
-    )
     details = ["amount_gbp", "event_timestamp", "risk_label"]
-    appearances = silver.withColumnsRenamed({f"{name}_hash": name for name in PII_FIELDS}).unpivot(
-        ["transaction_id", *details], list(PII_FIELDS), "matched_on", "identifier_hash"
-    )
-    return appearances.join(wanted, "identifier_hash").select(
-        "request_id", "transaction_id", "matched_on", "identifier_hash", *details
-    )
+    matches = _field_matches(silver, ["transaction_id", *details], requested_identifiers(requests, "TRACE"), salt)
+    return matches.select("request_id", "transaction_id", "matched_on", "identifier_hash", *details)
+
+
+def messages_about(subjects: DataFrame, bronze: DataFrame, hashed: DataFrame, salt: Salt) -> DataFrame:
+    """One row per subject's request and message that names the subject, in a hashed field or anywhere in its body.
+
+    ``matched_on`` lists the places in alphabetical order. The result holds no identifier, raw or hashed.
+    """
+    in_fields = _field_matches(hashed, MESSAGE_KEY, subjects, salt).select("request_id", *MESSAGE_KEY, "matched_on")
+    in_bodies = _body_matches(bronze, subjects).select("request_id", *MESSAGE_KEY, F.lit("body"))
+    places = F.sort_array(F.collect_set("matched_on")).alias("matched_on")
+    return in_fields.union(in_bodies).groupBy("request_id", *MESSAGE_KEY).agg(places)
 
 
 def find_leaks(silver: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -92,14 +96,8 @@ def find_leaks(silver: DataFrame, raw_payments: DataFrame) -> DataFrame:
 
 def messages_to_erase(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw messages that mention the subject of an ERASE request, whether or not their body can be parsed."""
-    # The subjects are not staged, which would leave their raw identifiers in scratch space.
-    subjects = requested_identifiers(requests, "ERASE").where(is_token("raw_identifier"))
-    shortest = subjects.agg(F.min(F.length("raw_identifier"))).first()[0]
-    # Most of a body is keys and short values. Tokens shorter than every subject never reach the join.
-    tokens = distinct_tokens(bytes_as_text("body"), shortest or 1)
-    mentions = bronze.select(*MESSAGE_KEY, "ingest_date", F.explode(tokens).alias("raw_identifier"))
     return (
-        mentions.join(subjects, "raw_identifier")
+        _body_matches(bronze, requested_identifiers(requests, "ERASE"))
         .groupBy(*MESSAGE_KEY, "ingest_date", "request_id")
         .count()
         .groupBy(*MESSAGE_KEY, "ingest_date")
@@ -108,5 +106,25 @@ def messages_to_erase(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _field_matches(hashed: DataFrame, columns: Sequence[str], subjects: DataFrame, salt: Salt) -> DataFrame:
+    """The ``columns`` of a row once for each field, ``matched_on``, that holds the hash of a subject."""
+    wanted = subjects.select("request_id", salt.hasher(hashed.sparkSession)("raw_identifier").alias("identifier_hash"))
+    appearances = hashed.withColumnsRenamed({f"{name}_hash": name for name in PII_FIELDS}).unpivot(
+        list(columns), list(PII_FIELDS), "matched_on", "identifier_hash"
+    )
+    return appearances.join(wanted, "identifier_hash")
+
+
+def _body_matches(bronze: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The key and date of a raw message once for each subject that is a token of its body."""
+    # The subjects are not staged, which would leave their raw identifiers in scratch space.
+    subjects = subjects.where(is_token("raw_identifier"))
+    shortest = subjects.agg(F.min(F.length("raw_identifier"))).first()[0]
+    # Most of a body is keys and short values. Tokens shorter than every subject never reach the join.
+    tokens = distinct_tokens(bytes_as_text("body"), shortest or 1)
+    mentions = bronze.select(*MESSAGE_KEY, "ingest_date", F.explode(tokens).alias("raw_identifier"))
+    return mentions.join(subjects, "raw_identifier")
+
+
 def _identifiers(raw_events: DataFrame) -> DataFrame:
     return raw_events.select(F.explode(F.array(*PII_FIELDS)).alias("token")).dropna().distinct()

@@ -114,14 +114,23 @@ def rule_set_report(rule_sets: DataFrame) -> DataFrame:
 
 def load_rules(spark: SparkSession, path: str | None = None) -> RiskRules:
     """The rules of a JSON file, or the standard ones without a path. A missing or faulty file is an error."""
-    if path is None:
-        return STANDARD_RULES
-    checked = validate_rule_sets(spark.range(1).select(F.lit(files.read_text(spark, path)).alias("rules_json"))).first()
+    return STANDARD_RULES if path is None else parse_rules(spark, files.read_text(spark, path), path)
+
+
+def parse_rules(spark: SparkSession, document: str, origin: str = "rules document") -> RiskRules:
+    """The rules of a JSON text. A faulty one is an error that names its ``origin`` and its first fault."""
+    checked = validate_rule_sets(spark.range(1).select(F.lit(document).alias("rules_json"))).first()
     if checked.status != "OK":
-        raise InvalidRules(f"{path}: {checked.status}")
+        raise InvalidRules(f"{origin}: {checked.status}")
     return RiskRules.from_row(checked.rules)
 
 
+def newest_sound_document(rule_sets: DataFrame) -> str | None:
+    """The text of the sound rule set that takes effect last, if there is one. Drafts, which have no date, never do."""
+    sound = validate_rule_sets(rule_sets.where("valid_from IS NOT NULL")).where("status = 'OK'")
+    return sound.agg(F.max_by("rules_json", F.struct("valid_from", "rule_set_id"))).first()[0]
+
+
 def _nested(text: Column, kind: str, shape: T.StructType | str) -> Column:
     return F.when(json_kind(text) == kind, F.from_json(text, shape))
 

@@ -1,23 +1,27 @@
 """The gold tables and the dashboards on top of them."""
 
-import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.jobs.chain import run_chain
 from riskweir.jobs.gold import record_decisions, run_gold
 from riskweir.jobs.incremental import absorb_payments
 from riskweir.operators import cases, dashboards, kpis
 from riskweir.operators.tiers import assess_messages, dead_letter_rows
-from riskweir.plans.inputs import DEMO_SALT, HISTORY_ENDS, arrived_before, scratch_lake, scratch_table, silver
-from riskweir.sources.feeds import feed_path, last_arrival, read_feed, read_messages
-from riskweir.sources.files import OwnFiles
+from riskweir.plans.inputs import (
+    DEMO_SALT,
+    HISTORY_ENDS,
+    arrived_before,
+    scratch_deployment,
+    scratch_lake,
+    scratch_table,
+    silver,
+)
+from riskweir.sources.feeds import last_arrival, read_feed, read_messages
 from riskweir.sources.lake import Lake
-from riskweir.sources.scratch import work_folder
 
 
 def gold_fraud_kpis(spark: SparkSession, data_dir: str, cut_off: datetime = HISTORY_ENDS) -> DataFrame:
@@ -53,11 +57,7 @@ def gold_incremental_kpis(spark: SparkSession, data_dir: str, cut_off: datetime
 
 def broker_to_dashboard(spark: SparkSession, data_dir: str, salt: Salt = DEMO_SALT) -> DataFrame:
     """Run the whole chain on the broker messages and return the KPI dashboard."""
-    root = work_folder(spark, "deployment")
-    settings = {name: f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")}
-    settings["source"] = {"kind": "folder", "path": feed_path(data_dir, "broker_messages")}
-    OwnFiles(spark).publish_text(f"{root}/settings.json", json.dumps(settings))
-    deployment = Settings.load(spark, f"{root}/settings.json")
+    deployment = scratch_deployment(spark, data_dir)
     run_chain(spark, deployment, salt)
     return spark.table(f"{deployment.lake(spark).database}.vw_fraud_kpis").drop("calculated_at")
 

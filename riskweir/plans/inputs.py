@@ -1,13 +1,17 @@
 """What all plans share: the demonstration salt, silver derived from the feed, and room for their tables."""
 
+import json
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweir.config import Settings
 from riskweir.functions.salt import Salt
 from riskweir.operators.tiers import build_silver
-from riskweir.sources.feeds import read_feed
+from riskweir.sources.feeds import feed_path, read_feed
+from riskweir.sources.files import OwnFiles
 from riskweir.sources.lake import Lake
 from riskweir.sources.scratch import work_folder
 from riskweir.sources.table import Table
@@ -33,5 +37,20 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake.under(spark, work_folder(spark, "lake"))
 
 
+def scratch_deployment(spark: SparkSession, data_dir: str) -> Settings:
+    """The settings, read from a file of their own, of an empty deployment whose broker is the feed of messages."""
+    root = work_folder(spark, "deployment")
+    folders = {name: f"{root}/{name}" for name in ("bronze", "silver", "gold", "checkpoints")}
+    source = {"kind": "folder", "path": feed_path(data_dir, "broker_messages")}
+    return Settings.load(spark, scratch_json(spark, folders | {"source": source}))
+
+
+def scratch_json(spark: SparkSession, values: Mapping[str, object]) -> str:
+    """Write a configuration file, and return its path."""
+    path = f"{work_folder(spark, 'configuration')}.json"
+    OwnFiles(spark).publish_text(path, json.dumps(values))
+    return path
+
+
 def scratch_table(spark: SparkSession, name: str, **layout: str) -> Table:
     return Table(spark, work_folder(spark, name), **layout)
