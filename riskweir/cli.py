@@ -4,20 +4,26 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweir.config import Settings
+from riskweir.config import Limits, Settings
 from riskweir.functions.salt import Salt
 from riskweir.jobs import chain, gold, recovery, retention
+from riskweir.jobs.due_diligence import update_due_diligence
+from riskweir.jobs.monitor import Evidence, run_monitor
 from riskweir.jobs.reports import REPORTS, Stored
+from riskweir.jobs.rescoring import rescore_history
+from riskweir.jobs.tracing import answer_trace_requests
+from riskweir.jobs.upkeep import DeletionsPending, run_upkeep
 from riskweir.operators.parsing import parse_events
 from riskweir.operators.privacy import trace_subjects
 from riskweir.operators.rules import load_rules
 from riskweir.plans.catalogue import PLANS
 from riskweir.schemas import FEEDS
 from riskweir.session import build_session
-from riskweir.sources import broker, exports, synthetic
+from riskweir.sources import broker, exports, files, synthetic
 from riskweir.sources.scratch import release_scratch
 from riskweir.streaming.queries import await_all
 
@@ -42,7 +48,7 @@ def update_gold(spark: SparkSession, settings: Settings, rebuild: bool, replace_
 
 
 def run_all(spark: SparkSession, settings: Settings) -> None:
-    """Ingest all waiting messages, then update and tidy gold."""
+    """Ingest all waiting messages, then update and compact gold."""
     chain.run_chain(spark, settings, settings.salt())
 
 
@@ -86,6 +92,14 @@ def expire(spark: SparkSession, settings: Settings) -> None:
     _require_gone(cleanup.data_left)
 
 
+def upkeep(spark: SparkSession, settings: Settings) -> None:
+    """Expire bronze and free outdated gold versions. Fails, and prints the paths to delete, while any remains."""
+    try:
+        run_upkeep(settings.lake(spark), _ago(), settings.bronze_retention_days, settings.version_retention)
+    except DeletionsPending as pending:
+        _require_gone(pending.paths)
+
+
 def erase(spark: SparkSession, settings: Settings, feed: str) -> None:
     """Drop the messages of erasure subjects from bronze. Fails, and prints the paths to delete, while any remains."""
     _require_gone(retention.erase_subjects(settings.lake(spark), _read(spark, "subject_requests", feed)).data_left)
@@ -97,6 +111,34 @@ def trace(spark: SparkSession, settings: Settings, feed: str, output: str | None
     _deliver(trace_subjects(transactions, _read(spark, "subject_requests", feed), settings.salt()), output)
 
 
+def trace_messages(spark: SparkSession, settings: Settings, feed: str) -> None:
+    """Store in trace_findings every message about the subjects of trace requests, rejected ones included."""
+    lake = settings.lake(spark)
+    findings = answer_trace_requests(lake, _read(spark, "subject_requests", feed), settings.salt())
+    chain.record_run(lake, "trace-messages", {"findings": findings})
+
+
+def due_diligence(spark: SparkSession, settings: Settings) -> None:
+    """Update the stored list of the transactions that ever reached the high-value threshold of the rules."""
+    lake, rules = settings.lake(spark), load_rules(spark, settings.rules_file)
+    changed = update_due_diligence(lake.silver, lake.due_diligence, rules.high_value_threshold_gbp)
+    chain.record_run(lake, "due-diligence", {"changed": changed})
+
+
+def monitor(spark: SparkSession, settings: Settings, profile: Sequence[str]) -> None:
+    """Hold the alert limits and service targets against the stored tables, and update the daily breach_log."""
+    profiles = {"default": settings} | {PurePosixPath(path).stem: Limits.load(spark, path) for path in profile}
+    lake = settings.lake(spark)
+    evidence = Evidence.stored_in(lake, Stored(lake, settings).reviews(), settings.watermark_minutes)
+    chain.record_run(lake, "monitor", {"log_rows": run_monitor(evidence, profiles, lake.breach_log)})
+
+
+def rescore(spark: SparkSession, settings: Settings, rules_file: str) -> None:
+    """Score all stored history under new rules, correct the KPIs and queue the newly suspicious payments."""
+    lake = settings.lake(spark)
+    chain.record_run(lake, "rescore", rescore_history(lake, files.read_text(spark, rules_file)))
+
+
 def rotate_salt(spark: SparkSession, settings: Settings, old_salt_variable: str) -> None:
     """Bring all stored hashes under the present salt. Fails, and prints the paths to delete, while old ones remain."""
     lake, old = settings.lake(spark), Salt.from_environment(old_salt_variable)
@@ -169,11 +211,15 @@ def build_parser() -> argparse.ArgumentParser:
     updating.add_argument("--rebuild", action="store_true", help="recompute all hours")
     updating.add_argument("--replace-queued-cases", action="store_true", help="also resets their status")
     command(reconcile, "settings").add_argument("--last-days", type=int, help="search only recent ingest dates")
-    for job in (run_all, tidy, expire):
+    for job in (run_all, tidy, expire, upkeep, due_diligence):
         command(job, "settings")
-    for job in (decide_cases, replay_dead_letters, erase):
+    for job in (decide_cases, replay_dead_letters, erase, trace_messages):
         command(job, "settings").add_argument("feed", help="Parquet file or folder of the decisions or requests")
     command(trace, "settings", "feed").add_argument("--output", help="new folder for the whole result")
+    command(monitor, "settings").add_argument(
+        "--profile", action="append", default=[], help="a JSON file of further limits, logged under the file's name"
+    )
+    command(rescore, "settings", "rules_file")
     command(rotate_salt, "settings").add_argument("old_salt_variable", help="the variable that holds the old salt")
     command(show, "settings").add_argument("view", choices=_VIEWS)
     generating = command(generate, "folder")
@@ -214,4 +260,4 @@ def _print_paths(paths: Sequence[str]) -> None:
 def _require_gone(paths: Sequence[str]) -> None:
     _print_paths(paths)
     if paths:
-        raise SystemExit(f"the data is still in {len(paths)} paths of earlier runs; delete them and run this again")
+        raise SystemExit(f"the data is still in {len(paths)} paths; delete them and run this again")

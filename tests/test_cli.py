@@ -10,7 +10,7 @@ import pytest
 from riskweir import cli
 from riskweir.config import Settings
 from riskweir.session import session_settings
-from tests.builders import SALT_TEXT, START, SUSPICIOUS, at, deliver, message, payment, write_feeds
+from tests.builders import SALT_TEXT, STANDARD_RULES_JSON, START, SUSPICIOUS, at, deliver, message, payment, write_feeds
 from tests.comparing import rows_of
 
 
@@ -99,17 +99,41 @@ def test_stored_payments_are_listed_and_traced_under_a_new_salt(spark, tmp_path,
     assert "BREACHED" in command("report", settings_file, "submission-sla")
 
 
-def test_expiry_fails_for_as_long_as_raw_data_remains(tmp_path, settings_file, command, begin_new_run, capsys):
+def test_the_recurring_jobs_keep_their_tables(spark, tmp_path, settings_file, command):
+    other = payment(2, account_id="ACC-2", amount_gbp=5000.5)
+    deliver(tmp_path / "topic", [message(1, payment(1, **SUSPICIOUS)), message(2, other)])
+    review = {"action_id": 1, "acted_at": at(minutes=6), "transaction_id": "T1", "sar_status": "SUBMITTED"}
+    request = {"request_id": 1, "received_at": START, "request_type": "TRACE", "raw_identifier": "ACC-2"}
+    deliver(tmp_path / "reviews", [review], "sar_reviews")
+    deliver(tmp_path / "requests", [request], "subject_requests")
+    (tmp_path / "wary.json").write_text(json.dumps({"high_value_spike_limit": 1}))
+    lower = {"sar_score_threshold": 0.3, "edd_score_threshold": 0.3}
+    (tmp_path / "rules.json").write_text(json.dumps(json.loads(STANDARD_RULES_JSON) | lower))
+    command("run-all", settings_file)
+    command("monitor", settings_file, "--profile", tmp_path / "wary.json")
+    command("rescore", settings_file, tmp_path / "rules.json")
+    command("due-diligence", settings_file)
+    command("trace-messages", settings_file, tmp_path / "requests")
+
+    lake = Settings.load(spark, settings_file).lake(spark)
+    breaches = lake.breach_log.read().where("check_name NOT IN ('lag', 'detection')").drop("breach_date")
+    assert rows_of(breaches) == [("default", "submission", 5.0, 1, 6.0), ("wary", "fraud_spike", 1.0, 1, 2.0)]
+    assert rows_of(lake.due_diligence.read().select("risk_label")) == [("SAR_ELIGIBLE",)] * 2
+    assert rows_of(lake.trace_findings.read().select("transaction_id", "sar_queued")) == [("T2", True)]
+
+
+@pytest.mark.parametrize("job", ["expire", "upkeep"])
+def test_expiry_fails_for_as_long_as_raw_data_remains(tmp_path, settings_file, command, begin_new_run, capsys, job):
     deliver(tmp_path / "topic", [message(1, payment(1, event_timestamp=at(days=-400)))])
     command("ingest", settings_file, "--until-drained")
     begin_new_run()
     for _ in range(2):
         with pytest.raises(SystemExit, match="still in 1 paths"):
-            command("expire", settings_file)
+            command(job, settings_file)
         (path,) = capsys.readouterr().out.splitlines()
     assert Path(path).is_relative_to(tmp_path / "bronze")
     shutil.rmtree(path)
-    assert command("expire", settings_file) == ""
+    assert command(job, settings_file) == ""
 
 
 def test_a_plan_writes_its_result(spark, awkward_dir, tmp_path, command):
