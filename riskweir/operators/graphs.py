@@ -45,6 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def numbered_components(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for nodes with long names: it iterates on numbers, and ``component`` is one."""
+    with Stage(_undirected(edges)) as named:
+        numbers = _number_nodes(named.rows)
+        components = connected_components(_relabel(named.rows, numbers))
+    return components.join(numbers, "node").selectExpr("name AS node", "component")
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, a number that it shares with the nodes that it both reaches and is reached by.
 

@@ -24,11 +24,13 @@ def rings_by_device(silver: DataFrame) -> DataFrame:
     # Linking each user of a device to its least user connects them all, with one edge per user.
     users = usage.where("device_id != ''")
     anchors = users.groupBy("device_id").agg(F.min("node").alias("src"), F.count("*").alias("users")).where("users > 1")
-    rings = graphs.connected_components(lookup(users, anchors, "device_id").selectExpr("src", "node AS dst"))
+    rings = graphs.numbered_components(lookup(users, anchors, "device_id").selectExpr("src", "node AS dst"))
     members = materialize(rings.join(usage.groupBy("node").agg(F.sum("sars").alias("sars")), "node"))
-    totals = members.groupBy("component").agg(F.count("*").alias("ring_size"), F.sum("sars").alias("ring_sar_count"))
+    totals = members.groupBy("component").agg(
+        F.min("node").alias("ring_id"), F.count("*").alias("ring_size"), F.sum("sars").alias("ring_sar_count")
+    )
     return lookup(members, totals, "component").selectExpr(
-        "node AS account_id_hash", "component AS ring_id", "ring_size", "ring_sar_count"
+        "node AS account_id_hash", "ring_id", "ring_size", "ring_sar_count"
     )
 
 
