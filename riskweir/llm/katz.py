@@ -41,6 +41,10 @@ class Table:
     def counts(self, grams: np.ndarray) -> np.ndarray:
         return self._counts[self._places(keys_of(grams))]
 
+    def totals(self, grams: np.ndarray) -> np.ndarray:
+        """The denominator of each n-gram's context."""
+        return self._totals[self.contexts.get_indexer(keys_of(grams[:-1]))]
+
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's probability, or 0 if it is not in the table, and the backoff weight of its context."""
         contexts = keys_of(grams[:-1])

@@ -36,7 +36,7 @@ from riskweir.sources.scratch import Stage, read_stages
 _CONTEXTS = 0  # followers, count, backoff weight, words
 _FOLLOWERS = 1  # last word, count
 _COUNTED = 2  # count, words
-_MERGED = 3  # count, probability at the next lower order, words
+_MERGED = 3  # denominator and count of the suffix at the next lower order, count, words
 _QUESTIONS = 4  # document, words
 _RARE_WORDS = 5  # document, word
 _BASE_SUMS = 6  # document, tokens, known tokens, cost under the base model
@@ -174,13 +174,13 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, *, order: int = 3, min_count: int = 2, sizing: Sizing = Sizing(), text_col: str = "text"
+    docs: DataFrame, *, order: int = 3, min_count: int = 1, sizing: Sizing = Sizing(), text_col: str = "text"
 ) -> KatzModel:
     """Count the n-grams of all texts, up to ``order``, and estimate the model from the lowest order upwards.
 
-    From trigrams on, an n-gram seen less than ``min_count`` times is discounted in full, as Katz proposes for
-    singletons: it still counts towards its context, and all its mass goes to the backoff weight. What the unigrams
-    give up is the probability of an unknown word, which is 1 if there are no texts.
+    By default the model holds every n-gram seen. A higher ``min_count`` prunes it: from trigrams on, an n-gram seen
+    less often still counts towards its context, but all its mass goes to the backoff weight. What the unigrams give
+    up is the probability of an unknown word, which is 1 if there are no texts.
     """
     if order < 1 or min_count < 1:
         raise ValueError("order and min_count must be positive")
@@ -199,7 +199,7 @@ def fit_katz(
             head_count = hot_count if lower else _count_beyond_top(counts, frequencies, sizing.head_size)
             discounts = katz.good_turing(dict(zip(counts.tolist(), frequencies)), least)
             by_context = exchange.deliver(merged.rows.where(F.col("kind") == _MERGED))
-            table = staged(serve(by_context, partial(_estimate, discounts, split, head_count)))
+            table = staged(serve(by_context, partial(_estimate, lower, discounts, split, head_count)))
         model = _with_order(replace(model, scratch=(*model.scratch, table)), table.rows, exchange, discounts)
     return model
 
@@ -328,7 +328,10 @@ def _count(
 def _merge(
     exchange: Exchange, lower: _Order | None, split: Broadcast, min_count: int, shard: int, loads: Loads
 ) -> Iterator[Packet]:
-    """Complete one shard's counts, add the lower order's probabilities, and send each n-gram to its context."""
+    """Complete one shard's counts, add the lower order's probabilities, and send each n-gram to its context.
+
+    A probability travels as the two whole numbers that it is made of, which compress where their quotient would not.
+    """
     table, held = None, []
     for table, _, counted in lower.with_table(loads) if lower else ((None, *load) for load in loads):
         held = [katz.tally(np.hstack(held)), counted] if len(held) > 2 else [*held, counted]
@@ -337,25 +340,31 @@ def _merge(
     merged = katz.tally(np.hstack(held))
     counts, grams = merged[0], merged[1:]
     yield _report(shard, _FREQUENCIES, *np.unique(counts, return_counts=True))
-    shards, probabilities = _shards_of(exchange, pd.Index(split.value), grams), np.zeros(len(counts))
+    shards = _shards_of(exchange, pd.Index(split.value), grams)
+    suffix_totals, suffix_counts = np.ones_like(counts), np.zeros_like(counts)
     if lower:
-        listed = np.flatnonzero(counts >= min_count)
-        suffixes = grams[1:].take(listed, axis=1)
-        probabilities[listed] = np.maximum(lower.head.look_up(suffixes)[0], table.look_up(suffixes)[0])
-    # Of an n-gram that the table will not list, only the context matters.
-    grams[-1][counts < min_count] = 0
-    yield from exchange.send(_MERGED, np.vstack([counts, probabilities.view(np.uint64), grams]), shards)
-
-
-def _estimate(discounts: np.ndarray, split: Broadcast, head_count: float, shard: int, loads: Loads) -> Iterator[Packet]:
+        suffix_totals[:] = table.totals(grams[1:])
+        suffix_counts[:] = np.maximum(lower.head.counts(grams[1:]), table.counts(grams[1:]))
+    # Of an n-gram that a pruned table will not list, only the context matters.
+    is_pruned = counts < min_count
+    grams[-1][is_pruned] = suffix_counts[is_pruned] = 0
+    # Rising denominators take next to no room in a packet, and bring equal words together.
+    records, order = np.vstack([suffix_totals, suffix_counts, counts, grams]), np.argsort(suffix_totals)
+    yield from exchange.send(_MERGED, records.take(order, axis=1), shards[order])
+
+
+def _estimate(
+    lower: _Order | None, discounts: np.ndarray, split: Broadcast, head_count: float, shard: int, loads: Loads
+) -> Iterator[Packet]:
     """One shard of a table, and its part of the head."""
     merged = np.hstack([records for _, records in loads])
-    keys = katz.keys_of(merged[2:-1])
+    keys = katz.keys_of(merged[3:-1])
     order, firsts = grouping_order(keys)
     merged, keys = merged.take(order, axis=1), keys[order[firsts]]
-    counts, grams = merged[0], merged[2:]
+    (suffix_totals, suffix_counts, counts), grams = merged[:3], merged[3:]
     kept = katz.discount(counts, discounts)
-    sums = np.array([np.add.reduceat(values, firsts) for values in (counts, kept, merged[1].view(float))])
+    below = katz.discount(suffix_counts, lower.discounts) / suffix_totals if lower else np.zeros(len(counts))
+    sums = np.array([np.add.reduceat(values, firsts) for values in (counts, kept, below)])
     totals, backoffs = katz.normalise(*sums)
     followers = np.add.reduceat(kept > 0, firsts, dtype=np.uint64)
     contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), grams[:-1, firsts]])

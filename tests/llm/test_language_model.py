@@ -66,13 +66,23 @@ def assert_scores_like(plain: PlainKatz, rows, scored):
 
 def test_the_report_agrees_with_the_textbook_and_beats_the_unigrams(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    plain = PlainKatz([text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 5 != 1], 3, 2)
+    plain = PlainKatz([text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 5 != 1], 3, 1)
     scored = queries.language_model_scores(spark, sample_dir)
     assert_scores_like(plain, rows, scored)
     tokens, gain = scored.where("held_out").selectExpr("max(train_tokens)", "sum(score - base_score)").first()
     assert tokens == plain.words.total() and gain > 0
 
 
+def test_a_trigram_seen_once_is_part_of_the_default_model(spark):
+    training = [(1, "a b c"), (2, "d b e")]
+    # The last text differs from the first only in that one of its trigrams was never seen.
+    rows = [*training, (3, "a b e")]
+    scored = score_texts(documents(spark, rows), fit_katz(documents(spark, training)), waves=1)
+    scores = dict(scored.select("doc_id", "score").collect())
+    assert scores[1] > scores[3]
+    assert_scores_like(PlainKatz([text for _, text in training], 3, 1), rows, scored)
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     plain = PlainKatz([prose(n, 60, 300) for n in range(20)] * 2 + [prose(n, 60, 300) for n in range(20, 60)], 3, 2)
     for context in [*list(plain.backoff)[::25], ("w1", UNKNOWN)]:
