@@ -1,6 +1,7 @@
 """The recurring jobs of a deployment, each run on stored tables that the plan first loads from the feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.config import Limits
-from riskweir.functions.calendar import to_micros, utc_hour
+from riskweir.functions.calendar import utc_hour
 from riskweir.functions.salt import Salt
 from riskweir.jobs import chain
 from riskweir.jobs.due_diligence import update_due_diligence
@@ -36,11 +37,12 @@ from riskweir.plans.inputs import (
     silver,
 )
 from riskweir.schemas import MESSAGE_KEY, VERDICT_FIELDS
+from riskweir.sources.broker import folder_stream
 from riskweir.sources.feeds import last_arrival, read_feed, read_messages
+from riskweir.sources.files import OwnFiles
 from riskweir.sources.lake import Lake
-from riskweir.sources.scratch import Stage, work_folder
+from riskweir.sources.scratch import WRITE_OPTIONS, Stage, work_folder
 from riskweir.streaming.ingest import start_ingest
-from riskweir.streaming.replay import Replay, Timetable
 
 # The time and the amount that each dashboard shows.
 _HEADLINES = {
@@ -91,18 +93,18 @@ def scheduled_upkeep(spark: SparkSession, data_dir: str, ages_hours: Sequence[in
         return spark.createDataFrame([], _CYCLE_REPORT)
     end = last_arrival(messages)
     times = [end - timedelta(hours=age) for age in ages_hours]
-    replay, kpi_versions, report = _replay(spark, data_dir, [to_micros(as_of) + 1 for as_of in times]), {}, []
-    for cycle, as_of in enumerate(times, start=1):
-        lake = Lake.under(spark, root, as_of)
-        replay.release(cycle - 1)
-        start_ingest(replay.stream, lake, f"{root}/checkpoint", DEMO_SALT, interval=None).awaitTermination()
-        chain.record_run(lake, "gold", chain.serve_gold(lake))
-        kpi_versions[lake.fraud_kpis.version().number] = cycle
-        expired_rows = run_upkeep(lake, as_of)["expired_rows"]
-        counted = lake.fraud_kpis.read().agg(F.sum("transaction_count")).first()[0] or 0
-        oldest = min(kpi_versions[number] for number in lake.fraud_kpis.version_numbers() if number in kpi_versions)
-        report.append((cycle, as_of, expired_rows, lake.bronze.rows_in_storage(), counted, oldest))
-    replay.discard()
+    was_due, kpi_versions, report = F.lit(False), {}, []
+    with _inbox(spark) as inbox:
+        for cycle, as_of in enumerate(times, start=1):
+            lake, is_due = Lake.under(spark, root, as_of), F.col("enqueued_time") <= as_of
+            _load(read_messages(spark, data_dir).where(is_due & ~was_due), inbox, lake, f"{root}/checkpoint", DEMO_SALT)
+            was_due |= is_due
+            chain.record_run(lake, "gold", chain.serve_gold(lake))
+            kpi_versions[lake.fraud_kpis.version().number] = cycle
+            expired_rows = run_upkeep(lake, as_of)["expired_rows"]
+            counted = lake.fraud_kpis.read().agg(F.sum("transaction_count")).first()[0] or 0
+            oldest = min(kpi_versions[number] for number in lake.fraud_kpis.version_numbers() if number in kpi_versions)
+            report.append((cycle, as_of, expired_rows, lake.bronze.rows_in_storage(), counted, oldest))
     return spark.createDataFrame(report, _CYCLE_REPORT)
 
 
@@ -115,12 +117,12 @@ def due_diligence_list(
 ) -> DataFrame:
     """Every transaction that was ever high-value, as it stands now. The list is updated after each of two loads."""
     lake, checkpoint = scratch_lake(spark), work_folder(spark, "checkpoint")
-    replay = _replay(spark, data_dir, [to_micros(cut_off)])
-    for number in range(replay.timetable.slices):
-        replay.release(number)
-        start_ingest(replay.stream, lake, checkpoint, salt, interval=None).awaitTermination()
-        update_due_diligence(lake.silver, lake.due_diligence, threshold_gbp)
-    replay.discard()
+    # A message without an arrival time comes with the second load.
+    messages, is_history = read_messages(spark, data_dir), arrived_before(cut_off).eqNullSafe(True)
+    with _inbox(spark) as inbox:
+        for is_due in (is_history, ~is_history):
+            _load(messages.where(is_due), inbox, lake, checkpoint, salt)
+            update_due_diligence(lake.silver, lake.due_diligence, threshold_gbp)
     return lake.due_diligence.read().drop("threshold_gbp")
 
 
@@ -172,10 +174,21 @@ def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("transaction_id", "old_label", *VERDICT_FIELDS, "sar_status", "kpi_count")
 
 
-def _replay(spark: SparkSession, data_dir: str, cuts: Sequence[int]) -> Replay:
-    """The broker messages in loads, of which a new one starts at each of the arrival times, in microseconds."""
-    timetable = Timetable(tuple(cuts), spark.sparkContext.defaultParallelism)
-    return Replay(read_messages(spark, data_dir), timetable=timetable)
+@contextmanager
+def _inbox(spark: SparkSession) -> Iterator[str]:
+    """A new folder for loads of broker messages. They hold raw identifiers, so it is removed after the block."""
+    own = OwnFiles(spark)
+    folder = own.new_folder(f"{work_folder(spark, 'inbox')}-")
+    try:
+        yield folder
+    finally:
+        own.remove(folder)
+
+
+def _load(messages: DataFrame, inbox: str, lake: Lake, checkpoint: str, salt: Salt) -> None:
+    """Append messages to the inbox, and ingest all of it that the checkpoint has not seen."""
+    messages.write.options(**WRITE_OPTIONS).parquet(inbox, mode="append")
+    start_ingest(folder_stream(lake.spark, inbox), lake, checkpoint, salt, interval=None).awaitTermination()
 
 
 def _headlines(reader: SparkSession, database: str, stage: int) -> pa.Table:

@@ -17,12 +17,24 @@ from riskweir.jobs.tracing import answer_trace_requests
 from riskweir.jobs.upkeep import DeletionsPending, run_upkeep
 from riskweir.operators.rules import InvalidRules
 from riskweir.operators.tiers import assess_messages, bronze_rows, dead_letter_rows, silver_rows
+from riskweir.plans import sql, stored
 from riskweir.schemas import VERDICT_FIELDS
 from riskweir.sources.files import OwnFiles
 from riskweir.sources.lake import Lake
 from riskweir.sources.scratch import shared_root
-from tests.builders import SALT, STANDARD_RULES_JSON, START, SUSPICIOUS, at, feed, message, payment, silver_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.builders import (
+    SALT,
+    STANDARD_RULES_JSON,
+    START,
+    SUSPICIOUS,
+    at,
+    feed,
+    message,
+    payment,
+    silver_of,
+    write_feeds,
+)
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def land(lake: Lake, messages: list[dict]) -> None:
@@ -61,6 +73,18 @@ def test_upkeep_fails_while_the_storage_refuses_and_then_removes_everything_once
     assert rows_of(lake.fraud_kpis.read().select("transaction_count")) == [(2,)]
 
 
+def test_the_loads_of_the_due_diligence_list_leave_no_message_out(spark, tmp_path):
+    messages = [
+        message(0, payment(1, amount_gbp=6000.0)),
+        message(1, payment(2, amount_gbp=7000.0, enqueued_time=at(hours=1))),
+        message(2, payment(1, event_timestamp=at(minutes=5)), enqueued_time=None),
+    ]
+    data_dir = write_feeds(tmp_path, broker_messages=messages)
+    listed = stored.due_diligence_list(spark, data_dir, cut_off=at(hours=1))
+    assert rows_of(listed.select("transaction_id", "still_high_value")) == [("T1", False), ("T2", True)]
+    assert_same_rows(listed, run_sql(data_dir, sql.statement("due_diligence_list")))
+
+
 def test_a_correction_never_takes_a_transaction_off_the_due_diligence_list(spark, lake):
     def version(number: int, transaction: str, amount: float, hour: int) -> dict:
         event = payment(number, transaction_id=transaction, amount_gbp=amount, event_timestamp=at(hours=hour))
