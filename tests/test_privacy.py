@@ -1,14 +1,15 @@
 """Hashing identifiers and keeping the salt secret. The salts here are made up for the tests."""
 
 import hashlib
+from pathlib import Path
 
 import pytest
 
 from riskweir.functions.salt import Salt
 from riskweir.operators.privacy import pseudonymise, rotate_salt, salt_translations
 from riskweir.schemas import PII_FIELDS
-from tests.builders import SALT, SALT_TEXT, feed, payment
-from tests.comparing import plan_text, rows_of
+from tests.builders import SALT, SALT_TEXT, feed, frame, payment
+from tests.comparing import in_order, plan_text, rows_of
 
 HASHES = [f"{name}_hash" for name in PII_FIELDS]
 
@@ -45,3 +46,19 @@ def test_rotation_rehashes_identifiers_whose_raw_value_is_gone(spark):
         (1, new.digest("KEPT"), None),
         (2, new.digest(SALT.digest("GONE")), None),
     ]
+
+
+def test_rotation_joins_on_half_size_hashes_and_keeps_other_text_exact(spark):
+    new, known = Salt("another"), SALT.digest("ACC-1")
+    translations = salt_translations(feed(spark, "payments", [payment(1)]), SALT, new)
+    assert {len(value) for row in translations.collect() for value in row} == {33}
+    others = ["", "abc", "0abc", "not hex é", known.upper(), SALT.digest("GONE")]
+    expected = {None: None, known: new.digest("ACC-1")} | {text: new.digest(text) for text in others}
+    rows = [(payer, payee) for payer in expected for payee in expected] * 2
+    rotated = rotate_salt(frame(spark, "iban_hash string, counterparty_iban_hash string", rows), translations, new)
+    assert rows_of(rotated) == in_order((expected[payer], expected[payee]) for payer, payee in rows)
+
+
+def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, lake):
+    lake.quarantine.append(pseudonymise(spark.range(0, 5000, 1, 1).selectExpr("string(id) AS account_id"), SALT))
+    assert sum(path.stat().st_size for path in Path(lake.quarantine.path).rglob("*.parquet")) < 40 * 5000
