@@ -146,6 +146,6 @@ def csv_replay_stream(
 
 
 def _ingest(spark: SparkSession, source: str, salt: Salt, outputs: tuple[str, ...] = OUTPUTS) -> Lake:
-    lake, messages = scratch_lake(spark), spread(broker.folder_stream(spark, source), source)
+    lake, messages = scratch_lake(spark), spread(broker.backlog_stream(spark, source), source)
     await_all([start_ingest(messages, lake, work_folder(spark, "checkpoint"), salt, interval=None, outputs=outputs)])
     return lake

@@ -11,6 +11,8 @@ from riskweir.sources import files
 
 MESSAGES_PER_BATCH = 10_000
 FILES_PER_BATCH = 1_000
+# Of compressed files; parsed, the same messages take about ten times as much.
+_BACKLOG_BYTES_PER_CORE = 8 * 2**20
 
 # Microseconds and an explicit zone, so that a time survives the trip whatever the sessions' time zones.
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
@@ -63,11 +65,16 @@ def folder_stream(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, schema: T.StructType = BROKER_MESSAGES
 ) -> DataFrame:
     """Messages of the Parquet files in a folder, oldest file first, or of one such file."""
-    if files.is_file(spark, path):
-        # The file source takes only folders and patterns; braces make a pattern that matches this one name.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _file_stream(spark, path, schema, maxFilesPerTrigger=files_per_batch)
+
+
+def backlog_stream(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Like ``folder_stream``, with batches limited in bytes, by default to what the cluster can cache.
+
+    A batch has at least one file. Files come in the order in which they were written, whatever their messages' times.
+    """
+    limit = bytes_per_batch or _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _file_stream(spark, path, BROKER_MESSAGES, maxBytesPerTrigger=limit)
 
 
 def event_bodies(events: DataFrame) -> DataFrame:
@@ -104,3 +111,11 @@ def publish_to_kafka(bodies: DataFrame, servers: str, topic: str, options: Mappi
     writer = bodies.selectExpr("body AS value").observe(sent, F.count("*").alias("messages")).write.format("kafka")
     writer.options(**{"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}).save()
     return sent.get["messages"]
+
+
+def _file_stream(spark: SparkSession, path: str, schema: T.StructType, **limit: int) -> DataFrame:
+    if files.is_file(spark, path):
+        # The file source takes only folders and patterns; braces make a pattern that matches this one name.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
