@@ -6,7 +6,7 @@ import pytest
 
 from riskweir.plans import ingestion
 from riskweir.sources import broker
-from tests.builders import deliver, message, payment
+from tests.builders import START, deliver, message, payment
 from tests.comparing import rows_of
 
 
@@ -24,3 +24,8 @@ def batches(tmp_path, monkeypatch) -> list[dict[str, int]]:
 def test_a_backlog_is_ingested_whole_in_batches_of_bounded_size(spark, tmp_path, batches):
     assert rows_of(ingestion.ingest_stream(spark, str(tmp_path)).select("sequence_number")) == [(0,), (2,)]
     assert batches == [{"bronze": 2, "silver": 1, "dead_letters": 1}] * 2
+
+
+def test_the_tiers_balance_for_a_day_that_spans_several_batches(spark, tmp_path, batches):
+    assert rows_of(ingestion.tier_balance(spark, str(tmp_path))) == [(START.date(), 4, 2, 2, 0, 0)]
+    assert [batch["bronze"] for batch in batches] == [2, 2]
