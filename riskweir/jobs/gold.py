@@ -12,7 +12,6 @@ from riskweir.functions.calendar import HOUR, utc_hour
 from riskweir.operators.cases import case_decisions, case_files, open_cases
 from riskweir.operators.kpis import KPI_KEYS, hourly_kpis
 from riskweir.operators.scoring import is_sar
-from riskweir.operators.skew import lookup
 from riskweir.operators.tiers import current_transactions, holds_deliveries
 from riskweir.schemas import MESSAGE_KEY
 from riskweir.sources.lake import Lake
@@ -25,7 +24,8 @@ log = logging.getLogger(__name__)
 # The KPI table records under this name the version of silver that gold is up to date with; 0 stands for none.
 _SILVER_VERSION = "silver"
 _KPI_INPUTS = ("event_timestamp", "transaction_type", "amount_gbp", "risk_score", "risk_label")
-_CASE_INPUTS = ("transaction_id", "iban_hash", "counterparty_iban_hash", "merchant_category", "country_code")
+_VERSION_KEYS = ("transaction_id", "receipt_id", *MESSAGE_KEY)
+_CASE_INPUTS = ("iban_hash", "counterparty_iban_hash", "merchant_category", "country_code")
 # A scan is given at most so many ranges of time, drawn from at most so many hours.
 _SCAN_RANGES = 100
 _LISTED_HOURS = 100_000
@@ -48,6 +48,10 @@ def run_gold(
     """
     silver, seen = lake.silver.read((version := lake.silver.version()).number), Observation()
     changed = None if until or rebuild or replace_queued_cases else _changes_since_last_run(lake, version)
+    if holds_deliveries(silver):
+        # Only cases need these columns, so all other rows are shuffled and stored without them.
+        for_cases = map(_only_for_cases, _CASE_INPUTS)
+        silver = silver.select("transaction_id", *_KPI_INPUTS, *for_cases, "enqueued_time", *MESSAGE_KEY)
     if changed is None:
         hours = None
         transactions = current_transactions(silver.where(F.col("enqueued_time") < until) if until else silver)
@@ -55,9 +59,8 @@ def run_gold(
         hours = _hours_of(_times_of_all_versions(silver, changed))
         transactions = _transactions_in(silver, hours)
     if holds_deliveries(silver):
-        # Only cases need these columns, so all other rows are stored without them.
-        for_cases = (F.when(is_sar(), F.col(name)).alias(name) for name in _CASE_INPUTS)
-        transactions = materialize(transactions.select(*_KPI_INPUTS, *for_cases, "enqueued_time", *MESSAGE_KEY))
+        origin = map(_only_for_cases, ("transaction_id", "enqueued_time", *MESSAGE_KEY))
+        transactions = materialize(transactions.select(*_KPI_INPUTS, *_CASE_INPUTS, *origin))
     kpis = hourly_kpis(transactions).observe(seen, F.expr("ifnull(sum(sar_count), 0) AS sar_eligible"))
     merges = {
         "kpi_rows": partial(_merge_kpis, lake.fraud_kpis, kpis, hours),
@@ -85,8 +88,9 @@ def refresh_hours(kpis: Table, silver: DataFrame, changed_times: DataFrame, **la
 
     Groups that have become empty are deleted. ``labels`` become constant columns of the fresh rows.
     """
+    needed = silver.select(*_KPI_INPUTS, *(name for name in _VERSION_KEYS if name in silver.columns))
     with _hours_of(changed_times) as hours:
-        fresh = hourly_kpis(_transactions_in(silver, hours))
+        fresh = hourly_kpis(_transactions_in(needed, hours))
         return _merge_kpis(kpis, fresh.withColumns({name: F.lit(value) for name, value in labels.items()}), hours)
 
 
@@ -104,6 +108,10 @@ def export_case_files(silver: DataFrame, sar_reviews: DataFrame, table: Table) -
     return entries
 
 
+def _only_for_cases(name: str) -> Column:
+    return F.when(is_sar(), F.col(name)).alias(name)
+
+
 def _merge_kpis(table: Table, kpis: DataFrame, hours: Stage | None) -> int:
     """Replace the KPIs of some hours, or of all. A correction can empty a group, which then has to go."""
     if hours is None:
@@ -155,12 +163,15 @@ def _transactions_in(silver: DataFrame, hours: Stage) -> DataFrame:
         return found
     # Outside these hours, only a later time can supersede a row. Two columns tell, and only for the ids found.
     found = materialize(found)
-    latest = (
-        from_first_hour.join(found.select("transaction_id"), "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.max("event_timestamp").alias("event_timestamp"))
+    found_times = found.selectExpr("transaction_id AS found_id", "event_timestamp AS found_time")
+    superseded = (
+        from_first_hour.join(hours.rows, in_hours, "left_anti")
+        .join(found_times, F.expr("transaction_id = found_id AND event_timestamp > found_time"), "left_semi")
+        .select("transaction_id")
+        .distinct()
     )
-    return lookup(found, latest, latest.columns, "left_semi")
+    # Once Spark knows how few these ids are, it does not shuffle the found rows again.
+    return found.join(materialize(superseded), "transaction_id", "left_anti")
 
 
 def _covering(hours: Stage) -> Column:

@@ -246,3 +246,21 @@ def test_clustering_lets_lookups_on_either_column_skip_most_files(spark, sample_
     for column in ("account_id_hash", "event_timestamp"):
         ranges = rows.groupby("file_name")[column].agg(["min", "max"])
         assert sum(rows[column].between(low, high).mean() for low, high in ranges.to_numpy()) <= len(ranges) / 2
+
+
+def test_a_later_gold_run_carries_hashes_only_for_suspicious_payments(spark, lake, monkeypatch):
+    land_in_silver(spark, lake, [payment(1), payment(2, event_timestamp=at(hours=2))])
+    gold.run_gold(lake)
+    land_in_silver(spark, lake, [payment(3, iban="ZZ02SUSPECT", **SUSPICIOUS)])
+    staged = set()
+
+    def recording_materialize(rows):
+        stored = scratch.materialize(rows)
+        staged.update(value for row in rows_of(stored) for value in row)
+        return stored
+
+    monkeypatch.setattr(gold, "materialize", recording_materialize)
+    gold.run_gold(lake)
+    assert not staged & {SALT.digest("ACC-1"), SALT.digest("ZZ01PAYER")}
+    assert rows_of(lake.sar_queue.read().select("transaction_id", "iban_hash")) == [("T3", SALT.digest("ZZ02SUSPECT"))]
+    assert counts_per_hour(lake.fraud_kpis) == [(START, 1), (START, 1), (at(hours=2), 1)]
