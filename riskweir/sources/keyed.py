@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.sources.merge import write_unique
+from riskweir.sources.scratch import materialize
 from riskweir.sources.table import Table, Version
 
 _GENERATION = "_generation"
@@ -38,12 +39,17 @@ class KeyedTable:
         return load.row_count
 
     def read(self, number: int | None = None) -> DataFrame:
-        """The rows that stand in a version, by default the current one."""
+        """The rows that stand in a version, by default the current one.
+
+        The replaced rows are first found on the keys alone and listed in scratch space. However many rows were
+        inserted, whole rows are shuffled only if that list is too long to broadcast.
+        """
         version = self.table.version(number)
-        stored, later = self.table.read(version.number), self._changes(version).select(*self.keys, _GENERATION)
-        same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in self.keys)
-        replaces = F.expr(f"{same_key} AND stored.{_GENERATION} < later.{_GENERATION}")
-        return stored.alias("stored").join(later.alias("later"), replaces, "left_anti").drop(_GENERATION)
+        stored, marks = self.table.read(version.number), [*self.keys, _GENERATION]
+        if _later_parts(version):
+            replaced = self._match(stored.select(*marks), "<", self._changes(version).select(*marks), "left_semi")
+            stored = self._match(stored, "=", materialize(replaced), "left_anti")
+        return stored.drop(_GENERATION)
 
     def needs_folding(self) -> bool:
         """Whether the files may hold replaced rows. If so, ``fold`` must come before any other rewrite."""
@@ -56,6 +62,12 @@ class KeyedTable:
         self.table.publish([load], dropping=current.parts, only_after=current)
         return load.row_count
 
+    def _match(self, stored: DataFrame, comparison: str, other: DataFrame, how: str) -> DataFrame:
+        """Join rows with the same key whose generations compare as given."""
+        same_key = " AND ".join(f"stored.`{key}` <=> other.`{key}`" for key in self.keys)
+        condition = F.expr(f"{same_key} AND stored.{_GENERATION} {comparison} other.{_GENERATION}")
+        return stored.alias("stored").join(other.alias("other"), condition, how)
+
     def _changes(self, version: Version) -> DataFrame:
         """All loads but the first, which replaces nothing. Spark sees their size, and spares the table a shuffle."""
         return self.table.scan(version.schema, _later_parts(version))

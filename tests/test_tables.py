@@ -69,6 +69,16 @@ def test_a_keyed_upsert_writes_only_its_source_until_the_table_is_folded(table,
     assert rows_of(keyed.read()) == in_order((stored | dict(changes) | {20: "NEWER"}).items())
 
 
+def test_many_inserts_and_few_corrections_do_not_make_a_reader_shuffle_the_table(spark, table):
+    keyed = KeyedTable(table, ["id"])
+    for first in (0, 19_990):
+        keyed.upsert(spark.range(first, first + 20_000).selectExpr("md5(string(id)) AS id", f"{first} AS load"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        standing = keyed.read()
+        assert "Exchange hashpartitioning" not in plan_text(standing)
+    assert rows_of(standing.groupBy("load").count()) == [(0, 19_990), (19_990, 20_000)]
+
+
 def test_a_few_new_rows_are_compared_only_with_the_files_that_can_hold_their_keys(table, pairs):
     for first in (0, 100):
         table.append(pairs(*((first + n, "OLD") for n in range(50))))
