@@ -119,11 +119,13 @@ def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     go on until they raise the modularity by no more than ``min_gain``.
     """
     numbers = _number_nodes(edges)
-    both_ways = _relabel(edges, numbers).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    numbered = _relabel(edges, numbers.hint("merge"))
+    both_ways = numbered.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     arcs = Stage(_sum_arcs(both_ways), sum=F.sum("weight"))
     total_weight = arcs.metrics["sum"] or 1
     membership = numbers.selectExpr("name AS node", "node AS community")
     while (level := _move_nodes(arcs.rows, total_weight, min_gain)) is not None:
+        level = level.hint("merge")
         membership = lookup(membership.toDF("node", "part"), level.toDF("part", "community"), "part").drop("part")
         with arcs:
             arcs = Stage(_sum_arcs(_relabel(arcs.rows, level)))
@@ -251,9 +253,10 @@ def _move_nodes(arcs: DataFrame, total_weight: float, min_gain: float) -> DataFr
 
 def _best_moves(arcs: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
     """Each node's best ``choice`` of community, and what it adds to the modularity in its ``present`` one."""
+    # Broadcast joins would take all nodes through the driver three times in every sweep.
     ties = (
         arcs.where("src != dst")
-        .join(nodes.selectExpr("node AS dst", "community AS choice"), "dst")
+        .join(nodes.selectExpr("node AS dst", "community AS choice").hint("merge"), "dst")
         .selectExpr("src AS node", "choice", "weight")
         .union(nodes.selectExpr("node", "community AS choice", "0 AS weight"))
         .groupBy("node", "choice")
@@ -262,8 +265,8 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total_weight: float) -> DataF
     volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("degree").alias("volume"))
     gain = f"weight - degree / {total_weight} * (volume - IF(choice = community, degree, 0))"
     return (
-        lookup(ties, volumes, "choice")
-        .join(nodes, "node")
+        lookup(ties, volumes.hint("merge"), "choice")
+        .join(nodes.hint("merge"), "node")
         .groupBy("node", "degree", "community")
         .agg(
             F.expr(f"max_by(choice, ({gain}, choice = community, choice)) AS choice"),

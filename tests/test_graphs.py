@@ -10,7 +10,7 @@ import pytest
 from riskweir.operators import graphs
 from riskweir.operators.networks import ranked_communities
 from tests.builders import SALT, START, feed, frame, payment, silver_of
-from tests.comparing import rows_of
+from tests.comparing import plan_text, rows_of
 
 
 def name(number: int) -> str:
@@ -87,3 +87,17 @@ def test_communities_grow_over_as_many_levels_as_raise_the_modularity(spark):
     links = [(n, n + step, 16 // step**2) for step in (1, 2, 4) for n in range(0, 32, 2 * step)] + [(98, 99, 4000)]
     edges = frame(spark, "src string, dst string, weight long", [(name(a), name(b), weight) for a, b, weight in links])
     assert groups_of(rows_of(graphs.communities(edges))) == named(*(range(n, n + 8) for n in range(0, 32, 8)), (98, 99))
+
+
+def test_the_search_for_communities_broadcasts_no_part_of_the_graph(spark, monkeypatch):
+    stage, plans = graphs.Stage, []
+
+    def recording_stage(rows, **metrics):
+        plans.append(plan_text(rows))
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(graphs, "Stage", recording_stage)
+    edges = frame(spark, "src string, dst string, weight long", [(name(n), name(n + 1), 1) for n in (0, 2)])
+    found = graphs.communities(edges)
+    assert groups_of(rows_of(found)) == named((0, 1), (2, 3))
+    assert plans and not [plan for plan in (*plans, plan_text(found)) if "BroadcastExchange" in plan]
