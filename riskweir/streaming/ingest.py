@@ -1,6 +1,7 @@
 """Streams that feed the stored tables."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Collection
 from functools import partial
@@ -27,6 +28,10 @@ log = logging.getLogger(__name__)
 
 OUTPUTS = ("bronze", "silver", "dead_letters")
 
+_CACHED_BYTES_PER_TASK = 128 * 2**20
+# About what the envelope, the parsed fields and the hashes add to a body.
+_BYTES_BESIDE_BODY = 400
+
 
 def start_ingest(
     messages: DataFrame,
@@ -44,7 +49,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Land every message in bronze, and in either silver or the dead letters, exactly once.
 
-    One query feeds all outputs, so the broker is read and each body parsed only once. Every table records the
+    One query feeds all outputs, so each body is parsed only once, in tasks of bounded size. Every table records the
     last batch it took; after a crash between two outputs, the batch runs again and only the others accept it.
     A batch that ends over ``lag_limit_seconds`` after one of its messages arrived logs a warning, and with
     ``log_commits`` the ranges read are kept in ``lake.commits`` for the audits. ``on_batch`` is told how many rows
@@ -56,17 +61,22 @@ def start_ingest(
         "dead_letters": (lake.dead_letters, dead_letter_rows),
     }
     routes = {name: routes[name] for name in outputs}
-    # Each batch is cached, so it should hold no more than the chosen outputs need.
-    rows = messages if set(routes) == {"bronze"} else assess_messages(messages, salt, rules, lenient=lenient)
-    if "bronze" not in routes:
-        rows = rows.drop("body")
-    if set(routes) == {"dead_letters"} and not log_commits:
-        rows = rows.where("failure_category IS NOT NULL")
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        # Each batch is cached, so it should hold no more than the chosen outputs need.
+        rows = raw if set(routes) == {"bronze"} else assess_messages(raw, salt, rules, lenient=lenient)
+        if "bronze" not in routes:
+            rows = rows.drop("body")
+        if set(routes) == {"dead_letters"} and not log_commits:
+            rows = rows.where("failure_category IS NOT NULL")
+        return rows
+
+    prepared = prepare(messages)
     for table, select in routes.values():
-        table.declare(select(rows).schema)
+        table.declare(select(prepared).schema)
 
-    def land(batch: DataFrame, number: int) -> None:
-        key = batch_key(batch, number)
+    def land(raw: DataFrame, number: int) -> None:
+        key, batch = batch_key(raw, number), prepare(_in_bounded_tasks(raw))
         with cached(batch):
             # This also fills the cache, before the writes all ask for it at once.
             oldest_arrival = batch.selectExpr("double(min(enqueued_time))").first()[0]
@@ -80,7 +90,7 @@ def start_ingest(
         if on_batch:
             on_batch(added)
 
-    return start(rows, rows.writeStream.foreachBatch(land), checkpoint, interval)
+    return start(messages, messages.writeStream.foreachBatch(land), checkpoint, interval)
 
 
 def start_case_queue(
@@ -133,3 +143,16 @@ def start_first_arrivals(
     arrivals = complete.select("transaction_id", F.struct(*order, *others).alias("arrival"))
     with_counts = arrivals.unionByName(complete.groupBy("transaction_id").count(), allowMissingColumns=True)
     return Output(with_counts, new_ones, mode="update").start(table, checkpoint, interval)
+
+
+def _in_bounded_tasks(messages: DataFrame) -> DataFrame:
+    """A batch of messages, dealt out anew only if one task would otherwise cache too much of it.
+
+    Spark cuts files by their compressed size, and only between row groups. Parsed messages take ten times as much.
+    """
+    size = F.expr(f"sum(ifnull(length(body), 0L) + {_BYTES_BESIDE_BODY}) AS size")
+    sizes = [task.size for task in messages.groupBy(F.spark_partition_id()).agg(size).collect()]
+    if max(sizes, default=0) <= _CACHED_BYTES_PER_TASK:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores * math.ceil(sum(sizes) / cores / _CACHED_BYTES_PER_TASK))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweir.functions.calendar import to_micros
@@ -106,6 +107,22 @@ def test_a_crash_between_outputs_neither_loses_nor_doubles_a_row(lake, topic, in
     assert not [path for path in tmp_path.rglob("*") if path.is_file() and SALT_TEXT.encode() in path.read_bytes()]
 
 
+def test_a_file_too_large_for_one_task_is_dealt_out_before_it_is_cached(lake, topic, ingest, monkeypatch):
+    # Half of the messages are copies of one, and each takes over 500 bytes once it is parsed.
+    deliver(topic, [message(max(n, 200), payment(max(n, 200))) for n in range(400)])
+    monkeypatch.setattr("riskweir.streaming.ingest._CACHED_BYTES_PER_TASK", 25_000, raising=False)
+    append, task_rows = lake.silver.append, []
+
+    def measure_and_append(rows, batch):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return append(rows, batch)
+
+    monkeypatch.setattr(lake.silver, "append", measure_and_append)
+    ingest()
+    assert max(task_rows) <= 50
+    assert sequence_numbers(lake.silver) == sequence_numbers(lake.bronze) == [max(n, 200) for n in range(400)]
+
+
 def test_bronze_keeps_raw_bytes_accepts_a_new_column_and_reports_lag(lake, topic, ingest, caplog):
     caplog.set_level(logging.INFO, "riskweir")
     deliver(topic, [message(0, b"\xff\x00")])
