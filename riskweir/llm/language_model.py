@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm import katz
@@ -51,6 +51,8 @@ _BLOCK_BYTES = 6 << 20
 _BYTES_PER_TOKEN = 6
 # Charges are added up per document before they are sent, and as they stream in, so fewer shards serve them.
 _SHARDS_PER_LEDGER = 16
+# Shuffling a table puts a second copy of it on disk, so the largest one goes in up to so many parts.
+_MOST_PARTS = 4
 # A cost is minus the log10 of a probability, and travels as a whole number of these units.
 _COST_UNIT = 2.0**-24
 _BASE_UNIT = 2.0**-32
@@ -198,9 +200,11 @@ def fit_katz(
                 hot_count = max(sizing.shard_tokens / 8, model.train_tokens / sizing.head_size)
             head_count = hot_count if lower else _count_beyond_top(counts, frequencies, sizing.head_size)
             discounts = katz.good_turing(dict(zip(counts.tolist(), frequencies)), least)
-            by_context = exchange.deliver(merged.rows.where(F.col("kind") == _MERGED))
-            table = staged(serve(by_context, partial(_estimate, lower, discounts, split, head_count)))
-        model = _with_order(replace(model, scratch=(*model.scratch, table)), table.rows, exchange, discounts)
+            grams = merged.rows.where(F.col("kind") == _MERGED)
+            estimate = partial(_estimate, lower, discounts, split, head_count)
+            parts = _parts(spark, exchange) if n == order else exchange.parts(1)
+            table = [staged(serve(exchange.deliver(grams.where(part)), estimate)) for part in parts]
+        model = _with_order(replace(model, scratch=(*model.scratch, *table)), read_stages(table), exchange, discounts)
     return model
 
 
@@ -226,6 +230,11 @@ def _exchange_for(texts: DataFrame, sizing: Sizing) -> Exchange:
     return Exchange.sized(texts.sparkSession, tokens, sizing.shard_tokens, sizing.fan_out)
 
 
+def _parts(spark: SparkSession, exchange: Exchange) -> list[Column]:
+    """Ranges of shards to shuffle one after another, each large enough to keep all cores busy."""
+    return exchange.parts(min(max(1, exchange.shards // (2 * spark.sparkContext.defaultParallelism)), _MOST_PARTS))
+
+
 def _no_vocabulary(spark: SparkSession) -> _Vocabulary:
     return _Vocabulary(spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0))))
 
@@ -284,10 +293,19 @@ def _score(texts: DataFrame, model: KatzModel) -> Stage:
     """Pass the tokens down the orders, and add up what each order charges each document."""
     exchange, base_total = model.orders[0].exchange, model.train_tokens + 0.5 * (model.train_types + 1)
     pending, answers = emit(texts, partial(_ask, model.vocabulary, model.orders, base_total)), []
+
+    def consult(n: int, questions: DataFrame, parts: list[Column]) -> list[Stage]:
+        table, answer = _stored(model.tables[n - 1]), partial(_answer, model.orders[:n], base_total)
+        return [staged(serve(exchange.deliver(questions.where(part), table.where(part)), answer)) for part in parts]
+
     for n in range(len(model.orders), 0, -1):
-        delivered = exchange.deliver(pending, _stored(model.tables[n - 1]))
-        answers.append(staged(serve(delivered, partial(_answer, model.orders[:n], base_total))))
-        pending = answers[-1].rows.where(F.col("kind") < _BASE_SUMS)
+        if n == len(model.orders) and len(parts := _parts(texts.sparkSession, exchange)) > 1:
+            with staged(pending) as asked:
+                answered = consult(n, asked.rows, parts)
+        else:
+            answered = consult(n, pending, exchange.parts(1))
+        answers += answered
+        pending = read_stages(answered).where(F.col("kind") < _BASE_SUMS)
     ledgers = exchange.coarser(_SHARDS_PER_LEDGER).deliver(read_stages(answers).where(F.col("kind") >= _BASE_SUMS))
     charges = ledgers.mapInArrow(_add_up, "key long, n_tokens long, n_known long, base_score double, score double")
     sums = staged(charges.groupBy("key").agg(*(F.sum(name).alias(name) for name in charges.columns[1:])))

@@ -6,6 +6,7 @@ import pytest
 
 from riskweir.llm import queries
 from riskweir.llm.language_model import KatzModel, Sizing, fit_katz, score_texts
+from riskweir.llm.packets import Exchange
 from riskweir.llm.tables import read_table
 from tests.comparing import in_order
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -111,3 +112,19 @@ def test_a_model_of_no_texts_knows_no_word(spark):
     model = fit_katz(documents(spark, []), order=2)
     assert score_texts(documents(spark, [(1, "a b")]), model, waves=1).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
     assert score_texts(documents(spark, []), model, waves=1).isEmpty()
+
+
+def test_a_large_table_is_built_and_consulted_a_part_at_a_time(spark, monkeypatch):
+    rows = [(n, prose(n, 200)) for n in range(4 * spark.sparkContext.defaultParallelism)]
+    deliver, shuffled = Exchange.deliver, []
+
+    def recording_deliver(exchange, packets, stored=None):
+        if stored is not None:
+            shuffled.append(stored.select("shard").distinct().count())
+        return deliver(exchange, packets, stored)
+
+    model = fit_katz(documents(spark, rows), order=1, sizing=Sizing(shard_tokens=50, head_size=20))
+    monkeypatch.setattr(Exchange, "deliver", recording_deliver)
+    scored = score_texts(documents(spark, rows), model, waves=1)
+    assert_scores_like(PlainKatz([text for _, text in rows], 1, 1), rows, scored)
+    assert len(model.scratch) > 1 and max(shuffled) < sum(shuffled) / 2
