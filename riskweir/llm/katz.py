@@ -9,9 +9,8 @@ N-grams are matrices of word codes with one column per n-gram, and are compared
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from riskweir.llm.arrays import grouping_order, mix
+from riskweir.llm.arrays import KeyIndex, blockwise, grouping_order, mix, run_starts
 
 # Counts above this are reliable, and are not discounted.
 RELIABLE_ABOVE = 5
@@ -28,38 +27,47 @@ class Entries(NamedTuple):
 
 
 class Table:
-    """Entries of one order, indexed for lookup."""
+    """Entries of one order, indexed for lookup. ``owners``, the place of each n-gram's context, saves looking it up."""
 
-    def __init__(self, entries: Entries, discounts: np.ndarray):
+    def __init__(self, entries: Entries, discounts: np.ndarray, owners: np.ndarray | None = None):
         are_ranks = np.array_equal(entries.grams, np.arange(len(entries.grams)))
-        self._grams, self.contexts = None if are_ranks else pd.Index(entries.grams), pd.Index(entries.contexts)
+        self._grams, self.contexts = None if are_ranks else KeyIndex(entries.grams), KeyIndex(entries.contexts)
         # A failed lookup gives the last place, where the values for whatever is absent stand.
-        self._counts = np.append(entries.counts, 0)
-        self._discounted = discount(self._counts, discounts)
+        self._counts, self._discounts, self._owners = np.append(entries.counts, 0), discounts, owners
         self._totals, self._backoffs = np.append(entries.totals, 1), np.append(entries.backoffs, 1)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        return self._counts[self._places(keys_of(grams))]
+        return self._counts.take(self._places(keys_of(grams)))
 
     def totals(self, grams: np.ndarray) -> np.ndarray:
         """The denominator of each n-gram's context."""
-        return self._totals[self.contexts.get_indexer(keys_of(grams[:-1]))]
+        return self._totals.take(self.contexts.places(keys_of(grams[:-1])))
 
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's probability, or 0 if it is not in the table, and the backoff weight of its context."""
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's probability, or else 0 and the backoff weight of its context, as two rows."""
         contexts = keys_of(grams[:-1])
-        context, gram = self.contexts.get_indexer(contexts), self._places(extend(contexts, grams[-1]))
-        return self._discounted[gram] / self._totals[context], self._backoffs[context]
+        places, found = self._places(extend(contexts, grams[-1])), np.zeros((2, len(contexts)))
+        kept = discount(self._counts.take(places), self._discounts)
+        seen, unseen = np.flatnonzero(kept > 0), np.flatnonzero(kept == 0)
+        owners = self.contexts.places(contexts[seen]) if self._owners is None else self._owners.take(places[seen])
+        found[0][seen] = kept[seen] / self._totals.take(owners)
+        found[1][unseen] = self._backoffs.take(self.contexts.places(contexts[unseen]))
+        return found
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         if self._grams is None:
             return np.minimum(keys, len(self._counts) - 1).view(np.int64)
-        return self._grams.get_indexer(keys)
+        return self._grams.places(keys)
+
+
+def stems(contexts: np.ndarray) -> np.ndarray:
+    """What contexts contribute to the keys of their n-grams. The last word's code is added to it."""
+    return mix(contexts.copy())
 
 
 def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of contexts that are each followed by one more word."""
-    return mix(contexts.copy()) + words
+    return stems(contexts) + words
 
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
@@ -71,8 +79,36 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
 
 def tally(counted: np.ndarray) -> np.ndarray:
-    """Merge the records of equal n-grams. A record is a count followed by the words."""
-    order, firsts = grouping_order(keys_of(counted[1:]))
+    """Merge the records of equal n-grams. A record is a positive count followed by the words.
+
+    The codes of frequent words fit side by side in one number, and sorting those numbers moves no record. The first
+    word counts least in that order, so such n-grams come out next to the others with the same suffix.
+    """
+    n = len(counted) - 1
+    shifts, largest = (-np.arange(n) % n * (64 // n)).astype(np.uint64)[:, None], np.uint64(2 ** (64 // n) - 1)
+    fits = blockwise(lambda grams: grams.max(axis=0) <= largest, counted[1:])
+    numbers = blockwise(lambda grams: (grams << shifts).sum(axis=0), counted[1:])
+    numbers, counts = _tally_numbers(numbers, counted[0], fits)
+    others = _tally_by_key(counted.compress(~fits, axis=1))
+    merged = np.empty((n + 1, len(numbers) + others.shape[1]), np.uint64)
+    merged[0, : len(numbers)], merged[:, len(numbers) :] = counts, others
+    words = np.right_shift(numbers, shifts, out=merged[1:, : len(numbers)])
+    words &= largest
+    return merged
+
+
+def _tally_numbers(numbers: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct chosen numbers in ascending order, and the sum of the counts of each."""
+    ordered, repeated = numbers[chosen], np.flatnonzero(chosen & (counts > 1))
+    ordered.sort()
+    firsts, repeated = run_starts(ordered), repeated[np.argsort(numbers[repeated])]
+    sums, ordered = np.diff(firsts, append=len(ordered)).view(np.uint64), ordered[firsts]
+    np.add.at(sums, np.searchsorted(ordered, numbers[repeated]), counts[repeated] - 1)
+    return ordered, sums
+
+
+def _tally_by_key(counted: np.ndarray) -> np.ndarray:
+    order, firsts = grouping_order(blockwise(keys_of, counted[1:]))
     merged = counted.take(order[firsts], axis=1)
     merged[0] = np.add.reduceat(counted[0][order], firsts)
     return merged

@@ -13,7 +13,7 @@ frequent words are coded by their rank, which keeps the shuffles small, and all
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
@@ -25,9 +25,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm import katz
-from riskweir.llm.arrays import GOLDEN, bounds_of, grouping_order, mix, run_starts
+from riskweir.llm.arrays import GOLDEN, KeyIndex, blockwise, bounds_of, grouping_order, mix, run_starts
 from riskweir.llm.joins import staged, with_keys
-from riskweir.llm.packets import FAN_OUT, SHARD_RECORDS, Exchange, Loads, Packet, emit, pack, receive, serve
+from riskweir.llm.packets import (
+    BATCH_BYTES,
+    FAN_OUT,
+    NOWHERE,
+    SHARD_RECORDS,
+    Exchange,
+    Loads,
+    Packet,
+    emit,
+    pack,
+    packet_settings,
+    receive,
+    serve,
+    stage_packets,
+)
 from riskweir.llm.tokens import WORDS, Tokens, text_chunks
 from riskweir.sources import files
 from riskweir.sources.scratch import Stage, read_stages
@@ -47,7 +61,6 @@ _HEAD_CONTEXTS = 10  # key, then one shard's part of the three sums that normali
 
 _DESCRIPTION = "_model.json"
 _HASHED = _BOUNDARY = np.uint64(1 << 63)
-_BLOCK_BYTES = 6 << 20
 _BYTES_PER_TOKEN = 6
 # Charges are added up per document before they are sent, and as they stream in, so fewer shards serve them.
 _SHARDS_PER_LEDGER = 16
@@ -74,27 +87,28 @@ class _Vocabulary:
     shared: Broadcast
 
     @cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.shared.value[0])
+    def _ranks(self) -> KeyIndex:
+        return KeyIndex(self.shared.value[0])
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
-        ranks = self._ranks.get_indexer(hashes)
-        return np.where(ranks < 0, hashes, ranks.view(np.uint64))
+        ranks = self._ranks.places(hashes)
+        return np.where(ranks == len(self.shared.value[0]), hashes, ranks.view(np.uint64))
 
-    def grams(self, texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens, and the n-gram that ends in each token. Boundaries pad the start."""
-        hashes, counts = [], []
+    def records(self, texts: pa.Array, labels: np.ndarray, n: int) -> np.ndarray:
+        """For each token its text's label, and the n-gram that ends in it. Boundaries pad the start."""
+        coded, counts = [], []
         for part in text_chunks(texts):
             tokens = Tokens(texts[part], WORDS, lower_ascii=True)
-            hashes.append(np.insert(tokens.hashes() | _HASHED, tokens.bounds[1:], _BOUNDARY))
+            coded.append(self.encode(np.insert(tokens.hashes() | _HASHED, tokens.bounds[1:], _BOUNDARY)))
             counts.append(tokens.counts + 1)
-        codes = self.encode(np.concatenate(hashes))
-        counts, grams = np.concatenate(counts), np.empty((n, len(codes)), np.uint64)
-        grams[-1] = codes
+        counts = np.concatenate(counts)
+        records = np.empty((1 + n, counts.sum()), np.uint64)
+        records[0] = labels.repeat(counts)
+        grams, codes = records[1:], np.concatenate(coded, out=records[-1])
         for earlier, later in zip(grams[-2::-1], grams[::-1]):
             earlier[1:] = later[:-1]
             earlier[bounds_of(counts)[:-1]] = codes[-1]
-        return counts, grams
+        return records
 
 
 @dataclass(frozen=True)
@@ -110,6 +124,9 @@ class _Order:
     def head(self) -> katz.Table:
         return katz.Table(katz.Entries(*self.shared.value), self.discounts)
 
+    def is_in_head(self, grams: np.ndarray) -> np.ndarray:
+        return blockwise(lambda block: self.head.counts(block) > 0, grams)
+
     def shards_of(self, grams: np.ndarray) -> np.ndarray:
         return _shards_of(self.exchange, self.head.contexts, grams)
 
@@ -125,16 +142,18 @@ class _Order:
                 yield table, kind, records
 
     def _table(self, contexts: np.ndarray, followers: np.ndarray) -> katz.Table:
-        head, keys = katz.Entries(*self.shared.value), katz.keys_of(contexts[3:])
-        is_own = self.head.contexts.get_indexer(keys) < 0
+        head, keys = katz.Entries(*self.shared.value), blockwise(katz.keys_of, contexts[3:])
+        in_head, sizes = blockwise(self.head.contexts.places, keys), contexts[0].view(np.int64)
+        is_own = in_head == len(head.contexts)
+        places = np.where(is_own, np.cumsum(is_own) - 1, np.count_nonzero(is_own) + in_head).astype(np.int32)
         entries = katz.Entries(
-            grams=katz.extend(np.repeat(keys, contexts[0].view(np.int64)), followers[0]),
+            grams=np.repeat(blockwise(katz.stems, keys), sizes) + followers[0],
             counts=followers[1].astype(float),
             contexts=np.append(keys[is_own], head.contexts),
             totals=np.append(contexts[1][is_own], head.totals),
             backoffs=np.append(contexts[2].view(float)[is_own], head.backoffs),
         )
-        return katz.Table(entries, self.discounts)
+        return katz.Table(entries, self.discounts, places.repeat(sizes))
 
 
 @dataclass(frozen=True)
@@ -192,8 +211,8 @@ def fit_katz(
         split, least = spark.sparkContext.broadcast(_hot_contexts(model, hot_count)), min_count if n > 2 else 1
         lower, lower_table = (model.orders[-1], _stored(model.tables[-1])) if model.orders else (None, None)
         counted = exchange.deliver(emit(texts, partial(_count, exchange, model.vocabulary, lower)), lower_table)
-        with staged(serve(counted, partial(_merge, exchange, lower, split, least))) as merged:
-            counts, frequencies = _summed(merged.rows, _FREQUENCIES, 1)
+        with stage_packets(serve(counted, partial(_merge, exchange, lower, split, least))) as merged:
+            counts, frequencies = _summed(exchange, merged.rows, _FREQUENCIES, 1)
             if not lower:
                 model = replace(model, train_tokens=int(counts @ frequencies), train_types=int(frequencies.sum()))
                 # Fewer than head_size n-grams can be this frequent.
@@ -203,7 +222,8 @@ def fit_katz(
             grams = merged.rows.where(F.col("kind") == _MERGED)
             estimate = partial(_estimate, lower, discounts, split, head_count)
             parts = _parts(spark, exchange) if n == order else exchange.parts(1)
-            table = [staged(serve(exchange.deliver(grams.where(part)), estimate)) for part in parts]
+            lean = exchange.with_fewer_tasks(spark, len(parts))
+            table = [_serve_part(lean, estimate, part, grams) for part in parts]
         model = _with_order(replace(model, scratch=(*model.scratch, *table)), read_stages(table), exchange, discounts)
     return model
 
@@ -235,13 +255,21 @@ def _parts(spark: SparkSession, exchange: Exchange) -> list[Column]:
     return exchange.parts(min(max(1, exchange.shards // (2 * spark.sparkContext.defaultParallelism)), _MOST_PARTS))
 
 
+def _serve_part(
+    exchange: Exchange, handle: Callable[[int, Loads], Iterator[Packet]], part: Column, *scans: DataFrame
+) -> Stage:
+    """Deliver one part of some stored packets, and stage what its shards make of them."""
+    delivered = exchange.deliver(*(scan.where(part).coalesce(exchange.tasks) for scan in scans))
+    return stage_packets(serve(delivered, handle))
+
+
 def _no_vocabulary(spark: SparkSession) -> _Vocabulary:
     return _Vocabulary(spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0))))
 
 
 def _with_order(model: KatzModel, table: DataFrame, exchange: Exchange, discounts: np.ndarray) -> KatzModel:
     """Add the table of the next order, and broadcast its head. The head of the unigrams is the vocabulary."""
-    share, head, vocabulary = table.sparkSession.sparkContext.broadcast, _read_head(table), model.vocabulary
+    share, head, vocabulary = table.sparkSession.sparkContext.broadcast, _read_head(exchange, table), model.vocabulary
     if not model.orders:
         vocabulary = _Vocabulary(share((head.grams, head.counts)))
         head = head._replace(grams=np.arange(len(head.grams), dtype=np.uint64))
@@ -263,7 +291,7 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.where(F.col("kind").isin(_CONTEXTS, _FOLLOWERS))
 
 
-def _summed(packets: DataFrame, kind: int, width: int) -> list[np.ndarray]:
+def _summed(exchange: Exchange, packets: DataFrame, kind: int, width: int) -> list[np.ndarray]:
     """The distinct keys of one kind of report in ascending order, and the sums of the ``width`` numbers under each."""
     names = [f"value{place}" for place in range(width)]
 
@@ -272,8 +300,12 @@ def _summed(packets: DataFrame, kind: int, width: int) -> list[np.ndarray]:
             for _, records in loads:
                 yield pa.record_batch([records[0].view(np.int64), *records[1:].view(float)], names=["key", *names])
 
-    rows = packets.where(F.col("kind") == kind).mapInArrow(as_rows, f"key long, {' double, '.join(names)} double")
-    keys, *sums = (column.to_numpy() for column in rows.groupBy("key").sum(*names).toArrow().sort_by("key").columns)
+    tasks = exchange.with_fewer_tasks(packets.sparkSession, _SHARDS_PER_LEDGER).tasks
+    reports = packets.where(F.col("kind") == kind).coalesce(tasks)
+    rows = reports.mapInArrow(as_rows, f"key long, {' double, '.join(names)} double")
+    with packet_settings(packets.sparkSession):
+        summed = rows.groupBy("key").sum(*names).toArrow()
+    keys, *sums = (column.to_numpy() for column in summed.sort_by("key").columns)
     return [keys.view(np.uint64), *sums]
 
 
@@ -282,9 +314,9 @@ def _count_beyond_top(counts: np.ndarray, frequencies: np.ndarray, size: int) ->
     return int(counts[np.cumsum(frequencies[::-1])[::-1] > size].max(initial=0))
 
 
-def _read_head(table: Stage) -> katz.Entries:
-    grams, counts = _summed(table, _HEAD_GRAMS, 1)
-    contexts, *sums = _summed(table, _HEAD_CONTEXTS, 3)
+def _read_head(exchange: Exchange, table: DataFrame) -> katz.Entries:
+    grams, counts = _summed(exchange, table, _HEAD_GRAMS, 1)
+    contexts, *sums = _summed(exchange, table, _HEAD_CONTEXTS, 3)
     by_rank = np.argsort(-counts, kind="stable")
     return katz.Entries(grams[by_rank], counts[by_rank], contexts, *katz.normalise(*sums))
 
@@ -293,17 +325,17 @@ def _score(texts: DataFrame, model: KatzModel) -> Stage:
     """Pass the tokens down the orders, and add up what each order charges each document."""
     exchange, base_total = model.orders[0].exchange, model.train_tokens + 0.5 * (model.train_types + 1)
     pending, answers = emit(texts, partial(_ask, model.vocabulary, model.orders, base_total)), []
-
-    def consult(n: int, questions: DataFrame, parts: list[Column]) -> list[Stage]:
-        table, answer = _stored(model.tables[n - 1]), partial(_answer, model.orders[:n], base_total)
-        return [staged(serve(exchange.deliver(questions.where(part), table.where(part)), answer)) for part in parts]
-
+    parts = _parts(texts.sparkSession, exchange)
+    lean = exchange.with_fewer_tasks(texts.sparkSession, len(parts))
     for n in range(len(model.orders), 0, -1):
-        if n == len(model.orders) and len(parts := _parts(texts.sparkSession, exchange)) > 1:
-            with staged(pending) as asked:
-                answered = consult(n, asked.rows, parts)
+        table, answer = _stored(model.tables[n - 1]), partial(_answer, model.orders[:n], base_total)
+        if n < len(model.orders):
+            answered = [_serve_part(lean, answer, F.lit(True), pending, table)]
+        elif len(parts) > 1:
+            with stage_packets(pending) as asked:
+                answered = [_serve_part(lean, answer, part, asked.rows, table) for part in parts]
         else:
-            answered = consult(n, pending, exchange.parts(1))
+            answered = [stage_packets(serve(exchange.deliver(pending, table), answer))]
         answers += answered
         pending = read_stages(answered).where(F.col("kind") < _BASE_SUMS)
     ledgers = exchange.coarser(_SHARDS_PER_LEDGER).deliver(read_stages(answers).where(F.col("kind") >= _BASE_SUMS))
@@ -318,10 +350,16 @@ def _scatter(exchange: Exchange, keys: np.ndarray) -> np.ndarray:
     return exchange.shard_of(mix(keys + GOLDEN))
 
 
-def _shards_of(exchange: Exchange, split: pd.Index, grams: np.ndarray) -> np.ndarray:
+def _shards_of(exchange: Exchange, split: KeyIndex, grams: np.ndarray) -> np.ndarray:
     """An n-gram lies in the shard of its context or, if that context is split, in one of its own."""
-    contexts = katz.keys_of(grams[:-1])
-    return _scatter(exchange, np.where(split.get_indexer(contexts) < 0, contexts, katz.extend(contexts, grams[-1])))
+
+    def of_block(block: np.ndarray) -> np.ndarray:
+        keys = katz.keys_of(block[:-1]).copy()
+        own = np.flatnonzero(split.holds(keys))
+        keys[own] = katz.extend(keys[own], block[-1][own])
+        return _scatter(exchange, keys)
+
+    return blockwise(of_block, grams)
 
 
 def _report(shard: int, kind: int, keys: np.ndarray, *values: np.ndarray) -> Packet:
@@ -332,15 +370,21 @@ def _count(
     exchange: Exchange, vocabulary: _Vocabulary, lower: _Order | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Packet]:
     """Count the n-grams of each block of texts, and send them to where the next lower order knows their suffix."""
+
+    def shards_of(grams: np.ndarray) -> np.ndarray:
+        anywhere = lower.is_in_head(grams[1:]) if lower else np.ones(grams.shape[1], bool)
+        shards = np.empty(len(anywhere), np.int64)
+        shards[anywhere] = _scatter(exchange, katz.keys_of(grams.compress(anywhere, axis=1)))
+        if lower:
+            shards[~anywhere] = lower.shards_of(grams[1:].compress(~anywhere, axis=1))
+        return shards
+
     for batch in batches:
-        for block in text_chunks(batch["text"], _BLOCK_BYTES):
-            _, grams = vocabulary.grams(batch["text"][block], lower.n + 1 if lower else 1)
-            counted = katz.tally(np.vstack([np.ones_like(grams[0]), grams]))
-            shards = _scatter(exchange, katz.keys_of(counted[1:]))
-            if lower:
-                elsewhere = np.flatnonzero(lower.head.counts(counted[2:]) == 0)
-                shards[elsewhere] = lower.shards_of(counted[2:].take(elsewhere, axis=1))
-            yield from exchange.send(_COUNTED, counted, shards)
+        for block in text_chunks(batch["text"], BATCH_BYTES):
+            texts = batch["text"][block]
+            counted = katz.tally(vocabulary.records(texts, np.ones(len(texts), np.uint64), lower.n + 1 if lower else 1))
+            yield from exchange.send(_COUNTED, counted, blockwise(shards_of, counted[1:]))
+            del counted
 
 
 def _merge(
@@ -355,41 +399,41 @@ def _merge(
         held = [katz.tally(np.hstack(held)), counted] if len(held) > 2 else [*held, counted]
     if not held:
         return
-    merged = katz.tally(np.hstack(held))
-    counts, grams = merged[0], merged[1:]
+    held, counted = [np.hstack(held)], None
+    records = np.pad(katz.tally(held.pop()), ((2, 0), (0, 0)))
+    (suffix_totals, suffix_counts, counts), grams = records[:3], records[3:]
     yield _report(shard, _FREQUENCIES, *np.unique(counts, return_counts=True))
-    shards = _shards_of(exchange, pd.Index(split.value), grams)
-    suffix_totals, suffix_counts = np.ones_like(counts), np.zeros_like(counts)
+    shards = _shards_of(exchange, KeyIndex(split.value), grams)
+    suffix_totals[:] = blockwise(table.totals, grams[1:]) if lower else 1
     if lower:
-        suffix_totals[:] = table.totals(grams[1:])
-        suffix_counts[:] = np.maximum(lower.head.counts(grams[1:]), table.counts(grams[1:]))
+        suffix_counts[:] = blockwise(lambda ends: np.maximum(lower.head.counts(ends), table.counts(ends)), grams[1:])
     # Of an n-gram that a pruned table will not list, only the context matters.
     is_pruned = counts < min_count
     grams[-1][is_pruned] = suffix_counts[is_pruned] = 0
-    # Rising denominators take next to no room in a packet, and bring equal words together.
-    records, order = np.vstack([suffix_totals, suffix_counts, counts, grams]), np.argsort(suffix_totals)
-    yield from exchange.send(_MERGED, records.take(order, axis=1), shards[order])
+    yield from exchange.send(_MERGED, records, shards)
 
 
 def _estimate(
     lower: _Order | None, discounts: np.ndarray, split: Broadcast, head_count: float, shard: int, loads: Loads
 ) -> Iterator[Packet]:
     """One shard of a table, and its part of the head."""
+
+    def suffix_probabilities(records: np.ndarray) -> np.ndarray:
+        return katz.discount(records[1], lower.discounts) / records[0] if lower else np.zeros(records.shape[1])
+
     merged = np.hstack([records for _, records in loads])
-    keys = katz.keys_of(merged[3:-1])
-    order, firsts = grouping_order(keys)
-    merged, keys = merged.take(order, axis=1), keys[order[firsts]]
-    (suffix_totals, suffix_counts, counts), grams = merged[:3], merged[3:]
-    kept = katz.discount(counts, discounts)
-    below = katz.discount(suffix_counts, lower.discounts) / suffix_totals if lower else np.zeros(len(counts))
+    order, firsts = grouping_order(blockwise(katz.keys_of, merged[3:-1]))
+    counts, last_words, words = merged[2].take(order), merged[-1].take(order), merged[3:-1].take(order[firsts], axis=1)
+    keys, kept = blockwise(katz.keys_of, words), blockwise(partial(katz.discount, discounts=discounts), counts)
+    below = blockwise(suffix_probabilities, merged).take(order)
     sums = np.array([np.add.reduceat(values, firsts) for values in (counts, kept, below)])
     totals, backoffs = katz.normalise(*sums)
     followers = np.add.reduceat(kept > 0, firsts, dtype=np.uint64)
-    contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), grams[:-1, firsts]])
+    contexts = np.vstack([followers, totals.astype(np.uint64), backoffs.view(np.uint64), words])
     yield Packet(shard, _CONTEXTS, pack(contexts.compress(followers > 0, axis=1)))
-    yield Packet(shard, _FOLLOWERS, pack(np.vstack([grams[-1], counts]).compress(kept > 0, axis=1)))
-    in_head, is_split = (counts > head_count) & (kept > 0), pd.Index(split.value).get_indexer(keys) >= 0
-    yield _report(shard, _HEAD_GRAMS, katz.keys_of(grams[:, in_head]), counts[in_head])
+    yield Packet(shard, _FOLLOWERS, pack(np.vstack([last_words, counts]).compress(kept > 0, axis=1)))
+    in_head, is_split = (counts > head_count) & (kept > 0), blockwise(KeyIndex(split.value).holds, keys)
+    yield _report(shard, _HEAD_GRAMS, katz.keys_of(merged[3:, order[in_head]]), counts[in_head])
     yield _report(shard, _HEAD_CONTEXTS, keys[is_split], *sums[:, is_split])
 
 
@@ -397,26 +441,28 @@ def _ask(
     vocabulary: _Vocabulary, orders: tuple[_Order, ...], base_total: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Packet]:
     """Start every token at the highest order, and charge it under the base model. The charges travel along."""
-    unigrams, word_counts = orders[0], np.append(vocabulary.shared.value[1], 0)
+    unigrams = orders[0]
     for batch in batches:
-        for part in text_chunks(batch["text"], _BLOCK_BYTES):
+        for part in text_chunks(batch["text"], BATCH_BYTES):
             # Rising keys take next to no room in a packet.
             block = batch[part].sort_by("key")
-            lengths, grams = vocabulary.grams(block["text"], len(orders))
-            questions = np.vstack([block["key"].to_numpy().view(np.uint64).repeat(lengths), grams])
-            counts = word_counts[np.minimum(grams[-1], len(word_counts) - 1).view(np.int64)]
+            questions = vocabulary.records(block["text"], block["key"].to_numpy().view(np.uint64), len(orders))
+            counts = blockwise(unigrams.head.counts, questions[-1:])
             yield from _charge_base(unigrams.exchange, questions[0][counts > 0], counts[counts > 0], base_total)
             rare = questions.compress(counts == 0, axis=1)[[0, -1]]
             yield from unigrams.exchange.send(_RARE_WORDS, rare, unigrams.shards_of(rare[1:]))
+            del block, counts
             yield from _hand_to(orders[-1], questions, unigrams.exchange)
+            del questions
 
 
 def _hand_to(order: _Order, questions: np.ndarray, ledgers: Exchange) -> Iterator[Packet]:
     """Charge the n-grams that the order's head knows, and send the others to their shards."""
-    is_known = order.head.counts(questions[1:]) > 0
-    known, open_ = questions.compress(is_known, axis=1), questions.compress(~is_known, axis=1)
-    yield from _charge(ledgers, known[0], order.head.look_up(known[1:])[0])
-    yield from order.exchange.send(_QUESTIONS, open_, order.shards_of(open_[1:]))
+    is_known = order.is_in_head(questions[1:])
+    known, shards = questions.compress(is_known, axis=1), order.shards_of(questions[1:])
+    yield from _charge(ledgers, known[0], blockwise(order.head.look_up, known[1:])[0])
+    shards[is_known] = NOWHERE
+    yield from order.exchange.send(_QUESTIONS, questions, shards)
 
 
 def _answer(orders: tuple[_Order, ...], base_total: float, shard: int, loads: Loads) -> Iterator[Packet]:
@@ -425,10 +471,10 @@ def _answer(orders: tuple[_Order, ...], base_total: float, shard: int, loads: Lo
     ledgers = order.exchange.coarser(_SHARDS_PER_LEDGER)
     for table, kind, records in order.with_table(loads):
         if kind == _QUESTIONS:
-            probabilities, backoffs = table.look_up(records[1:])
+            probabilities, backoffs = blockwise(table.look_up, records[1:])
             yield from _charge(ledgers, records[0], np.where(probabilities > 0, probabilities, backoffs))
             if lower:
-                shortened = np.delete(records, 1, axis=0).compress(probabilities == 0, axis=1)
+                shortened = np.delete(records.compress(probabilities == 0, axis=1), 1, axis=0)
                 yield from _hand_to(lower[-1], shortened, ledgers)
         elif kind != _RARE_WORDS:
             yield from ledgers.send(kind, records, _scatter(ledgers, records[0]))
@@ -439,17 +485,18 @@ def _answer(orders: tuple[_Order, ...], base_total: float, shard: int, loads: Lo
 
 
 def _charge(exchange: Exchange, documents: np.ndarray, factors: np.ndarray) -> Iterator[Packet]:
-    return _send_sums(exchange, _COST_SUMS, documents, np.rint(np.log10(factors) / -_COST_UNIT))
+    costs = blockwise(lambda block: np.rint(np.log10(block) / -_COST_UNIT).astype(np.int64), factors)
+    return _send_sums(exchange, _COST_SUMS, documents, costs)
 
 
 def _charge_base(exchange: Exchange, documents: np.ndarray, counts: np.ndarray, total: float) -> Iterator[Packet]:
-    costs = np.rint(np.log10((counts + 0.5) / total) / -_BASE_UNIT)
-    return _send_sums(exchange, _BASE_SUMS, documents, np.ones(len(counts)), counts > 0, costs)
+    costs = blockwise(lambda block: np.rint(np.log10((block + 0.5) / total) / -_BASE_UNIT).astype(np.int64), counts)
+    return _send_sums(exchange, _BASE_SUMS, documents, np.ones(len(counts), bool), counts > 0, costs)
 
 
 def _send_sums(exchange: Exchange, kind: int, documents: np.ndarray, *values: np.ndarray) -> Iterator[Packet]:
     firsts = run_starts(documents)
-    sums = [np.add.reduceat(column.astype(np.int64), firsts).view(np.uint64) for column in values]
+    sums = [np.add.reduceat(column, firsts, dtype=np.int64).view(np.uint64) for column in values]
     return exchange.send(kind, np.vstack([documents[firsts], *sums]), _scatter(exchange, documents[firsts]))
 
 

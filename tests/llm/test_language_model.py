@@ -8,6 +8,7 @@ from riskweir.llm import queries
 from riskweir.llm.language_model import KatzModel, Sizing, fit_katz, score_texts
 from riskweir.llm.packets import Exchange
 from riskweir.llm.tables import read_table
+from riskweir.session import session_settings
 from tests.comparing import in_order
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -128,3 +129,17 @@ def test_a_large_table_is_built_and_consulted_a_part_at_a_time(spark, monkeypatc
     scored = score_texts(documents(spark, rows), model, waves=1)
     assert_scores_like(PlainKatz([text for _, text in rows], 1, 1), rows, scored)
     assert len(model.scratch) > 1 and max(shuffled) < sum(shuffled) / 2
+
+
+def test_no_task_is_started_for_the_shards_of_another_part(spark, monkeypatch):
+    rows = [(n, prose(n, 200)) for n in range(4 * spark.sparkContext.defaultParallelism)]
+    deliver, busy_shares = Exchange.deliver, []
+
+    def recording_deliver(exchange, packets, stored=None):
+        busy_shares.append(packets.select("shard").distinct().count() / exchange.tasks)
+        return deliver(exchange, packets, stored)
+
+    monkeypatch.setattr(Exchange, "deliver", recording_deliver)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        model = fit_katz(documents(spark, rows), order=1, sizing=Sizing(shard_tokens=70, head_size=20))
+    assert len(model.scratch) > 2 and min(busy_shares) > 0.6
